@@ -1,4 +1,14 @@
-"""Checking each place's temperature against the exact median of the places around it."""
+"""Checking each place's temperature against the exact median of the places around it.
+
+Pairing every place with every neighbour is quadratic in a crowded region. So the places of one hour
+in one small cube form a *patch*, whose surroundings are looked up once:
+
+* the *core* is in reach of the whole patch, and matters only as counts per temperature;
+* the *rim* is in reach of part of it, and is all that is tested place by place.
+
+A snapshot is near a bounded number of patches, and only a few of the core's temperatures can be
+anybody's median. A city full of stations thus costs about as much as the same stations spread out.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,23 +17,109 @@ from skyledger.functions import geo
 from skyledger.functions.times import hour_start
 from skyledger.storage.scratch import materialize
 
-_EXACT = "decimal(34,18)"
+_PATCH_KM = 3
+# A search cube with more patches than this in an hour is shared among several tasks.
+_PATCHES_PER_TASK = 64
+
+_PATCH = ["hour", "patch"]
 
 
-def neighbour_temperature_check(snapshots, radius_km=50, min_neighbours=3, tolerance=5):
+def neighbour_temperature_check(
+    snapshots: DataFrame, radius_km: float = 50, min_neighbours: int = 3, tolerance: int = 5
+) -> DataFrame:
+    """Per snapshot: its neighbours in that hour, their median, and whether it is too far from that.
+
+    The last two are null with fewer than ``min_neighbours``.
+    """
     chord = geo.chord_km(radius_km)
+    located = snapshots.withColumn("position", geo.point(F.col("lat"), F.col("lon")))
+    patch = geo.CubeGrid(_PATCH_KM).cube_of(F.col("position")).alias("patch")
+    snapshots = materialize(located.select("place_id", "hour", "temp_c", "position", patch))
+    middles = _middle_values(snapshots, _condensed(_surroundings(snapshots, chord)), chord)
+
+    # The surroundings include the place itself; without it, the values above it move down a rank.
+    own, neighbours = F.col("temp_c"), F.col("size") - 1
+    first, second, third = (F.col(f"middle_{rank}") for rank in range(3))
+    lower = F.when(first < own, first).otherwise(second)
+    upper = F.when(neighbours % 2 == 1, lower).when(second < own, second).otherwise(third)
+
+    def as_printed(expression) -> Column:
+        exact = expression(*[value.try_cast("decimal(34,20)") for value in (own, lower, upper)])
+        return F.when(neighbours >= min_neighbours, F.coalesce(exact, expression(own, lower, upper)))
+
+    return middles.select(
+        "place_id",
+        hour_start(F.col("hour")).alias("hour_start"),
+        own,
+        neighbours.alias("neighbours"),
+        as_printed(lambda _, a, b: (a + b).cast("double") / 2).alias("neighbour_temp_c"),
+        as_printed(lambda t, a, b: F.abs((t - a) + (t - b)) > 2 * tolerance).alias("is_suspect"),
+    )
+
+
+def _surroundings(snapshots: DataFrame, chord: float) -> DataFrame:
+    """Per patch, the ``count`` of snapshots in reach at each ``level``; the rim keeps its positions."""
     grid = geo.CubeGrid(2 * chord)
-    snapshots = materialize(snapshots)
-    position = geo.point(F.col("lat"), F.col("lon"))
-    site = ["hour", "lat", "lon"]
-    sites = snapshots.select(*site).distinct().withColumn("p", position).withColumn("cube", grid.cube_of(F.col("p")))
-    sources = snapshots.groupBy(*site, "temp_c").count().withColumn("q", position).select("hour", "q", "temp_c", "count", F.explode(grid.cubes_near(geo.box_of(F.col("q")), chord)).alias("cube"))
-    h = sites.join(sources, ["hour", "cube"]).where(geo.is_within(F.col("p"), F.col("q"), chord)).groupBy(*site, "cube", "temp_c").agg(F.sum("count").alias("n"))
-    w = Window.partitionBy(*site, "cube").orderBy("temp_c")
-    h = h.withColumns({"cum": F.sum("n").over(w), "tot": F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))})
-    m = h.groupBy(*site, "cube", "tot").agg(*[F.min(F.when(F.col("cum") >= F.floor(F.col("tot") / 2) + i, F.col("temp_c"))).alias(f"m{i}") for i in range(3)])
-    t = F.col("temp_c")
-    lo = F.when(F.col("m0") < t, F.col("m0")).otherwise(F.col("m1"))
-    hi = F.when(F.col("tot") % 2 == 0, lo).when(F.col("m1") < t, F.col("m1")).otherwise(F.col("m2"))
-    ok = F.col("tot") > min_neighbours
-    return snapshots.join(m, site).select("place_id", hour_start(F.col("hour")).alias("hour_start"), t, (F.col("tot") - 1).alias("neighbours"), F.when(ok, (lo + hi) / 2).alias("neighbour_temp_c"), F.when(ok, F.abs(t.cast(_EXACT) * 2 - lo.cast(_EXACT) - hi.cast(_EXACT)) > 2 * tolerance).alias("is_suspect"))
+    patches = (
+        snapshots.groupBy(*_PATCH)
+        .agg(geo.bounding_box(F.col("position")).alias("box"))
+        .withColumn("cube", grid.cube_of(F.col("box.low")))
+    )
+    spot = geo.box_of(F.col("position"))
+    cubes = grid.cubes_near(spot, chord + _PATCH_KM)
+    sources = snapshots.select("hour", "position", "temp_c", F.explode(cubes).alias("cube"))
+
+    search = ["hour", "cube"]
+    shares = F.ceil(F.count(F.lit(1)) / _PATCHES_PER_TASK).alias("shares")
+    crowded = materialize(patches.groupBy(*search).agg(shares).where(F.col("shares") > 1))
+    shares = F.coalesce("shares", F.lit(1))
+    patches = patches.join(crowded, search, "left").withColumn("share", F.pmod(F.xxhash64("patch"), shares))
+    sources = sources.join(crowded, search, "left").withColumn(
+        "share", F.explode(F.sequence(F.lit(0), shares - 1))
+    )
+
+    rim_position = F.when(~geo.wholly_within(F.col("box"), spot, chord), F.col("position"))
+    return (
+        sources.join(patches.hint("shuffle_hash"), [*search, "share"])
+        .where(geo.partly_within(F.col("box"), spot, chord))
+        .groupBy(*search, "share", "patch", F.col("temp_c").alias("level"), rim_position.alias("rim"))
+        .count()
+    )
+
+
+def _condensed(surroundings: DataFrame) -> DataFrame:
+    """Lump together the levels that are too low, or too high, to be a median whatever the rim adds."""
+    count, in_core = F.col("count"), F.col("rim").isNull()
+    core_count = F.when(in_core, count).otherwise(0)
+    # These keys begin with those of the join before, so its rows are not shuffled.
+    patch = ["hour", "cube", "share", "patch"]
+    ascending = Window.partitionBy(*patch).orderBy("level")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    core, everything = F.sum(core_count).over(whole), F.sum(count).over(whole)
+    core_so_far = F.sum(core_count).over(ascending.rowsBetween(Window.unboundedPreceding, 0))
+    level = (
+        F.when(core_so_far < F.floor(core - everything / 2), float("-inf"))
+        .when(core_so_far - core_count >= F.floor(everything / 2) + 2, float("inf"))
+        .otherwise(F.col("level"))
+    )
+    lumped = surroundings.withColumn("level", level).groupBy(*patch, "level", "rim")
+    return lumped.agg(F.sum(count).alias("count"))
+
+
+def _middle_values(snapshots: DataFrame, surroundings: DataFrame, chord: float) -> DataFrame:
+    """Per snapshot, the ``size`` of its surroundings and three values from the middle rank upwards."""
+    snapshot = [*_PATCH, "place_id", "temp_c"]
+    rim = F.col("rim")
+    levels = (
+        snapshots.join(surroundings.hint("merge"), _PATCH)
+        .where(rim.isNull() | geo.is_within(F.col("position"), rim, chord))
+        .groupBy(*snapshot, "level")
+        .agg(F.sum("count").alias("count"))
+    )
+    ascending = Window.partitionBy(*snapshot).orderBy("level")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = levels.withColumns({"rank": F.sum("count").over(ascending), "size": F.sum("count").over(whole)})
+    beyond_middle = F.col("rank") - F.floor(F.col("size") / 2)
+    return ranked.groupBy(*snapshot, "size").agg(
+        *[F.min(F.when(beyond_middle >= rank, F.col("level"))).alias(f"middle_{rank}") for rank in range(3)]
+    )

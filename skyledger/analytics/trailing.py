@@ -9,7 +9,7 @@ reading consist of three parts:
 * the readings of the slice a day earlier that have not expired yet.
 
 Each part is sent to the reading's slice as events. There one running aggregate forwards and one
-backwards give every reading its figures, and each event is looked at twice.
+backwards give every reading its figures.
 """
 
 from datetime import timedelta
@@ -33,49 +33,27 @@ _TOTALS = {"count": F.sum, "rainy": F.sum, "temp_total": F.sum, "low": F.min, "h
 
 def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
     """Per timed reading: its place's last 24 hours, and the pressure change over three hours."""
-    if DAY % slice_length:
-        raise ValueError("the slice length must divide a day")
-    singles = readings.select(
-        *PLACE,
-        F.unix_micros("extracted_at").alias("at"),
-        F.lit(1).cast("long").alias("count"),
-        F.coalesce(F.col("is_raining").cast("long"), F.lit(0)).alias("rainy"),
-        hundredths(F.col("temp_c")).alias("temp_total"),
-        F.col("temp_c").alias("low"),
-        F.col("temp_c").alias("high"),
-        F.col("pressure").cast("long"),
-    )
-    events = _reading_events(singles)
-    if slice_length < DAY:
-        events = events.unionByName(_whole_slices(singles, slice_length), allowMissingColumns=True)
-    events = events.withColumn("slice", floor_divide(F.col("at"), slice_length))
+    if DAY % slice_length or slice_length == DAY:
+        raise ValueError("the slice length must divide a day into two or more parts")
+    own_events = _reading_events(readings).withColumn("slice", floor_divide(F.col("at"), slice_length))
+    events = own_events.unionByName(_carried_in(own_events, slice_length), allowMissingColumns=True)
 
-    kind, at, pressure = F.col("kind"), F.col("at"), F.col("pressure")
+    kind, at = F.col("kind"), F.col("at")
     so_far = Window.partitionBy(*PLACE, "slice").rowsBetween(Window.unboundedPreceding, 0)
     forwards, backwards = so_far.orderBy(at, kind), so_far.orderBy(at.desc(), kind.desc())
-
-    def running(kinds: list[int], window, prefix: str) -> dict[str, Column]:
-        return {
-            prefix + name: merge(F.when(kind.isin(kinds), F.col(name))).over(window)
-            for name, merge in _TOTALS.items()
-        }
-
-    def latest_old_enough(value: Column) -> Column:
-        return F.last(F.when(kind == _OLD_ENOUGH, value), ignorenulls=True).over(forwards)
-
-    least_age, greatest_age = TENDENCY_AGES
-    is_recent = at - latest_old_enough(at) <= micros(greatest_age - least_age)
-    tendency = {"pressure_change_3h": F.when(is_recent, pressure - latest_old_enough(pressure))}
+    recent = _totals(kind.isin(_CARRIED_IN, _ARRIVES)) | _latest_old_pressure()
     parts = (
-        events.withColumns(running([_CARRIED_IN, _ARRIVES], forwards, "recent_") | tendency)
+        events.withColumns({f"recent_{name}": total.over(forwards) for name, total in recent.items()})
         .where(kind.isin(_EXPIRES, _ARRIVES))
-        .withColumns(running([_EXPIRES], backwards, "old_"))
+        .withColumns({f"old_{name}": total.over(backwards) for name, total in _totals(kind == _EXPIRES).items()})
         .where(kind == _ARRIVES)
     )
 
     def added(name: str) -> Column:
         return F.col(f"recent_{name}") + F.coalesce(F.col(f"old_{name}"), F.lit(0))
 
+    least_age, greatest_age = TENDENCY_AGES
+    still_counts = at - F.col("recent_old_since") <= micros(greatest_age - least_age)
     return parts.select(
         "city",
         F.timestamp_micros(at).alias("extracted_at"),
@@ -85,35 +63,57 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
         F.least("recent_low", "old_low").alias("min_temp_24h"),
         F.greatest("recent_high", "old_high").alias("max_temp_24h"),
         exact_mean(added("temp_total"), added("count")).alias("avg_temp_24h"),
-        "pressure_change_3h",
+        F.when(still_counts, F.col("pressure") - F.col("recent_old_pressure")).alias("pressure_change_3h"),
     )
 
 
-def _reading_events(singles: DataFrame) -> DataFrame:
+def _totals(counted: Column) -> dict[str, Column]:
+    return {name: merge(F.when(counted, F.col(name))) for name, merge in _TOTALS.items()}
+
+
+def _latest_old_pressure() -> dict[str, Column]:
+    return {"old_since": F.max("old_since"), "old_pressure": F.max_by("pressure", "old_since")}
+
+
+def _reading_events(readings: DataFrame) -> DataFrame:
     """A reading arrives, becomes old enough for a pressure tendency, and expires after a day."""
     delays = {_ARRIVES: timedelta(), _OLD_ENOUGH: TENDENCY_AGES[0], _EXPIRES: DAY}
     life = [
-        F.struct(F.lit(kind).alias("kind"), F.lit(micros(delay)).cast("long").alias("delay"))
+        F.struct(F.lit(kind).alias("kind"), (F.unix_micros("extracted_at") + micros(delay)).alias("at"))
         for kind, delay in delays.items()
     ]
-    return (
-        singles.select("*", F.inline(F.array(*life)))
-        .where((F.col("kind") != _OLD_ENOUGH) | F.col("pressure").isNotNull())
-        .withColumn("at", F.col("at") + F.col("delay"))
-        .drop("delay")
+    events = readings.select(
+        *PLACE,
+        F.inline(F.array(*life)),
+        F.lit(1).cast("long").alias("count"),
+        F.coalesce(F.col("is_raining").cast("long"), F.lit(0)).alias("rainy"),
+        hundredths(F.col("temp_c")).alias("temp_total"),
+        F.col("temp_c").alias("low"),
+        F.col("temp_c").alias("high"),
+        F.col("pressure").cast("long"),
     )
+    offers_pressure = (F.col("kind") == _OLD_ENOUGH) & F.col("pressure").isNotNull()
+    return events.withColumn("old_since", F.when(offers_pressure, F.col("at")))
+
+
+def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
+    """At the start of each slice, one event that stands for the slices less than a day before it."""
 
+    def summed_up(counted: Column) -> dict[str, Column]:
+        old = _latest_old_pressure()
+        return _totals(counted) | {"old_since": old["old_since"], "pressure": old["old_pressure"]}
 
-def _whole_slices(singles: DataFrame, slice_length: timedelta) -> DataFrame:
-    """At the start of each slice with readings, the totals of the slices less than a day before."""
-    number = floor_divide(F.col("at"), slice_length).alias("number")
-    totals = singles.groupBy(*PLACE, number).agg(
-        *[merge(name).alias(name) for name, merge in _TOTALS.items()]
+    kind = F.col("kind")
+    slices = (
+        events.where(kind != _EXPIRES)
+        .groupBy(*PLACE, "slice")
+        .agg(*[total.alias(name) for name, total in summed_up(kind == _ARRIVES).items()])
     )
-    between = Window.partitionBy(*PLACE).orderBy("number").rangeBetween(1 - DAY // slice_length, -1)
-    return totals.select(
+    between = Window.partitionBy(*PLACE).orderBy("slice").rangeBetween(1 - DAY // slice_length, -1)
+    return slices.select(
         *PLACE,
-        (F.col("number") * micros(slice_length)).alias("at"),
-        *[merge(name).over(between).alias(name) for name, merge in _TOTALS.items()],
+        "slice",
         F.lit(_CARRIED_IN).alias("kind"),
+        (F.col("slice") * micros(slice_length)).alias("at"),
+        *[total.over(between).alias(name) for name, total in summed_up(F.lit(True)).items()],
     )

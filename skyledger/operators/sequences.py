@@ -57,10 +57,11 @@ def stretches(
         "readings": (F.sum, F.lit(1)),
         **(measures or {}),
     }
-    merged = [merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()]
+    merged = [F.min(state).alias(state)]
+    merged += [merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()]
 
-    def sequence_number(window: WindowSpec) -> Column:
-        goes_on = F.col(state) == F.lag(state).over(window)
+    def sequence_number(window: WindowSpec, adjacent: Column) -> Column:
+        goes_on = adjacent & (F.col(state) == F.lag(state).over(window))
         if max_gap is not None:
             gap = micros_between(F.lag("ended_at").over(window), F.col("started_at"))
             goes_on &= gap <= micros(max_gap)
@@ -72,15 +73,17 @@ def stretches(
     in_slice = Window.partitionBy(*PLACE, "slice").orderBy("started_at")
     at_edge = F.lag(state).over(in_slice).isNull() | F.lead(state).over(in_slice).isNull()
     pieces = (
-        singles.withColumns({"piece": sequence_number(in_slice), "at_edge": at_edge})
-        .groupBy(*PLACE, "slice", "piece", state)
+        singles.withColumns({"piece": sequence_number(in_slice, F.lit(True)), "at_edge": at_edge})
+        .groupBy(*PLACE, "slice", "piece")
         .agg(*merged, F.bool_or("at_edge").alias("at_edge"))
         .withColumn("inner_piece", F.when(~F.col("at_edge"), F.col("started_at")))
     )
+    # Only a slice's last piece and a later slice's first can join: others have pieces between them.
     across = Window.partitionBy(*PLACE, "inner_piece").orderBy("started_at")
+    crosses_slices = F.col("slice") != F.lag("slice").over(across)
     return (
-        pieces.withColumn("stretch", sequence_number(across))
-        .groupBy(*PLACE, "inner_piece", "stretch", state)
+        pieces.withColumn("stretch", sequence_number(across, crosses_slices))
+        .groupBy(*PLACE, "inner_piece", "stretch")
         .agg(*merged)
         .drop("inner_piece", "stretch")
     )
