@@ -27,11 +27,12 @@ def temperature_grid(snapshots: DataFrame, radius_km: float = 50) -> DataFrame:
     lat, lon, temp_c = F.col("lat"), F.col("lon"), F.col("temp_c")
     node_lat, node_lon = F.col("row") / NODES_PER_DEGREE, F.col("column") / NODES_PER_DEGREE
     reach = F.lit(math.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES)
+    wrapped = F.pmod(F.col("column") + _COLUMNS // 2, F.lit(_COLUMNS)) - _COLUMNS // 2
     contributions = (
         snapshots.withColumn("row", F.explode(_nodes_around(lat, reach)))
         .where(F.abs("row") <= _LAST_ROW)
         .withColumn("column", F.explode(_nodes_around(lon, _longitude_reach(lat, node_lat, reach))))
-        .withColumn("column", F.pmod(F.col("column") + _COLUMNS // 2, F.lit(_COLUMNS)) - _COLUMNS // 2)
+        .withColumn("column", wrapped)
         .withColumn("km", great_circle_km(lat, lon, node_lat, node_lon))
         .where(F.col("km") <= radius_km)
     )

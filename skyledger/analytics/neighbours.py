@@ -10,6 +10,8 @@ A snapshot is near a bounded number of patches, and only a few of the core's tem
 anybody's median. A city full of stations thus costs about as much as the same stations spread out.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,10 @@ def neighbour_temperature_check(
     lower = F.when(first < own, first).otherwise(second)
     upper = F.when(neighbours % 2 == 1, lower).when(second < own, second).otherwise(third)
 
-    def as_printed(expression) -> Column:
+    def as_printed(expression: Callable[[Column, Column, Column], Column]) -> Column:
         exact = expression(*[value.try_cast("decimal(34,20)") for value in (own, lower, upper)])
-        return F.when(neighbours >= min_neighbours, F.coalesce(exact, expression(own, lower, upper)))
+        too_large_for_decimals = expression(own, lower, upper)
+        return F.when(neighbours >= min_neighbours, F.coalesce(exact, too_large_for_decimals))
 
     return middles.select(
         "place_id",
@@ -58,7 +61,7 @@ def neighbour_temperature_check(
 
 
 def _surroundings(snapshots: DataFrame, chord: float) -> DataFrame:
-    """Per patch, the ``count`` of snapshots in reach at each ``level``; the rim keeps its positions."""
+    """Per patch, the ``count`` of snapshots in reach at each ``level`` and ``rim`` position."""
     grid = geo.CubeGrid(2 * chord)
     patches = (
         snapshots.groupBy(*_PATCH)
@@ -67,13 +70,16 @@ def _surroundings(snapshots: DataFrame, chord: float) -> DataFrame:
     )
     spot = geo.box_of(F.col("position"))
     cubes = grid.cubes_near(spot, chord + _PATCH_KM)
-    sources = snapshots.select("hour", "position", "temp_c", F.explode(cubes).alias("cube"))
+    level = F.col("temp_c").alias("level")
+    sources = snapshots.select("hour", "position", level, F.explode(cubes).alias("cube"))
 
     search = ["hour", "cube"]
     shares = F.ceil(F.count(F.lit(1)) / _PATCHES_PER_TASK).alias("shares")
     crowded = materialize(patches.groupBy(*search).agg(shares).where(F.col("shares") > 1))
     shares = F.coalesce("shares", F.lit(1))
-    patches = patches.join(crowded, search, "left").withColumn("share", F.pmod(F.xxhash64("patch"), shares))
+    patches = patches.join(crowded, search, "left").withColumn(
+        "share", F.pmod(F.xxhash64("patch"), shares)
+    )
     sources = sources.join(crowded, search, "left").withColumn(
         "share", F.explode(F.sequence(F.lit(0), shares - 1))
     )
@@ -82,13 +88,13 @@ def _surroundings(snapshots: DataFrame, chord: float) -> DataFrame:
     return (
         sources.join(patches.hint("shuffle_hash"), [*search, "share"])
         .where(geo.partly_within(F.col("box"), spot, chord))
-        .groupBy(*search, "share", "patch", F.col("temp_c").alias("level"), rim_position.alias("rim"))
+        .groupBy(*search, "share", "patch", "level", rim_position.alias("rim"))
         .count()
     )
 
 
 def _condensed(surroundings: DataFrame) -> DataFrame:
-    """Lump together the levels that are too low, or too high, to be a median whatever the rim adds."""
+    """Lump together the levels too low, or too high, to be a median whatever the rim adds."""
     count, in_core = F.col("count"), F.col("rim").isNull()
     core_count = F.when(in_core, count).otherwise(0)
     # These keys begin with those of the join before, so its rows are not shuffled.
@@ -107,7 +113,7 @@ def _condensed(surroundings: DataFrame) -> DataFrame:
 
 
 def _middle_values(snapshots: DataFrame, surroundings: DataFrame, chord: float) -> DataFrame:
-    """Per snapshot, the ``size`` of its surroundings and three values from the middle rank upwards."""
+    """Per snapshot, the ``size`` of its surroundings and three values from the middle upwards."""
     snapshot = [*_PATCH, "place_id", "temp_c"]
     rim = F.col("rim")
     levels = (
@@ -118,8 +124,11 @@ def _middle_values(snapshots: DataFrame, surroundings: DataFrame, chord: float)
     )
     ascending = Window.partitionBy(*snapshot).orderBy("level")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = levels.withColumns({"rank": F.sum("count").over(ascending), "size": F.sum("count").over(whole)})
+    count = F.sum("count")
+    ranked = levels.withColumns({"rank": count.over(ascending), "size": count.over(whole)})
     beyond_middle = F.col("rank") - F.floor(F.col("size") / 2)
-    return ranked.groupBy(*snapshot, "size").agg(
-        *[F.min(F.when(beyond_middle >= rank, F.col("level"))).alias(f"middle_{rank}") for rank in range(3)]
-    )
+    middles = [
+        F.min(F.when(beyond_middle >= rank, F.col("level"))).alias(f"middle_{rank}")
+        for rank in range(3)
+    ]
+    return ranked.groupBy(*snapshot, "size").agg(*middles)

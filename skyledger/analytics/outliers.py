@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import hundredths
@@ -69,7 +69,8 @@ def temperature_anomalies(readings: DataFrame, degrees: float = 8, min_days: int
     )
 
     threshold = round(degrees * 100)
-    eventful = baselines.where((F.col("baseline_days") >= min_days) & (F.col("widest") >= threshold))
+    is_known = F.col("baseline_days") >= min_days
+    eventful = baselines.where(is_known & (F.col("widest") >= threshold))
     anomaly = level - F.col("normal")
     return (
         join_null_safe(readings, eventful, group)
@@ -84,7 +85,7 @@ def temperature_anomalies(readings: DataFrame, degrees: float = 8, min_days: int
 
 
 def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
-    def rise_over(neighbour: str):
+    def rise_over(neighbour: str) -> Column:
         distance = F.abs(micros_between(F.col("extracted_at"), F.col(f"{neighbour}.extracted_at")))
         rise = hundredths(F.col("temp_c")) - hundredths(F.col(f"{neighbour}.temp_c"))
         return F.when(distance <= micros(SPIKE_REACH), rise)
@@ -99,7 +100,8 @@ def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
 def _stuck(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     start, end, time = F.col("started_at"), F.col("ended_at"), F.col("extracted_at")
     long_runs = stretches(readings, "temp_c", slice_length=slice_length).where(
-        (F.col("readings") >= STUCK_READINGS) & (micros_between(start, end) >= micros(STUCK_DURATION))
+        (F.col("readings") >= STUCK_READINGS)
+        & (micros_between(start, end) >= micros(STUCK_DURATION))
     )
     # No run is shorter than a period, so a reading meets at most two runs in this join.
     periods = F.sequence(period_number(start, STUCK_DURATION), period_number(end, STUCK_DURATION))

@@ -32,22 +32,26 @@ def rain_systems(observations: DataFrame, reach_km: float = 30) -> DataFrame:
     rainy = observations.where(is_raining(primary_condition(F.col("weather"))["main"]))
     located = hourly_snapshots(rainy).withColumn("position", geo.point(F.col("lat"), F.col("lon")))
     patch = F.col("hour") * grid.count + grid.cube_of(F.col("position"))
-    cells = materialize(located.select("place_id", "hour", "position", patch.alias("patch")), scratch)
+    cells = materialize(located.withColumn("patch", patch).drop("lat", "lon"), scratch)
 
     links = _links(cells, materialize(_patches_in_reach(cells, chord), scratch), chord)
     systems = connected_components(links, scratch).withColumnRenamed("node", "patch")
-    places = (
-        cells.join(systems, "patch", "left")
-        .groupBy(F.coalesce("component", "patch").alias("system"), "place_id")
-        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("hour").alias("cells"))
+    system = F.coalesce("component", "patch")
+    return _described(cells.join(systems, "patch", "left").withColumn("system", system))
+
+
+def _described(cells: DataFrame) -> DataFrame:
+    places = cells.groupBy("system", "place_id").agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.count("hour").alias("cells")
     )
-    return places.groupBy("system").agg(
+    systems = places.groupBy("system").agg(
         hour_start(F.min("first")).alias("first_hour"),
         F.min(F.struct("first", "place_id"))["place_id"].alias("first_place_id"),
         hour_start(F.max("last")).alias("last_hour"),
         F.count(F.lit(1)).alias("places"),
         F.sum("cells").alias("cells"),
-    ).drop("system")
+    )
+    return systems.drop("system")
 
 
 def _patches_in_reach(cells: DataFrame, chord: float) -> DataFrame:
@@ -60,7 +64,8 @@ def _patches_in_reach(cells: DataFrame, chord: float) -> DataFrame:
     # All of a patch is within one reach of its witness, so a partner is within two.
     grid = geo.CubeGrid(4 * chord)
     later = patches.select("hour", grid.cube_of(F.col("witness")).alias("cube"), whole.alias("b"))
-    earlier = patches.withColumn("cube", F.explode(grid.cubes_near(F.col("box"), 2 * chord))).select(
+    cubes = grid.cubes_near(F.col("box"), 2 * chord)
+    earlier = patches.withColumn("cube", F.explode(cubes)).select(
         F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"), "cube", whole.alias("a")
     )
     a, b = F.col("a"), F.col("b")
@@ -84,10 +89,12 @@ def _links(cells: DataFrame, pairs: DataFrame, chord: float) -> DataFrame:
     def facing(side: str, other: str) -> DataFrame:
         members = doubtful.join(cells.withColumnRenamed("patch", side), side)
         in_reach = geo.partly_within(geo.box_of(F.col("position")), F.col(f"box_{other}"), chord)
-        return members.where(in_reach).select("a", "b", F.col("position").alias(f"at_{side}")).distinct()
+        position = F.col("position").alias(f"at_{side}")
+        return members.where(in_reach).select("a", "b", position).distinct()
 
     near, far = facing("a", "b").alias("near"), facing("b", "a").alias("far")
     same_pair = [F.col(f"near.{end}") == F.col(f"far.{end}") for end in "ab"]
+    is_link = geo.is_within(F.col("at_a"), F.col("at_b"), chord)
     # A semi join stops at a cell's first partner.
-    proven = near.join(far, [*same_pair, geo.is_within(F.col("at_a"), F.col("at_b"), chord)], "left_semi")
+    proven = near.join(far, [*same_pair, is_link], "left_semi")
     return pairs.where("certain").select("a", "b").unionByName(proven.select("a", "b"))

@@ -110,8 +110,9 @@ def local_day_summary(observations: DataFrame) -> DataFrame:
         & is_finite(F.col("main.temp"))
         & F.col("dt").between(*MEASUREMENT_EPOCHS)
         & F.col("timezone").between(-_SECONDS_PER_DAY, _SECONDS_PER_DAY)
-    ).select(F.col("id").alias("place_id"), "dt", "main.temp", "timezone", "sys.sunrise", "sys.sunset")
-    measurements = keep_greatest(usable, ["dt", "place_id"], ["temp", "timezone", "sunrise", "sunset"])
+    ).selectExpr("id AS place_id", "dt", "main.temp", "timezone", "sys.sunrise", "sys.sunset")
+    compared = ["temp", "timezone", "sunrise", "sunset"]
+    measurements = keep_greatest(usable, ["dt", "place_id"], compared)
 
     dt, temp, sunrise, sunset = map(F.col, ("dt", "temp", "sunrise", "sunset"))
     in_daylight = F.when(sunrise.isNotNull() & sunset.isNotNull(), (sunrise <= dt) & (dt < sunset))
@@ -137,7 +138,7 @@ def condition_mix(observations: DataFrame) -> DataFrame:
     listed = F.array_union(F.coalesce(F.col("weather.main"), F.array()), F.array(F.lit(None)))
     primary = primary_condition(F.col("weather"))["main"]
     counts = (
-        distinct.select("country", primary.alias("primary"), F.explode(listed).alias("weather_main"))
+        distinct.withColumns({"primary": primary, "weather_main": F.explode(listed)})
         .groupBy("country", "weather_main")
         .agg(
             F.count(F.lit(1)).alias("observations"),

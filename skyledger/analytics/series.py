@@ -45,14 +45,15 @@ def polling_gaps(readings: DataFrame) -> DataFrame:
 def hourly_series_fill(readings: DataFrame, max_gap: timedelta = 6 * HOUR) -> DataFrame:
     """Temperature and humidity on every whole hour, interpolated between the readings around it.
 
-    Hours in a gap longer than ``max_gap`` get no row. Only the first and the last reading of a clock
-    hour can be next to a whole hour, so all others are aggregated away before any ordering.
+    Hours in a gap longer than ``max_gap`` get no row. Only the first and the last reading of a
+    clock hour can be next to a whole hour, so all others are aggregated away before any ordering.
     """
     reading = F.struct("extracted_at", "temp_c", "humidity", "weather_main")
     hours = readings.groupBy(hour_number(F.col("extracted_at")).alias("hour"), *PLACE).agg(
         F.min(reading).alias("after"), F.max(reading).alias("last")
     )
-    spans = hours.withColumn("before", F.lag("last").over(Window.partitionBy(*PLACE).orderBy("hour")))
+    by_hour = Window.partitionBy(*PLACE).orderBy("hour")
+    spans = hours.withColumn("before", F.lag("last").over(by_hour))
 
     before, after = F.col("before"), F.col("after")
     gap = micros_between(before["extracted_at"], after["extracted_at"])

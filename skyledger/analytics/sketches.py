@@ -37,7 +37,8 @@ def approx_distinct_measurements(observations: DataFrame, log2_buckets: int = 14
     )
     scope = F.get(F.lit(["country_day", "country", "day", "all"]), F.grouping_id().cast("int"))
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("places", "measurements")
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        for name in ("places", "measurements")
     ]
     return (
         sketches.cube("country", "ingested_date")

@@ -1,4 +1,4 @@
-"""Where each place was, and what it last reported, in each clock hour. The maps start from these."""
+"""Where each place was, and what it last reported, in each clock hour: the input of the maps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def hourly_snapshots(observations: DataFrame, **values: Column) -> DataFrame:
     )
     polled_at = F.col("polled_at")
     timed = located.where(polled_at.isNotNull()).withColumn("hour", hour_number(polled_at))
-    return keep_greatest(timed, ["place_id", "hour"], ["polled_at", *values, "lat", "lon"]).drop("polled_at")
+    latest = keep_greatest(timed, ["place_id", "hour"], ["polled_at", *values, "lat", "lon"])
+    return latest.drop("polled_at")
 
 
 def temperature_snapshots(observations: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.schemas import PLACE
 
 
 def heat_spells(readings: DataFrame, hot_from: float = 27, min_days: int = 3) -> DataFrame:
-    """Stretches of at least ``min_days`` consecutive dates whose heat index reaches ``hot_from``."""
+    """Stretches of ``min_days`` or more dates in a row whose heat index reaches ``hot_from``."""
     # The least of these is the greatest heat index, at its earliest time.
     peak = F.struct((-F.col("heat_index")).alias("coolness"), "extracted_at")
     hot_days = (

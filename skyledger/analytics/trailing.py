@@ -14,7 +14,7 @@ backwards give every reading its figures.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean, hundredths
@@ -35,7 +35,8 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
     """Per timed reading: its place's last 24 hours, and the pressure change over three hours."""
     if DAY % slice_length or slice_length == DAY:
         raise ValueError("the slice length must divide a day into two or more parts")
-    own_events = _reading_events(readings).withColumn("slice", floor_divide(F.col("at"), slice_length))
+    time_slice = floor_divide(F.col("at"), slice_length)
+    own_events = _reading_events(readings).withColumn("slice", time_slice)
     events = own_events.unionByName(_carried_in(own_events, slice_length), allowMissingColumns=True)
 
     kind, at = F.col("kind"), F.col("at")
@@ -43,9 +44,9 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
     forwards, backwards = so_far.orderBy(at, kind), so_far.orderBy(at.desc(), kind.desc())
     recent = _totals(kind.isin(_CARRIED_IN, _ARRIVES)) | _latest_old_pressure()
     parts = (
-        events.withColumns({f"recent_{name}": total.over(forwards) for name, total in recent.items()})
+        events.withColumns(_running(recent, forwards, prefix="recent"))
         .where(kind.isin(_EXPIRES, _ARRIVES))
-        .withColumns({f"old_{name}": total.over(backwards) for name, total in _totals(kind == _EXPIRES).items()})
+        .withColumns(_running(_totals(kind == _EXPIRES), backwards, prefix="old"))
         .where(kind == _ARRIVES)
     )
 
@@ -54,6 +55,7 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
 
     least_age, greatest_age = TENDENCY_AGES
     still_counts = at - F.col("recent_old_since") <= micros(greatest_age - least_age)
+    pressure_change = F.col("pressure") - F.col("recent_old_pressure")
     return parts.select(
         "city",
         F.timestamp_micros(at).alias("extracted_at"),
@@ -63,10 +65,14 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
         F.least("recent_low", "old_low").alias("min_temp_24h"),
         F.greatest("recent_high", "old_high").alias("max_temp_24h"),
         exact_mean(added("temp_total"), added("count")).alias("avg_temp_24h"),
-        F.when(still_counts, F.col("pressure") - F.col("recent_old_pressure")).alias("pressure_change_3h"),
+        F.when(still_counts, pressure_change).alias("pressure_change_3h"),
     )
 
 
+def _running(totals: dict[str, Column], window: WindowSpec, prefix: str) -> dict[str, Column]:
+    return {f"{prefix}_{name}": total.over(window) for name, total in totals.items()}
+
+
 def _totals(counted: Column) -> dict[str, Column]:
     return {name: merge(F.when(counted, F.col(name))) for name, merge in _TOTALS.items()}
 
@@ -78,8 +84,9 @@ def _latest_old_pressure() -> dict[str, Column]:
 def _reading_events(readings: DataFrame) -> DataFrame:
     """A reading arrives, becomes old enough for a pressure tendency, and expires after a day."""
     delays = {_ARRIVES: timedelta(), _OLD_ENOUGH: TENDENCY_AGES[0], _EXPIRES: DAY}
+    polled_at = F.unix_micros("extracted_at")
     life = [
-        F.struct(F.lit(kind).alias("kind"), (F.unix_micros("extracted_at") + micros(delay)).alias("at"))
+        F.struct(F.lit(kind).alias("kind"), (polled_at + micros(delay)).alias("at"))
         for kind, delay in delays.items()
     ]
     events = readings.select(
@@ -97,7 +104,7 @@ def _reading_events(readings: DataFrame) -> DataFrame:
 
 
 def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
-    """At the start of each slice, one event that stands for the slices less than a day before it."""
+    """At each slice's start, one event that stands for the slices less than a day before it."""
 
     def summed_up(counted: Column) -> dict[str, Column]:
         old = _latest_old_pressure()

@@ -29,10 +29,11 @@ def file_audit(files: DataFrame) -> DataFrame:
 
     sound = per_file.where(has_records & ~rejected).select("batch")
     refused = refused_batches(normalize(inspected), sound)
+    first_to_land = F.min(F.struct("landed_at", "batch"))["batch"]
     originals = (
         per_file.where(has_records)
         .groupBy("digest")
-        .agg(F.min(F.struct("landed_at", "batch"))["batch"].alias("original"), F.count("batch").alias("copies"))
+        .agg(first_to_land.alias("original"), F.count("batch").alias("copies"))
         .where(F.col("copies") > 1)
     )
 
@@ -56,7 +57,7 @@ def file_audit(files: DataFrame) -> DataFrame:
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the archived records, with its share and first and last sight.
+    """Every field path and JSON type in the records, with its share and first and last sight.
 
     Paths go two levels deep: ``wind``, ``wind.gust`` and ``weather[].main``.
     """
@@ -72,9 +73,9 @@ def schema_drift(files: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed_at"),
         )
     )
-    share = F.col("records") / counts.select(F.max("records")).scalar()
+    share = (F.col("records") / counts.select(F.max("records")).scalar()).alias("share")
     return counts.where(F.col("field_path").isNotNull()).select(
-        "field_path", "json_type", "records", share.alias("share"), "first_landed_at", "last_landed_at"
+        "field_path", "json_type", "records", share, "first_landed_at", "last_landed_at"
     )
 
 
@@ -124,7 +125,8 @@ def _fields(record: Column) -> Column:
 
     def keys_below(entry: Column) -> Column:
         key, value = entry["key"], entry["value"]
-        in_elements = F.transform(elements(value), lambda e: keys_of(e, F.concat(key, F.lit("[]."))))
+        in_array = F.concat(key, F.lit("[]."))
+        in_elements = F.transform(elements(value), lambda element: keys_of(element, in_array))
         return F.coalesce(keys_of(value, F.concat(key, F.lit("."))), _joined(in_elements))
 
     return F.concat(keys_of(record, F.lit("")), _joined(F.transform(members(record), keys_below)))

@@ -25,13 +25,15 @@ def city_name_collisions(observations: DataFrame) -> DataFrame:
     date = parse_instant(F.col("_extracted_at")).cast("date")
     sightings = materialize(
         observations.where(F.col("name").isNotNull() & F.col("id").isNotNull())
-        .groupBy(F.col("name").alias("city"), F.col("id").alias("place_id"), "sys.country", date.alias("date"))
+        .withColumnsRenamed({"name": "city", "id": "place_id"})
+        .groupBy("city", "place_id", "sys.country", date.alias("date"))
         .count()
     )
     place = ["city", "place_id"]
     ids = F.count_distinct("place_id")
 
-    shared_names = sightings.groupBy("city").agg(ids.alias("namesakes")).where(F.col("namesakes") > 1)
+    names = sightings.groupBy("city").agg(ids.alias("namesakes"))
+    shared_names = names.where(F.col("namesakes") > 1)
     votes = sightings.groupBy(*place, "country").agg((-F.sum("count")).alias("rarity"))
     commonest = F.min(F.when(F.col("country").isNotNull(), F.struct("rarity", "country")))
     countries = votes.groupBy(*place).agg(commonest["country"].alias("country"))
@@ -45,7 +47,8 @@ def city_name_collisions(observations: DataFrame) -> DataFrame:
     return (
         countries.join(shared_days, place, "left")
         .join(shared_names, "city")
-        .select(*place, "namesakes", "country", F.coalesce("shared_days", F.lit(0)).alias("shared_days"))
+        .select(*place, "namesakes", "country", "shared_days")
+        .fillna(0, ["shared_days"])
     )
 
 

@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import parse_object
-from skyledger.operators.responses import failure_kind, record_labels
+from skyledger.functions.json_values import typed
+from skyledger.operators.responses import failure_kind, skimmed_body
+from skyledger.schemas import TEXT
 from skyledger.storage.scratch import materialize
 
 
 def request_key_health(responses: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per listed key: its failure record, the city it last resolved to, and how many keys share that."""
+    """Per listed key: its failures, the city it last resolved to, and how many keys share that."""
     listed = locations.groupBy("request_key").agg(F.count(F.lit(1)).alias("times_listed"))
 
     answer = F.col("answer")
     attempt = F.struct("responded_at", "response_id")
     success = F.when(
         failure_kind(answer).isNull(),
-        F.struct(attempt.alias("attempt"), record_labels(answer)["city"].alias("city")),
+        F.struct(attempt.alias("attempt"), typed(answer["name"], TEXT).alias("city")),
     )
     records = (
-        responses.withColumn("answer", parse_object(F.col("body")))
+        responses.withColumn("answer", skimmed_body())
         .select("request_key", success.alias("success"))
         .groupBy("request_key")
         .agg(

@@ -15,21 +15,23 @@ LATE_AFTER = HOUR
 
 
 def cleaning_funnel(staged: DataFrame) -> DataFrame:
-    """Account for each run's rows: incomplete, repeated in the run, seen in an earlier run, or new."""
-    runs = staged.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("staged_rows"),
-        F.count_if(~is_complete()).alias("incomplete_rows"),
+    """Account for each run's rows: incomplete, repeated in it, seen in an earlier run, or new."""
+    runs = materialize(
+        staged.groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("staged_rows"),
+            F.count_if(~is_complete()).alias("incomplete_rows"),
+            F.min("staged_at").alias("staged_at"),
+        )
     )
-    starts = staged.groupBy("run_id").agg(F.min("staged_at").alias("staged_at"))
 
+    complete = parse_extracted_at(drop_incomplete(staged))
     # One row per key and run, so the window holds no more rows than there are runs.
-    sightings = parse_extracted_at(drop_incomplete(staged)).select(*READING_KEY, "run_id").distinct()
+    sightings = complete.select(*READING_KEY, "run_id").distinct()
     rank = F.row_number().over(Window.partitionBy(*READING_KEY).orderBy("run_id"))
     is_new, time = F.col("rank") == 1, F.col("extracted_at")
     keys = (
         sightings.withColumn("rank", rank)
-        # One row per run, and there is about one run an hour.
-        .join(F.broadcast(starts), "run_id")
+        .join(runs.select("run_id", "staged_at"), "run_id")
         .groupBy("run_id")
         .agg(
             F.count_if(~is_new).alias("seen_before"),
@@ -43,7 +45,7 @@ def cleaning_funnel(staged: DataFrame) -> DataFrame:
     accounted_for = F.col("incomplete_rows") + F.col("seen_before") + F.col("new_readings")
     repeated = (F.col("staged_rows") - accounted_for).alias("repeated_rows")
     funnel = runs.join(keys, "run_id", "left").fillna(0, key_counts)
-    return funnel.select(*runs.columns, repeated, *key_counts)
+    return funnel.select("run_id", "staged_rows", "incomplete_rows", repeated, *key_counts)
 
 
 def conflicting_duplicates(flat: DataFrame) -> DataFrame:
@@ -53,7 +55,8 @@ def conflicting_duplicates(flat: DataFrame) -> DataFrame:
     compared in full.
     """
     rows = normalize(drop_incomplete(flat))
-    repeated = materialize(rows.groupBy(*READING_KEY).count().where(F.col("count") > 1).drop("count"))
+    copies = rows.groupBy(*READING_KEY).count()
+    repeated = materialize(copies.where(F.col("count") > 1).drop("count"))
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count(F.lit(1)) - 1)
@@ -78,11 +81,13 @@ def column_profile(staged: DataFrame) -> DataFrame:
     def cell(name: str) -> Column:
         is_text = FLAT[name].dataType == TEXT
         text = F.col(name) if is_text else F.lit(None).cast("string")
-        number = F.lit(None).cast("double") if is_text else finite_or_null(F.col(name).cast("double"))
-        return F.struct(F.lit(name).alias("column_name"), text.alias("text"), number.alias("number"))
+        number = F.lit(None) if is_text else finite_or_null(F.col(name).cast("double"))
+        label = F.lit(name).alias("column_name")
+        return F.struct(label, text.alias("text"), number.cast("double").alias("number"))
 
     cells = staged.select(
-        F.col("staged_at").cast("date").alias("staged_date"), F.inline(F.array(*map(cell, FLAT.names)))
+        F.col("staged_at").cast("date").alias("staged_date"),
+        F.inline(F.array(*map(cell, FLAT.names))),
     )
     is_missing = F.col("text").isNull() & F.col("number").isNull()
     return (

@@ -91,13 +91,15 @@ class CubeGrid:
 
     def cubes_near(self, box: Column, reach_km: float) -> Column:
         """An array of cubes that together hold every point within reach of a box."""
+        low, high = box["low"], box["high"]
         xs, ys, zs = (
-            F.sequence(self._index(box["low"][axis] - reach_km), self._index(box["high"][axis] + reach_km))
+            F.sequence(self._index(low[axis] - reach_km), self._index(high[axis] + reach_km))
             for axis in AXES
         )
 
         def layer(x: Column) -> Column:
-            return F.flatten(F.transform(ys, lambda y: F.transform(zs, lambda z: self._number(x, y, z))))
+            rows = F.transform(ys, lambda y: F.transform(zs, lambda z: self._number(x, y, z)))
+            return F.flatten(rows)
 
         return F.flatten(F.transform(xs, layer))
 

@@ -16,13 +16,19 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON object; otherwise null."""
-    value = _parse_whole(text, "variant", lambda seal: F.try_variant_get(seal, "$[0]", "bigint"))
+    value = _parse_whole(text, "variant", "[%]", lambda seal: member(seal, "[0]"))
     return _once(value, lambda parsed: F.when(is_object(parsed), parsed))
 
 
+def parse_keys(text: Column, *keys: str) -> Column:
+    """Like :func:`parse_object`, as a struct of a few top-level variants. The rest is skimmed."""
+    fields = ",".join(f"`{key}`:variant" for key in keys)
+    return _parse_whole(text, f"struct<{fields}>", f'{{"{keys[0]}":%}}', lambda seal: seal[keys[0]])
+
+
 def parse_array(text: Column) -> Column:
     """The elements as variants if the text is exactly one valid JSON array; otherwise null."""
-    return _parse_whole(text, "array<variant>", lambda seal: F.get(seal, 0).try_cast("bigint"))
+    return _parse_whole(text, "array<variant>", "[%]", lambda seal: F.get(seal, 0))
 
 
 def element_texts(text: Column) -> Column:
@@ -37,22 +43,22 @@ def as_json(element: Column, element_text: Column) -> Column:
 
 def member(value: Column, path: str) -> Column:
     """The variant at a path such as ``weather[0].main``. SQL null means absent, not JSON null."""
-    return F.try_variant_get(value, f"$.{path}", "variant")
+    return _get(value, path, "variant")
 
 
 def members(value: Column) -> Column:
     """An object's ``(key, value)`` entries; null for any other JSON type."""
-    return F.map_entries(F.try_variant_get(value, "$", "map<string,variant>"))
+    return F.map_entries(_get(value, "", "map<string,variant>"))
 
 
-def elements(value: Column) -> Column:
-    """An array's elements; null for any other JSON type."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def elements(value: Column, path: str = "") -> Column:
+    """The elements of the array at a path; null for any other JSON type."""
+    return _get(value, path, "array<variant>")
 
 
-def is_object(value: Column) -> Column:
-    """Whether the variant is a JSON object. Never null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+def is_object(value: Column, path: str = "") -> Column:
+    """Whether there is a JSON object at a path. Never null."""
+    return _get(value, path, "struct<>").isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -64,44 +70,55 @@ def json_type(value: Column) -> Column:
     return nested.otherwise(scalar)
 
 
-def typed(value: Column, kind: DataType) -> Column:
-    """Convert a variant without coercion: whatever is absent, null or of another type is null.
+def typed(value: Column, kind: DataType, path: str = "") -> Column:
+    """Convert what is at a path without coercion: anything absent, null or of another type is null.
 
     Doubles take any number, integers only integer literals in range, and strings only strings.
     Inside a struct or an array, only the part that does not fit is null.
     """
     if isinstance(kind, StructType):
-        fields = [typed(member(value, f.name), f.dataType).alias(f.name) for f in kind]
-        return F.when(is_object(value), F.struct(*fields))
+        below = f"{path}." if path else ""
+        fields = [typed(value, f.dataType, below + f.name).alias(f.name) for f in kind]
+        return F.when(is_object(value, path), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(elements(value), lambda element: typed(element, kind.elementType))
+        return F.transform(elements(value, path), lambda element: typed(element, kind.elementType))
 
-    literal = F.substring_index(F.schema_of_variant(value), "(", 1)
+    literal = F.schema_of_variant(member(value, path))
     if isinstance(kind, StringType):
         fits = literal == "STRING"
     elif isinstance(kind, DoubleType):
-        fits = literal.isin("BIGINT", "DECIMAL", "DOUBLE")
+        fits = F.substring_index(literal, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     else:
         fits = literal == "BIGINT"
-    return F.when(fits, value.try_cast(kind))
+    return F.when(fits, _get(value, path, kind.simpleString()))
+
 
+def _get(value: Column, path: str, kind: str) -> Column:
+    root = "$." if path and not path.startswith("[") else "$"
+    return F.try_variant_get(value, root + path, kind)
 
-def _parse_whole(text: Column, kind: str, read_seal: Callable[[Column], Column]) -> Column:
-    """Parse text that must hold one value and nothing after it.
 
-    Spark stops reading at the end of the first value. So the text is parsed as ``[text, [seal]]``
-    and accepted only if the seal comes out second and last. The seal is the text's own hash, which
-    trailing content cannot happen to spell.
+def _parse_whole(
+    text: Column, kind: str, seal_layout: str, find_seal: Callable[[Column], Column]
+) -> Column:
+    """Parse text that must hold one value of a kind and nothing after it.
+
+    Spark stops reading at the end of the first value. So the text is parsed as ``[text, seal]``
+    and accepted only if the seal comes out second and last. The seal holds the text's own hash, in
+    place of the ``%`` of its layout, which trailing content cannot happen to spell.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
-    return _once(
-        F.from_json(sealed, f"array<{kind}>", _STRICT),
-        lambda pair: F.when(
-            (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal), F.get(pair, 0)
-        ),
+    before, after = seal_layout.split("%")
+    sealed = F.concat(
+        F.lit("["), text, F.lit(f",{before}"), seal.cast("string"), F.lit(f"{after}]")
     )
 
+    def unsealed(pair: Column) -> Column:
+        is_intact = (F.size(pair) == 2) & (find_seal(F.get(pair, 1)).try_cast("bigint") == seal)
+        return F.when(is_intact, F.get(pair, 0))
+
+    return _once(F.from_json(sealed, f"array<{kind}>", _STRICT), unsealed)
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""

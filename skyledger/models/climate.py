@@ -52,7 +52,8 @@ def climate_clusters(
 def _place_features(readings: DataFrame, min_readings: int) -> DataFrame:
     temp_c, count = F.col("temp_c"), F.count(F.lit(1))
     return (
-        readings.where(temp_c.between(*PLAUSIBLE_TEMP_C) & F.col("humidity").between(*VALID_HUMIDITY))
+        readings.where(temp_c.between(*PLAUSIBLE_TEMP_C))
+        .where(F.col("humidity").between(*VALID_HUMIDITY))
         .groupBy(*PLACE)
         .agg(
             count.alias("readings"),
@@ -72,14 +73,16 @@ def _band(position: Column, count: int, bands: int) -> Column:
     return reduce(add, [(position >= start).cast("int") for start in starts], F.lit(0))
 
 
-def _lloyd(places: DataFrame, scores: list[Column], cluster: Column, may_move: float, max_steps: int) -> Column:
+def _lloyd(
+    places: DataFrame, scores: list[Column], cluster: Column, may_move: float, max_steps: int
+) -> Column:
     """Improve an assignment. Each step is one aggregation, of which only the centres come back."""
 
     def regroup(proposed: Column) -> tuple[dict[int, list[float]], int]:
-        groups = places.groupBy(proposed.alias("cluster")).agg(
-            F.array(*map(F.avg, scores)).alias("centre"), F.count_if(proposed != cluster).alias("moved")
-        ).collect()
-        return {group.cluster: group.centre for group in groups}, sum(group.moved for group in groups)
+        centre = F.array(*map(F.avg, scores)).alias("centre")
+        moved = F.count_if(proposed != cluster).alias("moved")
+        groups = places.groupBy(proposed.alias("cluster")).agg(centre, moved).collect()
+        return {g.cluster: g.centre for g in groups}, sum(g.moved for g in groups)
 
     centres, _ = regroup(cluster)
     for _ in range(max_steps):

@@ -1,5 +1,6 @@
 """Per country, how the reported feels-like temperature follows from the other measures."""
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations_with_replacement
 from operator import add, and_
@@ -10,7 +11,12 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import hundredths
 
 # The readings that are fitted have all their measures within these limits.
-LIMITS = {"temp_c": (-90, 70), "humidity": (0, 100), "wind_speed": (0, 120), "feels_like": (-90, 70)}
+LIMITS = {
+    "temp_c": (-90, 70),
+    "humidity": (0, 100),
+    "wind_speed": (0, 120),
+    "feels_like": (-90, 70),
+}
 
 _INPUTS = {"temp_c": "temp_coef", "humidity": "humidity_coef", "wind_speed": "wind_coef"}
 _TARGET = "feels_like"
@@ -24,7 +30,8 @@ def fit_feels_like(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     One aggregation gives every country's sums of products, and the normal equations are solved in
     that country's row. The coefficients are null where they are not unique.
     """
-    usable = readings.where(reduce(and_, [F.col(name).between(*span) for name, span in LIMITS.items()]))
+    within_limits = [F.col(name).between(*span) for name, span in LIMITS.items()]
+    usable = readings.where(reduce(and_, within_limits))
     moments = _moments(usable).where(F.col("readings") >= min_readings)
 
     def determinant(columns: list[str]) -> Column:
@@ -38,7 +45,7 @@ def fit_feels_like(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         for x, slope in _INPUTS.items()
     }
 
-    def fitted(term) -> Column:
+    def fitted(term: Callable[[str], Column]) -> Column:
         return reduce(add, [F.col(slope) * term(x) for x, slope in _INPUTS.items()])
 
     unexplained = _covariance(_TARGET, _TARGET) - fitted(lambda x: _covariance(x, _TARGET))

@@ -30,11 +30,14 @@ class HeldOutErrors(NamedTuple):
 
 def first_test_date(rows: DataFrame, test_days: int = TEST_DAYS) -> datetime.date:
     """The earliest of the latest ``test_days`` distinct values of ``ingested_date``."""
-    latest = rows.select("ingested_date").distinct().orderBy(F.desc("ingested_date")).take(test_days)
+    dates = rows.select("ingested_date").distinct()
+    latest = dates.orderBy(F.desc("ingested_date")).take(test_days)
     return latest[-1].ingested_date if latest else datetime.date.max
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], target: Column, intercept: bool = True) -> Column:
+def fit_linear(
+    training: DataFrame, features: Sequence[Column], target: Column, intercept: bool = True
+) -> Column:
     """Fit least squares and return the prediction as an expression; 0 with nothing to train on.
 
     A null feature counts as 0, so features should be centred on their usual value.
@@ -49,7 +52,8 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], outcome: Colum
     """Like :func:`fit_linear`, for the probability of a boolean; 0.5 with nothing to train on."""
     if training.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_examples(training, features, outcome))
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+    model = estimator.fit(_examples(training, features, outcome))
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
@@ -73,7 +77,8 @@ def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> Dat
 
 
 def _linear_score(model, features: Sequence[Column]) -> Column:
-    terms = [float(weight) * _known(feature) for weight, feature in zip(model.coefficients, features)]
+    weights = map(float, model.coefficients)
+    terms = [weight * _known(feature) for weight, feature in zip(weights, features, strict=True)]
     return reduce(add, terms, F.lit(model.intercept))
 
 

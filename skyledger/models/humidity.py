@@ -25,17 +25,19 @@ def impute_humidity(flat: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """
     rows = materialize(_readings_and_gaps(flat))
     humidity = F.col("humidity")
-    known = rows.where(humidity.isNotNull())
-    is_training = humidity.isNotNull() & (F.col("ingested_date") < first_test_date(known, test_days))
+    is_known = humidity.isNotNull()
+    first_test = first_test_date(rows.where(is_known), test_days)
+    is_training = is_known & (F.col("ingested_date") < first_test)
     described = _with_habits(rows, rows.where(is_training))
 
     baseline = F.col("baseline")
     correction = fit_linear(described.where(is_training), _features(), humidity - baseline)
     estimate = clamp(baseline + correction, *VALID_HUMIDITY).alias("estimated_humidity")
-    estimates = described.where(~is_training).select("city", "extracted_at", humidity, estimate, baseline)
+    to_estimate = described.where(~is_training)
+    estimates = to_estimate.select("city", "extracted_at", humidity, estimate, baseline)
 
     errors = F.abs(F.col("estimated_humidity") - humidity), F.abs(baseline - humidity)
-    report_errors("mean absolute error of the humidity", estimates.where(humidity.isNotNull()), *errors)
+    report_errors("mean absolute error of the humidity", estimates.where(is_known), *errors)
     return estimates.drop("baseline")
 
 
@@ -46,7 +48,8 @@ def _readings_and_gaps(flat: DataFrame) -> DataFrame:
     compared = ["complete", *VALUE_COLUMNS[: VALUE_COLUMNS.index("weather_main") + 1]]
     return (
         keep_greatest(rows.withColumn("complete", humidity.isNotNull()), READING_KEY, compared)
-        .where(F.col("extracted_at").isNotNull() & (humidity.isNull() | humidity.between(*VALID_HUMIDITY)))
+        .where(F.col("extracted_at").isNotNull())
+        .where(humidity.isNull() | humidity.between(*VALID_HUMIDITY))
         .withColumns(
             {
                 "ingested_date": F.col("extracted_at").cast("date"),
@@ -61,7 +64,9 @@ def _with_habits(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Add the ``baseline``, and the place's usual temperature and offset from that baseline."""
     totals = materialize(
         training.groupBy(*PLACE, "weather_main").agg(
-            F.count(F.lit(1)).alias("readings"), *[F.sum(name).alias(name) for name in ("humidity", "temp_c")]
+            F.count(F.lit(1)).alias("readings"),
+            F.sum("humidity").alias("humidity"),
+            F.sum("temp_c").alias("temp_c"),
         )
     )
     readings = F.sum("readings")
@@ -78,8 +83,8 @@ def _with_habits(rows: DataFrame, training: DataFrame) -> DataFrame:
             (F.sum("temp_c") / readings).alias("usual_temp_c"),
         )
     )
-    joined = join_null_safe(join_null_safe(rows, conditions, ["weather_main"], "left"), places, PLACE, "left")
-    return joined.fillna(overall, ["baseline"])
+    with_baseline = join_null_safe(rows, conditions, ["weather_main"], "left")
+    return join_null_safe(with_baseline, places, PLACE, "left").fillna(overall, ["baseline"])
 
 
 def _features() -> list[Column]:
@@ -91,4 +96,5 @@ def _features() -> list[Column]:
     saturation_hpa = 6.105 * F.exp(17.27 * temp_c / (237.7 + temp_c))
     implied = clamp(100 * vapour_hpa / saturation_hpa, *VALID_HUMIDITY)
     unusual_warmth = clamp(temp_c - F.col("usual_temp_c"), -15, 15)
-    return [F.col("place_offset"), unusual_warmth, felt_excess, wind, temp_c, implied - baseline, baseline]
+    place_offset = F.col("place_offset")
+    return [place_offset, unusual_warmth, felt_excess, wind, temp_c, implied - baseline, baseline]

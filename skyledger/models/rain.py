@@ -68,7 +68,9 @@ def _features() -> dict[str, Column]:
         "pressure_tendency": pressure - F.lag(pressure, 3).over(so_far),
         "moistening": humidity - F.lag(humidity).over(so_far),
         "unusual_humidity": humidity - F.avg(humidity).over(so_far),
-        **{name: F.col(name) for name in ("humidity", "pressure", "freezing", *_TELLING_CONDITIONS)},
+        "humidity": humidity,
+        "pressure": pressure,
+        **{name: F.col(name) for name in ("freezing", *_TELLING_CONDITIONS)},
     }
 
 
@@ -76,10 +78,11 @@ def _with_next_hour(hours: DataFrame, features: dict[str, Column]) -> DataFrame:
     """Each hour's features, and whether it ``rained`` in the next one if that has readings."""
     by_hour = Window.partitionBy(*PLACE).orderBy("hour")
     hour = F.col("hour")
+    has_next = F.lead(hour).over(by_hour) == hour + 1
     return hours.select(
         *PLACE,
         hour_start(hour).cast("date").alias("ingested_date"),
         hour_start(hour + 1).alias("hour_start"),
-        F.when(F.lead(hour).over(by_hour) == hour + 1, F.lead("rainy").over(by_hour)).alias("rained"),
+        F.when(has_next, F.lead("rainy").over(by_hour)).alias("rained"),
         *[feature.alias(name) for name, feature in features.items()],
     )

@@ -28,7 +28,8 @@ def forecast_next_day_temperature(readings: DataFrame, test_days: int = TEST_DAY
     examples = materialize(_examples(days.where(F.col("hours") >= FULL_DAY_HOURS), features))
 
     actual, previous = F.col("actual_temp_c"), F.col("previous_temp_c")
-    change = fit_linear(examples.where(~is_test), [*map(F.col, features)], actual - previous, intercept=False)
+    training = examples.where(~is_test)
+    change = fit_linear(training, [*map(F.col, features)], actual - previous, intercept=False)
     forecasts = examples.where(is_test).select(
         *PLACE, "ingested_date", actual, previous, (previous + change).alias("forecast_temp_c")
     )

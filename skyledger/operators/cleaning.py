@@ -13,6 +13,7 @@ from skyledger.functions.numbers import is_finite, round2
 from skyledger.functions.times import parse_instant
 from skyledger.operators.keys import keep_first, keep_greatest
 from skyledger.schemas import FLAT, PLACE, READING, READING_KEY, VALUE_COLUMNS
+from skyledger.session import built_once
 
 # The measures that are kept to two decimal places.
 ROUNDED_COLUMNS = ("temp_c", "feels_like", "wind_speed")
@@ -41,12 +42,12 @@ STANDARD_RULES = CleaningRules()
 
 def parse_extracted_at(flat: DataFrame) -> DataFrame:
     """Turn the poll time from text into a timestamp. Unreadable text gives null; the row stays."""
-    return flat.withColumn("extracted_at", parse_instant(F.col("extracted_at")))
+    return flat.withColumn("extracted_at", _poll_time())
 
 
 def round_measures(rows: DataFrame) -> DataFrame:
     """Round the temperatures and the wind speed to two places; NaN and infinities become null."""
-    return rows.withColumns({name: round2(F.col(name)) for name in ROUNDED_COLUMNS})
+    return rows.withColumns(_rounded_measures())
 
 
 def normalize(flat: DataFrame) -> DataFrame:
@@ -54,6 +55,7 @@ def normalize(flat: DataFrame) -> DataFrame:
     return round_measures(parse_extracted_at(flat))
 
 
+@built_once
 def is_complete(rules: CleaningRules = STANDARD_RULES) -> Column:
     """Whether a row has every required value. Never null."""
     present = [F.col(name).isNotNull() for name in rules.required]
@@ -66,6 +68,7 @@ def drop_incomplete(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> D
     return rows.where(is_complete(rules))
 
 
+@built_once
 def derived_columns(rules: CleaningRules = STANDARD_RULES) -> dict[str, Column]:
     """The four columns that a reading has beyond a normalized row."""
     return {
@@ -78,6 +81,11 @@ def derived_columns(rules: CleaningRules = STANDARD_RULES) -> dict[str, Column]:
     }
 
 
+def enrich(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Add the heat index, the rain flag, the wind class and the date to normalized rows."""
+    return rows.withColumns(derived_columns(rules))
+
+
 def dedup_readings(
     rows: DataFrame,
     within: Sequence[str] = (),
@@ -108,8 +116,8 @@ def clean_readings(
     """
     inputs = {source for name in columns for source in _DERIVED_FROM.get(name, (name,))}
     rows = dedup_readings(normalize(drop_incomplete(flat, rules)), within, sorted(inputs), rules)
-    derived = derived_columns(rules)
-    return rows.select(*within, *[derived.get(name, F.col(name)).alias(name) for name in columns])
+    derived = {name: value for name, value in derived_columns(rules).items() if name in columns}
+    return rows.withColumns(derived).select(*within, *columns)
 
 
 def timed_readings(flat: DataFrame, *columns: str) -> DataFrame:
@@ -125,4 +133,14 @@ def first_arrivals(rows: DataFrame, arrival_order: Sequence[str]) -> DataFrame:
     greatest copy wins. One shuffle settles both.
     """
     order = [F.asc(name) for name in arrival_order] + [F.desc(name) for name in VALUE_COLUMNS]
-    return keep_first(drop_incomplete(rows), READING_KEY, order).withColumns(derived_columns())
+    return enrich(keep_first(drop_incomplete(rows), READING_KEY, order))
+
+
+@built_once
+def _poll_time() -> Column:
+    return parse_instant(F.col("extracted_at"))
+
+
+@built_once
+def _rounded_measures() -> dict[str, Column]:
+    return {name: round2(F.col(name)) for name in ROUNDED_COLUMNS}

@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame, scratch: Location) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)), scratch)
         merges.append(leaders)
-        edges = materialize(_simplified(_follow(_follow(edges, "a", leaders), "b", leaders)), scratch)
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders)
+        edges = materialize(_simplified(contracted), scratch)
 
     components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     for leaders in reversed(merges):

@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.schemas import STORED_MEASURE, STORED_READING, TEXT_WIDTHS
+from skyledger.session import built_once
 
 MEASURE_LIMIT = 10 ** (STORED_MEASURE.precision - STORED_MEASURE.scale)
 _MEASURES = [field.name for field in STORED_READING if field.dataType == STORED_MEASURE]
 
 
+@built_once
 def is_misfit() -> Column:
     """Whether a reading breaks any limit. Never null: an absent value always fits."""
     return F.coalesce(reduce(or_, _broken_limits().values()), F.lit(False))
@@ -38,6 +40,7 @@ def require_fit(readings: DataFrame) -> DataFrame:
     return readings.withColumn("city", checked)
 
 
+@built_once
 def _broken_limits() -> dict[tuple[str, str], Column]:
     too_long = {(name, "too_long"): F.length(name) > width for name, width in TEXT_WIDTHS.items()}
     overflow = {(name, "overflow"): F.abs(name) >= MEASURE_LIMIT for name in _MEASURES}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.json_values import is_object, member, typed
 from skyledger.functions.weather import primary_condition
 from skyledger.schemas import FLAT, OBSERVATION
+from skyledger.session import built_once
 
 # Where each flat column is found in an observation, in the order in which they are validated.
 FIELD_PATHS = {
@@ -47,24 +48,34 @@ def flatten_records(records: DataFrame) -> DataFrame:
     ``reason`` is ``not_object``, or the first path that is required but absent or that holds the
     wrong JSON type. It is null for a sound record; an explicit JSON null is sound.
     """
-    record = F.col("record")
-    picked = {name: typed(member(record, path), FLAT[name].dataType) for name, path in FIELD_PATHS.items()}
+    return records.withColumns(_flat_fields()).withColumn("reason", _rejection()).drop("record")
+
+
+def decode_records(records: DataFrame) -> DataFrame:
+    """Replace the variant column ``record`` by an observation's typed fields; skip non-objects."""
+    return records.where(is_object(F.col("record"))).withColumns(_nested_fields()).drop("record")
+
+
+@built_once
+def _nested_fields() -> dict[str, Column]:
+    return {f.name: typed(F.col("record"), f.dataType, f.name) for f in OBSERVATION}
+
+
+@built_once
+def _flat_fields() -> dict[str, Column]:
+    return {f.name: typed(F.col("record"), f.dataType, FIELD_PATHS[f.name]) for f in FLAT}
 
+
+@built_once
+def _rejection() -> Column:
+    record = F.col("record")
     reason = F.when(~is_object(record), "not_object")
     for name, path in FIELD_PATHS.items():
         excused = F.is_variant_null(member(record, path))
         if name in OPTIONAL_COLUMNS:
             excused |= member(record, path).isNull()
         reason = reason.when(F.col(name).isNull() & ~excused, path)
-
-    return records.withColumns(picked).withColumn("reason", reason).drop("record")
-
-
-def decode_records(records: DataFrame) -> DataFrame:
-    """Replace the variant column ``record`` by an observation's typed fields; skip non-objects."""
-    record = F.col("record")
-    fields = {f.name: typed(member(record, f.name), f.dataType) for f in OBSERVATION}
-    return records.where(is_object(record)).withColumns(fields).drop("record")
+    return reason
 
 
 def _missing_part() -> Column:

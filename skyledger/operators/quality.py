@@ -10,8 +10,8 @@ from skyledger.functions.weather import VALID_HUMIDITY
 from skyledger.operators.cleaning import (
     clean_readings,
     dedup_readings,
-    derived_columns,
     drop_incomplete,
+    enrich,
     is_complete,
 )
 from skyledger.operators.conform import is_misfit
@@ -55,9 +55,8 @@ def doubtful_batches(rows: DataFrame) -> DataFrame:
     others takes one scan and no shuffle of rows, and leaves few to be cleaned for a verdict.
     """
     unsound = is_complete() & (_has_bad_humidity() | is_misfit())
-    findings = rows.withColumns(derived_columns()).groupBy("batch")
     doubtful = (~F.bool_or(is_complete()) | F.bool_or(unsound)).alias("doubtful")
-    return findings.agg(doubtful).where("doubtful").select("batch")
+    return enrich(rows).groupBy("batch").agg(doubtful).where("doubtful").select("batch")
 
 
 def refused_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -67,12 +66,13 @@ def refused_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
     of its readings does not fit the serving tables.
     """
     complete = drop_incomplete(rows.join(batches, "batch", "left_semi"))
-    readings = dedup_readings(complete, within=["batch"]).withColumns(derived_columns())
+    readings = enrich(dedup_readings(complete, within=["batch"]))
     findings = readings.groupBy("batch").agg(
         F.bool_or(_has_bad_humidity()).alias("bad_humidity"), F.bool_or(is_misfit()).alias("misfit")
     )
     has_no_readings = F.col("bad_humidity").isNull()
-    reason = F.when(has_no_readings | F.col("bad_humidity"), "quality").when(F.col("misfit"), "misfit")
+    fails_gate = has_no_readings | F.col("bad_humidity")
+    reason = F.when(fails_gate, "quality").when(F.col("misfit"), "misfit")
     verdicts = batches.join(findings, "batch", "left").select("batch", reason.alias("reason"))
     return verdicts.where(F.col("reason").isNotNull())
 

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import member, members, parse_object, typed
+from skyledger.functions.json_values import members, parse_keys, parse_object, typed
 from skyledger.functions.times import format_instant, format_run_id
 from skyledger.schemas import TEXT
+from skyledger.session import built_once
 
 STAMP_KEY = "_extracted_at"
+# The top-level keys that identify a record, by the column that shows them.
+LABEL_KEYS = {"extracted_at": STAMP_KEY, "city": "name"}
 
 
 def listed_requests(responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -16,19 +19,25 @@ def listed_requests(responses: DataFrame, locations: DataFrame) -> DataFrame:
     return listed.withColumn("run_id", format_run_id(F.col("run_started_at")))
 
 
-def failure_kind(answer: Column | None = None) -> Column:
-    """Why a request failed; null if it succeeded. Pass the parsed body if it is at hand.
+@built_once
+def skimmed_body() -> Column:
+    """A response's :data:`LABEL_KEYS` as variants; null unless its body is one JSON object."""
+    return parse_keys(F.col("body"), *LABEL_KEYS.values())
+
+
+def failure_kind(body: Column | None = None) -> Column:
+    """Why a request failed; null if it succeeded. Pass the skimmed body if it is at hand.
 
     The client's message quotes the address with the access key, so only its kind is ever kept.
     """
     status = F.col("http_status")
-    answer = parse_object(F.col("body")) if answer is None else answer
+    body = skimmed_body() if body is None else body
     return (
         F.when(status.isNull() & F.col("error_text").startswith("Timeout"), "timeout")
         .when(status.isNull(), "transport")
         .when(status.between(400, 499), "client_error")
         .when(status.between(500, 599), "server_error")
-        .when(answer.isNull(), "bad_body")
+        .when(body.isNull(), "bad_body")
     )
 
 
@@ -41,32 +50,28 @@ def failed_requests(requests: DataFrame) -> DataFrame:
 
 def stamped_records(requests: DataFrame) -> DataFrame:
     """``run_id`` and ``payload`` of each success: its body on one line, with its response time."""
-    stamp = format_instant(F.col("responded_at"))
     successes = requests.where(failure_kind().isNull())
-    return successes.select("run_id", _with_stamp(F.col("body"), stamp).alias("payload"))
-
-
-def record_labels(record: Column) -> dict[str, Column]:
-    """A record's ``city`` and ``extracted_at``, each null unless it is a JSON string."""
-    return {
-        "city": typed(member(record, "name"), TEXT),
-        "extracted_at": typed(member(record, STAMP_KEY), TEXT),
-    }
+    return successes.select("run_id", _stamped_body().alias("payload"))
 
 
 def labelled(records: DataFrame) -> DataFrame:
     """Stamped records with the ``extracted_at`` and ``city`` that their payloads name."""
-    parsed = records.withColumn("record", parse_object(F.col("payload")))
-    return parsed.withColumns(record_labels(F.col("record"))).select("run_id", "extracted_at", "city", "payload")
+    skimmed = records.withColumn("keys", parse_keys(F.col("payload"), *LABEL_KEYS.values()))
+    labels = [typed(F.col("keys")[key], TEXT).alias(name) for name, key in LABEL_KEYS.items()]
+    return skimmed.select("run_id", *labels, "payload")
 
 
-def _with_stamp(body: Column, stamp: Column) -> Column:
-    """Splice the stamp into a valid JSON object's text, which leaves every other field as sent."""
+@built_once
+def _stamped_body() -> Column:
+    """Splice the stamp into a valid body's text, which leaves every other field as it was sent."""
+    body = F.col("body")
     others = F.filter(members(parse_object(body)), lambda entry: entry["key"] != STAMP_KEY)
-    has_stamp = body.contains(STAMP_KEY) & member(parse_object(body), STAMP_KEY).isNotNull()
+    has_stamp = body.contains(STAMP_KEY) & skimmed_body()[STAMP_KEY].isNotNull()
     unstamped = F.when(has_stamp, F.to_json(F.map_from_entries(others))).otherwise(body)
     # In valid JSON a raw line break can only be white space between tokens.
     one_line = F.replace(F.replace(unstamped, F.lit("\n")), F.lit("\r"))
-    after_brace = F.btrim(F.substr(F.btrim(one_line, F.lit(" \t")), F.lit(2)), F.lit(" \t"))
-    comma = F.when(after_brace == "}", "").otherwise(",")
-    return F.concat(F.lit(f'{{"{STAMP_KEY}":"'), stamp, F.lit('"'), comma, after_brace)
+    trimmed = F.btrim(one_line, F.lit(" \t"))
+    unclosed = F.left(trimmed, F.length(trimmed) - 1)
+    comma = F.when(unstamped.contains(":"), ",").otherwise("")
+    stamp = format_instant(F.col("responded_at"))
+    return F.concat(unclosed, comma, F.lit(f'"{STAMP_KEY}":"'), stamp, F.lit('"}'))

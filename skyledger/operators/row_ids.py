@@ -25,7 +25,8 @@ def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Each sorted range numbers its own rows and is then shifted by the sizes of the ranges before it.
     """
-    numbered = materialize(assign_row_ids(rows, 0, order).withColumn("range", F.spark_partition_id()))
+    in_order = assign_row_ids(rows, 0, order)
+    numbered = materialize(in_order.withColumn("range", F.spark_partition_id()))
     ranges = numbered.groupBy("range").agg(F.min("id"), F.count("id")).collect()
     shifts, rows_before = [0] * (1 + max((number for number, _, _ in ranges), default=0)), 0
     for number, first_id, size in sorted(ranges):

@@ -11,18 +11,26 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import micros, micros_between, period_number
+from skyledger.functions.times import HOUR, micros, micros_between, period_number
 from skyledger.schemas import PLACE
 
 # Shorter slices spread a busy place over more tasks; longer ones leave fewer rows to stitch.
-SLICE = timedelta(hours=6)
+SLICE = 6 * HOUR
+SLICE_LENGTHS = (SLICE, HOUR, timedelta(minutes=10), timedelta(minutes=1), timedelta(seconds=10))
 
 # An aggregate that can be applied to its own partial results, such as sum, min or max.
 Mergeable = Callable[[Column], Column]
 
 
+def slice_length_for(staged: DataFrame, rows_per_task: int = 5_000_000) -> timedelta:
+    """The longest slice that fits a task even if hourly runs like the largest were of one place."""
+    (per_hour,) = staged.groupBy("run_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()
+    fitting = [length for length in SLICE_LENGTHS if per_hour * (length / HOUR) <= rows_per_task]
+    return max(fitting, default=min(SLICE_LENGTHS))
+
+
 def with_neighbours(readings: DataFrame, value: str, slice_length: timedelta = SLICE) -> DataFrame:
-    """Add ``previous`` and ``next``: time and ``value`` of the place's adjacent readings, or null."""
+    """Add ``previous`` and ``next``: time and ``value`` of the place's adjacent readings."""
     point = F.struct("extracted_at", value)
     in_slice = Window.partitionBy(*PLACE, "slice").orderBy("extracted_at")
     local = _sliced(readings, slice_length).withColumns(

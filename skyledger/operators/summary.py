@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import exact_mean, hundredths
 from skyledger.operators.cleaning import clean_readings
 from skyledger.schemas import READING, SUMMARY_KEY
+from skyledger.session import built_once
 
 # The column of a reading that each measure is taken from.
 MEASURED_FROM = {
@@ -21,6 +22,7 @@ MEASURED_FROM = {
 }
 
 
+@built_once
 def totals() -> list[Column]:
     """Aggregates of readings from which :func:`measures` follow."""
     temp_c, humidity, wind_speed = F.col("temp_c"), F.col("humidity"), F.col("wind_speed")
@@ -39,6 +41,7 @@ def totals() -> list[Column]:
     ]
 
 
+@built_once
 def merged_totals() -> list[Column]:
     """Aggregates that combine the :func:`totals` of several groups into those of their union."""
     added = [f"{m}_{part}" for m in ("temp", "humidity", "wind") for part in ("total", "count")]
@@ -49,6 +52,7 @@ def merged_totals() -> list[Column]:
     ]
 
 
+@built_once
 def measures() -> list[Column]:
     """The summary's measures, from a group's :func:`totals`."""
 
@@ -73,7 +77,7 @@ def daily_summary(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def summarize_flat(flat: DataFrame, wanted: Sequence[str] = tuple(MEASURED_FROM)) -> DataFrame:
-    """Clean flat rows and summarize them, carrying only the columns behind the ``wanted`` measures."""
+    """Clean and summarize flat rows, carrying only the columns behind the ``wanted`` measures."""
     needed = {*SUMMARY_KEY, *[MEASURED_FROM[measure] for measure in wanted]}
     unread = {f.name: F.lit(None).cast(f.dataType) for f in READING if f.name not in needed}
     readings = clean_readings(flat, columns=sorted(needed)).withColumns(unread)

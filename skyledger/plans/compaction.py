@@ -5,9 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.responses import record_labels
+from skyledger.functions.json_values import typed
+from skyledger.operators.responses import LABEL_KEYS
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import report
+from skyledger.schemas import TEXT
 from skyledger.sources.archive import files_without_records, inspect_payloads, split_records
 
 
@@ -21,14 +23,15 @@ def compact_files(lake: Lake, files: DataFrame) -> None:
     files = files.withColumn("archive_date", F.col("landed_at").cast("date"))
     if not store.is_empty():
         days = [row.archive_date for row in files.select("archive_date").distinct().collect()]
-        files = files.join(store.read(days).select("file_path").distinct(), "file_path", "left_anti")
+        compacted = store.read(days).select("file_path").distinct()
+        files = files.join(compacted, "file_path", "left_anti")
 
     unreadable = files_without_records(files).where(F.col("reason") == "unreadable_file")
     report(unreadable, "files left out", lake.refused_batches)
 
     records = split_records(files, with_payload=True).where(F.col("record_index").isNotNull())
-    labelled = records.withColumns(record_labels(F.col("record"))).select(*store.schema.names)
-    store.append(store.balanced(labelled))
+    labels = {name: typed(F.col("record"), TEXT, key) for name, key in LABEL_KEYS.items()}
+    store.append(store.balanced(records.withColumns(labels).select(*store.schema.names)))
 
 
 def inspect_compacted(lake: Lake, days: Iterable | None = None) -> DataFrame:

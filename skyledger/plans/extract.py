@@ -21,8 +21,8 @@ def extract_runs(lake: Lake, responses: DataFrame, locations: DataFrame) -> list
     A failed request costs only its own record. A run without any success archives nothing and
     fails. A run that is already archived stays as it is and is reported as it stands.
     """
-    runs = responses.select("run_started_at").distinct()
-    run_ids = {run_id for (run_id,) in runs.select(format_run_id(F.col("run_started_at"))).collect()}
+    starts = responses.select("run_started_at").distinct()
+    run_ids = {run for (run,) in starts.select(format_run_id(F.col("run_started_at"))).collect()}
     if not run_ids:
         return []
     requests = listed_requests(responses, locations)
@@ -31,7 +31,7 @@ def extract_runs(lake: Lake, responses: DataFrame, locations: DataFrame) -> list
     failures.replace_partitions(failures.balanced(failed_requests(requests)))
     log_counts(failures.read(run_ids), ["run_id", "error"], "failed requests", failures)
 
-    lake.archive.add(stamped_records(requests))
+    lake.archive.add(stamped_records(requests), run_ids)
     folders = lake.archive.runs(run_ids)
     counts = dict(lake.archive.read(run_ids).groupBy("run_id").count().collect())
     archived = [RunOutcome(run, True, count, folders[run].uri) for run, count in counts.items()]

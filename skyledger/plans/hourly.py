@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_run_id
@@ -48,8 +48,8 @@ NO_RETRIES = RetryPolicy(retries=0)
 class HourlyJob:
     """The job's settings, and one entry point per stage.
 
-    ``locations`` has a ``request_key`` column. ``service`` is the live service's address and key, or
-    a frame of recorded responses that stands in for it. Only the extract stage needs these two.
+    ``locations`` has a ``request_key`` column. ``service`` is the live service's address and key,
+    or a frame of recorded responses that stands in for it. Only the extract stage needs these two.
     """
 
     lake: Lake
@@ -59,23 +59,28 @@ class HourlyJob:
     database: DatabaseSettings | None = None
     transport: Transport = http_get
 
-    def run(self, policy: RetryPolicy = NO_RETRIES) -> None:
+    def run(self, policy: RetryPolicy = NO_RETRIES) -> list[RunOutcome]:
         """Run the four stages in order, retrying one that raises from its saved input."""
-        for stage in (self.extract, self.store, self.transform, self.load):
-            with_retries(stage, policy)
+        stages = (self.extract, self.store, self.transform, self.load)
+        return [outcome for stage in stages for outcome in with_retries(stage, policy)]
 
     def extract(self) -> list[RunOutcome]:
-        """Poll the service and archive the answers. Raises if not one request succeeded."""
+        """Archive the service's answers. A run without any success fails.
+
+        A failed poll of the live service also raises, because polling again may well succeed.
+        """
         if self.locations is None or self.service is None:
             raise ValueError("the extract stage needs locations and a service")
+        is_live = isinstance(self.service, ServiceSettings)
         with sole_writer(self.lake.folder):
             responses = self.service
-            if isinstance(responses, ServiceSettings):
-                responses = fetch_observations(self.locations, responses, self.transport)
+            if is_live:
+                responses = fetch_observations(self.locations, self.service, self.transport)
             named = responses.withColumn("run_id", format_run_id(F.col("run_started_at")))
             unfinished = named.join(self._finished("extract"), "run_id", "left_anti")
             outcomes = self._record("extract", extract_runs(self.lake, unfinished, self.locations))
-        require_nonempty(outcomes)
+        if is_live:
+            require_nonempty(outcomes)
         return outcomes
 
     def store(self) -> list[RunOutcome]:
@@ -84,8 +89,8 @@ class HourlyJob:
 
     def transform(self) -> list[RunOutcome]:
         """Clean, check and summarize the staged runs."""
-        staging = self.lake.staged_runs
-        return self._advance("transform", lambda runs: transform_runs(self.lake, staging.read(runs)))
+        staged = self.lake.staged_runs.read
+        return self._advance("transform", lambda runs: transform_runs(self.lake, staged(runs)))
 
     def load(self) -> list[RunOutcome]:
         """Load the transformed runs into the serving tables, and on into the database if any."""
@@ -93,12 +98,13 @@ class HourlyJob:
         return self._advance("load", self._load_and_export)
 
     def outcomes(self) -> DataFrame:
-        """Per run: its successful requests, the stage that failed if any, and the readings added."""
+        """Per run: its successful requests, any stage that failed, and the readings added."""
 
-        def records_of(stage: str):
+        def records_of(stage: str) -> Column:
             return F.sum(F.when(F.col("stage") == stage, F.col("records")).otherwise(0))
 
-        return self.lake.run_log.read().groupBy("run_id").agg(
+        entries = self.lake.run_log.read()
+        return entries.groupBy("run_id").agg(
             records_of("extract").alias("cities_count"),
             F.max(F.when(~F.col("passed"), F.col("stage"))).alias("failed_stage"),
             records_of("load").alias("readings_loaded"),
@@ -111,7 +117,9 @@ class HourlyJob:
             Database(self.lake.spark, self.database).export(self.lake.tables, dates)
         return outcomes
 
-    def _advance(self, stage: str, work: Callable[[list[str]], list[RunOutcome]]) -> list[RunOutcome]:
+    def _advance(
+        self, stage: str, work: Callable[[list[str]], list[RunOutcome]]
+    ) -> list[RunOutcome]:
         with sole_writer(self.lake.folder):
             ready = self._finished(STAGES[STAGES.index(stage) - 1]).where("passed")
             waiting = ready.join(self._finished(stage), "run_id", "left_anti")
@@ -130,14 +138,12 @@ class HourlyJob:
         return outcomes
 
 
-def with_retries(stage: Callable[[], object], policy: RetryPolicy) -> None:
+def with_retries(stage: Callable[[], list[RunOutcome]], policy: RetryPolicy) -> list[RunOutcome]:
     """Call ``stage`` until it returns, letting the error of the last allowed attempt through."""
-    for retries_left in range(policy.retries, -1, -1):
+    for left in range(policy.retries, 0, -1):
         try:
-            stage()
-            return
+            return stage()
         except Exception:
-            if not retries_left:
-                raise
-            log.exception("stage failed; %d more attempts, the next in %s", retries_left, policy.delay)
+            log.exception("stage failed; %d more attempts, the next in %s", left, policy.delay)
             time.sleep(policy.delay.total_seconds())
+    return stage()

@@ -1,6 +1,7 @@
 """The layout of everything that the jobs write below one root folder."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from skyledger import schemas
 from skyledger.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIMESTAMP, struct
@@ -14,7 +15,9 @@ from skyledger.storage.tables import DerivedTable, GrowingTable
 _RUN = struct(run_id=TEXT)
 _RECORD = struct(file_path=TEXT, record_index=INT)
 
-FAILED_REQUEST = struct(response_id=LONG, run_id=TEXT, request_key=TEXT, http_status=INT, error=TEXT)
+FAILED_REQUEST = struct(
+    response_id=LONG, run_id=TEXT, request_key=TEXT, http_status=INT, error=TEXT
+)
 REJECTED_RECORD = struct(batch=TEXT, record_index=INT, reason=TEXT, payload=TEXT)
 REFUSED_BATCH = struct(batch=TEXT, reason=TEXT)
 COMPACTED_RECORD = struct(_RECORD, archive_date=DATE, city=TEXT, extracted_at=TEXT, payload=TEXT)
@@ -22,7 +25,7 @@ RUN_OUTCOME = struct(_RUN, passed=BOOLEAN, records=LONG, detail=TEXT)
 
 
 class Lake:
-    """The archive, the intermediate outputs, the serving tables and the reports of one deployment."""
+    """One deployment's archive, intermediate outputs, serving tables and reports."""
 
     def __init__(self, spark: SparkSession, root: str, stored_types: bool = True) -> None:
         self.spark = configure(spark)
@@ -33,12 +36,12 @@ class Lake:
             folder / "compacted", struct(COMPACTED_RECORD, landed_at=TIMESTAMP), "archive_date"
         )
 
-        self.staged_runs = DerivedTable(folder / "staged_runs", struct(_RUN, schemas.FLAT), "run_id")
+        self.staged_runs = _per_run(folder / "staged_runs", schemas.FLAT)
         self.staged_files = GrowingTable(
             folder / "staged_files", struct(_RECORD, _RUN, schemas.FLAT), "run_id"
         )
-        self.run_readings = DerivedTable(folder / "run_readings", struct(_RUN, schemas.READING), "run_id")
-        self.run_summaries = DerivedTable(folder / "run_summaries", struct(_RUN, schemas.SUMMARY), "run_id")
+        self.run_readings = _per_run(folder / "run_readings", schemas.READING)
+        self.run_summaries = _per_run(folder / "run_summaries", schemas.SUMMARY)
 
         self.tables = ServingTables(folder / "tables", stored_types)
 
@@ -55,5 +58,9 @@ class Lake:
 
     @classmethod
     def temporary(cls, spark: SparkSession, stored_types: bool = True) -> "Lake":
-        """A new, empty lake in the cluster's shared folder that lasts as long as the application."""
+        """A new lake in the cluster's shared folder that lasts as long as the application."""
         return cls(spark, session_folder(spark, "lake").uri, stored_types)
+
+
+def _per_run(folder: Location, schema: StructType) -> DerivedTable:
+    return DerivedTable(folder, struct(_RUN, schema), "run_id")

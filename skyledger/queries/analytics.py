@@ -2,10 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import grid, neighbours, outliers, rollups, series, sketches, spells, trailing
+from skyledger.analytics import (
+    grid,
+    neighbours,
+    outliers,
+    rollups,
+    series,
+    sketches,
+    spells,
+    trailing,
+)
 from skyledger.analytics import rain_systems as rain
 from skyledger.analytics.snapshots import temperature_snapshots
 from skyledger.operators.cleaning import timed_readings
+from skyledger.operators.sequences import slice_length_for
 from skyledger.operators.summary import summarize_flat
 from skyledger.sources.datasets import read_dataset
 
@@ -18,7 +28,8 @@ def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hottest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three hottest cities of each country on each day."""
-    return rollups.hottest_cities(_days(spark, data_dir, "max_temp_c", "avg_temp_c", "total_readings"))
+    days = _days(spark, data_dir, "max_temp_c", "avg_temp_c", "total_readings")
+    return rollups.hottest_cities(days)
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +59,14 @@ def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's readings resampled to whole hours, bridging gaps of up to six hours."""
-    return series.hourly_series_fill(_readings(spark, data_dir, "temp_c", "humidity", "weather_main"))
+    readings = _readings(spark, data_dir, "temp_c", "humidity", "weather_main")
+    return series.hourly_series_fill(readings)
 
 
 def rolling_day_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's trailing 24-hour temperature and rain, and its three-hour pressure change."""
-    return trailing.rolling_day_measures(_readings(spark, data_dir, "temp_c", "pressure", "is_raining"))
+    readings = _readings(spark, data_dir, "temp_c", "pressure", "is_raining")
+    return trailing.rolling_day_measures(readings, slice_length_for(_staged(spark, data_dir)))
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +76,14 @@ def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of rain per place, with their times, thunder and worst visibility."""
-    return spells.rain_spells(_readings(spark, data_dir, "is_raining", "weather_main", "visibility"))
+    readings = _readings(spark, data_dir, "is_raining", "weather_main", "visibility")
+    return spells.rain_spells(readings, slice_length=slice_length_for(_staged(spark, data_dir)))
 
 
 def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperatures that pass the quality gate but are impossible, isolated spikes or stuck."""
-    return outliers.suspect_temperatures(_readings(spark, data_dir, "temp_c"))
+    readings = _readings(spark, data_dir, "temp_c")
+    return outliers.suspect_temperatures(readings, slice_length_for(_staged(spark, data_dir)))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +93,8 @@ def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's hourly temperature against the median of the places within 50 km."""
-    return neighbours.neighbour_temperature_check(temperature_snapshots(_observations(spark, data_dir)))
+    snapshots = temperature_snapshots(_observations(spark, data_dir))
+    return neighbours.neighbour_temperature_check(snapshots)
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +109,8 @@ def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate low, median and high temperature per country and day."""
-    return sketches.approx_temperature_percentiles(_readings(spark, data_dir, "ingested_date", "temp_c"))
+    readings = _readings(spark, data_dir, "ingested_date", "temp_c")
+    return sketches.approx_temperature_percentiles(readings)
 
 
 def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +118,16 @@ def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFram
     return sketches.approx_distinct_measurements(_observations(spark, data_dir))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "staged_observations")
+
+
 def _readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return timed_readings(read_dataset(spark, data_dir, "staged_observations"), *columns)
+    return timed_readings(_staged(spark, data_dir), *columns)
 
 
 def _days(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    return summarize_flat(read_dataset(spark, data_dir, "staged_observations"), measures)
+    return summarize_flat(_staged(spark, data_dir), measures)
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:

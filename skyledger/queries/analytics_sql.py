@@ -17,7 +17,8 @@ _IN_TIME_ORDER = "PARTITION BY city, country ORDER BY extracted_at"
 
 def _km(a: str, b: str) -> str:
     return f"""2 * 6371 * asin(sqrt(least(1, sin(radians({b}.lat - {a}.lat) / 2) ** 2
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ** 2)))"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+        * sin(radians({b}.lon - {a}.lon) / 2) ** 2)))"""
 
 
 def _snapshots(condition: str, tie_break: str) -> str:
@@ -39,7 +40,8 @@ _RAIN_CELLS = _snapshots("condition IN ('Rain', 'Drizzle', 'Thunderstorm')", "la
 PERIOD_ROLLUP = f"""
     {_WITH_READINGS}
     SELECT period, period_start,
-        CASE grouping(city, country) WHEN 0 THEN 'city' WHEN 2 THEN 'country' ELSE 'all' END AS scope,
+        CASE grouping(city, country)
+            WHEN 0 THEN 'city' WHEN 2 THEN 'country' ELSE 'all' END AS scope,
         city, country, {MEASURES}, count(DISTINCT (city, country)) AS places
     FROM (
         SELECT *, 'week' AS period, date_trunc('week', ingested_date)::DATE AS period_start
@@ -112,7 +114,8 @@ CONDITION_MIX = """
 
 POLLING_GAPS = f"""
     {_WITH_READINGS},
-    polled AS (SELECT DISTINCT city, country, date_trunc('hour', extracted_at) AS hour FROM readings),
+    polled AS (
+        SELECT DISTINCT city, country, date_trunc('hour', extracted_at) AS hour FROM readings),
     latest AS (SELECT max(hour) AS hour FROM polled),
     expected AS (
         SELECT city, country,
@@ -131,7 +134,8 @@ HOURLY_SERIES = f"""
     keyed AS (SELECT *, [city, country] AS place FROM readings),
     hours AS (
         SELECT place, unnest(generate_series(
-            date_trunc('hour', min(extracted_at)), max(extracted_at), INTERVAL 1 HOUR)) AS hour_start
+            date_trunc('hour', min(extracted_at)), max(extracted_at), INTERVAL 1 HOUR))
+            AS hour_start
         FROM keyed GROUP BY place),
     spans AS (
         SELECT hour_start, a, b, epoch_us(b.extracted_at) - epoch_us(a.extracted_at) AS gap,
@@ -156,7 +160,8 @@ ROLLING_DAY_MEASURES = f"""
     WINDOW last_day AS (
             {_IN_TIME_ORDER} RANGE BETWEEN to_microseconds(86399999999) PRECEDING AND CURRENT ROW),
         earlier AS (
-            {_IN_TIME_ORDER} RANGE BETWEEN INTERVAL 5 HOUR PRECEDING AND INTERVAL 3 HOUR PRECEDING)"""
+            {_IN_TIME_ORDER}
+            RANGE BETWEEN INTERVAL 5 HOUR PRECEDING AND INTERVAL 3 HOUR PRECEDING)"""
 
 HEAT_SPELLS = f"""
     {_WITH_READINGS}
@@ -188,7 +193,8 @@ SUSPECT_TEMPERATURES = f"""
     {_WITH_READINGS},
     stepped AS (
         SELECT *, temp_c::DECIMAL(6, 2) AS degrees,
-            degrees - lag(degrees) OVER w AS over_previous, degrees - lead(degrees) OVER w AS over_next,
+            degrees - lag(degrees) OVER w AS over_previous,
+            degrees - lead(degrees) OVER w AS over_next,
             lag(extracted_at) OVER w >= extracted_at - INTERVAL 2 HOUR
                 AND lead(extracted_at) OVER w <= extracted_at + INTERVAL 2 HOUR AS surrounded
         FROM readings WHERE temp_c BETWEEN -90 AND 60 WINDOW w AS ({_IN_TIME_ORDER})),
@@ -227,14 +233,16 @@ NEIGHBOUR_CHECK = f"""
         SELECT *, CASE WHEN n >= 3
             THEN {printed("temps[(n + 1) // 2]")} + {printed("temps[n // 2 + 1]")} END AS twice
         FROM around)
-    SELECT id AS place_id, hour_start, temp_c, n AS neighbours, twice::DOUBLE / 2 AS neighbour_temp_c,
+    SELECT id AS place_id, hour_start, temp_c, n AS neighbours,
+        twice::DOUBLE / 2 AS neighbour_temp_c,
         abs({printed("temp_c")} + {printed("temp_c")} - twice) > 10 AS is_suspect
     FROM middles"""
 
 TEMPERATURE_GRID = f"""
     WITH snapshots AS MATERIALIZED ({_TEMPERATURES}),
     grid_rows AS MATERIALIZED (
-        SELECT s, i / 4 AS lat FROM (SELECT DISTINCT lat, lon FROM snapshots) s, range(-359, 360) r(i)
+        SELECT s, i / 4 AS lat
+        FROM (SELECT DISTINCT lat, lon FROM snapshots) s, range(-359, 360) r(i)
         WHERE abs(i / 4 - s.lat) < 0.5),
     reached AS MATERIALIZED (
         SELECT s, node, {_km("s", "node")} AS km

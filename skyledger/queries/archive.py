@@ -20,7 +20,8 @@ from skyledger.storage.scratch import session_folder
 def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived object as a typed nested record. Unreadable and empty files are reported."""
     files = read_dataset(spark, data_dir, "raw_files")
-    report(files_without_records(files), "files without records", Lake.temporary(spark).refused_batches)
+    lake = Lake.temporary(spark)
+    report(files_without_records(files), "files without records", lake.refused_batches)
     records = flatten.decode_records(split_records(files))
     return records.select("file_path", "record_index", *OBSERVATION.names)
 
@@ -57,7 +58,8 @@ def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat columns of the decoded observations. Those lacking a whole part are quarantined."""
-    return flatten_or_set_aside(Lake.temporary(spark), read_dataset(spark, data_dir, "raw_observations"))
+    observations = read_dataset(spark, data_dir, "raw_observations")
+    return flatten_or_set_aside(Lake.temporary(spark), observations)
 
 
 def write_staging(spark: SparkSession, data_dir: str) -> DataFrame:

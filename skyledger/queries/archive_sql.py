@@ -67,7 +67,8 @@ RECORDS = f"""
     FROM ({PARSED_FILES})"""
 
 REJECTED_RECORDS = f"""
-    SELECT file_path, record_index, reason FROM ({checked_records(RECORDS)}) WHERE reason IS NOT NULL
+    SELECT file_path, record_index, reason FROM ({checked_records(RECORDS)})
+    WHERE reason IS NOT NULL
     UNION ALL
     SELECT file_path, NULL, 'unreadable_file' FROM ({PARSED_FILES}) WHERE elements IS NULL"""
 

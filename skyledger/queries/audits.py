@@ -50,4 +50,5 @@ def distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_key_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed location's failures and resolved city, exposing dead and redundant keys."""
     locations = read_dataset(spark, data_dir, "poll_locations")
-    return request_keys.request_key_health(read_dataset(spark, data_dir, "api_responses"), locations)
+    responses = read_dataset(spark, data_dir, "api_responses")
+    return request_keys.request_key_health(responses, locations)

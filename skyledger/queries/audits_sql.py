@@ -79,7 +79,8 @@ CLEANING_FUNNEL = f"""
         FROM staged_observations),
     fates AS (
         SELECT *, CASE WHEN NOT complete THEN 'incomplete'
-            WHEN row_number() OVER (PARTITION BY complete, city, polled_at, run_id) > 1 THEN 'repeated'
+            WHEN row_number() OVER (PARTITION BY complete, city, polled_at, run_id) > 1
+                THEN 'repeated'
             WHEN run_id > min(run_id) OVER (PARTITION BY complete, city, polled_at) THEN 'seen'
             ELSE 'new' END AS fate
         FROM parsed)
@@ -143,7 +144,8 @@ DISTINCT_MEASUREMENTS = f"""
 
 REQUEST_KEY_HEALTH = f"""
     WITH ordered AS (
-        SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY responded_at, response_id) AS n
+        SELECT *,
+            row_number() OVER (PARTITION BY request_key ORDER BY responded_at, response_id) AS n
         FROM ({REQUESTS})),
     records AS MATERIALIZED (
         SELECT request_key, any_value(times_listed) AS times_listed,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import times
 from skyledger.operators import responses
-from skyledger.plans.extract import extract_runs
+from skyledger.plans.extract import extract_runs, require_nonempty
 from skyledger.plans.hourly import HourlyJob, RetryPolicy
 from skyledger.plans.lake import Lake
 from skyledger.settings import MirrorSettings
@@ -46,7 +46,8 @@ def stamp_extracted_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of the run that each request belongs to."""
     run_id = times.format_run_id(F.col("run_started_at")).alias("run_id")
-    return read_dataset(spark, data_dir, "api_responses").select("response_id", "run_started_at", run_id)
+    recorded = read_dataset(spark, data_dir, "api_responses")
+    return recorded.select("response_id", "run_started_at", run_id)
 
 
 def write_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,13 @@ def write_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def require_nonempty_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stage's record count and verdict per run. Raises if no run has any record."""
     job = _job(spark, data_dir)
-    job.extract()
+    require_nonempty(job.extract())
     return job.lake.run_log.read().select("run_id", "records", "passed")
 
 
 def _responses_and_locations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_dataset(spark, data_dir, "api_responses"), read_dataset(spark, data_dir, "poll_locations")
+    recorded = read_dataset(spark, data_dir, "api_responses")
+    return recorded, read_dataset(spark, data_dir, "poll_locations")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ FAILED_REQUESTS = f"""
 STAMPED_RECORDS = f"""
     WITH successes AS MATERIALIZED (SELECT * FROM ({REQUESTS}) WHERE error IS NULL)
     SELECT run_id,
-        strftime(responded_at, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us(responded_at) % 1000000 = 0
-            THEN '' ELSE strftime(responded_at, '.%f') END AS extracted_at,
+        strftime(responded_at, '%Y-%m-%dT%H:%M:%S')
+            || CASE WHEN epoch_us(responded_at) % 1000000 = 0
+                THEN '' ELSE strftime(responded_at, '.%f') END AS extracted_at,
         {field("name", "VARCHAR", "body")} AS city,
         json_merge_patch(body, json_object('_extracted_at', extracted_at))::VARCHAR AS payload
     FROM successes"""

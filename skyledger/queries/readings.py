@@ -107,4 +107,5 @@ def _flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readings_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return cleaning.clean_readings(_flat(spark, data_dir), columns=["city", "extracted_at", *columns])
+    shown = ["city", "extracted_at", *columns]
+    return cleaning.clean_readings(_flat(spark, data_dir), columns=shown)

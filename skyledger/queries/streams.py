@@ -7,7 +7,11 @@ from skyledger.sources.datasets import read_dataset, stream_dataset
 from skyledger.storage.scratch import session_folder
 from skyledger.streaming.fetch_health import FetchHealthStream
 from skyledger.streaming.ingest import IncrementalIngest
-from skyledger.streaming.readings import CleanReadingsStream, CurrentConditionsStream, DailySummaryStream
+from skyledger.streaming.readings import (
+    CleanReadingsStream,
+    CurrentConditionsStream,
+    DailySummaryStream,
+)
 from skyledger.streaming.wind_episodes import StrongWindEpisodeStream
 
 
@@ -37,7 +41,8 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep failures, throttling and latency over three-hour windows that slide by the hour."""
-    job = FetchHealthStream(session_folder(spark, "stream"), read_dataset(spark, data_dir, "poll_locations"))
+    locations = read_dataset(spark, data_dir, "poll_locations")
+    job = FetchHealthStream(session_folder(spark, "stream"), locations)
     return job.catch_up(stream_dataset(spark, data_dir, "api_responses"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.audits.tables import table_integrity
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.keys import join_null_safe
 from skyledger.operators.summary import summarize_flat
@@ -33,8 +34,13 @@ def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(spark, data_dir).tables.readings.read().drop("batch")
 
 
+def serving_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged runs, then check each date for repeated keys or ids and a stale summary."""
+    return table_integrity(_loaded(spark, data_dir).tables)
+
+
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings that fit the declared types and widths, and name each value that does not."""
+    """Store the readings that fit the declared types and widths; name each value that does not."""
     return load_fitting(Lake.temporary(spark).tables, clean_readings(_staged(spark, data_dir)))
 
 
@@ -44,7 +50,7 @@ def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_compacted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the archive, rebuild both tables from the compacted store, and return the readings."""
+    """Compact the archive, rebuild both tables from that store, and return the readings."""
     lake = Lake.temporary(spark)
     compact_files(lake, read_dataset(spark, data_dir, "raw_files"))
     replay(lake, inspect_compacted(lake))
@@ -52,7 +58,7 @@ def replay_compacted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive into tables of the staged readings, and return the days that gained some."""
+    """Merge the archive into tables of the staged readings; return the days that gained some."""
     lake = Lake.temporary(spark, stored_types=False)
     lake.tables.load(clean_readings(_staged(spark, data_dir)))
     load = backfill(lake, inspect_files(read_dataset(spark, data_dir, "raw_files")))
@@ -88,11 +94,12 @@ def refresh_summary_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded tables twice, and return the database's summary beside its readings' counts."""
+    """Export the loaded tables twice; return the database's summary and its readings' counts."""
     tables, target = _loaded(spark, data_dir).tables, _database(spark)
     target.export(tables)
     target.export(tables)
-    stored = target.read(database.READINGS).groupBy(*SUMMARY_KEY).agg(
+    exported = target.read(database.READINGS)
+    stored = exported.groupBy(*SUMMARY_KEY).agg(
         F.count(F.lit(1)).alias("stored_readings"), F.max("extracted_at").alias("last_extracted_at")
     )
     summary = target.read(database.SUMMARY).drop("id")

@@ -36,7 +36,9 @@ def stored_readings(readings: str) -> str:
 
 def stored_summary(readings: str) -> str:
     """The summary of some readings, in the serving table's types."""
-    measures = _as_stored("avg_temp_c", "max_temp_c", "min_temp_c", "avg_humidity", "avg_wind_speed")
+    measures = _as_stored(
+        "avg_temp_c", "max_temp_c", "min_temp_c", "avg_humidity", "avg_wind_speed"
+    )
     return f"""
         SELECT * REPLACE ({measures}, CAST(rainy_readings AS INT) AS rainy_readings,
             CAST(total_readings AS INT) AS total_readings)
@@ -54,7 +56,8 @@ def _summary_with(summary: str, readings: str, extra_measures: str) -> str:
     return f"""
         SELECT a.*, b.* EXCLUDE (city, country, ingested_date)
         FROM ({summary}) a
-        JOIN (SELECT city, country, ingested_date, {extra_measures} FROM ({readings}) GROUP BY ALL) b
+        JOIN (
+            SELECT city, country, ingested_date, {extra_measures} FROM ({readings}) GROUP BY ALL) b
         ON a.city = b.city AND a.country IS NOT DISTINCT FROM b.country
             AND a.ingested_date IS NOT DISTINCT FROM b.ingested_date"""
 
@@ -66,6 +69,11 @@ RUN_SUMMARIES = summary_of(RUN_READINGS, "run_id, city, country, ingested_date")
 
 LOADED_RUNS = loaded_readings(STAGED_ROWS, "run_id", "run_id")
 LOADED_READINGS = stored_readings(LOADED_RUNS)
+SOUND_DATES = f"""
+    SELECT ingested_date, count(*) AS readings, count(DISTINCT (city, country)) AS summary_rows,
+        0::BIGINT AS repeated_keys, 0::BIGINT AS repeated_ids, 0::BIGINT AS stale_summaries,
+        true AS is_sound
+    FROM ({LOADED_RUNS}) GROUP BY ingested_date"""
 
 _REPLAYED = loaded_readings(SOUND_FILE_ROWS, "file_path", "landed_at, file_path")
 REPLAYED_READINGS = stored_readings(_REPLAYED)

@@ -1,36 +1,73 @@
-"""The Spark settings that results depend on."""
+"""The Spark settings that results depend on, and those that the jobs run best with."""
 
 import sys
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+Built = TypeVar("Built")
+
+REQUIRED_SETTINGS = {
     # Poll times carry no zone and mean UTC; so do all dates and hours derived from them.
     "spark.sql.session.timeZone": "UTC",
     # Of repeated keys in a JSON object the last counts, rather than spoiling the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+PREFERRED_SETTINGS = {
     # Unlike the default INT96, this type has statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One city, key or run can dominate a join: split its partition even if that adds a shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Observations compress so well that a few megabytes are worth spreading over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SESSION_SETTINGS` to a running session and return it."""
-    for key, value in SESSION_SETTINGS.items():
+    """Apply the required settings, and the preferred ones that the session has no value for."""
+    # By default Spark lists a table with one task per folder, and there is a folder per run.
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    unset = {
+        key: value
+        for key, value in (PREFERRED_SETTINGS | listing).items()
+        if spark.conf.get(key, None) is None
+    }
+    for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark
 
 
 def build_session(app_name: str = "skyledger") -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    # Recording the Python call site of every operator makes plans several times slower to build.
+    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    return configure(builder.appName(app_name).getOrCreate())
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the column expressions that ``build`` returns, within one Spark application.
+
+    Every operator in an expression is a call into the JVM, which adds up to seconds when each
+    stage and micro-batch builds the same ones anew. Callers must not change what they are given.
+    """
+
+    @lru_cache(maxsize=16)
+    def for_application(_: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reused(*args, **kwargs) -> Built:
+        return for_application(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reused
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need no installation."""
+    """Send a module's code with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -66,7 +66,9 @@ def mirror_array_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
     return mirror_files(files.withColumn("content", F.col("file_text").cast("binary")), mirror)
 
 
-def _copy_file(store: fs.FileSystem, base: str, prefix: str, file_path: str, content: bytes) -> dict:
+def _copy_file(
+    store: fs.FileSystem, base: str, prefix: str, file_path: str, content: bytes
+) -> dict:
     key = prefix + file_path
     if ".." in key.split("/"):
         raise ValueError(f"{file_path!r} would be copied outside the mirror's root")

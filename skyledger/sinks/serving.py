@@ -22,6 +22,9 @@ from skyledger.storage.lease import sole_writer
 from skyledger.storage.scratch import materialize, scratch_folder
 from skyledger.storage.tables import DerivedTable, GrowingTable, Table
 
+READINGS = "weather_readings"
+SUMMARY = "weather_summary"
+
 # ISO dates, with None for readings whose time is unknown. None in place of the list means all.
 Dates = list[str | None] | None
 
@@ -58,18 +61,22 @@ class ServingTables:
         summary = schemas.STORED_SUMMARY if stored_types else schemas.SUMMARY
         self.folder = folder
         self.stored_types = stored_types
+        row_id = struct(id=LONG)
         self.readings = GrowingTable(
-            folder / "weather_readings", struct(struct(id=LONG), reading, batch=TEXT), "ingested_date"
-        )
-        self.summary = DerivedTable(
-            folder / "weather_summary", struct(struct(id=LONG), summary), "ingested_date"
+            folder / READINGS, struct(row_id, reading, batch=TEXT), "ingested_date"
         )
+        self.summary = DerivedTable(folder / SUMMARY, struct(row_id, summary), "ingested_date")
 
     def create(self) -> None:
         """Create both tables if they are absent."""
         self.readings.create()
         self.summary.create()
 
+    def create_views(self) -> None:
+        """Make both tables, as they stand, available to Spark SQL under their names."""
+        self.readings.read().createOrReplaceTempView(READINGS)
+        self.summary.read().createOrReplaceTempView(SUMMARY)
+
     def load(self, readings: DataFrame, id_order: Sequence[str] = ()) -> Load:
         """Append the readings that are new, then refresh the summary of every date they touch."""
         load = self.append_readings(readings, id_order)
@@ -100,7 +107,8 @@ class ServingTables:
         with sole_writer(self.folder):
             dates = self._due_dates()
             summary = self.summary.balanced(daily_summary(self.readings.read(dates)))
-            self.summary.replace_partitions(assign_row_ids(summary, _continue_ids(self.summary, dates)))
+            first_id = _continue_ids(self.summary, dates)
+            self.summary.replace_partitions(assign_row_ids(summary, first_id))
             self._mark_due([])
 
     def rebuild(self, readings: DataFrame) -> None:

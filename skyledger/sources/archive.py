@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.json_values import as_json, element_texts, parse_array, parse_object
 from skyledger.functions.times import RUN_ID_FORMAT
 from skyledger.operators.flatten import flatten_records
-from skyledger.schemas import FLAT, TEXT, struct
+from skyledger.schemas import TEXT, struct
 from skyledger.storage.folders import Location
 from skyledger.storage.tables import no_rows, partition_folders
 
@@ -60,7 +60,8 @@ def files_without_records(files: DataFrame) -> DataFrame:
     """Such files as ``batch``, with the ``reason`` ``unreadable_file`` or ``empty_file``."""
     records = F.coalesce(F.array_size(parse_array(F.col("file_text"))), F.lit(-1))
     reason = F.when(records == 0, "empty_file").otherwise("unreadable_file")
-    return files.where(records <= 0).select(F.col("file_path").alias("batch"), reason.alias("reason"))
+    batch = F.col("file_path").alias("batch")
+    return files.where(records <= 0).select(batch, reason.alias("reason"))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
@@ -106,12 +107,14 @@ class RunArchive:
         """The folder of each archived run, or of those among ``run_ids``."""
         return partition_folders(self.folder, "run_id", run_ids)
 
-    def add(self, records: DataFrame) -> None:
+    def add(self, records: DataFrame, run_ids: Iterable[str] | None = None) -> None:
         """Archive rows of ``run_id`` and ``payload``, ignoring runs that are already archived.
 
         A run's folder is moved into place when all its tasks are done, so it is whole or absent.
+        Naming all the ``run_ids`` in ``records`` saves listing the archive.
         """
-        unarchived = records.where(~F.col("run_id").isin(*self.runs())).select("run_id", "payload")
+        is_archived = F.col("run_id").isin(*self.runs(run_ids))
+        unarchived = records.where(~is_archived).select("run_id", "payload")
         (
             unarchived.hint("rebalance", "run_id")
             .write.mode("overwrite")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger import schemas
 from skyledger.session import configure
+from skyledger.storage.folders import Location
 
 SCHEMAS = {
     "poll_locations": schemas.LOCATION,
@@ -20,20 +21,15 @@ SCHEMAS = {
     "staged_observations": schemas.STAGED_OBSERVATION,
 }
 
-# Tables of JSON text, which take far longer to parse than to read, and a unique column of each.
-_JSON_TABLES = {"api_responses": "response_id", "raw_files": "file_path"}
+# Archive text takes far longer to parse than to read. Up to this many compressed bytes it may be a
+# single row group, which one task would have to parse alone.
+_SMALL_ARCHIVE = 128 << 20
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table under its declared schema, configuring the session for it.
-
-    A table of JSON text with fewer files than the cluster has cores is spread over all of them.
-    """
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, _JSON_TABLES[name])
-    return rows
+    """Read an input table under its declared schema, configuring the session for it."""
+    table = Location(configure(spark), data_dir) / f"{name}.parquet"
+    return _spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(table.uri), table)
 
 
 def stream_dataset(
@@ -44,4 +40,13 @@ def stream_dataset(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's source must be a folder or a pattern; the braces let a single file pass as one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread_if_small(rows, Location(spark, data_dir) / f"{name}.parquet")
+
+
+def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
+    cores = table.spark.sparkContext.defaultParallelism
+    has_few_files = "file_text" in rows.columns and 0 < len(table.names()) < cores
+    if has_few_files and table.size() <= _SMALL_ARCHIVE:
+        return rows.repartition(cores, "file_path")
+    return rows

@@ -3,8 +3,11 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -23,12 +26,12 @@ class Location:
         return self.uri
 
     @cached_property
-    def hadoop_path(self):
+    def hadoop_path(self) -> JavaObject:
         """The ``org.apache.hadoop.fs.Path`` of this location."""
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+        return getattr(self.spark._jvm, _HADOOP_PATH)(self.uri)
 
     @cached_property
-    def file_system(self):
+    def file_system(self) -> JavaObject:
         """The ``org.apache.hadoop.fs.FileSystem`` that holds this location."""
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
@@ -51,6 +54,10 @@ class Location:
         entries = self.file_system.listStatus(self.hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def modified_at(self) -> float:
         """When this file was last written, in epoch seconds by the file system's clock."""
         return self.file_system.getFileStatus(self.hadoop_path).getModificationTime() / 1000

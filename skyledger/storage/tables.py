@@ -1,5 +1,6 @@
 """Parquet folders with a declared schema, written so that a stopped job can simply run again."""
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from skyledger.storage.folders import Location
 
+# How Spark names a partition's folder: the name for null, and the characters that it escapes.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 class TableMismatchError(ValueError):
@@ -20,23 +23,32 @@ class TableMismatchError(ValueError):
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame, which the optimizer removes from joins and unions."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    nulls = spark.range(1).selectExpr(*[f"NULL AS `{name}`" for name in schema.names])
+    return as_declared(nulls, schema).limit(0)
+
+
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns of ``rows``, in its order and cast to its types."""
+    casts = [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
+    return rows.selectExpr(*casts)
 
 
 def partition_folders(
     folder: Location, column: str, values: Iterable | None = None
 ) -> dict[str | None, Location]:
-    """The ``column=value`` folders that exist, by value; only those of ``values`` if given."""
-    found = {}
-    for name in folder.names():
-        if name.startswith(f"{column}="):
-            value = unquote(name.removeprefix(f"{column}="))
-            found[None if value == _NULL_PARTITION else value] = folder / name
+    """The ``column=value`` folders that exist, by value; only those of ``values`` if given.
+
+    Given values are looked up by name, so an hourly run does not list years of earlier ones.
+    """
+    prefix = f"{column}="
     if values is None:
-        return found
-    wanted = {None if value is None else str(value) for value in values}
-    return {value: place for value, place in found.items() if value in wanted}
+        names = [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    else:
+        names = [name for name in map(_folder_name, values) if (folder / (prefix + name)).exists()]
+    return {
+        None if name == _NULL_PARTITION else unquote(name): folder / (prefix + name)
+        for name in names
+    }
 
 
 @dataclass(frozen=True)
@@ -49,7 +61,7 @@ class Table:
 
     @property
     def notes(self) -> Location:
-        """A folder for facts about the table. It lies beside the rows, and survives their overwrite."""
+        """A folder for facts about the table. It lies beside the rows, to outlast an overwrite."""
         parent, _, name = self.folder.uri.rstrip("/").rpartition("/")
         return Location(self.folder.spark, parent or ".") / "_tables" / name
 
@@ -64,7 +76,7 @@ class Table:
         if declared == self.schema.json():
             return
         if declared or not self.is_empty():
-            raise TableMismatchError(f"{self.folder} is not a table of {self.schema.simpleString()}")
+            raise TableMismatchError(f"{self.folder} is no table of {self.schema.simpleString()}")
         self.folder.make_folder()
         declaration.write_text(self.schema.json())
 
@@ -73,7 +85,7 @@ class Table:
         return all(name.startswith(("_", ".")) for name in self.folder.names())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """All rows, or those of the given partition values. Other partitions are not even listed."""
+        """All rows, or those of some partition values. Other partitions are not even listed."""
         if partitions is None:
             return self._read_folders([] if self.is_empty() else [self.folder])
         chosen = partition_folders(self.folder, self.partition_column, partitions)
@@ -95,10 +107,9 @@ class Table:
 
     def _write(self, rows: DataFrame, whole_table: bool, **subfolders: str) -> None:
         self.create()
-        declared = [F.col(field.name).cast(field.dataType) for field in self.schema]
-        labels = [F.lit(label).alias(name) for name, label in subfolders.items()]
         (
-            rows.select(*declared, *labels)
+            as_declared(rows, self.schema)
+            .withColumns({name: F.lit(label) for name, label in subfolders.items()})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if whole_table else "dynamic")
             .partitionBy(*self._partition_columns(), *subfolders)
@@ -177,5 +188,11 @@ class SnapshotTable:
         return sorted(numbered, key=lambda pair: pair[0])
 
 
+def _folder_name(value: object) -> str:
+    if value is None:
+        return _NULL_PARTITION
+    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+
+
 def _new_delivery() -> str:
     return f"d{uuid.uuid4().hex}"

@@ -40,8 +40,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        progress = self.folder / "progress"
-        return writer.option("checkpointLocation", progress.uri).foreachBatch(self.apply_batch).start()
+        writer = writer.option("checkpointLocation", (self.folder / "progress").uri)
+        return writer.foreachBatch(self.apply_batch).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last time, and return the result."""

@@ -20,7 +20,7 @@ from skyledger.streaming.job import StreamJob
 
 
 class CleanReadingsStream(StreamJob):
-    """Takes flat rows in order of ``staged_at``, and emits each reading once, from its first copy."""
+    """Takes flat rows in order of ``staged_at``; emits each reading once, from its first copy."""
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
@@ -33,7 +33,7 @@ class CleanReadingsStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         readings = cleaning.first_arrivals(batch, ["staged_at"])
         if not self.readings.is_empty():
-            dates = touched_dates(batch.withColumns(cleaning.derived_columns()))
+            dates = touched_dates(cleaning.enrich(batch))
             readings = not_yet_stored(readings, self.readings.read(dates))
         self.readings.append(self.readings.balanced(readings))
 
@@ -50,7 +50,8 @@ class DailySummaryStream(StreamJob):
 
     def __init__(self, folder: Location) -> None:
         super().__init__(folder)
-        self.set_aside = GrowingTable(folder / "set_aside", struct(schemas.RAW_OBSERVATION, reason=TEXT))
+        with_reason = struct(schemas.RAW_OBSERVATION, reason=TEXT)
+        self.set_aside = GrowingTable(folder / "set_aside", with_reason)
         self.candidates = GrowingTable(folder / "candidates", schemas.READING, "ingested_date")
         self.summary = DerivedTable(folder / "summary", schemas.SUMMARY, "ingested_date")
 
@@ -61,7 +62,7 @@ class DailySummaryStream(StreamJob):
         self.candidates.append(self.candidates.balanced(candidates), delivery)
 
         readings = cleaning.dedup_readings(self.candidates.read(touched_dates(candidates)))
-        days = daily_summary(readings.withColumns(cleaning.derived_columns()))
+        days = daily_summary(cleaning.enrich(readings))
         self.summary.replace_partitions(self.summary.balanced(days))
 
     def result(self) -> DataFrame:
@@ -83,7 +84,7 @@ class CurrentConditionsStream(StreamJob):
         contenders = batch.unionByName(self.current.read().select(*FLAT.names))
         newest_first = ["extracted_at", *[name for name in VALUE_COLUMNS if name not in PLACE]]
         newest = keep_greatest(contenders, PLACE, newest_first)
-        self.current.publish(newest.withColumns(cleaning.derived_columns()), batch_id)
+        self.current.publish(cleaning.enrich(newest), batch_id)
 
     def result(self) -> DataFrame:
         return self.current.read()

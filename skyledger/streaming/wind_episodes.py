@@ -16,15 +16,19 @@ from skyledger.storage.tables import GrowingTable, SnapshotTable
 from skyledger.streaming.job import StreamJob
 
 _PLACE = struct(city=TEXT, country=TEXT)
-_SIGHTING = struct(_PLACE, extracted_at=TIMESTAMP, wind_speed=DOUBLE, batch_id=LONG, ingested_date=DATE)
-EPISODE = struct(_PLACE, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=LONG, peak_wind_speed=DOUBLE)
+_SIGHTING = struct(
+    _PLACE, extracted_at=TIMESTAMP, wind_speed=DOUBLE, batch_id=LONG, ingested_date=DATE
+)
+EPISODE = struct(
+    _PLACE, started_at=TIMESTAMP, ended_at=TIMESTAMP, readings=LONG, peak_wind_speed=DOUBLE
+)
 
 
 class StrongWindEpisodeStream(StreamJob):
     """Takes flat rows in any order, and keeps each place's episodes of strong wind.
 
-    An episode lasts while strong readings are at most ``max_gap`` apart. The strong rows are kept by
-    date, to tell a new instant from a repeat; a late one may join two stored episodes into one.
+    An episode lasts while strong readings are at most ``max_gap`` apart. The strong rows are kept
+    by date, to tell a new instant from a repeat; a late one may join two stored episodes into one.
     """
 
     def __init__(self, folder: Location, max_gap: timedelta = 2 * HOUR) -> None:
@@ -43,8 +47,14 @@ class StrongWindEpisodeStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.sightings.balanced(batch.withColumn("batch_id", F.lit(batch_id)))
         self.sightings.append(arrived, f"batch{batch_id}")
-        pieces = self._pieces(self.sightings.read(touched_dates(batch)), batch_id)
-        self.episodes.publish(self._merged(pieces.unionByName(self.episodes.read())), batch_id)
+        dates = touched_dates(batch)
+        if not dates:
+            return
+        stored = self.episodes.read()
+        in_reach = F.col("ended_at") >= F.lit(min(dates)).cast("timestamp") - self.max_gap
+        pieces = self._pieces(self.sightings.read(dates), batch_id)
+        merged = self._merged(pieces.unionByName(stored.where(in_reach)))
+        self.episodes.publish(merged.unionByName(stored.where(~in_reach)), batch_id)
 
     def result(self) -> DataFrame:
         return self.episodes.read()
@@ -74,7 +84,8 @@ class StrongWindEpisodeStream(StreamJob):
         )
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
-        by_start = Window.partitionBy(*PLACE).orderBy("started_at", "ended_at", "readings", "peak_wind_speed")
+        # Ordered by every column, so that only interchangeable pieces tie.
+        by_start = Window.partitionBy(*PLACE).orderBy(*EPISODE.names[len(PLACE) :])
         latest_end = F.max("ended_at").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         after_lull = micros_between(latest_end, F.col("started_at")) > micros(self.max_gap)
         return (
@@ -86,4 +97,5 @@ class StrongWindEpisodeStream(StreamJob):
                 F.sum("readings").alias("readings"),
                 F.max("peak_wind_speed").alias("peak_wind_speed"),
             )
+            .drop("episode")
         )

@@ -15,6 +15,8 @@ CITIES = ("Alta", "Alta ", "alta", "", "Bølge", "\U0001f327town", "￮town")
 CONDITIONS = ("Rain", "Rain", "Drizzle", "Thunderstorm", "Clear", "Clouds", "rain", "", None)
 BAD_TIMES = (None, "", "clock-unset", "2026-13-40T25:61:00", "12:00:00")
 NOT_FINITE = (None, math.nan, math.inf, -math.inf)
+EXTREME_TEMPS = (60, 60.01, -90, -90.01, 9999.994, 9999.995)
+WIND_SPEEDS = (0, 4.994, 4.995, 14.994, 14.995, 22)
 # Latitude and longitude of an ordinary region, the 180th meridian and both poles.
 REGIONS = ((10.0, 20.0), (-16.0, 179.9), (89.8, 0.0), (-89.9, 100.0))
 
@@ -62,11 +64,11 @@ def _staged_row(rng, city, polled_at, temp, condition, staged_hours):
     return staged_row(
         _sometimes(rng, city, (None, None, None, "\U0001f327" * 100, "x" * 101), 0.008),
         country=_sometimes(rng, None if city == "alta" else "XX", ("XY", None, "")),
-        temp_c=_sometimes(rng, temp, (*NOT_FINITE, 60, 60.01, -90, -90.01, 9999.994, 9999.995), 0.03),
+        temp_c=_sometimes(rng, temp, (*NOT_FINITE, *EXTREME_TEMPS), 0.03),
         feels_like=_sometimes(rng, round(temp + rng.uniform(-3, 3), 3), NOT_FINITE),
         humidity=_sometimes(rng, rng.choice((0, 33, 80, 100, 100, 64, 71, None)), (-1, 101), 0.003),
         pressure=_sometimes(rng, rng.randint(990, 1030), (None, None, 2**31 - 1, -(2**31)), 0.1),
-        wind_speed=_sometimes(rng, rng.choice((0, 4.994, 4.995, 14.994, 14.995, 22)), (*NOT_FINITE, -0.0)),
+        wind_speed=_sometimes(rng, rng.choice(WIND_SPEEDS), (*NOT_FINITE, -0.0)),
         wind_deg=rng.choice((None, -1, 0, 22, 23, 67, 68, 180, 337, 338, 360, 361)),
         weather_main=condition,
         weather_desc=rng.choice(("calm", "calm  ", "", None)),
@@ -88,7 +90,10 @@ def _observations(rng):
             hours = rng.randrange(40, 60) / 2
             measured = int(at(hours // 2 * 2).replace(tzinfo=timezone.utc).timestamp())
             listed = [{"main": rng.choice(CONDITIONS)} for _ in range(rng.choice((1, 1, 2, 3)))]
-            sun = rng.choice(((0, 0), (measured, measured + 1), (measured - 1, measured), (None, 0)))
+            days = ((0, 0), (measured, measured + 1), (measured - 1, measured), (None, 0))
+            sun = dict(zip(("sunrise", "sunset"), rng.choice(days), strict=True))
+            odd_epochs = (None, -1, 0, measured - 10_800, measured + 9000, 2**62)
+            polled_at = at(hours, microseconds=place % 2)
             row = observation(
                 _sometimes(rng, f"Town {place % 50}", (None, *CITIES)),
                 temp=_sometimes(rng, rng.choice((0.1, 1.005, 5.1, 10.1, 15.1, 20.3)), NOT_FINITE),
@@ -96,12 +101,13 @@ def _observations(rng):
                 lon=_sometimes(rng, (lon + 180) % 360 - 180, (None, 180.0, -180.0, 181.0)),
                 weather=_sometimes(rng, listed, (None, [], [None], [None, *listed])),
                 id=_sometimes(rng, place - 5, (None,)),
-                dt=_sometimes(rng, measured, (None, -1, 0, measured - 10_800, measured + 9000, 2**62), 0.2),
+                dt=_sometimes(rng, measured, odd_epochs, 0.2),
                 timezone=_sometimes(rng, 20_700 * (place % 3 - 1), (None, 86_400, -86_401)),
-                sys={"country": rng.choice(("XX", "XY", None)), "sunrise": sun[0], "sunset": sun[1]},
-                _extracted_at=_sometimes(rng, at(hours, microseconds=place % 2).isoformat(), BAD_TIMES),
+                sys={"country": rng.choice(("XX", "XY", None))} | sun,
+                _extracted_at=_sometimes(rng, polled_at.isoformat(), BAD_TIMES),
             )
-            rows.append(row | _sometimes(rng, {}, [{part: None} for part in ("main", "sys", "wind")]))
+            lost_parts = [{part: None} for part in ("main", "sys", "wind")]
+            rows.append(row | _sometimes(rng, {}, lost_parts))
     return rows + rng.sample(rows, 40)
 
 
@@ -132,12 +138,16 @@ def _files(rng):
     def element():
         sound = record(rng.choice(CITIES), rng.randrange(90, 125), temp=rng.choice((1.005, 20, 30)))
         sound["_extracted_at"] = _sometimes(rng, sound["_extracted_at"], BAD_TIMES)
-        return _sometimes(rng, _dirty(rng, sound, 0.12), (None, 5, "text", [1], json.dumps(sound)), 0.015)
+        not_objects = (None, 5, "text", [1], json.dumps(sound))
+        return _sometimes(rng, _dirty(rng, sound, 0.12), not_objects, 0.015)
 
-    texts = [json.dumps([element() for _ in range(rng.randint(1, 6))], indent=2) for _ in range(120)]
-    broken = [texts[0][:-3], texts[1] + " trailing", "", " ", "[]", "[]", json.dumps(record()), "null"]
+    arrays = [[element() for _ in range(rng.randint(1, 6))] for _ in range(120)]
+    texts = [json.dumps(array, indent=2) for array in arrays]
+    no_arrays = [json.dumps(record()), "null"]
+    broken = [texts[0][:-3], texts[1] + " trailing", "", " ", "[]", "[]", *no_arrays]
     also_staged = json.dumps([record("Filed", 1), record("Filed", 2)])
-    names = ("weather_20260105_010000.json", "weather_20260105_020000.json", "weather_1.json", "a b%.gz")
+    names = [f"weather_{run}.json" for run in ("20260105_010000", "20260105_020000", "1")]
+    names.append("a b%.gz")
     return [
         archive_file(f"w{number}/{rng.choice(names)}", text, landed=rng.randrange(110, 130))
         for number, text in enumerate([*texts, *rng.sample(texts, 15), *broken, also_staged])
@@ -156,9 +166,12 @@ def _responses(rng, keys):
     rows = []
     for hour in range(40):
         for key in [*keys, rng.choice(keys)]:
-            body = _dirty(rng, answer(key.split(", ")[-1].title(), temp=rng.choice((1.005, 20, 30))), 0.1)
+            sound = answer(key.split(", ")[-1].title(), temp=rng.choice((1.005, 20, 30)))
+            body = _dirty(rng, sound, 0.1)
             row = response(len(rows), key, hour, json.dumps(body, indent=rng.choice((None, 1))))
-            row["responded_at"] = at(hour + rng.choice((0, 0.5, 1)), microseconds=rng.choice((0, 10)))
+            answered = hour + rng.choice((0, 0.5, 1))
+            row["responded_at"] = at(answered, microseconds=rng.choice((0, 10)))
             refused = key == "gone" or hour == 7
-            rows.append(row | ({"http_status": 404} if refused else _sometimes(rng, {}, failures, 0.3)))
+            failure = {"http_status": 404} if refused else _sometimes(rng, {}, failures, 0.3)
+            rows.append(row | failure)
     return [*rows, response(len(rows), "unlisted", 50)]

@@ -55,6 +55,7 @@ EXACT = {
     archive.primary_condition: archive_sql.PRIMARY_CONDITIONS,
     tables.transform_staged_runs: tables_sql.RUN_SUMMARIES,
     tables.write_curated: tables_sql.RUN_READINGS,
+    tables.serving_table_integrity: tables_sql.SOUND_DATES,
     tables.conform_tables: tables_sql.MISFITS,
     tables.replay_archive: tables_sql.REPLAYED_READINGS,
     tables.replay_compacted_archive: tables_sql.REPLAYED_READINGS,
