@@ -9,12 +9,13 @@ from skyledger.storage.scratch import materialize
 
 
 def assign_row_ids(rows: DataFrame, first_id: int = 1, order: Sequence[str] = ()) -> DataFrame:
-    """Add a unique ``id`` of at least ``first_id`` that increases along ``order``.
+    """Give the rows a new, unique ``id`` of at least ``first_id`` that increases along ``order``.
 
     Each partition numbers its rows from a block of its own, so there is no global sort in one task
     and the ids have gaps. End ``order`` with a key of the rows: the ranges are then even, and the
     ids the same when a task is retried. Write the result before reading it twice.
     """
+    rows = rows.drop("id")
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return rows.select((F.monotonically_increasing_id() + first_id).alias("id"), "*")
