@@ -9,7 +9,7 @@ from skyledger.functions.numbers import hundredths
 from skyledger.functions.times import HOUR, micros, micros_between, period_number
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C
 from skyledger.operators.keys import join_null_safe
-from skyledger.operators.sequences import SLICE, stretches, with_neighbours
+from skyledger.operators.sequences import SLICE, stretches, where_neighbours
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -94,7 +94,7 @@ def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     over_previous, over_next = rise_over("previous"), rise_over("next")
     is_peak = (over_previous > limit) & (over_next > limit)
     is_dip = (over_previous < -limit) & (over_next < -limit)
-    return with_neighbours(readings, "temp_c", slice_length).where(is_peak | is_dip)
+    return where_neighbours(readings, "temp_c", is_peak | is_dip, slice_length)
 
 
 def _stuck(readings: DataFrame, slice_length: timedelta) -> DataFrame:
@@ -105,6 +105,6 @@ def _stuck(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     )
     # No run is shorter than a period, so a reading meets at most two runs in this join.
     periods = F.sequence(period_number(start, STUCK_DURATION), period_number(end, STUCK_DURATION))
-    covered = long_runs.select(*PLACE, start, end, F.explode(periods).alias("period"))
+    covered = materialize(long_runs.select(*PLACE, start, end, F.explode(periods).alias("period")))
     candidates = readings.withColumn("period", period_number(time, STUCK_DURATION))
     return join_null_safe(candidates, covered, [*PLACE, "period"]).where(time.between(start, end))

@@ -27,8 +27,7 @@ def file_audit(files: DataFrame) -> DataFrame:
     )
     has_records, rejected = F.col("records") > 0, F.col("rejected")
 
-    sound = per_file.where(has_records & ~rejected).select("batch")
-    refused = refused_batches(normalize(inspected), sound)
+    refused = refused_batches(normalize(inspected))
     first_to_land = F.min(F.struct("landed_at", "batch"))["batch"]
     originals = (
         per_file.where(has_records)

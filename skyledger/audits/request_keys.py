@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import typed
-from skyledger.operators.responses import failure_kind, skimmed_body
-from skyledger.schemas import TEXT
+from skyledger.operators.responses import failure_kind, record_labels, skimmed_body
 from skyledger.storage.scratch import materialize
 
 
@@ -17,7 +15,7 @@ def request_key_health(responses: DataFrame, locations: DataFrame) -> DataFrame:
     attempt = F.struct("responded_at", "response_id")
     success = F.when(
         failure_kind(answer).isNull(),
-        F.struct(attempt.alias("attempt"), typed(answer["name"], TEXT).alias("city")),
+        F.struct(attempt.alias("attempt"), record_labels(answer)["city"].alias("city")),
     )
     records = (
         responses.withColumn("answer", skimmed_body())

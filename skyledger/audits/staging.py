@@ -55,24 +55,27 @@ def conflicting_duplicates(flat: DataFrame) -> DataFrame:
     compared in full.
     """
     rows = normalize(drop_incomplete(flat))
-    copies = rows.groupBy(*READING_KEY).count()
-    repeated = materialize(copies.where(F.col("count") > 1).drop("count"))
+    key = ["city", "extracted_at"]
+    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
+    sightings = materialize(
+        join_null_safe(rows, repeated, key, "left_semi")
+        .groupBy(*key, *VALUE_COLUMNS, "run_id")
+        .count()
+    )
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count(F.lit(1)) - 1)
         return F.when(partly_null | (F.min(name) != F.max(name)), name)
 
-    return (
-        join_null_safe(rows, repeated, READING_KEY, "left_semi")
-        .groupBy("city", "extracted_at")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.struct(*VALUE_COLUMNS)).alias("versions"),
-            F.count_distinct("run_id").alias("runs"),
-            F.concat_ws(",", *map(differs, VALUE_COLUMNS)).alias("differing_columns"),
-        )
-        .where(F.col("versions") > 1)
+    versions = sightings.groupBy(*key, *VALUE_COLUMNS).agg(F.sum("count").alias("copies"))
+    compared = versions.groupBy(*key).agg(
+        F.sum("copies").alias("copies"),
+        F.count(F.lit(1)).alias("versions"),
+        F.concat_ws(",", *map(differs, VALUE_COLUMNS)).alias("differing_columns"),
     )
+    runs = sightings.groupBy(*key).agg(F.count_distinct("run_id").alias("runs"))
+    conflicts = join_null_safe(compared.where("versions > 1"), runs, key)
+    return conflicts.select(*key, "copies", "versions", "runs", "differing_columns")
 
 
 def column_profile(staged: DataFrame) -> DataFrame:

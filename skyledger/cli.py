@@ -29,9 +29,18 @@ from skyledger.sinks.mirror import mirror_array_files
 from skyledger.sources.archive import inspect_files, read_array_files
 from skyledger.sources.staging import read_drifted_staging
 from skyledger.storage.folders import Location
+from skyledger.streaming.catalog import STREAMS, open_stream
 from skyledger.streaming.ingest import IncrementalIngest
 
 Arguments = argparse.Namespace
+AddCommand = Callable[..., argparse.ArgumentParser]
+
+_FOLDERS = {
+    "lake": "root folder of the archive, tables and reports",
+    "files": "folder of JSON array files",
+    "data_dir": "folder of the input tables",
+    "target": "folder to write below",
+}
 
 
 class CommandError(Exception):
@@ -55,56 +64,62 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their arguments."""
     parser = argparse.ArgumentParser(prog="skyledger", description="Weather observations on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def on_lake(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    def add(name: str, action: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=summary)
-        command.add_argument("lake", help="root folder of the archive, tables and reports")
+        for folder in folders:
+            command.add_argument(folder, help=_FOLDERS[folder])
         command.set_defaults(action=action)
         return command
 
-    run = on_lake("run", _run_stages, "extract, store, transform and load")
+    _add_hourly_commands(add)
+    _add_archive_commands(add)
+    _add_table_commands(add)
+    _add_analysis_commands(add)
+    return parser
+
+
+def _add_hourly_commands(add: AddCommand) -> None:
+    run = add("run", _run_stages, "extract, store, transform and load", "lake")
     run.add_argument("--retries", type=int, default=RetryPolicy.retries)
     run.add_argument("--retry-minutes", type=_minutes, default=RetryPolicy.delay)
-    stages = {stage: on_lake(stage, _run_stages, f"only the {stage} stage") for stage in STAGES}
+    stages = {name: add(name, _run_stages, f"only the {name} stage", "lake") for name in STAGES}
     for command in (run, stages["extract"]):
         command.add_argument("--locations", help="Parquet with request_key, or a key per text line")
         command.add_argument("--responses", help="recorded responses, in place of the service")
 
+
+def _add_archive_commands(add: AddCommand) -> None:
     for command in (
-        on_lake("replay", _replay, "rebuild the tables from an archive"),
-        on_lake("backfill", _backfill, "add what the tables lack from an archive"),
+        add("replay", _replay, "rebuild the tables from an archive", "lake"),
+        add("backfill", _backfill, "add what the tables lack from an archive", "lake"),
     ):
         source = command.add_mutually_exclusive_group()
         source.add_argument("--files", help="folder of JSON array files, not the lake's archive")
         source.add_argument("--compacted", action="store_true", help="read the compacted store")
-
-    ingest = on_lake("ingest", _ingest, "load the JSON array files that are new")
+    ingest = add("ingest", _ingest, "load the JSON array files that are new", "lake", "files")
     ingest.add_argument("--every-minutes", type=_minutes, help="keep running, at this interval")
-    for command in (
-        ingest,
-        on_lake("stage-files", _stage_files, "validate and flatten JSON array files"),
-        on_lake("compact", _compact, "pack JSON array files by day"),
-    ):
-        command.add_argument("files", help="folder of JSON array files")
+    add("stage-files", _stage_files, "validate and flatten JSON array files", "lake", "files")
+    add("compact", _compact, "pack JSON array files by day", "lake", "files")
+    add("mirror", _mirror, "copy JSON array files to a second store", "files", "target")
+
 
-    staged = on_lake("load-staged", _load_staged, "clean, check and load flat Parquet")
+def _add_table_commands(add: AddCommand) -> None:
+    staged = add("load-staged", _load_staged, "clean, check and load flat Parquet", "lake")
     staged.add_argument("--staged", help="folder of staged runs, not the output of stage-files")
-    on_lake("export", _export, "deliver both tables to the database")
-    on_lake("preview", _preview, "show the newest rows of both tables")
-    on_lake("verify", _verify, "check the tables' keys, ids and summary")
+    add("export", _export, "deliver both tables to the database", "lake")
+    add("preview", _preview, "show the newest rows of both tables", "lake")
+    add("verify", _verify, "check the tables' keys, ids and summary", "lake")
 
-    mirror = commands.add_parser("mirror", help="copy JSON array files to a second store")
-    mirror.add_argument("files", help="folder of JSON array files")
-    mirror.add_argument("target", help="root folder of the copies")
-    mirror.set_defaults(action=_mirror)
 
-    query = commands.add_parser("query", help="run a ready-made query on the input tables")
+def _add_analysis_commands(add: AddCommand) -> None:
+    query = add("query", _query, "run a ready-made query on the input tables", "data_dir")
     query.add_argument("name", choices=named_queries(), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir", help="folder of the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet; else it is shown")
-    query.set_defaults(action=_query)
-    return parser
+    stream = add("stream", _stream, "follow an input table as it grows", "data_dir", "target")
+    stream.add_argument("name", choices=STREAMS, metavar="name", help="%(choices)s")
+    stream.add_argument("--every-minutes", type=_minutes, help="keep running, at this interval")
 
 
 def _minutes(text: str) -> timedelta:
@@ -222,3 +237,10 @@ def _query(spark: SparkSession, arguments: Arguments) -> None:
         result.write.parquet(arguments.output)
     else:
         result.show(truncate=False)
+
+
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    folder = Location(spark, arguments.target) / arguments.name
+    job, arriving = open_stream(arguments.name, arguments.data_dir, folder)
+    job.start(arriving, arguments.every_minutes).awaitTermination()
+    job.result().show(truncate=False)

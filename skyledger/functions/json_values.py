@@ -2,7 +2,8 @@
 
 Decoding straight into a struct loses what validation needs: it takes a number for a string, cannot
 tell an absent key from a null, and lets one misfit spoil its neighbours. A variant keeps each
-value's own JSON type, so text is parsed once into variants and typed afterwards.
+value's own JSON type. So text is parsed once into variants, :func:`shaped` along a declared schema,
+and only then :func:`typed`.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON object; otherwise null."""
-    value = _parse_whole(text, "variant", "[%]", lambda seal: member(seal, "[0]"))
+    value = _parse_whole(text, "variant", "[%]", lambda seal: F.get(elements(seal), 0))
     return _once(value, lambda parsed: F.when(is_object(parsed), parsed))
 
 
@@ -31,34 +32,31 @@ def parse_array(text: Column) -> Column:
     return _parse_whole(text, "array<variant>", "[%]", lambda seal: F.get(seal, 0))
 
 
-def element_texts(text: Column) -> Column:
-    """A JSON array's elements as compact text. Strings come unquoted; see :func:`as_json`."""
-    return F.from_json(text, "array<string>", _STRICT)
+def element_texts(text: Column, parsed: Column) -> Column:
+    """Compact JSON for each element of an array, given as text and as :func:`parse_array` has it.
 
-
-def as_json(element: Column, element_text: Column) -> Column:
-    """JSON for an array element. An object keeps its key order, and ``55.0`` stays ``55.0``."""
-    return F.when(is_object(element), element_text).otherwise(F.to_json(element))
-
-
-def member(value: Column, path: str) -> Column:
-    """The variant at a path such as ``weather[0].main``. SQL null means absent, not JSON null."""
-    return _get(value, path, "variant")
+    Objects are copied from the text, so that keys keep their order and ``55.0`` stays ``55.0``.
+    """
+    return F.zip_with(
+        parsed,
+        F.from_json(text, "array<string>", _STRICT),
+        lambda element, copy: F.when(is_object(element), copy).otherwise(F.to_json(element)),
+    )
 
 
 def members(value: Column) -> Column:
     """An object's ``(key, value)`` entries; null for any other JSON type."""
-    return F.map_entries(_get(value, "", "map<string,variant>"))
+    return F.map_entries(value.try_cast("map<string,variant>"))
 
 
-def elements(value: Column, path: str = "") -> Column:
-    """The elements of the array at a path; null for any other JSON type."""
-    return _get(value, path, "array<variant>")
+def elements(value: Column) -> Column:
+    """An array's elements; null for any other JSON type."""
+    return value.try_cast("array<variant>")
 
 
-def is_object(value: Column, path: str = "") -> Column:
-    """Whether there is a JSON object at a path. Never null."""
-    return _get(value, path, "struct<>").isNotNull()
+def is_object(value: Column) -> Column:
+    """Whether the variant is a JSON object. Never null."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
 def json_type(value: Column) -> Column:
@@ -70,32 +68,43 @@ def json_type(value: Column) -> Column:
     return nested.otherwise(scalar)
 
 
-def typed(value: Column, kind: DataType, path: str = "") -> Column:
-    """Convert what is at a path without coercion: anything absent, null or of another type is null.
+def shaped(value: Column, schema: StructType) -> Column:
+    """A variant as the schema's structs and arrays, with a variant in place of each scalar.
+
+    A part of another shape is null. In a scalar, SQL null means absent rather than JSON null.
+    """
+    return F.try_variant_get(value, "$", _with_variant_scalars(schema))
+
+
+def typed(value: Column, kind: DataType) -> Column:
+    """Convert a shaped value without coercion: what is absent, null or of another type is null.
 
     Doubles take any number, integers only integer literals in range, and strings only strings.
     Inside a struct or an array, only the part that does not fit is null.
     """
     if isinstance(kind, StructType):
-        below = f"{path}." if path else ""
-        fields = [typed(value, f.dataType, below + f.name).alias(f.name) for f in kind]
-        return F.when(is_object(value, path), F.struct(*fields))
+        fields = [typed(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(elements(value, path), lambda element: typed(element, kind.elementType))
+        return F.transform(value, lambda element: typed(element, kind.elementType))
 
-    literal = F.schema_of_variant(member(value, path))
+    literal = F.schema_of_variant(value)
     if isinstance(kind, StringType):
         fits = literal == "STRING"
     elif isinstance(kind, DoubleType):
         fits = F.substring_index(literal, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     else:
         fits = literal == "BIGINT"
-    return F.when(fits, _get(value, path, kind.simpleString()))
+    return F.when(fits, value.try_cast(kind.simpleString()))
 
 
-def _get(value: Column, path: str, kind: str) -> Column:
-    root = "$." if path and not path.startswith("[") else "$"
-    return F.try_variant_get(value, root + path, kind)
+def _with_variant_scalars(kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        fields = [f"`{f.name}`:{_with_variant_scalars(f.dataType)}" for f in kind]
+        return f"struct<{','.join(fields)}>"
+    if isinstance(kind, ArrayType):
+        return f"array<{_with_variant_scalars(kind.elementType)}>"
+    return "variant"
 
 
 def _parse_whole(

@@ -2,12 +2,23 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from skyledger.functions.json_values import is_object, member, typed
+from skyledger.functions.json_values import typed
 from skyledger.functions.weather import primary_condition
-from skyledger.schemas import FLAT, OBSERVATION
+from skyledger.schemas import DOUBLE, FLAT, INT, OBSERVATION, TEXT, struct
 from skyledger.session import built_once
 
+# The part of an observation that flattening reads.
+FLATTENED_PART = struct(
+    name=TEXT,
+    sys=struct(country=TEXT),
+    main=struct(temp=DOUBLE, feels_like=DOUBLE, humidity=INT, pressure=INT),
+    wind=struct(speed=DOUBLE, deg=INT),
+    weather=ArrayType(struct(main=TEXT, description=TEXT)),
+    visibility=INT,
+    _extracted_at=TEXT,
+)
 # Where each flat column is found in an observation, in the order in which they are validated.
 FIELD_PATHS = {
     "city": "name",
@@ -43,7 +54,7 @@ def unflattenable(observations: DataFrame) -> DataFrame:
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
-    """Replace the variant column ``record`` by the flat columns and a ``reason`` for rejection.
+    """Replace ``record``, shaped as :data:`FLATTENED_PART`, by the flat columns and a ``reason``.
 
     ``reason`` is ``not_object``, or the first path that is required but absent or that holds the
     wrong JSON type. It is null for a sound record; an explicit JSON null is sound.
@@ -52,32 +63,38 @@ def flatten_records(records: DataFrame) -> DataFrame:
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Replace the variant column ``record`` by an observation's typed fields; skip non-objects."""
-    return records.where(is_object(F.col("record"))).withColumns(_nested_fields()).drop("record")
+    """Replace ``record``, shaped as an observation, by its typed fields; skip non-objects."""
+    return records.where(F.col("record").isNotNull()).withColumns(_nested_fields()).drop("record")
 
 
 @built_once
 def _nested_fields() -> dict[str, Column]:
-    return {f.name: typed(F.col("record"), f.dataType, f.name) for f in OBSERVATION}
+    return {f.name: typed(_record_field(f.name), f.dataType) for f in OBSERVATION}
 
 
 @built_once
 def _flat_fields() -> dict[str, Column]:
-    return {f.name: typed(F.col("record"), f.dataType, FIELD_PATHS[f.name]) for f in FLAT}
+    return {f.name: typed(_record_field(FIELD_PATHS[f.name]), f.dataType) for f in FLAT}
 
 
 @built_once
 def _rejection() -> Column:
-    record = F.col("record")
-    reason = F.when(~is_object(record), "not_object")
+    reason = F.when(F.col("record").isNull(), "not_object")
     for name, path in FIELD_PATHS.items():
-        excused = F.is_variant_null(member(record, path))
+        excused = F.is_variant_null(_record_field(path))
         if name in OPTIONAL_COLUMNS:
-            excused |= member(record, path).isNull()
+            excused |= _record_field(path).isNull()
         reason = reason.when(F.col(name).isNull() & ~excused, path)
     return reason
 
 
+def _record_field(path: str) -> Column:
+    conditions, _, name = path.partition("[0].")
+    if name:
+        return primary_condition(F.col(f"record.{conditions}"))[name]
+    return F.col(f"record.{path}")
+
+
 def _missing_part() -> Column:
     return (
         F.when(F.col("sys").isNull(), "missing_sys")

@@ -10,24 +10,19 @@ class DuplicateKeyError(ValueError):
     """Rows that must be unique share a key."""
 
 
-def keep_greatest(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """One row per key: the greatest by ``values`` in turn, nulls lowest.
-
-    This is an aggregation, so copies are merged before the shuffle and a key that repeats a
-    billion times sends one row from each task.
-    """
-    greatest = F.max(F.struct(*values)).alias("greatest")
-    return rows.groupBy(*key).agg(greatest).select(*key, "greatest.*")
-
-
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the first in an order that may mix directions.
+    """One row per key: the first in ``order``.
 
-    Spark plans a rank of one as a group limit, which also runs before the shuffle, so repeats of a
-    key are thinned out just as in :func:`keep_greatest`.
+    Spark plans a rank of one as a group limit that also runs before the shuffle, like a partial
+    aggregate. A key that repeats a billion times therefore sends one row from each task.
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def keep_greatest(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The ``key`` and ``values`` of each key's greatest row by ``values`` in turn, nulls lowest."""
+    return keep_first(rows.select(*key, *values), key, [F.desc(name) for name in values])
 
 
 def join_null_safe(

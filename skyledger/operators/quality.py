@@ -15,6 +15,10 @@ from skyledger.operators.cleaning import (
     is_complete,
 )
 from skyledger.operators.conform import is_misfit
+from skyledger.operators.keys import join_null_safe
+from skyledger.schemas import READING_KEY
+from skyledger.storage.folders import Location
+from skyledger.storage.scratch import materialize
 
 
 def quality_gate(flat: DataFrame, batch: str = "run_id") -> DataFrame:
@@ -48,33 +52,31 @@ def broken_rules() -> Column:
     )
 
 
-def doubtful_batches(rows: DataFrame) -> DataFrame:
-    """The ``batch`` values of normalized rows that :func:`refused_batches` might refuse.
-
-    A batch with complete rows, all of them sound, passes whichever copies survive. Finding the
-    others takes one scan and no shuffle of rows, and leaves few to be cleaned for a verdict.
-    """
-    unsound = is_complete() & (_has_bad_humidity() | is_misfit())
-    doubtful = (~F.bool_or(is_complete()) | F.bool_or(unsound)).alias("doubtful")
-    return enrich(rows).groupBy("batch").agg(doubtful).where("doubtful").select("batch")
-
-
-def refused_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
-    """Those of ``batches`` that may not be loaded, judged by their normalized ``rows``.
+def refused_batches(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
+    """``batch`` and ``reason`` of the batches of normalized rows that may not be loaded.
 
     ``reason`` is ``quality`` if the cleaned batch fails the quality gate, or else ``misfit`` if one
     of its readings does not fit the serving tables.
+
+    A reading can only be unsound if one of its copies is. So a first scan notes the keys that have
+    such a copy, and only their rows are shuffled to see which copy survives.
     """
-    complete = drop_incomplete(rows.join(batches, "batch", "left_semi"))
-    readings = enrich(dedup_readings(complete, within=["batch"]))
-    findings = readings.groupBy("batch").agg(
-        F.bool_or(_has_bad_humidity()).alias("bad_humidity"), F.bool_or(is_misfit()).alias("misfit")
+    is_unsound = is_complete() & (_has_bad_humidity() | is_misfit())
+    suspect = F.when(is_unsound, F.struct(*READING_KEY)).alias("suspect")
+    has_readings = F.bool_or(is_complete()).alias("has_readings")
+    noted = materialize(enrich(rows).groupBy("batch", suspect).agg(has_readings), scratch)
+
+    suspects = noted.where("suspect IS NOT NULL").select("batch", "suspect.*")
+    copies = join_null_safe(drop_incomplete(rows), suspects, suspects.columns, "left_semi")
+    survivors = enrich(dedup_readings(copies, within=["batch"])).select(
+        "batch", _has_bad_humidity().alias("bad_humidity"), is_misfit().alias("misfit")
     )
-    has_no_readings = F.col("bad_humidity").isNull()
-    fails_gate = has_no_readings | F.col("bad_humidity")
-    reason = F.when(fails_gate, "quality").when(F.col("misfit"), "misfit")
-    verdicts = batches.join(findings, "batch", "left").select("batch", reason.alias("reason"))
-    return verdicts.where(F.col("reason").isNotNull())
+
+    findings = noted.drop("suspect").unionByName(survivors, allowMissingColumns=True)
+    fails_gate = ~F.bool_or("has_readings") | F.bool_or("bad_humidity")
+    reason = F.when(fails_gate, "quality").when(F.bool_or("misfit"), "misfit")
+    verdicts = findings.groupBy("batch").agg(reason.alias("reason"))
+    return materialize(verdicts.where("reason IS NOT NULL"), scratch)
 
 
 def _has_bad_humidity() -> Column:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import members, parse_keys, parse_object, typed
 from skyledger.functions.times import format_instant, format_run_id
-from skyledger.schemas import TEXT
+from skyledger.schemas import TEXT, struct
 from skyledger.session import built_once
 
 STAMP_KEY = "_extracted_at"
-# The top-level keys that identify a record, by the column that shows them.
-LABEL_KEYS = {"extracted_at": STAMP_KEY, "city": "name"}
+# The part of a record that identifies it.
+LABELS = struct(name=TEXT, _extracted_at=TEXT)
 
 
 def listed_requests(responses: DataFrame, locations: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def listed_requests(responses: DataFrame, locations: DataFrame) -> DataFrame:
 
 @built_once
 def skimmed_body() -> Column:
-    """A response's :data:`LABEL_KEYS` as variants; null unless its body is one JSON object."""
-    return parse_keys(F.col("body"), *LABEL_KEYS.values())
+    """A response's body shaped as :data:`LABELS`; null unless it is one valid JSON object."""
+    return parse_keys(F.col("body"), *LABELS.names)
 
 
 def failure_kind(body: Column | None = None) -> Column:
@@ -54,11 +54,16 @@ def stamped_records(requests: DataFrame) -> DataFrame:
     return successes.select("run_id", _stamped_body().alias("payload"))
 
 
+def record_labels(record: Column) -> dict[str, Column]:
+    """``extracted_at`` and ``city`` of a record shaped as :data:`LABELS`, if they are strings."""
+    return {"extracted_at": typed(record[STAMP_KEY], TEXT), "city": typed(record["name"], TEXT)}
+
+
 def labelled(records: DataFrame) -> DataFrame:
     """Stamped records with the ``extracted_at`` and ``city`` that their payloads name."""
-    skimmed = records.withColumn("keys", parse_keys(F.col("payload"), *LABEL_KEYS.values()))
-    labels = [typed(F.col("keys")[key], TEXT).alias(name) for name, key in LABEL_KEYS.items()]
-    return skimmed.select("run_id", *labels, "payload")
+    skimmed = records.withColumn("record", parse_keys(F.col("payload"), *LABELS.names))
+    labels = record_labels(F.col("record"))
+    return skimmed.withColumns(labels).select("run_id", *labels, "payload")
 
 
 @built_once

@@ -29,21 +29,29 @@ def slice_length_for(staged: DataFrame, rows_per_task: int = 5_000_000) -> timed
     return max(fitting, default=min(SLICE_LENGTHS))
 
 
-def with_neighbours(readings: DataFrame, value: str, slice_length: timedelta = SLICE) -> DataFrame:
-    """Add ``previous`` and ``next``: time and ``value`` of the place's adjacent readings."""
+def where_neighbours(
+    readings: DataFrame, value: str, condition: Column, slice_length: timedelta = SLICE
+) -> DataFrame:
+    """The readings that meet a condition on ``previous`` and ``next``.
+
+    These hold the time and ``value`` of the place's adjacent readings, or are null at its ends.
+    """
     point = F.struct("extracted_at", value)
     in_slice = Window.partitionBy(*PLACE, "slice").orderBy("extracted_at")
     local = _sliced(readings, slice_length).withColumns(
         {"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
-    across = _across_slices(is_inner, "extracted_at")
-    return local.withColumns(
+    # Inner readings are settled. Each that stays passes this window as a partition of its own.
+    alone = F.when(is_inner, F.col("extracted_at"))
+    across = Window.partitionBy(*PLACE, alone).orderBy("extracted_at")
+    stitched = local.where(~is_inner | condition).withColumns(
         {
             "previous": F.coalesce("previous", F.lag(point).over(across)),
             "next": F.coalesce("next", F.lead(point).over(across)),
         }
-    ).drop("slice")
+    )
+    return stitched.where(condition).select(*readings.columns)
 
 
 def stretches(
@@ -105,8 +113,3 @@ def running_count(condition: Column, window: WindowSpec) -> Column:
 
 def _sliced(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     return readings.withColumn("slice", period_number(F.col("extracted_at"), slice_length))
-
-
-def _across_slices(is_inner: Column, time: str) -> WindowSpec:
-    """A window over a place's edge rows, in which every inner row is a partition of its own."""
-    return Window.partitionBy(*PLACE, F.when(is_inner, F.col(time))).orderBy(time)

@@ -5,11 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import typed
-from skyledger.operators.responses import LABEL_KEYS
+from skyledger.operators.responses import LABELS, record_labels
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import report
-from skyledger.schemas import TEXT
 from skyledger.sources.archive import files_without_records, inspect_payloads, split_records
 
 
@@ -29,9 +27,9 @@ def compact_files(lake: Lake, files: DataFrame) -> None:
     unreadable = files_without_records(files).where(F.col("reason") == "unreadable_file")
     report(unreadable, "files left out", lake.refused_batches)
 
-    records = split_records(files, with_payload=True).where(F.col("record_index").isNotNull())
-    labels = {name: typed(F.col("record"), TEXT, key) for name, key in LABEL_KEYS.items()}
-    store.append(store.balanced(records.withColumns(labels).select(*store.schema.names)))
+    records = split_records(files, LABELS, with_payload=True).where("record_index IS NOT NULL")
+    labelled = records.withColumns(record_labels(F.col("record"))).select(*store.schema.names)
+    store.append(store.balanced(labelled))
 
 
 def inspect_compacted(lake: Lake, days: Iterable | None = None) -> DataFrame:

@@ -127,14 +127,15 @@ class HourlyJob:
             return self._record(stage, work(run_ids) if run_ids else [])
 
     def _finished(self, stage: str) -> DataFrame:
-        return self.lake.run_log.read([stage])
+        return self.lake.run_log.read().where(F.col("stage") == stage)
 
     def _record(self, stage: str, outcomes: list[RunOutcome]) -> list[RunOutcome]:
         if outcomes:
             table = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
-            entries = self.lake.spark.createDataFrame(table, RUN_OUTCOME).coalesce(1)
             labels = {"stage": F.lit(stage), "finished_at": F.current_timestamp()}
-            self.lake.run_log.append(entries.withColumns(labels))
+            entries = self.lake.spark.createDataFrame(table, RUN_OUTCOME).withColumns(labels)
+            run_log = self.lake.run_log
+            run_log.publish(run_log.read().unionByName(entries))
         return outcomes
 
 

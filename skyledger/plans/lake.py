@@ -10,7 +10,7 @@ from skyledger.sinks.serving import ServingTables
 from skyledger.sources.archive import RunArchive
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import session_folder
-from skyledger.storage.tables import DerivedTable, GrowingTable
+from skyledger.storage.tables import DerivedTable, GrowingTable, SnapshotTable
 
 _RUN = struct(run_id=TEXT)
 _RECORD = struct(file_path=TEXT, record_index=INT)
@@ -52,8 +52,9 @@ class Lake:
         self.unflattenable = GrowingTable(
             reports / "unflattenable", struct(schemas.RAW_OBSERVATION, reason=TEXT)
         )
-        self.run_log = GrowingTable(
-            reports / "run_log", struct(RUN_OUTCOME, finished_at=TIMESTAMP, stage=TEXT), "stage"
+        # Four rows an hour that every stage reads: rewritten, so as not to pile up small files.
+        self.run_log = SnapshotTable(
+            reports / "run_log", struct(RUN_OUTCOME, stage=TEXT, finished_at=TIMESTAMP)
         )
 
     @classmethod

@@ -22,7 +22,7 @@ def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_dataset(spark, data_dir, "raw_files")
     lake = Lake.temporary(spark)
     report(files_without_records(files), "files without records", lake.refused_batches)
-    records = flatten.decode_records(split_records(files))
+    records = flatten.decode_records(split_records(files, OBSERVATION))
     return records.select("file_path", "record_index", *OBSERVATION.names)
 
 

@@ -33,7 +33,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five readings and twenty summary rows in full, to inspect a transform by eye."""
-    return preview.preview_rows(clean_readings(spark, data_dir), daily_summary(spark, data_dir))
+    readings = clean_readings(spark, data_dir)
+    return preview.preview_rows(readings, summary.daily_summary(readings))
 
 
 def parse_extracted_at(spark: SparkSession, data_dir: str) -> DataFrame:

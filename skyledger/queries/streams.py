@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.plans.lake import Lake
-from skyledger.sources.datasets import read_dataset, stream_dataset
+from skyledger.sources.datasets import stream_dataset
 from skyledger.storage.scratch import session_folder
-from skyledger.streaming.fetch_health import FetchHealthStream
+from skyledger.streaming.catalog import open_stream
 from skyledger.streaming.ingest import IncrementalIngest
-from skyledger.streaming.readings import (
-    CleanReadingsStream,
-    CurrentConditionsStream,
-    DailySummaryStream,
-)
-from skyledger.streaming.wind_episodes import StrongWindEpisodeStream
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,30 +17,29 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each reading once, from the copy that was staged first."""
-    job = CleanReadingsStream(session_folder(spark, "stream"))
-    return job.catch_up(stream_dataset(spark, data_dir, "staged_observations"))
+    return _caught_up(spark, data_dir, "clean_readings")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary current from nested observations, correcting old days."""
-    job = DailySummaryStream(session_folder(spark, "stream"))
-    return job.catch_up(stream_dataset(spark, data_dir, "raw_observations"))
+    return _caught_up(spark, data_dir, "daily_summary")
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each place's newest reading; a late row never overwrites a newer one."""
-    job = CurrentConditionsStream(session_folder(spark, "stream"))
-    return job.catch_up(stream_dataset(spark, data_dir, "staged_observations"))
+    return _caught_up(spark, data_dir, "current_conditions")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep failures, throttling and latency over three-hour windows that slide by the hour."""
-    locations = read_dataset(spark, data_dir, "poll_locations")
-    job = FetchHealthStream(session_folder(spark, "stream"), locations)
-    return job.catch_up(stream_dataset(spark, data_dir, "api_responses"))
+    return _caught_up(spark, data_dir, "fetch_health")
 
 
 def stream_strong_wind_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each place's episodes of strong wind, merging those that a late row bridges."""
-    job = StrongWindEpisodeStream(session_folder(spark, "stream"))
-    return job.catch_up(stream_dataset(spark, data_dir, "staged_observations"))
+    return _caught_up(spark, data_dir, "strong_wind_episodes")
+
+
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    job, arriving = open_stream(name, data_dir, session_folder(spark, "stream"))
+    return job.catch_up(arriving)

@@ -22,22 +22,25 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One city, key or run can dominate a join: split its partition even if that adds a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Observations compress so well that a few megabytes are worth spreading over the cores.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+}
+
+# Spark's default sizes suit a cluster's inputs. With those of one machine, which compress to a few
+# megabytes, they would leave most cores idle and a dominant run unsplit.
+ONE_MACHINE_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the session has no value for."""
-    # By default Spark lists a table with one task per folder, and there is a folder per run.
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-    unset = {
-        key: value
-        for key, value in (PREFERRED_SETTINGS | listing).items()
-        if spark.conf.get(key, None) is None
-    }
+    on_one_machine = spark.sparkContext.master.startswith("local")
+    preferred = PREFERRED_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine else {})
+    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark

@@ -5,6 +5,8 @@ import logging
 import posixpath
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +28,8 @@ MANIFEST = struct(file_path=TEXT, target_key=TEXT, byte_count=LONG, sha256=TEXT)
 
 # File systems with real folders, on which a file is visible while it is still being written.
 _HIERARCHICAL = ("local", "hdfs")
+# A small file's copy to a remote store is mostly waiting, so each task has several under way.
+_REMOTE_COPIES_PER_TASK = 16
 
 
 def mirror_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
@@ -49,12 +53,13 @@ def mirror_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = TaskFiles().resolve(root)
-        for batch in batches:
-            entries = [
-                _copy_file(store, base, prefix, path.as_py(), content.as_py())
-                for path, content in zip(batch["file_path"], batch["content"])
-            ]
-            yield pa.RecordBatch.from_pylist(entries, arrow_schema)
+        copy_file = partial(_copy_file, store, base, prefix)
+        threads = 1 if store.type_name == "local" else _REMOTE_COPIES_PER_TASK
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                paths, contents = batch["file_path"].to_pylist(), batch["content"].to_pylist()
+                entries = list(pool.map(copy_file, paths, contents))
+                yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
     manifest = materialize(files.select("file_path", "content").mapInArrow(copy, MANIFEST))
     log.info("mirrored the archive files to %s/%s", root, prefix)

@@ -89,9 +89,12 @@ class ServingTables:
         ``readings`` holds one row per key. Only the stored keys of their dates are read, and these
         dates are marked as due for a refresh before anything is written.
         """
-        with sole_writer(self.folder):
+        with sole_writer(self.folder), scratch_folder(readings.sparkSession, "append") as scratch:
             self.create()
-            dates = None if self.readings.is_empty() else touched_dates(readings)
+            dates = None
+            if not self.readings.is_empty():
+                readings = materialize(readings, scratch)
+                dates = touched_dates(readings)
             due = self._due_dates()
             self._mark_due(None if dates is None or due is None else list({*dates, *due}))
             first_id = _continue_ids(self.readings, dates)

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from skyledger.functions.json_values import as_json, element_texts, parse_array, parse_object
+from skyledger.functions.json_values import element_texts, parse_array, parse_object, shaped
 from skyledger.functions.times import RUN_ID_FORMAT
-from skyledger.operators.flatten import flatten_records
+from skyledger.operators.flatten import FLATTENED_PART, flatten_records
 from skyledger.schemas import TEXT, struct
 from skyledger.storage.folders import Location
 from skyledger.storage.tables import no_rows, partition_folders
@@ -37,23 +38,27 @@ def read_array_files(root: Location, streaming: bool = False) -> DataFrame:
     )
 
 
-def split_records(files: DataFrame, with_payload: bool = False) -> DataFrame:
-    """Replace ``file_text`` by a row per array element, parsed as the variant ``record``.
+def split_records(
+    files: DataFrame, schema: StructType | None = None, with_payload: bool = False
+) -> DataFrame:
+    """Replace ``file_text`` by a ``record`` per array element: a variant, or shaped as ``schema``.
 
     ``records`` is the array's length, or null if the text is not one valid JSON array. A file
     without elements keeps one row, with a null ``record_index``, so that it can be reported.
     ``with_payload`` adds each element's JSON text as ``payload``.
     """
+    text, parsed = F.col("file_text"), F.col("parsed")
+    arrays = {"record": F.transform(parsed, lambda e: shaped(e, schema)) if schema else parsed}
+    if with_payload:
+        arrays["payload"] = element_texts(text, parsed)
     carried = [name for name in files.columns if name != "file_text"]
-    text = F.col("file_text")
-    arrays = {"record": parse_array(text)} | ({"text": element_texts(text)} if with_payload else {})
-    parsed = files.withColumns(arrays).select(*carried, F.arrays_zip(*arrays).alias("elements"))
-    exploded = parsed.withColumn("records", F.array_size("elements")).select(
-        *carried, "records", F.posexplode_outer("elements").alias("record_index", "element")
+    return (
+        files.withColumn("parsed", parse_array(text))
+        .withColumns(arrays | {"records": F.array_size(parsed)})
+        .select(*carried, "records", F.arrays_zip(*arrays).alias("elements"))
+        .select(*carried, "records", F.posexplode_outer("elements").alias("record_index", "item"))
+        .select(*carried, "records", "record_index", "item.*")
     )
-    record = F.col("element.record")
-    payload = {"payload": as_json(record, F.col("element.text"))} if with_payload else {}
-    return exploded.withColumns({"record": record} | payload).drop("element")
 
 
 def files_without_records(files: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
     ``reason`` and its JSON as ``payload``. An unreadable or empty file has one row with a null
     index, the former with the reason ``unreadable_file``.
     """
-    flat = flatten_records(split_records(files, with_payload=True))
+    flat = flatten_records(split_records(files, FLATTENED_PART, with_payload=True))
     reason = F.when(F.col("records").isNull(), "unreadable_file").when(
         F.col("records") > 0, F.col("reason")
     )
@@ -81,7 +86,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
 def inspect_payloads(records: DataFrame) -> DataFrame:
     """Like :func:`inspect_files`, for rows of ``batch``, ``landed_at``, index and ``payload``."""
-    parsed = records.withColumn("record", parse_object(F.col("payload")))
+    parsed = records.withColumn("record", shaped(parse_object(F.col("payload")), FLATTENED_PART))
     return _keep_rejected_payloads(flatten_records(parsed))
 
 

@@ -175,11 +175,13 @@ class SnapshotTable:
             return no_rows(self.folder.spark, self.schema)
         return DerivedTable(slot / "rows", self.schema).read()
 
-    def publish(self, rows: DataFrame, version: int) -> None:
-        """Make ``rows`` the given version, unless that or a later one is already in force."""
+    def publish(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the next version, or the given one unless the table has reached that."""
         (_, spare), (current, _) = self._slots()
+        version = current + 1 if version is None else version
         if version > current:
-            DerivedTable(spare / "rows", self.schema).replace_all(rows)
+            table = DerivedTable(spare / "rows", self.schema)
+            table.replace_all(table.balanced(rows))
             (spare / "_version").write_text(str(version))
 
     def _slots(self) -> list[tuple[int, Location]]:

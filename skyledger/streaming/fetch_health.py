@@ -71,7 +71,7 @@ class FetchHealthStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Always written, even for a repeated batch: Spark saves its state as the rows are read.
-        self.windows.publish(batch, self.windows.version() + 1)
+        self.windows.publish(batch)
 
     def result(self) -> DataFrame:
         return self.windows.read()

@@ -58,10 +58,11 @@ class DailySummaryStream(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         delivery = f"batch{batch_id}"
         self.set_aside.append(self.set_aside.balanced(unflattenable(batch)), delivery)
-        candidates = cleaning.clean_readings(flatten_observations(batch))
-        self.candidates.append(self.candidates.balanced(candidates), delivery)
+        flat = flatten_observations(batch)
+        self.candidates.append(self.candidates.balanced(cleaning.clean_readings(flat)), delivery)
 
-        readings = cleaning.dedup_readings(self.candidates.read(touched_dates(candidates)))
+        dates = touched_dates(cleaning.enrich(cleaning.normalize(flat)))
+        readings = cleaning.dedup_readings(self.candidates.read(dates))
         days = daily_summary(cleaning.enrich(readings))
         self.summary.replace_partitions(self.summary.balanced(days))
 

@@ -13,6 +13,8 @@ from skyledger.storage.folders import Location
 from tests import awkward
 from tests.rows import write_tables
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,6 +25,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
+        # The tests run thousands of tiny jobs, for which compiling is the main cost.
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -10,6 +10,8 @@ from skyledger import schemas
 from skyledger.cli import main
 from skyledger.sinks.database import Database, embedded_database
 from skyledger.sinks.serving import READINGS
+from skyledger.storage.folders import Location
+from skyledger.streaming.readings import CurrentConditionsStream
 from tests.compare import files_below, values
 from tests.rows import RUN, answer, arrow_table, record, response, staged_row, write_tables
 
@@ -93,10 +95,18 @@ def test_files_are_mirrored(landing, tmp_path):
 
 def test_a_query_is_run_by_name(spark, tmp_path):
     write_tables(tmp_path, staged_observations=[staged_row()])
-    assert skyledger("query", "daily_summary", tmp_path, "--output", tmp_path / "result") == 0
+    assert skyledger("query", tmp_path, "daily_summary", "--output", tmp_path / "result") == 0
     assert values(spark.read.parquet(str(tmp_path / "result")), "avg_temp_c") == [(20.0,)]
 
 
+def test_a_stream_keeps_its_result_in_the_target_folder(spark, tmp_path):
+    write_tables(tmp_path, staged_observations=[staged_row(temp_c=1.0), staged_row(hour=-1)])
+    for _ in range(2):
+        assert skyledger("stream", tmp_path, tmp_path / "out", "current_conditions") == 0
+    job = CurrentConditionsStream(Location(spark, str(tmp_path / "out" / "current_conditions")))
+    assert values(job.result(), "temp_c") == [(1.0,)]
+
+
 @pytest.mark.parametrize(("command", "variable"), [("run", "SERVICE_URL"), ("export", "DB_URL")])
 def test_a_missing_setting_is_named(lake, caplog, command, variable):
     assert skyledger(command, lake.folder) == 1

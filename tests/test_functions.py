@@ -114,7 +114,8 @@ def test_only_exactly_one_array_is_parsed(spark):
 def test_json_values_are_never_coerced(spark):
     def as_each_type(literal):
         record = json_values.parse_object(F.format_string('{"v": "first", "v": %s}', literal))
-        return F.struct(*[json_values.typed(record, kind, "v") for kind in (INT, DOUBLE, TEXT)])
+        value = json_values.shaped(record, struct(v=TEXT))["v"]
+        return F.struct(*[json_values.typed(value, kind) for kind in (INT, DOUBLE, TEXT)])
 
     cases = {
         "7": (7, 7.0, None),
@@ -129,8 +130,10 @@ def test_json_values_are_never_coerced(spark):
 
 
 def test_a_misfit_costs_only_its_own_field(spark):
+    schema = struct(a=INT, b=struct(c=TEXT))
+
     def decoded(text):
-        return json_values.typed(json_values.parse_object(text), struct(a=INT, b=struct(c=TEXT)))
+        return json_values.typed(json_values.shaped(json_values.parse_object(text), schema), schema)
 
     cases = {'{"a": "x", "b": {"c": "y"}}': (None, ("y",)), '{"a": 1, "A": 2, "b": []}': (1, None)}
     assert_maps(spark, decoded, cases)

@@ -6,7 +6,7 @@ import pytest
 
 from skyledger import clean_readings
 from skyledger.queries import analytics, archive, audits, extraction, readings
-from skyledger.session import PREFERRED_SETTINGS, configure
+from skyledger.session import ONE_MACHINE_SETTINGS, configure
 from tests.rows import frame, staged_row
 
 REPORTS = (
@@ -51,7 +51,7 @@ def test_no_plan_has_python_all_pairs_a_forced_broadcast_or_a_single_task(plan_o
 def test_cleaning_filters_in_the_scan_and_merges_copies_before_its_one_shuffle(plan_of):
     plan = plan_of(readings.clean_readings)
     assert "PushedFilters: [IsNotNull(city), IsNotNull(temp_c), IsNotNull(humidity)" in plan
-    assert "partial_max" in plan
+    assert "row_number(), 1, Partial" in plan
     assert plan.count("hashpartitioning") == 1
 
 
@@ -74,7 +74,7 @@ def test_reading_some_dates_opens_no_file_of_the_others(spark, lake):
 
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session, tuned = spark.newSession(), "spark.sql.files.openCostInBytes"
-    assert tuned in PREFERRED_SETTINGS
+    assert tuned in ONE_MACHINE_SETTINGS
     session.conf.set(tuned, "9m")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     configure(session)

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut into micro-batches, stopped and restarted."""
 
 import random
+from datetime import timedelta
 from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
@@ -34,8 +35,9 @@ class Feed:
         self.stream = stream_dataset(spark, str(folder), name)
 
     def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(rows, SCHEMAS[self.name]), self.folder / f"{number}.parquet")
+        number, draft = len(list(self.folder.iterdir())), self.folder / ".draft"
+        pq.write_table(arrow_table(rows, SCHEMAS[self.name]), draft)
+        draft.rename(self.folder / f"{number}.parquet")
 
 
 def in_three_parts(rows, order):
@@ -117,6 +119,20 @@ def test_strong_wind_episodes(folder, interrupted, awkward_dir):
     assert_same_rows(result, run_sql(awkward_dir, streams_sql.STRONG_WIND_EPISODES))
 
 
+def test_a_running_stream_takes_up_rows_as_they_arrive(spark, folder, tmp_path):
+    feed, job = Feed(spark, tmp_path, "staged_observations"), CurrentConditionsStream(folder)
+    query = job.start(feed.stream, every=timedelta(milliseconds=200))
+    try:
+        for hour, newest in ((1, 1), (0, 1), (2, 2)):
+            feed.deliver([staged_row(hour=hour)])
+            # The first call may be answered by a trigger that listed the folder too early.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert values(job.result(), "extracted_at") == [(at(newest),)]
+    finally:
+        query.stop()
+
+
 def test_a_late_row_bridges_two_episodes_across_midnight(spark, folder, tmp_path):
     feed, job = Feed(spark, tmp_path, "staged_observations"), StrongWindEpisodeStream(folder)
     feed.deliver([staged_row(hour=hour, wind_speed=16.0) for hour in (3, 22, 26)])
