@@ -14,6 +14,15 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# JSON's names for the types of a variant. All others are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one valid JSON object; otherwise null."""
@@ -61,11 +70,9 @@ def is_object(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    scalar_types = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    names = F.create_map(*[F.lit(text) for pair in scalar_types.items() for text in pair])
-    scalar = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
-    nested = F.when(is_object(value), "object").when(elements(value).isNotNull(), "array")
-    return nested.otherwise(scalar)
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
 
 
 def shaped(value: Column, schema: StructType) -> Column:

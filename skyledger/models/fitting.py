@@ -1,8 +1,12 @@
-"""What the models share: holding out the latest days, fitting with MLlib, and reporting errors."""
+"""What the models share: splitting by date, fitting with MLlib, and comparing with a baseline.
+
+A model is fitted on the earliest dates, has to beat its baseline on the next few to be used at all,
+and is tested on the latest.
+"""
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 from typing import NamedTuple
@@ -16,23 +20,29 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 TEST_DAYS = 5
+VALIDATION_DAYS = 2
 # A slight ridge penalty keeps a fit unique when features are constant or collinear.
 _RIDGE = 1e-4
 
+# Takes an estimate, and returns its error in each row.
+Loss = Callable[[Column], Column]
+
 
-class HeldOutErrors(NamedTuple):
-    """A model's mean error on held-out rows, beside that of the baseline it should beat."""
+class DateSplit(NamedTuple):
+    """Three conditions on a date, of which exactly one holds."""
 
-    rows: int
-    model: float | None
-    baseline: float | None
+    fitting: Column
+    validation: Column
+    test: Column
 
 
-def first_test_date(rows: DataFrame, test_days: int = TEST_DAYS) -> datetime.date:
-    """The earliest of the latest ``test_days`` distinct values of ``ingested_date``."""
-    dates = rows.select("ingested_date").distinct()
-    latest = dates.orderBy(F.desc("ingested_date")).take(test_days)
-    return latest[-1].ingested_date if latest else datetime.date.max
+def split_by_date(date: Column, calendar: DataFrame, test_days: int = TEST_DAYS) -> DateSplit:
+    """Split at the latest distinct values of the calendar's ``ingested_date``."""
+    dates = calendar.select("ingested_date").distinct().orderBy(F.desc("ingested_date"))
+    latest = [row.ingested_date for row in dates.take(test_days + VALIDATION_DAYS)]
+    is_test = date >= min(latest[:test_days], default=datetime.date.max)
+    is_held_out = date >= min(latest, default=datetime.date.max)
+    return DateSplit(~is_held_out, is_held_out & ~is_test, is_test)
 
 
 def fit_linear(
@@ -57,13 +67,19 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], outcome: Colum
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
-def report_errors(name: str, held_out: DataFrame, model: Column, baseline: Column) -> HeldOutErrors:
-    """Average the two per-row errors, and log them side by side."""
-    errors = HeldOutErrors(*held_out.agg(F.count(F.lit(1)), F.avg(model), F.avg(baseline)).first())
-    is_worse = errors.rows > 0 and errors.model > errors.baseline
-    level = logging.WARNING if is_worse else logging.INFO
-    log.log(level, "%s on %d held-out rows: model %s, baseline %s", name, *errors)
-    return errors
+def better_of(model: Column, baseline: Column, validation: DataFrame, loss: Loss) -> Column:
+    """The model if its mean loss on the validation rows is the smaller; otherwise the baseline."""
+    (gain,) = validation.agg(F.avg(loss(baseline) - loss(model))).first()
+    if gain is not None and gain > 0:
+        return model
+    log.warning("the fitted model has not proved better than its baseline, which is used instead")
+    return baseline
+
+
+def report_errors(name: str, model: Column, baseline: Column, test: DataFrame, loss: Loss) -> None:
+    """Log the mean loss of both estimates on the test rows, side by side."""
+    errors = test.agg(F.count(F.lit(1)), F.avg(loss(model)), F.avg(loss(baseline))).first()
+    log.info("%s on %d test rows: model %s, baseline %s", name, *errors)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

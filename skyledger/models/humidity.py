@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C, VALID_HUMIDITY
-from skyledger.models.fitting import TEST_DAYS, clamp, first_test_date, fit_linear, report_errors
+from skyledger.models import fitting
+from skyledger.models.fitting import TEST_DAYS, clamp
 from skyledger.operators.cleaning import CleaningRules, drop_incomplete, normalize
 from skyledger.operators.keys import join_null_safe, keep_greatest
 from skyledger.schemas import PLACE, READING_KEY, VALUE_COLUMNS
@@ -24,21 +25,23 @@ def impute_humidity(flat: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     learnt from, and the error on the latest is logged beside the baseline's.
     """
     rows = materialize(_readings_and_gaps(flat))
-    humidity = F.col("humidity")
+    humidity, baseline = F.col("humidity"), F.col("baseline")
     is_known = humidity.isNotNull()
-    first_test = first_test_date(rows.where(is_known), test_days)
-    is_training = is_known & (F.col("ingested_date") < first_test)
-    described = _with_habits(rows, rows.where(is_training))
+    split = fitting.split_by_date(F.col("ingested_date"), rows.where(is_known), test_days)
+    described = _with_habits(rows, rows.where(is_known & ~split.test), split.fitting)
+    earliest, validation, test = map(described.where(is_known).where, split)
+
+    correction = fitting.fit_linear(earliest, _features(), humidity - baseline)
+    model = clamp(baseline + correction, *VALID_HUMIDITY)
+    estimate = fitting.better_of(model, baseline, validation, _absolute_error)
+    fitting.report_errors("absolute humidity error", estimate, baseline, test, _absolute_error)
+    return described.where(split.test | ~is_known).select(
+        "city", "extracted_at", humidity, estimate.alias("estimated_humidity")
+    )
 
-    baseline = F.col("baseline")
-    correction = fit_linear(described.where(is_training), _features(), humidity - baseline)
-    estimate = clamp(baseline + correction, *VALID_HUMIDITY).alias("estimated_humidity")
-    to_estimate = described.where(~is_training)
-    estimates = to_estimate.select("city", "extracted_at", humidity, estimate, baseline)
 
-    errors = F.abs(F.col("estimated_humidity") - humidity), F.abs(baseline - humidity)
-    report_errors("mean absolute error of the humidity", estimates.where(is_known), *errors)
-    return estimates.drop("baseline")
+def _absolute_error(estimate: Column) -> Column:
+    return F.abs(estimate - F.col("humidity"))
 
 
 def _readings_and_gaps(flat: DataFrame) -> DataFrame:
@@ -60,10 +63,10 @@ def _readings_and_gaps(flat: DataFrame) -> DataFrame:
     )
 
 
-def _with_habits(rows: DataFrame, training: DataFrame) -> DataFrame:
-    """Add the ``baseline``, and the place's usual temperature and offset from that baseline."""
+def _with_habits(rows: DataFrame, training: DataFrame, is_fitted: Column) -> DataFrame:
+    """Add the ``baseline``, and the place's usual temperature and offset on the fitted dates."""
     totals = materialize(
-        training.groupBy(*PLACE, "weather_main").agg(
+        training.groupBy(*PLACE, "weather_main", is_fitted.alias("is_fitted")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum("humidity").alias("humidity"),
             F.sum("temp_c").alias("temp_c"),
@@ -76,7 +79,7 @@ def _with_habits(rows: DataFrame, training: DataFrame) -> DataFrame:
 
     excess = F.sum(F.col("humidity") - F.col("readings") * F.col("baseline"))
     places = materialize(
-        join_null_safe(totals, conditions, ["weather_main"])
+        join_null_safe(totals.where("is_fitted"), conditions, ["weather_main"])
         .groupBy(*PLACE)
         .agg(
             (excess / (readings + _PRIOR_READINGS)).alias("place_offset"),

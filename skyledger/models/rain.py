@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import hour_number, hour_start
 from skyledger.functions.weather import VALID_HUMIDITY
-from skyledger.models.fitting import TEST_DAYS, clamp, first_test_date, fit_logistic, report_errors
+from skyledger.models import fitting
+from skyledger.models.fitting import TEST_DAYS, clamp
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -23,21 +24,27 @@ def predict_rain_next_hour(readings: DataFrame, test_days: int = TEST_DAYS) -> D
     """
     features = _features()
     hours = materialize(_with_next_hour(_hours(readings), features))
-    is_test = F.col("hour_start").cast("date") >= first_test_date(hours, test_days)
+    split = fitting.split_by_date(F.col("hour_start").cast("date"), hours, test_days)
     examples = hours.where(F.col("rained").isNotNull())
-    training = examples.where(~is_test)
+    earliest, validation, test = map(examples.where, split)
 
-    rained = F.col("rained").cast("double")
-    probability = fit_logistic(training, [*map(F.col, features)], rained)
-    predictions = examples.where(is_test).select(
-        *PLACE, "hour_start", "rained_before", "rained", probability.alias("rain_probability")
+    model = fitting.fit_logistic(earliest, [F.col(name) for name in features], F.col("rained"))
+    baseline = _baseline(examples.where(~split.test))
+    chance = fitting.better_of(model, baseline, validation, _squared_error)
+    fitting.report_errors("squared error of the chance", chance, baseline, test, _squared_error)
+    return test.select(
+        *PLACE, "hour_start", "rained_before", "rained", chance.alias("rain_probability")
     )
 
-    rates = dict(training.groupBy("rained_before").agg(F.avg(rained)).collect())
-    baseline = F.when(F.col("rained_before"), rates.get(True, 0.5)).otherwise(rates.get(False, 0.5))
-    errors = (F.col("rain_probability") - rained) ** 2, (baseline - rained) ** 2
-    report_errors("mean squared error of the rain probability", predictions, *errors)
-    return predictions
+
+def _squared_error(chance: Column) -> Column:
+    return (chance - F.col("rained").cast("double")) ** 2
+
+
+def _baseline(training: DataFrame) -> Column:
+    rainy_share = F.avg(F.col("rained").cast("double"))
+    shares = dict(training.groupBy("rained_before").agg(rainy_share).collect())
+    return F.when(F.col("rained_before"), shares.get(True, 0.5)).otherwise(shares.get(False, 0.5))
 
 
 def _hours(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import mean2
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C
-from skyledger.models.fitting import TEST_DAYS, first_test_date, fit_linear, report_errors
+from skyledger.models import fitting
+from skyledger.models.fitting import TEST_DAYS
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -23,19 +24,21 @@ def forecast_next_day_temperature(readings: DataFrame, test_days: int = TEST_DAY
     of assuming no change.
     """
     days = materialize(_days(readings))
-    is_test = F.col("ingested_date") >= first_test_date(days, test_days)
+    split = fitting.split_by_date(F.col("ingested_date"), days, test_days)
     features = _features()
     examples = materialize(_examples(days.where(F.col("hours") >= FULL_DAY_HOURS), features))
+    earliest, validation, test = map(examples.where, split)
 
     actual, previous = F.col("actual_temp_c"), F.col("previous_temp_c")
-    training = examples.where(~is_test)
-    change = fit_linear(training, [*map(F.col, features)], actual - previous, intercept=False)
-    forecasts = examples.where(is_test).select(
-        *PLACE, "ingested_date", actual, previous, (previous + change).alias("forecast_temp_c")
-    )
-    errors = F.abs(F.col("forecast_temp_c") - actual), F.abs(previous - actual)
-    report_errors("mean absolute error of the temperature forecast", forecasts, *errors)
-    return forecasts
+    inputs = [F.col(name) for name in features]
+    change = fitting.fit_linear(earliest, inputs, actual - previous, intercept=False)
+    forecast = fitting.better_of(previous + change, previous, validation, _absolute_error)
+    fitting.report_errors("absolute forecast error", forecast, previous, test, _absolute_error)
+    return test.select(*PLACE, "ingested_date", actual, previous, forecast.alias("forecast_temp_c"))
+
+
+def _absolute_error(forecast: Column) -> Column:
+    return F.abs(forecast - F.col("actual_temp_c"))
 
 
 def _days(readings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize
 
 
@@ -21,17 +22,19 @@ def assign_row_ids(rows: DataFrame, first_id: int = 1, order: Sequence[str] = ()
     return rows.select((F.monotonically_increasing_id() + first_id).alias("id"), "*")
 
 
-def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_positions(
+    rows: DataFrame, order: Sequence[str] = (), scratch: Location | None = None
+) -> DataFrame:
     """Save the rows, and add their ``position`` in ``order``, counting from 0 without gaps.
 
     Each sorted range numbers its own rows and is then shifted by the sizes of the ranges before it.
     """
     in_order = assign_row_ids(rows, 0, order)
-    numbered = materialize(in_order.withColumn("range", F.spark_partition_id()))
+    numbered = materialize(in_order.withColumn("range", F.spark_partition_id()), scratch)
     ranges = numbered.groupBy("range").agg(F.min("id"), F.count("id")).collect()
     shifts, rows_before = [0] * (1 + max((number for number, _, _ in ranges), default=0)), 0
     for number, first_id, size in sorted(ranges):
         shifts[number] = rows_before - first_id
         rows_before += size
     position = F.col("id") + F.get(F.lit(shifts), F.col("range"))
-    return numbered.select(*rows.columns, position.alias("position"))
+    return numbered.withColumn("position", position).drop("id", "range")

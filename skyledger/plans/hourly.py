@@ -73,12 +73,8 @@ class HourlyJob:
             raise ValueError("the extract stage needs locations and a service")
         is_live = isinstance(self.service, ServiceSettings)
         with sole_writer(self.lake.folder):
-            responses = self.service
-            if is_live:
-                responses = fetch_observations(self.locations, self.service, self.transport)
-            named = responses.withColumn("run_id", format_run_id(F.col("run_started_at")))
-            unfinished = named.join(self._finished("extract"), "run_id", "left_anti")
-            outcomes = self._record("extract", extract_runs(self.lake, unfinished, self.locations))
+            responses = self._unextracted(self._poll() if is_live else self.service)
+            outcomes = self._record("extract", extract_runs(self.lake, responses, self.locations))
         if is_live:
             require_nonempty(outcomes)
         return outcomes
@@ -110,6 +106,17 @@ class HourlyJob:
             records_of("load").alias("readings_loaded"),
         )
 
+    def _poll(self) -> DataFrame:
+        """A new run's responses, saved with those of any run whose extraction was cut short."""
+        saved = self.lake.last_poll
+        answers = fetch_observations(self.locations, self.service, self.transport)
+        saved.publish(self._unextracted(saved.read()).unionByName(answers))
+        return saved.read()
+
+    def _unextracted(self, responses: DataFrame) -> DataFrame:
+        named = responses.withColumn("run_id", format_run_id(F.col("run_started_at")))
+        return named.join(self._finished("extract"), "run_id", "left_anti").drop("run_id")
+
     def _load_and_export(self, run_ids: list[str]) -> list[RunOutcome]:
         outcomes = load_runs(self.lake, run_ids)
         if self.database is not None:

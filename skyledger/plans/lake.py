@@ -31,6 +31,7 @@ class Lake:
         self.spark = configure(spark)
         self.folder = folder = Location(spark, root)
 
+        self.last_poll = SnapshotTable(folder / "last_poll", schemas.RESPONSE)
         self.archive = RunArchive(folder / "archive")
         self.compacted = GrowingTable(
             folder / "compacted", struct(COMPACTED_RECORD, landed_at=TIMESTAMP), "archive_date"

@@ -43,8 +43,13 @@ def log_counts(findings: DataFrame, by: list[str], what: str, table: Table) -> N
 
 
 def report(findings: DataFrame, what: str, table: GrowingTable) -> None:
-    """Add the findings that the table does not list yet, and log their counts by ``reason``."""
-    findings = findings.select(*table.schema.names)
-    unlisted = join_null_safe(findings, table.read(), findings.columns, "left_anti")
+    """Add new findings to the table, and log their counts by ``reason``.
+
+    The table's first column names the run or file. One that is listed under a reason is not listed
+    under it again, so of all earlier findings only those two columns are read.
+    """
+    key = [table.schema.names[0], "reason"]
+    listed = table.read().select(*key).distinct()
+    unlisted = join_null_safe(findings.select(*table.schema.names), listed, key, "left_anti")
     delivery = table.append(table.balanced(unlisted))
     log_counts(table.read_delivery(delivery), ["reason"], what, table)

@@ -63,10 +63,9 @@ def split_records(
 
 def files_without_records(files: DataFrame) -> DataFrame:
     """Such files as ``batch``, with the ``reason`` ``unreadable_file`` or ``empty_file``."""
-    records = F.coalesce(F.array_size(parse_array(F.col("file_text"))), F.lit(-1))
-    reason = F.when(records == 0, "empty_file").otherwise("unreadable_file")
-    batch = F.col("file_path").alias("batch")
-    return files.where(records <= 0).select(batch, reason.alias("reason"))
+    reason = F.when(F.col("records") == 0, "empty_file").otherwise("unreadable_file")
+    without = split_records(files).where("record_index IS NULL")
+    return without.select(F.col("file_path").alias("batch"), reason.alias("reason"))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:

@@ -32,13 +32,12 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(table.uri), table)
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read an input table as a stream of its files, oldest first, and watch it for new ones."""
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream: each micro-batch has the files that are new since the last.
+
+    Files that are there together stay together, because the rows in them are in no known order.
+    """
     reader = configure(spark).readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's source must be a folder or a pattern; the braces let a single file pass as one.
     rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
     return _spread_if_small(rows, Location(spark, data_dir) / f"{name}.parquet")

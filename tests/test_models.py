@@ -2,7 +2,6 @@
 
 import math
 from collections import defaultdict
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,7 +15,7 @@ from skyledger.queries import models, models_sql
 from skyledger.queries.readings_sql import CLEAN_READINGS
 from skyledger.sources.datasets import read_dataset
 from tests.compare import assert_same_rows, rows_of, run_sql, values
-from tests.rows import at, frame, staged_row
+from tests.rows import frame, staged_row
 
 
 def take_column(rows, name, *key):
@@ -75,34 +74,35 @@ def test_the_humidity_estimate_beats_the_mean_of_the_condition(spark, data_dir,
 
 
 @pytest.fixture
-def original_and_altered(spark, awkward_dir):
-    """Timed readings, and the same with other weather from a time on one of the held-out days."""
-    staged = read_dataset(spark, awkward_dir, "staged_observations")
-    readings = clean_readings(staged).where("extracted_at IS NOT NULL")
+def original_and_altered(spark, sample_dir):
+    """The start of the last day, and timed readings with and without other weather from then on."""
+    staged = read_dataset(spark, sample_dir, "staged_observations")
+    readings = clean_readings(staged).where("extracted_at IS NOT NULL AND abs(temp_c) < 60")
+    (change,) = readings.agg(F.max("ingested_date").cast("timestamp")).first()
     others = {"temp_c": F.col("temp_c") / 2, "is_raining": ~F.col("is_raining"), "pressure": 900}
-    is_late = F.col("extracted_at") >= at(72)
+    is_late = F.col("extracted_at") >= change
     changes = {name: F.when(is_late, new).otherwise(F.col(name)) for name, new in others.items()}
-    return readings, readings.withColumns(changes)
+    return change, (readings, readings.withColumns(changes))
 
 
 def test_a_forecast_does_not_depend_on_its_own_day(original_and_altered):
-    is_plausible, up_to_change = "temp_c BETWEEN -90 AND 60", F.col("ingested_date") <= at(72)
+    change, versions = original_and_altered
     before, after = (
-        rows_of(forecasts.where(up_to_change).drop("actual_temp_c"))
-        for readings in original_and_altered
-        for forecasts in [temperature.forecast_next_day_temperature(readings.where(is_plausible))]
+        rows_of(forecasts.where(F.col("ingested_date") == change).drop("actual_temp_c"))
+        for forecasts in map(temperature.forecast_next_day_temperature, versions)
     )
-    assert any(row["ingested_date"] == at(72).date() for row in before)
+    assert any(row["forecast_temp_c"] != row["previous_temp_c"] for row in before)
     assert_same_rows(after, before, tolerance=1e-6)
 
 
 def test_a_rain_probability_does_not_depend_on_its_own_hour(original_and_altered):
-    up_to_change = F.col("hour_start") <= at(72)
+    change, versions = original_and_altered
     before, after = (
-        rows_of(rain.predict_rain_next_hour(readings).where(up_to_change).drop("rained"))
-        for readings in original_and_altered
+        rows_of(predictions.where(F.col("hour_start") <= change).drop("rained"))
+        for predictions in map(rain.predict_rain_next_hour, versions)
     )
-    assert any(row["hour_start"] == at(72) for row in before)
+    assert any(row["hour_start"] == change for row in before)
+    assert len({row["rain_probability"] for row in before}) > 2
     assert_same_rows(after, before, tolerance=1e-4)
 
 
@@ -110,12 +110,24 @@ def test_a_humidity_estimate_does_not_depend_on_held_out_humidities(spark):
     def estimates(held_out_humidity):
         rows = [
             staged_row(hour=hour, temp_c=hour % 7.0, humidity=held_out_humidity)
-            | ({"humidity": 40 + hour % 7} if hour < 48 else {})
-            for hour in range(7 * 24)
+            | ({"humidity": 40 + hour % 7} if hour < 4 * 24 else {})
+            for hour in range(9 * 24)
         ]
-        return humidity.impute_humidity(frame(spark, rows)).drop("humidity")
+        return rows_of(humidity.impute_humidity(frame(spark, rows)).drop("humidity"))
 
-    assert_same_rows(estimates(10), estimates(90), tolerance=1e-6)
+    dry = estimates(10)
+    assert {round(row["estimated_humidity"]) for row in dry} == set(range(40, 47))
+    assert_same_rows(dry, estimates(90), tolerance=1e-6)
+
+
+def test_a_model_that_loses_on_the_validation_days_gives_way_to_its_baseline(spark):
+    def staged(hour):
+        slope = 10 if hour < 2 * 24 else -10
+        warmth = hour % 3 - 1
+        return staged_row(hour=hour, temp_c=float(warmth), humidity=60 + slope * warmth)
+
+    estimates = humidity.impute_humidity(frame(spark, map(staged, range(9 * 24))))
+    assert set(values(estimates, "estimated_humidity")) == {(60,)}
 
 
 def test_with_nothing_to_train_on_the_baselines_are_returned(spark):
@@ -127,8 +139,7 @@ def test_with_nothing_to_train_on_the_baselines_are_returned(spark):
 
 
 def test_weather_that_never_changes_is_predicted_to_stay(spark):
-    week = range(timedelta(days=8) // timedelta(hours=1))
-    staged = frame(spark, [staged_row(hour=hour, humidity=70) for hour in week])
+    staged = frame(spark, [staged_row(hour=hour, humidity=70) for hour in range(10 * 24)])
     readings = clean_readings(staged)
     forecasts = temperature.forecast_next_day_temperature(readings)
     assert set(values(forecasts, "forecast_temp_c")) == {(20,)}

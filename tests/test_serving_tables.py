@@ -11,11 +11,13 @@ from skyledger.audits.tables import FAULTS, table_integrity
 from skyledger.operators.keys import DuplicateKeyError
 from skyledger.plans.load import load_staged
 from skyledger.plans.replay import backfill, replay, summary_gains
+from skyledger.queries.tables_sql import LOADED_READINGS, LOADED_RUNS, stored_summary
 from skyledger.sinks.database import Database, embedded_database, table_definition
 from skyledger.sinks.serving import READINGS, SUMMARY, ServingTables
 from skyledger.sources.archive import inspect_files
+from skyledger.sources.datasets import read_dataset
 from skyledger.storage.tables import GrowingTable
-from tests.compare import assert_same_rows, files_below, values
+from tests.compare import assert_same_rows, files_below, run_sql, values
 from tests.faults import stopping
 from tests.rows import archive_file, at, frame, record, staged_row
 
@@ -85,6 +87,17 @@ def test_unsound_runs_are_reported_and_a_second_load_changes_nothing(spark, lake
         assert values(lake.refused_batches.read()) == [("1", "misfit"), ("unnamed", "quality")]
 
 
+def test_a_backlog_loaded_in_parts_gives_the_tables_of_one_load(spark, lake, awkward_dir):
+    staged = read_dataset(spark, awkward_dir, "staged_observations")
+    for overlapping_part in ("run_id < '2026'", "run_id < '20260103'", "run_id >= '20260102'"):
+        load_staged(lake, staged.where(overlapping_part))
+    stored, summary = lake.tables.readings.read(), lake.tables.summary.read()
+    assert_same_rows(stored.drop("id", "batch"), run_sql(awkward_dir, LOADED_READINGS))
+    assert_same_rows(summary.drop("id"), run_sql(awkward_dir, stored_summary(LOADED_RUNS)))
+    runs = [run for _, run in values(stored, "id", "batch")]
+    assert runs == sorted(runs)
+
+
 def test_a_reading_that_does_not_fit_fails_the_write(spark, lake):
     with pytest.raises(Exception, match="city: too_long"):
         lake.tables.load(readings(spark, staged_row(), staged_row("x" * 101)))
@@ -143,6 +156,7 @@ def test_every_value_survives_the_database_and_later_dates_are_added(spark, lake
     load = lake.tables.load(readings(spark, staged_row(hour=24)))
     database.export(lake.tables, load.dates)
     assert_exported(database, lake.tables)
+    assert values(database.read(READINGS), "id") == [(number,) for number in range(1, 6)]
 
 
 def test_an_insert_that_fails_after_its_commit_leaves_no_copies(spark, lake, database, monkeypatch):
