@@ -21,100 +21,170 @@ from skyledger.sources.datasets import read_dataset
 
 
 def period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary's measures by week and month, per place, per country and overall."""
+    """The daily summary's measures by week and month, per place, per country and overall.
+
+    ``scope`` tells a place, a country and the grand total apart. Means are taken over readings, so
+    a day with few polls weighs little. Weeks start on Monday.
+    """
     columns = ("ingested_date", "temp_c", "humidity", "wind_speed", "is_raining")
     return rollups.period_rollup(_readings(spark, data_dir, *columns))
 
 
 def hottest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three hottest cities of each country on each day."""
+    """The three hottest cities of each country on each day.
+
+    Ranked by the day's highest temperature, then by its mean, then by name.
+    """
     days = _days(spark, data_dir, "max_temp_c", "avg_temp_c", "total_readings")
     return rollups.hottest_cities(days)
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heating and cooling degree days per place and day, with month-to-date totals."""
+    """Heating and cooling degree days per place and day, with month-to-date totals.
+
+    They measure how far the midpoint of a day's extremes lies below or above 18 degrees, which is
+    what energy demand and crop growth follow.
+    """
     return rollups.degree_days(_days(spark, data_dir, "max_temp_c", "min_temp_c"))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's wind by compass sector and category."""
+    """Each place's wind by compass sector and category.
+
+    A place's shares add up to one. Readings without a speed are left out, although cleaning classes
+    them as strong.
+    """
     return rollups.wind_rose(_readings(spark, data_dir, "wind_speed", "wind_deg", "wind_category"))
 
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures by each place's own calendar day, with daylight and night means."""
+    """Temperatures by each place's own calendar day, with daylight and night means.
+
+    The daily summary goes by UTC and counts every poll. This counts each measurement once, on the
+    date that people at the place would give it.
+    """
     return rollups.local_day_summary(_observations(spark, data_dir))
 
 
 def condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each country reports each condition, and how often flattening hides it."""
+    """How often each country reports each condition, and how often flattening hides it.
+
+    Only an observation's first condition is stored, so rain that is listed after haze goes
+    uncounted elsewhere. ``hidden`` shows how much is lost that way.
+    """
     return rollups.condition_mix(_observations(spark, data_dir))
 
 
 def polling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a place missed its hourly readings, or has gone silent."""
+    """The stretches in which a place missed its hourly readings, or has gone silent.
+
+    One row per place and unbroken series of clock hours without a reading. A late row fills its
+    hour.
+    """
     return series.polling_gaps(_readings(spark, data_dir))
 
 
 def hourly_series_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's readings resampled to whole hours, bridging gaps of up to six hours."""
+    """Each place's readings resampled to whole hours, bridging gaps of up to six hours.
+
+    Gives charts and models a regular series. Temperature and humidity are interpolated linearly,
+    the condition is carried forward, and nothing is extrapolated.
+    """
     readings = _readings(spark, data_dir, "temp_c", "humidity", "weather_main")
     return series.hourly_series_fill(readings)
 
 
 def rolling_day_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading's trailing 24-hour temperature and rain, and its three-hour pressure change."""
+    """Every reading's trailing 24-hour temperature and rain, and its three-hour pressure change.
+
+    A reading that is exactly 24 hours old no longer counts. The pressure is compared with the
+    latest one that is three to five hours old.
+    """
     readings = _readings(spark, data_dir, "temp_c", "pressure", "is_raining")
     return trailing.rolling_day_measures(readings, slice_length_for(_staged(spark, data_dir)))
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of three or more consecutive days of heat discomfort."""
+    """Spells of three or more consecutive days of heat discomfort.
+
+    A day is hot if its heat index reaches 27. One row per place and spell, with its peak.
+    """
     return spells.heat_spells(_readings(spark, data_dir, "ingested_date", "heat_index"))
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of rain per place, with their times, thunder and worst visibility."""
+    """Spells of rain per place, with their times, thunder and worst visibility.
+
+    A dry reading or more than two hours without a reading ends a spell. Readings with an unknown
+    condition are passed over.
+    """
     readings = _readings(spark, data_dir, "is_raining", "weather_main", "visibility")
     return spells.rain_spells(readings, slice_length=slice_length_for(_staged(spark, data_dir)))
 
 
 def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperatures that pass the quality gate but are impossible, isolated spikes or stuck."""
+    """Temperatures that pass the quality gate but are impossible, isolated spikes or stuck.
+
+    The gate judges whole runs and knows nothing of a place's past. This points at the single
+    readings, and so the sensors, that deserve a look.
+    """
     readings = _readings(spark, data_dir, "temp_c")
     return outliers.suspect_temperatures(readings, slice_length_for(_staged(spark, data_dir)))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that are unusually warm or cold for their place and time of day."""
+    """Readings that are unusually warm or cold for their place and time of day.
+
+    Unusual means eight degrees or more from the median of that hour of the day, where it is known
+    from at least seven dates.
+    """
     return outliers.temperature_anomalies(_readings(spark, data_dir, "ingested_date", "temp_c"))
 
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place's hourly temperature against the median of the places within 50 km."""
+    """Each place's hourly temperature against the median of the places within 50 km.
+
+    Finds a station that is steadily wrong, which its own series cannot show. It is suspect if it is
+    more than five degrees off and has at least three neighbours.
+    """
     snapshots = temperature_snapshots(_observations(spark, data_dir))
     return neighbours.neighbour_temperature_check(snapshots)
 
 
 def temperature_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly temperatures interpolated onto a quarter-degree map grid."""
+    """Hourly temperatures interpolated onto a quarter-degree map grid.
+
+    A node takes the places within 50 km, weighted by their inverse squared distance. Nodes with
+    none in reach get no row.
+    """
     return grid.temperature_grid(temperature_snapshots(_observations(spark, data_dir)))
 
 
 def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Systems of rainy places that are connected across distance and hours."""
+    """Systems of rainy places that are connected across distance and hours.
+
+    Follows a shower or front as it moves: rain within 30 km, in the same or the next hour, is the
+    same system. One row per system, with its duration and extent.
+    """
     return rain.rain_systems(_observations(spark, data_dir))
 
 
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate low, median and high temperature per country and day."""
+    """Approximate low, median and high temperature per country and day.
+
+    The 5th and 95th percentiles show a day's range without the faulty values that decide its
+    extremes.
+    """
     readings = _readings(spark, data_dir, "ingested_date", "temp_c")
     return sketches.approx_temperature_percentiles(readings)
 
 
 def approx_distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate numbers of places and measurements behind the polls."""
+    """Approximate numbers of places and measurements behind the polls.
+
+    Per country and date, per country, per date and overall. Far more polls than measurements means
+    that request quota is being wasted.
+    """
     return sketches.approx_distinct_measurements(_observations(spark, data_dir))
 
 

@@ -18,7 +18,11 @@ from skyledger.storage.scratch import session_folder
 
 
 def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived object as a typed nested record. Unreadable and empty files are reported."""
+    """Every archived object as a typed nested record. Unreadable and empty files are reported.
+
+    One row per array element, with all known fields. A field of the wrong type is null and costs
+    nothing else; a file that is not one valid array gives no rows.
+    """
     files = read_dataset(spark, data_dir, "raw_files")
     lake = Lake.temporary(spark)
     report(files_without_records(files), "files without records", lake.refused_batches)
@@ -27,7 +31,11 @@ def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the archived files and records that cannot be flattened, and say why."""
+    """Quarantine the archived files and records that cannot be flattened, and say why.
+
+    One row per rejected record, naming its first missing or mistyped field, and one without an
+    index per unreadable file.
+    """
     quarantine = Lake.temporary(spark).rejected_records
     inspected = inspect_files(read_dataset(spark, data_dir, "raw_files"))
     report(inspected.where(F.col("reason").isNotNull()), "rejected records", quarantine)
@@ -35,14 +43,22 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the archived files whose records are all sound, and return the rows as read back."""
+    """Stage the archived files whose records are all sound, and return the rows as read back.
+
+    This is the store stage for array files: one flat row per record, with its values as they were.
+    Refused files are reported and stop no others.
+    """
     lake = Lake.temporary(spark)
     stage_files(lake, read_dataset(spark, data_dir, "raw_files"), MirrorSettings.from_environment())
     return lake.staged_files.read()
 
 
 def mirror_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the archive to the configured mirror, or else to a new folder; return the manifest."""
+    """Copy the archive to the configured mirror, or else to a new folder; return the manifest.
+
+    Broken files are copied like any other. Each row has the length and SHA-256 of the copy as read
+    back, to prove that it is whole.
+    """
     mirror = MirrorSettings.from_environment()
     if not mirror.enabled:
         mirror = MirrorSettings(enabled=True, root=session_folder(spark, "mirror").uri)
@@ -50,14 +66,21 @@ def mirror_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the archive's records by day of landing, and return the store as read back."""
+    """Pack the archive's records by day of landing, and return the store as read back.
+
+    A replay then opens a few large files instead of one per folder and hour. Each record keeps its
+    whole JSON and says which file it came from.
+    """
     lake = Lake.temporary(spark)
     compact_files(lake, read_dataset(spark, data_dir, "raw_files"))
     return lake.compacted.read().select(*COMPACTED_RECORD.names)
 
 
 def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat columns of the decoded observations. Those lacking a whole part are quarantined."""
+    """The flat columns of the decoded observations. Those lacking a whole part are quarantined.
+
+    Only the primary condition is taken. Nothing is rounded, parsed or deduplicated yet.
+    """
     observations = read_dataset(spark, data_dir, "raw_observations")
     return flatten_or_set_aside(Lake.temporary(spark), observations)
 

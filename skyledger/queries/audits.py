@@ -7,48 +7,81 @@ from skyledger.sources.datasets import read_dataset
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each archived file can be replayed, why not, and which file it repeats."""
+    """Whether each archived file can be replayed, why not, and which file it repeats.
+
+    A dry run of a replay, with one row per file: exactly those whose outcome is ``ok`` would be
+    loaded.
+    """
     return archive.file_audit(read_dataset(spark, data_dir, "raw_files"))
 
 
 def archive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types that the archived records hold, and when each was seen."""
+    """The fields and JSON types that the archived records hold, and when each was seen.
+
+    Shows when the service adds a field or changes a type, including in fields that flattening
+    ignores.
+    """
     return archive.schema_drift(read_dataset(spark, data_dir, "raw_files"))
 
 
 def reconcile_archive_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By day, what the archive and the staged rows lack of each other or disagree on."""
+    """By day, what the archive and the staged rows lack of each other or disagree on.
+
+    Counts keys of city and poll time. Days with keys that are only archived need a backfill.
+    """
     staged = read_dataset(spark, data_dir, "staged_observations")
     return archive.reconcile_with_staging(read_dataset(spark, data_dir, "raw_files"), staged)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of each run's staged rows, and how many of its new readings came late."""
+    """What becomes of each run's staged rows, and how many of its new readings came late.
+
+    Incomplete, repeated, seen before and new add up to the staged rows, so a drop in readings can
+    be traced to its cause.
+    """
     return staging.cleaning_funnel(read_dataset(spark, data_dir, "staged_observations"))
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings whose staged copies disagree, so that it matters which one survives."""
+    """The readings whose staged copies disagree, so that it matters which one survives.
+
+    One row per city and poll time, naming the columns that differ after rounding.
+    """
     return staging.conflicting_duplicates(read_dataset(spark, data_dir, "staged_observations"))
 
 
 def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily profile of every staged column: gaps, variety, range and longest text."""
+    """A daily profile of every staged column: gaps, variety, range and longest text.
+
+    Taken before cleaning, so that it shows faults upstream that cleaning would hide.
+    """
     return staging.column_profile(read_dataset(spark, data_dir, "staged_observations"))
 
 
 def city_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Different places that share a name, and so collide in the tables' keys."""
+    """Different places that share a name, and so collide in the tables' keys.
+
+    One row per shared name and place id, with the place's usual country and the number of days on
+    which a namesake was polled too.
+    """
     return places.city_name_collisions(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per measurement however often it was polled, flagging those served when stale."""
+    """One row per measurement however often it was polled, flagging those served when stale.
+
+    The service repeats a station's last values until it has new ones. They are stale once they are
+    more than three hours old.
+    """
     return places.distinct_measurements(read_dataset(spark, data_dir, "raw_observations"))
 
 
 def request_key_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed location's failures and resolved city, exposing dead and redundant keys."""
+    """Each listed location's failures and resolved city, exposing dead and redundant keys.
+
+    Many ``trailing_failures`` mean that a key should leave the list. ``keys_for_city`` above one
+    means that several keys poll the same place.
+    """
     locations = read_dataset(spark, data_dir, "poll_locations")
     responses = read_dataset(spark, data_dir, "api_responses")
     return request_keys.request_key_health(responses, locations)

@@ -13,28 +13,43 @@ from skyledger.sources.datasets import read_dataset
 
 
 def run_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job once, from responses to serving tables, and return the daily summary."""
+    """Run the whole job once, from responses to serving tables, and return the daily summary.
+
+    Each run is archived, staged, cleaned, checked and loaded. One that has a bad record, fails the
+    quality gate or does not fit the tables loads nothing, and the others go on.
+    """
     job = _job(spark, data_dir)
     job.run()
     return job.lake.tables.summary.read().drop("id")
 
 
 def hourly_run_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job as on a schedule, with retries of each stage, and return every run's outcome."""
+    """Run the job as on a schedule, with retries of each stage, and return every run's outcome.
+
+    A row has the run's successful requests, the stage that refused it if any, and the readings that
+    it added.
+    """
     job = _job(spark, data_dir)
     job.run(RetryPolicy())
     return job.outcomes()
 
 
 def extract_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every run's stamped successes, and return the archive as read back."""
+    """Archive every run's stamped successes, and return the archive as read back.
+
+    One row per successful request of a listed location. Its ``payload`` is the whole answer plus
+    the time at which it came.
+    """
     lake = Lake.temporary(spark)
     extract_runs(lake, *_responses_and_locations(spark, data_dir))
     return responses.labelled(lake.archive.read())
 
 
 def split_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed locations' failed requests by kind, without the address or the access key."""
+    """The listed locations' failed requests by kind, without the address or the access key.
+
+    The kinds are ``timeout``, ``transport``, ``client_error``, ``server_error`` and ``bad_body``.
+    """
     return responses.failed_requests(_requests(spark, data_dir))
 
 

@@ -9,31 +9,51 @@ from skyledger.sources.datasets import read_dataset
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places in five climate types, by warmth, variability, humidity and rain."""
+    """Places in five climate types, by warmth, variability, humidity and rain.
+
+    One row per place with at least 24 plausible readings. The numbers of the clusters mean nothing
+    by themselves.
+    """
     columns = [*PLACE, "temp_c", "humidity", "is_raining"]
     return climate.climate_clusters(clean_readings(_staged(spark, data_dir), columns=columns))
 
 
 def forecast_next_day_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day-ahead forecasts of each place's mean temperature, for the latest five days."""
+    """Day-ahead forecasts of each place's mean temperature, for the latest five days.
+
+    Each row has the actual mean and the previous day's beside the forecast, so that the model can
+    be judged on days it has not seen.
+    """
     readings = timed_readings(_staged(spark, data_dir), "ingested_date", "temp_c", "is_raining")
     return temperature.forecast_next_day_temperature(readings)
 
 
 def predict_rain_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour-ahead chances of rain in each place, for the latest five days."""
+    """Hour-ahead chances of rain in each place, for the latest five days.
+
+    Each row says whether it did rain, in that hour and the one before. The model is fitted on
+    earlier days only.
+    """
     columns = ("temp_c", "humidity", "pressure", "weather_main", "is_raining")
     return rain.predict_rain_next_hour(timed_readings(_staged(spark, data_dir), *columns))
 
 
 def fit_feels_like(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, a linear fit of the feels-like temperature, compared with the heat index."""
+    """Per country, a linear fit of the feels-like temperature, compared with the heat index.
+
+    Shows how temperature, humidity and wind enter the service's figure, and how well the stored
+    heat index stands in for it. A country needs 30 plausible readings.
+    """
     columns = ["country", *feels_like.LIMITS, "heat_index"]
     return feels_like.fit_feels_like(clean_readings(_staged(spark, data_dir), columns=columns))
 
 
 def impute_humidity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated humidity where it is missing, and on the latest five days where it is known."""
+    """Estimated humidity where it is missing, and on the latest five days where it is known.
+
+    Cleaning drops an observation without a humidity; an estimate makes it usable. The rows with a
+    known humidity show how good the estimates are.
+    """
     return humidity.impute_humidity(_staged(spark, data_dir))
 
 

@@ -15,17 +15,28 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete, deduplicated readings with heat index, rain flag, wind class and date."""
+    """Complete, deduplicated readings with heat index, rain flag, wind class and date.
+
+    All staged rows are taken as one batch, giving one row per city and poll time.
+    """
     return cleaning.clean_readings(scan_parquet(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature, humidity, wind and rain for each place on each day."""
+    """Temperature, humidity, wind and rain for each place on each day.
+
+    One row per city, country and UTC date of the clean readings. An unknown country or date is a
+    group of its own.
+    """
     return summary.summarize_flat(scan_parquet(spark, data_dir))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's readings may be loaded. Failed runs are logged with the broken rules."""
+    """Whether each run's readings may be loaded. Failed runs are logged with the broken rules.
+
+    After cleaning on its own, a run needs at least one reading, no null temperature and no humidity
+    outside 0 to 100.
+    """
     verdicts = materialize(quality.quality_gate(scan_parquet(spark, data_dir)))
     log_verdicts(verdicts, data_dir)
     return verdicts

@@ -10,33 +10,53 @@ from skyledger.streaming.ingest import IncrementalIngest
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load archive files into the serving tables as they land, and return the daily summary."""
+    """Load archive files into the serving tables as they land, and return the daily summary.
+
+    Ends with the tables that a replay of the same files would give, however late they come and
+    however often the stream is restarted.
+    """
     job = IncrementalIngest(Lake.temporary(spark))
     return job.catch_up(stream_dataset(spark, data_dir, "raw_files"))
 
 
 def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Emit each reading once, from the copy that was staged first."""
+    """Emit each reading once, from the copy that was staged first.
+
+    An emitted reading never changes, so consumers can take it as final. Later copies are recognized
+    however late they come.
+    """
     return _caught_up(spark, data_dir, "clean_readings")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily summary current from nested observations, correcting old days."""
+    """Keep the daily summary current from nested observations, correcting old days.
+
+    The result is always the summary of everything received so far, including the unfinished day.
+    """
     return _caught_up(spark, data_dir, "daily_summary")
 
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each place's newest reading; a late row never overwrites a newer one."""
+    """Keep each place's newest reading; a late row never overwrites a newer one.
+
+    One row per city and country, which stays when the place stops reporting.
+    """
     return _caught_up(spark, data_dir, "current_conditions")
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep failures, throttling and latency over three-hour windows that slide by the hour."""
+    """Keep failures, throttling and latency over three-hour windows that slide by the hour.
+
+    An outage or an exhausted quota shows here before it shows as missing readings.
+    """
     return _caught_up(spark, data_dir, "fetch_health")
 
 
 def stream_strong_wind_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each place's episodes of strong wind, merging those that a late row bridges."""
+    """Keep each place's episodes of strong wind, merging those that a late row bridges.
+
+    An episode lasts while readings of at least 15 m/s follow within two hours of each other.
+    """
     return _caught_up(spark, data_dir, "strong_wind_episodes")
 
 

@@ -20,7 +20,11 @@ from skyledger.sources.datasets import read_dataset
 
 
 def transform_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transform each staged run on its own, and return the summaries of those that pass."""
+    """Transform each staged run on its own, and return the summaries of those that pass.
+
+    Each run gets its own readings and summary as Parquet, so a reading that was staged twice counts
+    in both runs.
+    """
     return _transformed(spark, data_dir).run_summaries.read()
 
 
@@ -30,7 +34,11 @@ def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged runs that pass their checks into new tables, and return the readings."""
+    """Load the staged runs that pass their checks into new tables, and return the readings.
+
+    The result is that of loading the runs in order: the earliest supplies a reading, and later runs
+    get greater ids. The summary table is filled as well.
+    """
     return _loaded(spark, data_dir).tables.readings.read().drop("batch")
 
 
@@ -40,12 +48,20 @@ def serving_table_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the readings that fit the declared types and widths; name each value that does not."""
+    """Store the readings that fit the declared types and widths; name each value that does not.
+
+    One row per refused reading and column. Nothing is cut or clamped, because that would store a
+    value that was never observed.
+    """
     return load_fitting(Lake.temporary(spark).tables, clean_readings(_staged(spark, data_dir)))
 
 
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both tables from the archived files alone, and return the readings."""
+    """Rebuild both tables from the archived files alone, and return the readings.
+
+    For use after a loss, or after a fix to the cleaning. Each file is accepted or refused whole,
+    and the first to land supplies a reading.
+    """
     return _replayed(spark, data_dir).tables.readings.read().select(*READING.names)
 
 
@@ -58,7 +74,11 @@ def replay_compacted_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive into tables of the staged readings; return the days that gained some."""
+    """Merge the archive into tables of the staged readings; return the days that gained some.
+
+    For files that came late or were missed. Stored readings stay as they are, and each returned day
+    is summarized from old and new ones together.
+    """
     lake = Lake.temporary(spark, stored_types=False)
     lake.tables.load(clean_readings(_staged(spark, data_dir)))
     load = backfill(lake, inspect_files(read_dataset(spark, data_dir, "raw_files")))
@@ -66,7 +86,11 @@ def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the latest staging day to the history, twice, and return the table with its ids."""
+    """Append the latest staging day to the history, twice, and return the table with its ids.
+
+    Keys that are stored already are skipped, so the second append adds nothing. ``appended`` marks
+    the rows that the first one added.
+    """
     history, batch = map(clean_readings, _history_and_batch(spark, data_dir))
     tables = Lake.temporary(spark, stored_types=False).tables
     tables.append_readings(history)
@@ -76,7 +100,11 @@ def append_new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the history's whole summary by that of the latest staging day, and return it."""
+    """Replace the history's whole summary by that of the latest staging day, and return it.
+
+    This is a full reload: no earlier row survives. To keep the history, use
+    :func:`refresh_summary_days`.
+    """
     tables = Lake.temporary(spark, stored_types=False).tables
     for rows in _history_and_batch(spark, data_dir):
         tables.replace_summary(summarize_flat(rows))
@@ -84,7 +112,11 @@ def replace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_summary_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the latest staging day after the history; return the summary, marking rewritten rows."""
+    """Load the latest staging day after the history; return the summary, marking rewritten rows.
+
+    Only the dates that the new readings fall on are recomputed, each from all its stored readings,
+    so the cost does not grow with the history.
+    """
     history, batch = map(clean_readings, _history_and_batch(spark, data_dir))
     tables = Lake.temporary(spark, stored_types=False).tables
     tables.load(history)
@@ -94,7 +126,11 @@ def refresh_summary_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the loaded tables twice; return the database's summary and its readings' counts."""
+    """Export the loaded tables twice; return the database's summary and its readings' counts.
+
+    Both sides are read back from the database. That ``stored_readings`` equals ``total_readings``
+    shows that nothing was lost or delivered twice.
+    """
     tables, target = _loaded(spark, data_dir).tables, _database(spark)
     target.export(tables)
     target.export(tables)
