@@ -1 +1 @@
-"""Reports on the health of the requests, the archive and the staged data."""
+"""Reports on the health of the requests, the archive, the staged data and the tables."""

@@ -23,6 +23,8 @@ TEST_DAYS = 5
 VALIDATION_DAYS = 2
 # A slight ridge penalty keeps a fit unique when features are constant or collinear.
 _RIDGE = 1e-4
+# Each step of a logistic fit is a pass over all examples, and later ones gain next to nothing.
+_LOGISTIC_STEPS = 20
 
 # Takes an estimate, and returns its error in each row.
 Loss = Callable[[Column], Column]
@@ -62,7 +64,7 @@ def fit_logistic(training: DataFrame, features: Sequence[Column], outcome: Colum
     """Like :func:`fit_linear`, for the probability of a boolean; 0.5 with nothing to train on."""
     if training.isEmpty():
         return F.lit(0.5)
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
+    estimator = LogisticRegression(regParam=_RIDGE, maxIter=_LOGISTIC_STEPS)
     model = estimator.fit(_examples(training, features, outcome))
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 

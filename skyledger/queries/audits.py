@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.audits import archive, places, request_keys, staging
+from skyledger.audits import archive, places, request_keys, staging, timeliness
 from skyledger.sources.datasets import read_dataset
 
 
@@ -85,3 +85,20 @@ def request_key_health(spark: SparkSession, data_dir: str) -> DataFrame:
     locations = read_dataset(spark, data_dir, "poll_locations")
     responses = read_dataset(spark, data_dir, "api_responses")
     return request_keys.request_key_health(responses, locations)
+
+
+def run_schedule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour, whether its run was on schedule, missed, repeated or too slow.
+
+    The service only knows the present, so a missed hour can never be polled afterwards. Runs that
+    overrun mean that the list has outgrown the parallel requests.
+    """
+    return timeliness.run_schedule(read_dataset(spark, data_dir, "api_responses"))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how many of its readings arrived on that day, on the next, or later still.
+
+    Tells consumers how long to wait before they take a day's summary as final.
+    """
+    return timeliness.delivery_delays(read_dataset(spark, data_dir, "staged_observations"))

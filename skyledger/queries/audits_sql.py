@@ -12,6 +12,7 @@ from skyledger.queries.readings_sql import (
     instant,
     readings_of,
 )
+from skyledger.queries.streams_sql import FIRST_STAGED_READINGS
 
 FILE_AUDIT = f"""
     WITH sound AS ({SOUND_FILE_ROWS}),
@@ -157,3 +158,25 @@ REQUEST_KEY_HEALTH = f"""
         LEFT JOIN ordered USING (request_key) GROUP BY request_key)
     SELECT *, CASE WHEN city IS NOT NULL THEN count(*) OVER (PARTITION BY city) END AS keys_for_city
     FROM (SELECT * EXCLUDE (record), {field("name", "VARCHAR")} AS city FROM records)"""
+
+RUN_SCHEDULE = """
+    WITH requests AS (
+        SELECT *, date_trunc('hour', run_started_at) AS hour_start FROM api_responses),
+    hours AS (
+        SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR))
+            AS hour_start
+        FROM requests)
+    SELECT hour_start, count(DISTINCT run_started_at) AS runs, count(response_id) AS requests,
+        max(responded_at) AS finished_at,
+        CASE WHEN runs = 0 THEN 'missed'
+            WHEN finished_at >= hour_start + INTERVAL 1 HOUR THEN 'overran'
+            WHEN runs > 1 THEN 'repeated' ELSE 'on_schedule' END AS status
+    FROM hours LEFT JOIN requests USING (hour_start) GROUP BY hour_start"""
+
+DELIVERY_DELAYS = f"""
+    SELECT ingested_date, count(*) AS readings,
+        count(*) FILTER (staged_at::DATE <= ingested_date) AS same_day,
+        count(*) FILTER (staged_at::DATE = ingested_date + 1) AS next_day,
+        count(*) FILTER (staged_at::DATE > ingested_date + 1) AS later,
+        max(staged_at) AS last_gained_at
+    FROM ({FIRST_STAGED_READINGS}) WHERE ingested_date IS NOT NULL GROUP BY ingested_date"""

@@ -35,6 +35,14 @@ ONE_MACHINE_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
 }
 
+# These only take effect if they are given before the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every operator makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for all the code that a load generates, so that a stream compiles it only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the session has no value for."""
@@ -48,9 +56,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "skyledger") -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
-    # Recording the Python call site of every operator makes plans several times slower to build.
-    builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    return configure(builder.appName(app_name).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return configure(builder.getOrCreate())
 
 
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:

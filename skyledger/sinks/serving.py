@@ -5,6 +5,7 @@ recomputed from all of that date's readings. Either step can therefore be repeat
 """
 
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from skyledger.storage.lease import sole_writer
 from skyledger.storage.scratch import materialize, scratch_folder
 from skyledger.storage.tables import DerivedTable, GrowingTable, Table
 
+log = logging.getLogger(__name__)
+
 READINGS = "weather_readings"
 SUMMARY = "weather_summary"
 
@@ -113,6 +116,7 @@ class ServingTables:
             first_id = _continue_ids(self.summary, dates)
             self.summary.replace_partitions(assign_row_ids(summary, first_id))
             self._mark_due([])
+        log.info("refreshed %s dates in %s", "all" if dates is None else len(dates), self.folder)
 
     def rebuild(self, readings: DataFrame) -> None:
         """Replace the content of both tables by these readings and their summary."""
@@ -122,6 +126,7 @@ class ServingTables:
             self.readings.replace_all(self._numbered(readings, _restart_ids(self.readings), ()))
             self._replace_summary(daily_summary(self.readings.read()))
             self._mark_due([])
+        log.info("rebuilt both tables in %s", self.folder)
 
     def replace_summary(self, summary: DataFrame) -> None:
         """Replace every stored summary row. Repeated keys are refused before anything is lost."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from skyledger.plans.lake import Lake
-from skyledger.session import configure
+from skyledger.session import STARTUP_SETTINGS, configure
 from skyledger.storage.folders import Location
 from tests import awkward
 from tests.rows import write_tables
@@ -27,11 +27,10 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "3g")
         # The tests run thousands of tiny jobs, for which compiling is the main cost.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

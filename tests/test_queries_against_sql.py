@@ -73,6 +73,8 @@ EXACT = {
     audits.city_name_collisions: audits_sql.NAME_COLLISIONS,
     audits.distinct_measurements: audits_sql.DISTINCT_MEASUREMENTS,
     audits.request_key_health: audits_sql.REQUEST_KEY_HEALTH,
+    audits.run_schedule_audit: audits_sql.RUN_SCHEDULE,
+    audits.delivery_delays: audits_sql.DELIVERY_DELAYS,
     analytics.period_rollup: analytics_sql.PERIOD_ROLLUP,
     analytics.hottest_cities: analytics_sql.HOTTEST_CITIES,
     analytics.degree_days: analytics_sql.DEGREE_DAYS,
