@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its SQL, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skyledger.queries import (
@@ -104,14 +106,32 @@ CLOSE = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a query's rows. One small query leaves most cores idle, so several are run ahead."""
+
+    def run(query, data_dir):
+        return rows_of(query(spark, data_dir))
+
+    tests = [test for test in request.session.items if "result_of" in test.fixturenames]
+    cases = [
+        (test.callspec.params["query"], request.getfixturevalue(test.callspec.params["data_dir"]))
+        for test in tests
+    ]
+    pool = ThreadPoolExecutor(5)
+    running = {case: pool.submit(run, *case) for case in cases}
+    yield lambda *case: running.pop(case).result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXACT)
-def test_query_equals_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, EXACT[query]))
+def test_query_equals_its_sql(result_of, data_dir, query):
+    assert_same_rows(result_of(query, data_dir), run_sql(data_dir, EXACT[query]))
 
 
 @pytest.mark.parametrize("query", CLOSE)
-def test_query_is_close_to_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, CLOSE[query]), tolerance=1e-9)
+def test_query_is_close_to_its_sql(result_of, data_dir, query):
+    assert_same_rows(result_of(query, data_dir), run_sql(data_dir, CLOSE[query]), tolerance=1e-9)
 
 
 @pytest.mark.parametrize("query", EXACT | CLOSE)
