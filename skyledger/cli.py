@@ -16,6 +16,7 @@ from skyledger import schemas
 from skyledger.audits.tables import table_integrity
 from skyledger.operators.preview import preview_rows
 from skyledger.plans.compaction import compact_files, inspect_compacted
+from skyledger.plans.extract import EmptyExtractionError
 from skyledger.plans.hourly import STAGES, HourlyJob, RetryPolicy
 from skyledger.plans.lake import Lake
 from skyledger.plans.load import load_staged
@@ -29,6 +30,7 @@ from skyledger.sinks.mirror import mirror_array_files
 from skyledger.sources.archive import inspect_files, read_array_files
 from skyledger.sources.staging import read_drifted_staging
 from skyledger.storage.folders import Location
+from skyledger.storage.lease import FolderBusyError
 from skyledger.streaming.catalog import STREAMS, open_stream
 from skyledger.streaming.ingest import IncrementalIngest
 
@@ -55,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         arguments.action(build_session(f"skyledger {arguments.command}"), arguments)
-    except CommandError as error:
+    except (CommandError, EmptyExtractionError, FolderBusyError) as error:
         log.error("%s", error)
         return 1
     return 0

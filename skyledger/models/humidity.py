@@ -28,7 +28,7 @@ def impute_humidity(flat: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     humidity, baseline = F.col("humidity"), F.col("baseline")
     is_known = humidity.isNotNull()
     split = fitting.split_by_date(F.col("ingested_date"), rows.where(is_known), test_days)
-    described = _with_habits(rows, rows.where(is_known & ~split.test), split.fitting)
+    described = materialize(_with_habits(rows, rows.where(is_known & ~split.test), split.fitting))
     earliest, validation, test = map(described.where(is_known).where, split)
 
     correction = fitting.fit_linear(earliest, _features(), humidity - baseline)

@@ -39,7 +39,7 @@ def sole_writer(folder: Location, term: timedelta = LEASE_TERM) -> Iterator[None
         lapsed_before = claim.modified_at() - term.total_seconds()
         others = [claims / other for other in claims.names() if other != name]
         if any(other.exists() and other.modified_at() > lapsed_before for other in others):
-            raise FolderBusyError(f"another job is writing to {folder}")
+            raise FolderBusyError(f"another job is writing to {folder}, or was within {term}")
         yield
     finally:
         finished.set()

@@ -11,6 +11,7 @@ from skyledger.cli import main
 from skyledger.sinks.database import Database, embedded_database
 from skyledger.sinks.serving import READINGS
 from skyledger.storage.folders import Location
+from skyledger.storage.lease import sole_writer
 from skyledger.streaming.readings import CurrentConditionsStream
 from tests.compare import files_below, values
 from tests.rows import RUN, answer, arrow_table, record, response, staged_row, write_tables
@@ -107,6 +108,12 @@ def test_a_stream_keeps_its_result_in_the_target_folder(spark, tmp_path):
     assert values(job.result(), "temp_c") == [(1.0,)]
 
 
+def test_a_busy_lake_fails_the_command(lake, caplog):
+    with sole_writer(lake.folder):
+        assert skyledger("store", lake.folder) == 1
+    assert "another job is writing" in caplog.text
+
+
 @pytest.mark.parametrize(("command", "variable"), [("run", "SERVICE_URL"), ("export", "DB_URL")])
 def test_a_missing_setting_is_named(lake, caplog, command, variable):
     assert skyledger(command, lake.folder) == 1
