@@ -88,6 +88,7 @@ def _rejection() -> Column:
     return reason
 
 
+@built_once
 def _record_field(path: str) -> Column:
     conditions, _, name = path.partition("[0].")
     if name:

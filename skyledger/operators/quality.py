@@ -17,6 +17,7 @@ from skyledger.operators.cleaning import (
 from skyledger.operators.conform import is_misfit
 from skyledger.operators.keys import join_null_safe
 from skyledger.schemas import READING_KEY
+from skyledger.session import built_once
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize
 
@@ -42,6 +43,7 @@ def judge_readings(readings: DataFrame, batches: DataFrame) -> DataFrame:
     return verdicts.withColumn("passed", broken_rules() == "")
 
 
+@built_once
 def broken_rules() -> Column:
     """The names of the rules that a verdict's counts break, joined by commas."""
     return F.concat_ws(
@@ -79,5 +81,6 @@ def refused_batches(rows: DataFrame, scratch: Location | None = None) -> DataFra
     return materialize(verdicts.where("reason IS NOT NULL"), scratch)
 
 
+@built_once
 def _has_bad_humidity() -> Column:
     return ~F.col("humidity").between(*VALID_HUMIDITY)

@@ -103,7 +103,7 @@ class Table:
         if not folders:
             return no_rows(spark, self.schema)
         reader = spark.read.schema(self.schema).option("basePath", self.folder.uri)
-        return reader.parquet(*[folder.uri for folder in folders]).select(*self.schema.names)
+        return as_declared(reader.parquet(*[folder.uri for folder in folders]), self.schema)
 
     def _write(self, rows: DataFrame, whole_table: bool, **subfolders: str) -> None:
         self.create()
