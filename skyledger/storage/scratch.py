@@ -46,13 +46,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
         folder.file_system.cancelDeleteOnExit(folder.hadoop_path)
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: Location | None = None, **options: str) -> DataFrame:
     """Compute ``rows`` once, as Parquet in ``folder`` or in a new session folder.
 
     Later steps read only the columns they need, and Spark knows the true size when it chooses
-    between broadcasting and shuffling the result.
+    between broadcasting and shuffling the result. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     target = (folder or session_folder(spark, "result")) / uuid.uuid4().hex
-    rows.write.parquet(target.uri)
+    rows.write.options(**options).parquet(target.uri)
     return spark.read.schema(rows.schema).parquet(target.uri)
