@@ -7,14 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.datasets import read_table
+from skyledger.llm.embedding_duplicates import embedding_duplicate_groups
 from skyledger.llm.language import identify_languages, learn_profiles
 from skyledger.llm.mixing import mix_sources, repeating_weights
+from skyledger.llm.near_duplicates import Resemblance, near_duplicate_groups
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.tokenizing import Vocabulary
 from skyledger.storage.scratch import session_folder
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group, where a cosine of 0.95 or more is a link."""
+    return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), cosine=0.95)
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sharing 80% of all four-word shingles is a link."""
+    rule = Resemblance(shingle_words=4, percent=80)
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), rule)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens; id 1 ends a document."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), Vocabulary(spark), end_id=1)
