@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, count_distinct, owners, rebatch, run_bounds, spans
@@ -72,6 +72,26 @@ def identify_languages(
     ``und`` with score 0, as is every text if there are no profiles. Each row is judged alone,
     without a shuffle, and keeps its other columns; those with the new names are replaced.
     """
+    verdict = F.inline(_verdict(documents, profiles, text_grams))
+    return documents.drop("lang_pred", "score").select("*", verdict)
+
+
+def keep_identified(
+    documents: DataFrame, profiles: LanguageProfiles, least_score: float, text_grams: int = 400
+) -> DataFrame:
+    """The rows for which :func:`identify_languages` finds a language with at least this score.
+
+    Their ``lang`` becomes that language, and no other column is added or changed.
+    """
+    verdict = F.inline(_verdict(documents, profiles, text_grams))
+    judged = documents.select(F.struct("*").alias("row"), verdict)
+    accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score))
+    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    return accepted.select(relabelled.alias("row")).select("row.*")
+
+
+def _verdict(documents: DataFrame, profiles: LanguageProfiles, text_grams: int) -> Column:
+    """An array of the one verdict. Behind a generator it is computed once, even for a filter."""
     model = documents.sparkSession.sparkContext.broadcast(_lookup_tables(profiles))
     size = profiles.size
 
@@ -81,9 +101,7 @@ def identify_languages(
         found = [_nearest(batch["text"], *model.value, size, text_grams) for batch in batches]
         return pa.concat_arrays(found)
 
-    # Behind a generator the function runs once, even if a filter on its result follows.
-    verdict = F.inline(F.array(nearest_language(F.col("text").cast("string"))))
-    return documents.drop("lang_pred", "score").select("*", verdict)
+    return F.array(nearest_language(F.col("text").cast("string")))
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

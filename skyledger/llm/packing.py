@@ -90,6 +90,14 @@ def pack_documents(
     return in_order.mapInArrow(pack_range, PIECES)
 
 
+def shuffled(documents: DataFrame, seed: int = 0) -> DataFrame:
+    """``doc_id``, ``text`` and a repeatable random ``position``, another for each repeat of a row."""
+    distinct = documents.groupBy("doc_id", "text").agg(F.count("*").alias("rows"))
+    repeats = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
+    position = F.xxhash64(F.lit(seed), "doc_id", "repeat", "text").alias("position")
+    return repeats.select("doc_id", "text", position)
+
+
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
     """``sequence_id``, ``n_tokens``, ``piece_offsets`` and the padded ``ids`` of each sequence.
 
