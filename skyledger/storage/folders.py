@@ -47,6 +47,11 @@ class Location:
         """Create this folder and its parents, unless they exist."""
         self.file_system.mkdirs(self.hadoop_path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder, in one step, to a path that is not taken."""
+        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
