@@ -12,11 +12,27 @@ from skyledger.llm.language import identify_languages, learn_profiles
 from skyledger.llm.mixing import mix_sources, repeating_weights
 from skyledger.llm.near_duplicates import Resemblance, near_duplicate_groups
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.search import SearchIndex
+from skyledger.llm.style_tree import extract_main_text
 from skyledger.llm.token_files import read_token_files, write_token_files
 from skyledger.llm.tokenizing import Vocabulary
 from skyledger.storage.scratch import session_folder
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every hundredth one."""
+    documents = read_table(spark, data_dir, "documents")
+    index = SearchIndex.build(documents, session_folder(spark, "search-index").uri)
+    queries = documents.where("doc_id % 100 = 0").withColumnRenamed("doc_id", "query_id")
+    return index.search(queries, k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group, where a cosine of 0.95 or more is a link."""
     return embedding_duplicate_groups(read_table(spark, data_dir, "embeddings"), cosine=0.95)
