@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import scramble
+from skyledger.llm.frames import join_group_facts
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize
 
@@ -56,7 +57,7 @@ def find_clusters(
     rooted = leaders.join(merged.withColumnRenamed("id", "b"), "b", "left")
     rooted = materialize(rooted.select("id", F.coalesce("cluster", "b").alias("root")), scratch)
     least = rooted.groupBy("root").agg(F.min("id").alias("cluster"))
-    return materialize(rooted.join(least, "root").select("id", "cluster"), scratch)
+    return materialize(join_group_facts(rooted, least, "root", scratch).drop("root"), scratch)
 
 
 def _contract(batches: Iterator[pa.RecordBatch], lot: int | None) -> Iterator[pa.RecordBatch]:

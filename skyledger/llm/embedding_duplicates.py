@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import bounds_of, owners, pack_rows, scramble, spans, unpack
 from skyledger.llm.cap_filters import ProductCodes
 from skyledger.llm.clusters import find_clusters, unite
+from skyledger.llm.frames import join_group_facts
 from skyledger.llm.tiles import PairTest, link_groups, map_tiles, spread_over_tiles
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, scratch_folder
@@ -157,23 +158,27 @@ def _possible_pairs(angle: float, rows: pa.RecordBatch) -> PairTest:
 
 def _verify(candidates: DataFrame, cosine: float, block_size: int, scratch: Location) -> DataFrame:
     """Rows that each give a vector ``a`` some of its ``links``, and a vector ``b`` in its reach."""
-    members = materialize(_with_cores(candidates, math.acos(cosine), block_size), scratch)
+    members = _with_cores(candidates, math.acos(cosine), block_size, scratch)
     cores = members.where("is_settled").select("group", "id", "copies")
     totals = cores.groupBy("group").agg(F.min("id").alias("b"), F.sum("copies").alias("total"))
-    unseen = cores.join(totals, "group").selectExpr("id AS a", "b", "total - copies AS links")
-    tiles = spread_over_tiles(members.withColumn("weight", F.lit(1)), block_size)
+    unseen = join_group_facts(cores, totals, "group", scratch)
+    unseen = unseen.selectExpr("id AS a", "b", "total - copies AS links")
+    tiles = spread_over_tiles(members.withColumn("weight", F.lit(1)), block_size, scratch)
     seen = map_tiles(tiles, partial(_count_links, cosine), "a long, b long, links long")
     return seen.unionByName(unseen)
 
 
-def _with_cores(candidates: DataFrame, angle: float, block_size: int) -> DataFrame:
+def _with_cores(
+    candidates: DataFrame, angle: float, block_size: int, scratch: Location
+) -> DataFrame:
     """Mark ``is_settled`` the vectors near the centre of a cluster that fills several blocks.
 
     Any centre gives the right result, so it is the mean of just one block's worth of vectors.
     """
     crowds = candidates.groupBy("group").count().where(F.col("count") > block_size)
     is_drawn = F.pmod(F.xxhash64("id"), F.col("count")) < block_size
-    drawn = candidates.join(crowds, "group").where(is_drawn).select("group", "embedding")
+    drawn = join_group_facts(candidates, crowds, "group", scratch).where(is_drawn)
+    drawn = materialize(drawn.select("group", "embedding"), scratch)
 
     def centre(rows: pa.Table) -> pa.Table:
         mean = _unit_rows(rows["embedding"].combine_chunks()).mean(axis=0)
@@ -185,10 +190,11 @@ def _with_cores(candidates: DataFrame, angle: float, block_size: int) -> DataFra
         return pa.array(np.add.reduceat(left * right, bounds[:-1]) / (left_norms * right_norms))
 
     centres = drawn.groupBy("group").applyInArrow(centre, "group long, centre array<double>")
-    to_centre = cosine_of("embedding", F.coalesce("centre", F.col("embedding").cast("array<double>")))
-    is_near = F.acos(F.least(to_centre, F.lit(1.0))) <= angle / 2 - _ANGLE_MARGIN
-    marked = candidates.join(centres, "group", "left")
-    return marked.withColumn("is_settled", F.col("centre").isNotNull() & is_near).drop("centre")
+    target = F.coalesce("centre", F.col("embedding").cast("array<double>"))
+    to_centre = F.acos(F.least(cosine_of("embedding", target), F.lit(1.0)))
+    is_settled = F.col("centre").isNotNull() & (to_centre <= angle / 2 - _ANGLE_MARGIN)
+    marked = join_group_facts(candidates, centres, "group", scratch, "left")
+    return materialize(marked.withColumn("is_settled", is_settled).drop("centre"), scratch)
 
 
 def _count_links(cosine: float, rows: pa.RecordBatch, tiles: np.ndarray) -> pa.RecordBatch:

@@ -27,6 +27,17 @@ def broadcast_if_few(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
 
 
+def join_group_facts(
+    rows: DataFrame, facts: DataFrame, key: str, scratch: Location | None, how: str = "inner"
+) -> DataFrame:
+    """Join rows with aggregates of their own groups, of which one may hold most rows.
+
+    Spark splits a skewed join only if it shuffles both sides for it. An aggregate is already
+    partitioned by its key, so it is saved first, which also tells Spark its true size.
+    """
+    return rows.join(materialize(facts, scratch), key, how)
+
+
 def with_total_before(
     rows: DataFrame, order: Sequence[str], weight: str, scratch: Location | None = None
 ) -> DataFrame:

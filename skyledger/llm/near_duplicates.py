@@ -30,7 +30,7 @@ from skyledger.llm.arrays import (
     word_hashes,
 )
 from skyledger.llm.clusters import find_clusters
-from skyledger.llm.frames import broadcast_if_few
+from skyledger.llm.frames import broadcast_if_few, join_group_facts
 from skyledger.llm.setsketch import band_width, estimate_jaccard, sketch
 from skyledger.llm.tiles import PairTest, link_groups
 from skyledger.storage.folders import Location
@@ -161,7 +161,7 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
         sketches = materialize(texts.mapInArrow(rule.sketch_batches, columns), scratch)
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
 
-        copies = materialize(_equal_sets(linkable), scratch)
+        copies = _equal_sets(linkable, scratch)
         originals = linkable.join(broadcast_if_few(copies), ["id", "fingerprint"], "left_anti")
         links = _near_links(originals, texts, rule, scratch)
         clusters = find_clusters(links.union(copies.select("id", "original")), scratch)
@@ -194,11 +194,12 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     return unaffected.union(repeated.groupBy("doc_id").agg(chosen).select("row.*"))
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
+def _equal_sets(sketches: DataFrame, scratch: Location) -> DataFrame:
     """``fingerprint``, ``id`` and ``original`` of each document whose set a lower id has too."""
     prints = sketches.select("fingerprint", "id")
     sets = prints.groupBy("fingerprint").agg(F.min("id").alias("original"), F.count("*").alias("n"))
-    return prints.join(sets.where("n > 1"), "fingerprint").where("id != original").drop("n")
+    alike = join_group_facts(prints, sets.where("n > 1").drop("n"), "fingerprint", scratch)
+    return materialize(alike.where("id != original"), scratch)
 
 
 def _near_links(

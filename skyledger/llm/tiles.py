@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, owners, run_bounds, spans
 from skyledger.llm.clusters import find_clusters, unite
+from skyledger.llm.frames import join_group_facts
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize
 
@@ -40,7 +41,8 @@ def link_groups(
     groups = members.groupBy("group").agg(
         F.count("*").alias("size"), _blocks(F.col("weight"), block_size).alias("blocks")
     )
-    members = materialize(members.join(groups.where("size > 1"), "group"), scratch)
+    members = join_group_facts(members, groups.where("size > 1"), "group", scratch)
+    members = materialize(members, scratch)
 
     is_anchor = F.pmod(F.xxhash64("id", "group"), F.col("size")) < _ANCHORS
     blocks = F.when(is_anchor, F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -57,15 +59,16 @@ def link_groups(
     crowded = materialize(crowded.withColumn("cluster", F.coalesce("cluster", "id")), scratch)
     weights = crowded.groupBy("group", "cluster").agg(F.sum("weight").alias("weight"))
     heaviest = F.max(F.struct("weight", "cluster"))["cluster"].alias("heaviest")
-    crowded = crowded.join(weights.groupBy("group").agg(heaviest), "group")
+    crowded = join_group_facts(crowded, weights.groupBy("group").agg(heaviest), "group", scratch)
     crowded = crowded.withColumn("is_settled", F.col("cluster") == F.col("heaviest"))
-    across = spread_over_tiles(crowded, block_size).select(*_TILE, "block", "id", "cluster")
+    across = spread_over_tiles(materialize(crowded, scratch), block_size, scratch)
+    across = across.select(*_TILE, "block", "id", "cluster")
     known = clusters.select(F.col("id").alias("a"), F.col("cluster").alias("b"))
     return known.unionByName(_link_tiles(across.join(payloads, "id"), matcher))
 
 
-def spread_over_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Copy each member, with its ``block``, into the tiles ``(group, low, high)`` that it is in.
+def spread_over_tiles(members: DataFrame, block_size: int, scratch: Location) -> DataFrame:
+    """Copy each saved member, with its ``block``, into its tiles ``(group, low, high)``.
 
     Two members of a group face each other in exactly one tile, unless both have ``is_settled``.
     """
@@ -78,7 +81,7 @@ def spread_over_tiles(members: DataFrame, block_size: int) -> DataFrame:
     block = F.when(is_settled, n_open + _own_block(n_settled)).otherwise(_own_block(n_open))
     last_partner = F.when(is_settled, n_open).otherwise(n_open + n_settled) - 1
     return (
-        members.join(counts.where(n_open > 0), "group")
+        join_group_facts(members, counts.where(n_open > 0), "group", scratch)
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

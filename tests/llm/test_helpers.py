@@ -58,11 +58,11 @@ def test_chains_stars_and_random_graphs_get_their_least_ids(spark, folder, links
     assert dict(values(found)) == least_reachable({end for link in links for end in link}, links)
 
 
-def test_every_pair_but_the_settled_ones_faces_in_exactly_one_tile(spark):
+def test_every_pair_but_the_settled_ones_faces_in_exactly_one_tile(spark, folder):
     members = [(1, n, 1, n % 3 == 0) for n in range(40)]
     members = table(spark, members, "group long, id long, weight int, is_settled boolean")
     tiles = {}
-    for row in spread_over_tiles(members, block_size=6).collect():
+    for row in spread_over_tiles(members, block_size=6, scratch=folder).collect():
         tiles.setdefault((row.low, row.high), []).append((row.id, row.block))
     facing = [
         (a, b)
