@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import parse_object
+from skyledger.llm.frames import join_group_facts
 from skyledger.llm.json_schema import canonical_json, violations
 from skyledger.operators.row_ids import with_positions
 from skyledger.session import configure
@@ -64,7 +65,7 @@ def link_tool_calls(
 
     starts = numbered.groupBy("chat").agg(F.min("position").alias("start"))
     position = (F.col("position") - F.col("start")).alias("position")
-    placed = numbered.join(starts, "chat")
+    placed = join_group_facts(numbered, starts, "chat", scratch=None)
     return placed.select("conv_id", position, "turn", "call_id", "message", "problems")
 
 
