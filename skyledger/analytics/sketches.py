@@ -17,11 +17,12 @@ def approx_temperature_percentiles(readings: DataFrame, rank_error: float = 0.00
     )
 
 
-def approx_distinct_measurements(observations: DataFrame, log2_buckets: int = 14) -> DataFrame:
+def approx_distinct_measurements(observations: DataFrame, log2_hashes: int = 14) -> DataFrame:
     """Polls, and the distinct places and measurements behind them, by country, date and in total.
 
     The observations are sketched once per country and date, and the totals are unions of those
-    HyperLogLog sketches. 2**14 buckets give a standard error of 0.8%.
+    theta sketches. A union keeps the least hashes of its values, so neither repeats nor the order
+    of the rows can change it. Counts up to 2**14 are exact, and larger ones are off by about 0.8%.
     """
     date = parse_instant(F.col("_extracted_at")).cast("date")
     polls = observations.select("sys.country", date.alias("ingested_date"), "id", "dt")
@@ -31,13 +32,13 @@ def approx_distinct_measurements(observations: DataFrame, log2_buckets: int = 14
         .groupBy("country", "ingested_date")
         .agg(
             F.count(F.lit(1)).alias("polls"),
-            F.hll_sketch_agg("id", log2_buckets).alias("places"),
-            F.hll_sketch_agg(F.xxhash64("id", "dt"), log2_buckets).alias("measurements"),
+            F.theta_sketch_agg("id", log2_hashes).alias("places"),
+            F.theta_sketch_agg(F.xxhash64("id", "dt"), log2_hashes).alias("measurements"),
         )
     )
     scope = F.get(F.lit(["country_day", "country", "day", "all"]), F.grouping_id().cast("int"))
     estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name)
+        F.theta_sketch_estimate(F.theta_union_agg(name)).alias(name)
         for name in ("places", "measurements")
     ]
     return (

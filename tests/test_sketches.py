@@ -2,11 +2,13 @@
 
 import math
 
-from skyledger.analytics.sketches import QUANTILES
+import pytest
+
+from skyledger.analytics.sketches import QUANTILES, approx_distinct_measurements
 from skyledger.queries import analytics
 from skyledger.queries.analytics_sql import EXACT_DISTINCT_MEASUREMENTS
 from skyledger.queries.readings_sql import TIMED_READINGS
-from tests.compare import rows_of, run_sql
+from tests.compare import rows_of, run_sql, values
 
 
 def by_key(rows, *key):
@@ -42,3 +44,17 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row["polls"] == exact[group]["polls"]
         for name in ("places", "measurements"):
             assert abs(row[name] - exact[group][name]) <= 0.05 * exact[group][name]
+
+
+@pytest.mark.parametrize("distinct", [2_000, 20_000, 50_000])
+def test_repeats_and_order_do_not_change_the_distinct_counts(spark, distinct):
+    polls = spark.range(2 * distinct, numPartitions=1).selectExpr(
+        "id",
+        "id % 1000 AS dt",
+        "named_struct('country', string(id % 2)) AS sys",
+        "'2026-01-01T00:00:00' AS _extracted_at",
+    )
+    versions = (polls, polls.union(polls).repartition(7), polls.sample(0.03, 1).union(polls))
+    first, *others = (values(approx_distinct_measurements(v).drop("polls")) for v in versions)
+    assert others == [first, first]
+    assert first[0][-1] == pytest.approx(2 * distinct, rel=0.05)
