@@ -15,27 +15,24 @@ ARCHIVE_FILE_NAME = r"(?:^|/)weather_([0-9]{8}_[0-9]{6})\.json\z"
 # Epoch seconds at which a measurement can have been taken: from 1970 to the start of 2100.
 MEASUREMENT_EPOCHS = (0, 4_102_444_800)
 
-_ISO_DATE_TIME = (
-    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_USUAL_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d++)?\z"
+_ISO_TIME = (
+    r"^(?<y>\d{4})(?<dash>-?)(?<mo>\d\d)\k<dash>(?<d>\d\d)"
+    r"(?:[T ](?<h>\d\d)(?:(?<colon>:?)(?<mi>\d\d)(?:\k<colon>(?<s>\d\d)(?:[.,](?<f>\d++))?)?)?"
+    r"(?<zone>Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
 
 
 def parse_instant(text: Column) -> Column:
-    """Read ISO 8601 text as a timestamp, in UTC unless it names an offset; null if unreadable.
+    """Read an ISO 8601 calendar date and time, in UTC unless it names an offset; else null.
 
-    A bare cast would complete a lone time of day with today's date, so a full date is required.
-    The spellings that a cast refuses (no separators, a decimal comma, an offset without seconds)
-    are rewritten; ordinary rows never reach that regular expression.
+    A bare cast would also take cut-off numbers and zone names, and so invent times. Spellings other
+    than the usual one (no separators, no seconds, a decimal comma) are rewritten for the cast.
     """
-    starts_with_date = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
-    respelled = F.replace(
-        F.regexp_replace(text, _ISO_DATE_TIME, "$1-$2-$3T$4:$5:$6.$7$8"), F.lit(":."), F.lit(":00.")
-    )
-    return F.coalesce(
-        F.when(starts_with_date, text.try_cast("timestamp")),
-        F.when(text.rlike(_ISO_DATE_TIME), respelled.try_cast("timestamp")),
-    )
+    with_gaps = F.regexp_replace(text, _ISO_TIME, "${y}-${mo}-${d}T${h}:${mi}:${s}.${f}0${zone}")
+    respelled = F.regexp_replace(with_gaps, "(?<=[T:])(?=[:.])", "00")
+    readable = F.when(text.rlike(_USUAL_TIME), text).when(text.rlike(_ISO_TIME), respelled)
+    return readable.try_cast("timestamp")
 
 
 def format_instant(instant: Column) -> Column:
