@@ -22,6 +22,12 @@ log = logging.getLogger(__name__)
 FEATURES = ("mean_temp_c", "sd_temp_c", "mean_humidity", "rain_share")
 # Less spread than this in a feature is rounding error.
 _CONSTANT = 1e-12
+# Clusters in which fewer places than this are nearest to their own mean are no result.
+_LEAST_SETTLED_SHARE = 0.95
+
+
+class UnsettledClustersError(RuntimeError):
+    """The steps ran out while many places were still changing their cluster."""
 
 
 def climate_clusters(
@@ -33,7 +39,8 @@ def climate_clusters(
 ) -> DataFrame:
     """Each place's four climate features, and a ``cluster_id`` from their standardized values.
 
-    The steps end once ``settled_share`` of the places are nearest to their own cluster's mean.
+    The steps end once ``settled_share`` of the places are nearest to their own cluster's mean. If
+    ``max_steps`` leave that share below 95%, :class:`UnsettledClustersError` is raised.
     """
     places = with_positions(_place_features(readings, min_readings), ["mean_temp_c", *PLACE])
     count, means, spreads = places.agg(
@@ -45,7 +52,7 @@ def climate_clusters(
             (F.col(name) - mean) / spread if spread > _CONSTANT else F.lit(0.0)
             for name, mean, spread in zip(FEATURES, means, spreads)
         ]
-        cluster = _lloyd(places, scores, cluster, count * (1 - settled_share), max_steps)
+        cluster = _lloyd(places, scores, cluster, settled_share, max_steps)
     return places.select(*PLACE, *FEATURES, cluster.cast("int").alias("cluster_id"))
 
 
@@ -74,24 +81,29 @@ def _band(position: Column, count: int, bands: int) -> Column:
 
 
 def _lloyd(
-    places: DataFrame, scores: list[Column], cluster: Column, may_move: float, max_steps: int
+    places: DataFrame, scores: list[Column], cluster: Column, settled_share: float, max_steps: int
 ) -> Column:
     """Improve an assignment. Each step is one aggregation, of which only the centres come back."""
 
-    def regroup(proposed: Column) -> tuple[dict[int, list[float]], int]:
+    def regroup(proposed: Column) -> tuple[dict[int, list[float]], float]:
         centre = F.array(*map(F.avg, scores)).alias("centre")
-        moved = F.count_if(proposed != cluster).alias("moved")
-        groups = places.groupBy(proposed.alias("cluster")).agg(centre, moved).collect()
-        return {g.cluster: g.centre for g in groups}, sum(g.moved for g in groups)
+        counts = F.count_if(proposed == cluster).alias("stay"), F.count("*").alias("size")
+        groups = places.groupBy(proposed.alias("cluster")).agg(centre, *counts).collect()
+        settled = sum(g.stay for g in groups) / sum(g.size for g in groups)
+        return {g.cluster: g.centre for g in groups}, settled
 
     centres, _ = regroup(cluster)
-    for _ in range(max_steps):
+    for step in range(max_steps + 1):
         nearest = _nearest(scores, centres)
-        centres, moved = regroup(nearest)
-        if moved <= may_move:
+        centres, settled = regroup(nearest)
+        if settled >= settled_share:
             return cluster
-        cluster = nearest
-    log.warning("the climate clusters had not settled after %d steps", max_steps)
+        if step < max_steps:
+            cluster = nearest
+    message = f"only {settled:.0%} of the places had settled after {max_steps} steps"
+    if settled < _LEAST_SETTLED_SHARE:
+        raise UnsettledClustersError(message)
+    log.warning(message)
     return cluster
 
 

@@ -1,7 +1,7 @@
 """What the models share: splitting by date, fitting with MLlib, and comparing with a baseline.
 
-A model is fitted on the earliest dates, has to beat its baseline on the next few to be used at all,
-and is tested on the latest.
+A model is fitted on all dates before the test dates. It is used only if a trial fit without the
+last of those dates beats the baseline on them.
 """
 
 import datetime
@@ -23,8 +23,9 @@ TEST_DAYS = 5
 VALIDATION_DAYS = 2
 # A slight ridge penalty keeps a fit unique when features are constant or collinear.
 _RIDGE = 1e-4
-# Each step of a logistic fit is a pass over all examples, and later ones gain next to nothing.
-_LOGISTIC_STEPS = 20
+# Each step of a logistic fit is a pass over all examples; it ends once a step gains less than this.
+_LOGISTIC_TOLERANCE = 1e-4
+LOGISTIC_STEPS = 100
 
 # Takes an estimate, and returns its error in each row.
 Loss = Callable[[Column], Column]
@@ -33,7 +34,7 @@ Loss = Callable[[Column], Column]
 class DateSplit(NamedTuple):
     """Three conditions on a date, of which exactly one holds."""
 
-    fitting: Column
+    trial: Column
     validation: Column
     test: Column
 
@@ -60,30 +61,46 @@ def fit_linear(
     return _linear_score(estimator.fit(_examples(training, features, target)), features)
 
 
-def fit_logistic(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
+def fit_logistic(
+    training: DataFrame, features: Sequence[Column], outcome: Column, max_steps: int
+) -> Column:
     """Like :func:`fit_linear`, for the probability of a boolean; 0.5 with nothing to train on."""
     if training.isEmpty():
         return F.lit(0.5)
-    estimator = LogisticRegression(regParam=_RIDGE, maxIter=_LOGISTIC_STEPS)
+    estimator = LogisticRegression(regParam=_RIDGE, maxIter=max_steps, tol=_LOGISTIC_TOLERANCE)
     model = estimator.fit(_examples(training, features, outcome))
+    if model.summary.totalIterations >= max_steps:
+        log.warning("the logistic fit had not converged after %d steps", max_steps)
     return 1 / (1 + F.exp(-_linear_score(model, features)))
 
 
-def better_of(model: Column, baseline: Column, validation: DataFrame, loss: Loss) -> Column:
-    """The model if its mean loss on the validation rows is the smaller; otherwise the baseline."""
-    (gain,) = validation.agg(F.avg(loss(baseline) - loss(model))).first()
+def fit_and_compare(
+    name: str,
+    fit: Callable[[DataFrame], Column],
+    baseline: Column,
+    examples: DataFrame,
+    split: DateSplit,
+    loss: Loss,
+) -> Column:
+    """The model of all examples before the test dates, or the baseline if that proved better.
+
+    A history too short for a trial fit is judged by the model's own errors. Whichever is returned,
+    the mean losses of the model and of the baseline on the test dates are logged side by side.
+    """
+    early, validation, test = map(examples.where, split)
+    model = fit(examples.where(~split.test))
+    errors = test.agg(F.count(F.lit(1)), F.avg(loss(model)), F.avg(loss(baseline))).first()
+    log.info("%s on %d test rows: model %s, baseline %s", name, *errors)
+
+    trial = model if early.isEmpty() else fit(early)
+    judged = early if validation.isEmpty() else validation
+    (gain,) = judged.agg(F.avg(loss(baseline) - loss(trial))).first()
     if gain is not None and gain > 0:
         return model
     log.warning("the fitted model has not proved better than its baseline, which is used instead")
     return baseline
 
 
-def report_errors(name: str, model: Column, baseline: Column, test: DataFrame, loss: Loss) -> None:
-    """Log the mean loss of both estimates on the test rows, side by side."""
-    errors = test.agg(F.count(F.lit(1)), F.avg(loss(model)), F.avg(loss(baseline))).first()
-    log.info("%s on %d test rows: model %s, baseline %s", name, *errors)
-
-
 def clamp(value: Column, low: float, high: float) -> Column:
     """The value held within limits, so that a faulty one cannot pull a fit; null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -28,13 +28,15 @@ def impute_humidity(flat: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     humidity, baseline = F.col("humidity"), F.col("baseline")
     is_known = humidity.isNotNull()
     split = fitting.split_by_date(F.col("ingested_date"), rows.where(is_known), test_days)
-    described = materialize(_with_habits(rows, rows.where(is_known & ~split.test), split.fitting))
-    earliest, validation, test = map(described.where(is_known).where, split)
+    described = materialize(_with_habits(rows, rows.where(is_known & ~split.test)))
 
-    correction = fitting.fit_linear(earliest, _features(), humidity - baseline)
-    model = clamp(baseline + correction, *VALID_HUMIDITY)
-    estimate = fitting.better_of(model, baseline, validation, _absolute_error)
-    fitting.report_errors("absolute humidity error", estimate, baseline, test, _absolute_error)
+    def fit(training: DataFrame) -> Column:
+        correction = fitting.fit_linear(training, _features(), humidity - baseline)
+        return clamp(baseline + correction, *VALID_HUMIDITY)
+
+    estimate = fitting.fit_and_compare(
+        "absolute humidity error", fit, baseline, described.where(is_known), split, _absolute_error
+    )
     return described.where(split.test | ~is_known).select(
         "city", "extracted_at", humidity, estimate.alias("estimated_humidity")
     )
@@ -63,10 +65,10 @@ def _readings_and_gaps(flat: DataFrame) -> DataFrame:
     )
 
 
-def _with_habits(rows: DataFrame, training: DataFrame, is_fitted: Column) -> DataFrame:
-    """Add the ``baseline``, and the place's usual temperature and offset on the fitted dates."""
+def _with_habits(rows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add the ``baseline``, and the place's usual temperature and offset on the training dates."""
     totals = materialize(
-        training.groupBy(*PLACE, "weather_main", is_fitted.alias("is_fitted")).agg(
+        training.groupBy(*PLACE, "weather_main").agg(
             F.count(F.lit(1)).alias("readings"),
             F.sum("humidity").alias("humidity"),
             F.sum("temp_c").alias("temp_c"),
@@ -79,7 +81,7 @@ def _with_habits(rows: DataFrame, training: DataFrame, is_fitted: Column) -> Dat
 
     excess = F.sum(F.col("humidity") - F.col("readings") * F.col("baseline"))
     places = materialize(
-        join_null_safe(totals.where("is_fitted"), conditions, ["weather_main"])
+        join_null_safe(totals, conditions, ["weather_main"])
         .groupBy(*PLACE)
         .agg(
             (excess / (readings + _PRIOR_READINGS)).alias("place_offset"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import hour_number, hour_start
 from skyledger.functions.weather import VALID_HUMIDITY
 from skyledger.models import fitting
-from skyledger.models.fitting import TEST_DAYS, clamp
+from skyledger.models.fitting import LOGISTIC_STEPS, TEST_DAYS, clamp
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -16,7 +16,9 @@ _STANDARD_PRESSURE_HPA = 1013.25
 _FREEZING_C = 1
 
 
-def predict_rain_next_hour(readings: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def predict_rain_next_hour(
+    readings: DataFrame, test_days: int = TEST_DAYS, max_steps: int = LOGISTIC_STEPS
+) -> DataFrame:
     """Rain probabilities for the hours of the latest dates, from a model fitted on earlier hours.
 
     A logistic regression sees only the hours before the one it predicts. Its squared error is
@@ -26,13 +28,16 @@ def predict_rain_next_hour(readings: DataFrame, test_days: int = TEST_DAYS) -> D
     hours = materialize(_with_next_hour(_hours(readings), features))
     split = fitting.split_by_date(F.col("hour_start").cast("date"), hours, test_days)
     examples = hours.where(F.col("rained").isNotNull())
-    earliest, validation, test = map(examples.where, split)
 
-    model = fitting.fit_logistic(earliest, [F.col(name) for name in features], F.col("rained"))
+    def fit(training: DataFrame) -> Column:
+        inputs = [F.col(name) for name in features]
+        return fitting.fit_logistic(training, inputs, F.col("rained"), max_steps)
+
     baseline = _baseline(examples.where(~split.test))
-    chance = fitting.better_of(model, baseline, validation, _squared_error)
-    fitting.report_errors("squared error of the chance", chance, baseline, test, _squared_error)
-    return test.select(
+    chance = fitting.fit_and_compare(
+        "squared error of the chance", fit, baseline, examples, split, _squared_error
+    )
+    return examples.where(split.test).select(
         *PLACE, "hour_start", "rained_before", "rained", chance.alias("rain_probability")
     )
 

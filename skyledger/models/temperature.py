@@ -27,14 +27,18 @@ def forecast_next_day_temperature(readings: DataFrame, test_days: int = TEST_DAY
     split = fitting.split_by_date(F.col("ingested_date"), days, test_days)
     features = _features()
     examples = materialize(_examples(days.where(F.col("hours") >= FULL_DAY_HOURS), features))
-    earliest, validation, test = map(examples.where, split)
-
     actual, previous = F.col("actual_temp_c"), F.col("previous_temp_c")
-    inputs = [F.col(name) for name in features]
-    change = fitting.fit_linear(earliest, inputs, actual - previous, intercept=False)
-    forecast = fitting.better_of(previous + change, previous, validation, _absolute_error)
-    fitting.report_errors("absolute forecast error", forecast, previous, test, _absolute_error)
-    return test.select(*PLACE, "ingested_date", actual, previous, forecast.alias("forecast_temp_c"))
+
+    def fit(training: DataFrame) -> Column:
+        inputs = [F.col(name) for name in features]
+        return previous + fitting.fit_linear(training, inputs, actual - previous, intercept=False)
+
+    forecast = fitting.fit_and_compare(
+        "absolute forecast error", fit, previous, examples, split, _absolute_error
+    )
+    return examples.where(split.test).select(
+        *PLACE, "ingested_date", actual, previous, forecast.alias("forecast_temp_c")
+    )
 
 
 def _absolute_error(forecast: Column) -> Column:

@@ -1,5 +1,6 @@
 """Models beat their baselines on held-out days, never see those days, and agree with NumPy."""
 
+import logging
 import math
 from collections import defaultdict
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger import clean_readings
 from skyledger.models import feels_like, humidity, rain, temperature
-from skyledger.models.climate import FEATURES
+from skyledger.models.climate import FEATURES, UnsettledClustersError, climate_clusters
 from skyledger.queries import models, models_sql
 from skyledger.queries.readings_sql import CLEAN_READINGS
 from skyledger.sources.datasets import read_dataset
@@ -73,6 +74,13 @@ def test_the_humidity_estimate_beats_the_mean_of_the_condition(spark, data_dir,
         assert np.abs(model).mean() < np.abs(baseline).mean()
 
 
+@pytest.fixture
+def logged_errors(caplog):
+    """Gives the test errors of the latest model and of its baseline."""
+    caplog.set_level(logging.INFO, logger="skyledger")
+    return lambda: [r.args[2:] for r in caplog.records if "test rows" in r.msg][-1]
+
+
 @pytest.fixture
 def original_and_altered(spark, sample_dir):
     """The start of the last day, and timed readings with and without other weather from then on."""
@@ -120,7 +128,7 @@ def test_a_humidity_estimate_does_not_depend_on_held_out_humidities(spark):
     assert_same_rows(dry, estimates(90), tolerance=1e-6)
 
 
-def test_a_model_that_loses_on_the_validation_days_gives_way_to_its_baseline(spark):
+def test_a_model_that_loses_on_the_validation_days_gives_way_to_its_baseline(spark, logged_errors):
     def staged(hour):
         slope = 10 if hour < 2 * 24 else -10
         warmth = hour % 3 - 1
@@ -128,6 +136,45 @@ def test_a_model_that_loses_on_the_validation_days_gives_way_to_its_baseline(spa
 
     estimates = humidity.impute_humidity(frame(spark, map(staged, range(9 * 24))))
     assert set(values(estimates, "estimated_humidity")) == {(60,)}
+    assert logged_errors() == pytest.approx([20 / 3, 20 / 3])
+
+
+@pytest.mark.parametrize("days", [6, 7])
+def test_a_short_history_is_enough_for_a_fitted_model(spark, logged_errors, days):
+    skies = ("Clear", "Clear", "Clouds", "Rain")
+    rows = [
+        staged_row(hour=hour, temp_c=hour % 4.0, humidity=40 + hour % 4, weather_main=skies[hour % 4])
+        for hour in range(days * 24)
+    ]
+    estimates = humidity.impute_humidity(frame(spark, rows))
+    assert estimates.where("abs(estimated_humidity - humidity) > 0.01").isEmpty()
+    assert logged_errors() == pytest.approx([0, 0.25], abs=0.01)
+    chances = rain.predict_rain_next_hour(clean_readings(frame(spark, rows)))
+    assert chances.where("abs(rain_probability - int(rained)) > 0.1").isEmpty()
+    assert logged_errors() == pytest.approx([0, 1 / 6], abs=0.01)
+
+
+@pytest.mark.parametrize("days", [7, 9])
+def test_the_forecast_learns_from_the_last_date_before_the_test_dates(spark, logged_errors, days):
+    """Each place's temperature is steady at first, and then rises by its own amount every day."""
+    rows = [
+        staged_row(str(rise), hour, temp_c=rise * max(hour / 24 - (days - 7), 0))
+        for rise in (1, 2, 3)
+        for hour in range(days * 24)
+    ]
+    temperature.forecast_next_day_temperature(clean_readings(frame(spark, rows)))
+    model_error, baseline_error = logged_errors()
+    assert baseline_error == pytest.approx(2, abs=0.01) and abs(model_error - 2) > 0.2
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, awkward_dir, caplog):
+    readings = clean_readings(read_dataset(spark, awkward_dir, "staged_observations"))
+    rain.predict_rain_next_hour(readings.where("extracted_at IS NOT NULL"), max_steps=1)
+    assert "had not converged after 1 steps" in caplog.text
+
+    rows = [staged_row(str(n), temp_c=float(n), humidity=n * n % 97) for n in range(60)]
+    with pytest.raises(UnsettledClustersError):
+        climate_clusters(clean_readings(frame(spark, rows)), min_readings=1, max_steps=0)
 
 
 def test_with_nothing_to_train_on_the_baselines_are_returned(spark):
