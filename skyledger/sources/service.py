@@ -1,11 +1,13 @@
 """Polling the weather service from the executors, one request per listed location."""
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -14,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyledger.operators.row_ids import with_positions
 from skyledger.schemas import RESPONSE
 from skyledger.session import ship_with_tasks
 from skyledger.settings import ServiceSettings
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import session_folder
 
 ship_with_tasks(__name__)
 
@@ -25,7 +28,8 @@ ship_with_tasks(__name__)
 Transport = Callable[[str, float], tuple[int, str]]
 Clock = Callable[[], datetime]
 
-_ANSWER = StructType([f for f in RESPONSE if f.name not in ("response_id", "run_started_at")])
+_ANSWER = StructType([f for f in RESPONSE if f.name != "run_started_at"])
+_MOST_THREADS_PER_TASK = 16
 
 
 def utc_now() -> datetime:
@@ -48,21 +52,27 @@ def fetch_observations(
     service: ServiceSettings,
     transport: Transport = http_get,
     clock: Clock = utc_now,
+    requests_per_thread: int = 200,
 ) -> DataFrame:
     """Make one run: ask for the current weather at each distinct ``request_key``.
 
     Returns a row per request, shaped like recorded responses and stamped with the time of its own
     answer. A failure is a row too and stops nothing. The rows are saved before they are returned,
     because a lazy frame would poll the service again for every action.
+
+    The list is polled in waves of small tasks, whose threads together stay within the service's
+    limit. Each wave is saved, so a lost task repeats only ``requests_per_thread`` for each thread.
     """
+    tasks = math.ceil(service.parallel_requests / _MOST_THREADS_PER_TASK)
+    threads = service.parallel_requests // tasks
     base_url, timeout = service.url, service.timeout_seconds
     shared_parameters = {"appid": service.access_key, "units": service.units}
     arrow_schema = to_arrow_schema(_ANSWER)
 
-    def request(key: str) -> dict:
+    def request(key: str, position: int) -> dict:
         query = urllib.parse.urlencode({"q": key, **shared_parameters})
         url = f"{base_url}{'&' if '?' in base_url else '?'}{query}"
-        row = {"request_key": key}
+        row = {"response_id": position, "request_key": key}
         started = time.monotonic()
         try:
             row["http_status"], row["body"] = transport(url, timeout)
@@ -72,14 +82,21 @@ def fetch_observations(
         return row | {"responded_at": clock(), "elapsed_ms": elapsed_ms}
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [request(key) for key in batch["request_key"].to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    keys = locations.select("request_key").dropna().distinct()
-    answers = keys.repartition(service.parallel_requests, "request_key").mapInArrow(poll, _ANSWER)
-    run = {"response_id": F.monotonically_increasing_id(), "run_started_at": F.lit(clock())}
-    return materialize(answers.withColumns(run).select(*RESPONSE.names))
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                rows = pool.map(request, *batch.to_pydict().values())
+                yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
+
+    spark, started_at = locations.sparkSession, clock()
+    folder = session_folder(spark, "poll")
+    keys = with_positions(locations.select("request_key").dropna().distinct(), scratch=folder)
+    wave_size = tasks * threads * requests_per_thread
+    for first in range(0, max(keys.count(), 1), wave_size):
+        wave = keys.where(F.col("position").between(first, first + wave_size - 1))
+        answers = wave.repartition(tasks).mapInArrow(poll, _ANSWER)
+        answers.write.parquet((folder / f"answers/wave={first}").uri)
+    answers = spark.read.schema(_ANSWER).parquet((folder / "answers").uri)
+    return answers.withColumn("run_started_at", F.lit(started_at)).select(*RESPONSE.names)
 
 
 def _error_kind(error: Exception) -> str:
