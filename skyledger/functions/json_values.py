@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, Struc
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A string, a bracket or comma, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+
 # JSON's names for the types of a variant. All others are numbers.
 _JSON_TYPES = {
     "OBJECT": "object",
@@ -53,6 +56,24 @@ def element_texts(text: Column, parsed: Column) -> Column:
     )
 
 
+def without_key(text: Column, key: str) -> Column:
+    """A valid, trimmed, one-line JSON object without a top-level key. The rest is not respelled."""
+
+    def mark_members(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin(*"[{").cast("int") - token.isin(*"]}").cast("int")
+        marked = F.when((token == ",") & (depth == 0), "\n").otherwise(token)
+        return F.struct(F.concat(state["lines"], marked).alias("lines"), depth.alias("depth"))
+
+    def braced(inside: Column) -> Column:
+        return F.concat(F.lit("{"), inside, F.lit("}"))
+
+    tokens = F.regexp_extract_all(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(_TOKEN), 0)
+    start = F.struct(F.lit("").alias("lines"), F.lit(0).alias("depth"))
+    lines = F.split(F.aggregate(tokens, start, mark_members)["lines"], "\n")
+    others = F.filter(lines, lambda line: ~F.array_contains(F.json_object_keys(braced(line)), key))
+    return braced(F.array_join(others, ","))
+
+
 def members(value: Column) -> Column:
     """An object's ``(key, value)`` entries; null for any other JSON type."""
     return F.map_entries(value.try_cast("map<string,variant>"))

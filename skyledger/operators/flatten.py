@@ -53,47 +53,74 @@ def unflattenable(observations: DataFrame) -> DataFrame:
     return observations.withColumn("reason", _missing_part()).where(F.col("reason").isNotNull())
 
 
+def flatten_or_keep(observations: DataFrame) -> DataFrame:
+    """Both at once: the flat columns and, with a ``reason``, the whole ``observation``."""
+    reason = _missing_part()
+    return observations.select(
+        *[F.when(reason.isNull(), F.expr(path)).alias(name) for name, path in FIELD_PATHS.items()],
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.struct("*")).alias("observation"),
+    )
+
+
 def flatten_records(records: DataFrame) -> DataFrame:
     """Replace ``record``, shaped as :data:`FLATTENED_PART`, by the flat columns and a ``reason``.
 
     ``reason`` is ``not_object``, or the first path that is required but absent or that holds the
     wrong JSON type. It is null for a sound record; an explicit JSON null is sound.
     """
-    return records.withColumns(_flat_fields()).withColumn("reason", _rejection()).drop("record")
+    flat, reason = _flat_and_reason()
+    judged = records.withColumn("flat", flat).withColumn("reason", reason)
+    return judged.select(*records.drop("record", *FLAT.names).columns, "flat.*", "reason")
+
+
+def flatten_each(records: Column) -> Column:
+    """Like :func:`flatten_records` within an array: a ``flat`` struct and a ``reason`` for each."""
+
+    def judged(record: Column, flat: Column) -> Column:
+        return F.struct(flat.alias("flat"), _rejection(record, flat).alias("reason"))
+
+    return F.zip_with(records, F.transform(records, _flat), judged)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Replace ``record``, shaped as an observation, by its typed fields; skip non-objects."""
-    return records.where(F.col("record").isNotNull()).withColumns(_nested_fields()).drop("record")
+    """Replace ``record``, shaped as an observation, by its typed fields and ``is_object``."""
+    decoded = _nested_fields() | {"is_object": F.col("record").isNotNull()}
+    return records.withColumns(decoded).drop("record")
 
 
 @built_once
 def _nested_fields() -> dict[str, Column]:
-    return {f.name: typed(_record_field(f.name), f.dataType) for f in OBSERVATION}
+    return {f.name: typed(F.col("record")[f.name], f.dataType) for f in OBSERVATION}
 
 
 @built_once
-def _flat_fields() -> dict[str, Column]:
-    return {f.name: typed(_record_field(FIELD_PATHS[f.name]), f.dataType) for f in FLAT}
+def _flat_and_reason() -> tuple[Column, Column]:
+    return _flat(F.col("record")), _rejection(F.col("record"), F.col("flat"))
 
 
-@built_once
-def _rejection() -> Column:
-    reason = F.when(F.col("record").isNull(), "not_object")
+def _flat(record: Column) -> Column:
+    return F.struct(
+        *[typed(_field(record, FIELD_PATHS[f.name]), f.dataType).alias(f.name) for f in FLAT]
+    )
+
+
+def _rejection(record: Column, flat: Column) -> Column:
+    reason = F.when(record.isNull(), "not_object")
     for name, path in FIELD_PATHS.items():
-        excused = F.is_variant_null(_record_field(path))
+        value = _field(record, path)
+        excused = F.is_variant_null(value)
         if name in OPTIONAL_COLUMNS:
-            excused |= _record_field(path).isNull()
-        reason = reason.when(F.col(name).isNull() & ~excused, path)
+            excused |= value.isNull()
+        reason = reason.when(flat[name].isNull() & ~excused, path)
     return reason
 
 
-@built_once
-def _record_field(path: str) -> Column:
-    conditions, _, name = path.partition("[0].")
-    if name:
-        return primary_condition(F.col(f"record.{conditions}"))[name]
-    return F.col(f"record.{path}")
+def _field(record: Column, path: str) -> Column:
+    for step in path.split("."):
+        name = step.removesuffix("[0]")
+        record = record[name] if name == step else primary_condition(record[name])
+    return record
 
 
 def _missing_part() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_values import members, parse_keys, parse_object, typed
+from skyledger.functions.json_values import parse_keys, typed, without_key
 from skyledger.functions.times import format_instant, format_run_id
 from skyledger.schemas import TEXT, struct
 from skyledger.session import built_once
@@ -41,11 +41,16 @@ def failure_kind(body: Column | None = None) -> Column:
     )
 
 
+def classified(requests: DataFrame) -> DataFrame:
+    """Each request without its secrets, and with either its ``error`` or its stamped ``payload``."""
+    judged = requests.withColumn("error", failure_kind())
+    payload = F.when(F.col("error").isNull(), _stamped_body()).alias("payload")
+    return judged.select("response_id", "run_id", "request_key", "http_status", "error", payload)
+
+
 def failed_requests(requests: DataFrame) -> DataFrame:
     """One row per failed request, with the kind of failure as ``error`` and no secrets."""
-    error = failure_kind().alias("error")
-    described = requests.select("response_id", "run_id", "request_key", "http_status", error)
-    return described.where(F.col("error").isNotNull())
+    return classified(requests).drop("payload").where(F.col("error").isNotNull())
 
 
 def stamped_records(requests: DataFrame) -> DataFrame:
@@ -70,13 +75,12 @@ def labelled(records: DataFrame) -> DataFrame:
 def _stamped_body() -> Column:
     """Splice the stamp into a valid body's text, which leaves every other field as it was sent."""
     body = F.col("body")
-    others = F.filter(members(parse_object(body)), lambda entry: entry["key"] != STAMP_KEY)
-    has_stamp = body.contains(STAMP_KEY) & skimmed_body()[STAMP_KEY].isNotNull()
-    unstamped = F.when(has_stamp, F.to_json(F.map_from_entries(others))).otherwise(body)
     # In valid JSON a raw line break can only be white space between tokens.
-    one_line = F.replace(F.replace(unstamped, F.lit("\n")), F.lit("\r"))
-    trimmed = F.btrim(one_line, F.lit(" \t"))
-    unclosed = F.left(trimmed, F.length(trimmed) - 1)
+    trimmed = F.btrim(F.replace(F.replace(body, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
+    may_have_stamp = body.contains(STAMP_KEY) | body.contains("\\u00")
+    has_stamp = may_have_stamp & F.array_contains(F.json_object_keys(body), STAMP_KEY)
+    unstamped = F.when(has_stamp, without_key(trimmed, STAMP_KEY)).otherwise(trimmed)
+    unclosed = F.left(unstamped, F.length(unstamped) - 1)
     comma = F.when(unstamped.contains(":"), ",").otherwise("")
     stamp = format_instant(F.col("responded_at"))
     return F.concat(unclosed, comma, F.lit(f'"{STAMP_KEY}":"'), stamp, F.lit('"}'))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.responses import LABELS, record_labels
 from skyledger.plans.lake import Lake
-from skyledger.plans.reports import report
 from skyledger.sources.archive import files_without_records, inspect_payloads, split_records
+from skyledger.storage.scratch import materialize, scratch_folder
 
 
 def compact_files(lake: Lake, files: DataFrame) -> None:
@@ -24,12 +24,13 @@ def compact_files(lake: Lake, files: DataFrame) -> None:
         compacted = store.read(days).select("file_path").distinct()
         files = files.join(compacted, "file_path", "left_anti")
 
-    unreadable = files_without_records(files).where(F.col("reason") == "unreadable_file")
-    report(unreadable, "files left out", lake.refused_batches)
-
-    records = split_records(files, LABELS, with_payload=True).where("record_index IS NOT NULL")
-    labelled = records.withColumns(record_labels(F.col("record"))).select(*store.schema.names)
-    store.append(store.balanced(labelled))
+    records = split_records(files, LABELS, with_payload=True)
+    records = records.withColumns(record_labels(F.col("record"))).drop("record")
+    with scratch_folder(lake.spark, "compact") as scratch:
+        records = materialize(records, scratch)
+        unreadable = files_without_records(records).where(F.col("reason") == "unreadable_file")
+        lake.refused_batches.add(unreadable, "files left out")
+        store.append(store.balanced(records.where("record_index IS NOT NULL")))
 
 
 def inspect_compacted(lake: Lake, days: Iterable | None = None) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import format_run_id
-from skyledger.operators.responses import failed_requests, listed_requests, stamped_records
+from skyledger.operators.responses import classified, listed_requests
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import RunOutcome, log_counts, log_outcomes
+from skyledger.storage.scratch import materialize, scratch_folder
 
 
 class EmptyExtractionError(RuntimeError):
@@ -25,15 +26,19 @@ def extract_runs(lake: Lake, responses: DataFrame, locations: DataFrame) -> list
     run_ids = {run for (run,) in starts.select(format_run_id(F.col("run_started_at"))).collect()}
     if not run_ids:
         return []
-    requests = listed_requests(responses, locations)
+    failures, earlier = lake.failed_requests, lake.archive.runs(run_ids)
+    with scratch_folder(lake.spark, "extract") as scratch:
+        requests = materialize(classified(listed_requests(responses, locations)), scratch)
+        kinds = requests.groupBy("run_id", "error").count().collect()
+        failures.replace_partitions(failures.balanced(requests.where("error IS NOT NULL")))
+        lake.archive.add(requests.where("error IS NULL"), run_ids)
+    failed = {f"{run}, {error}": count for run, error, count in kinds if error}
+    log_counts(failed, "failed requests", failures.folder)
 
-    failures = lake.failed_requests
-    failures.replace_partitions(failures.balanced(failed_requests(requests)))
-    log_counts(failures.read(run_ids), ["run_id", "error"], "failed requests", failures)
-
-    lake.archive.add(stamped_records(requests), run_ids)
     folders = lake.archive.runs(run_ids)
-    counts = dict(lake.archive.read(run_ids).groupBy("run_id").count().collect())
+    counts = {run: count for run, error, count in kinds if error is None}
+    if earlier:
+        counts.update(lake.archive.read(earlier).groupBy("run_id").count().collect())
     archived = [RunOutcome(run, True, count, folders[run].uri) for run, count in counts.items()]
     empty = [RunOutcome(run, False, 0, "no_records") for run in run_ids - counts.keys()]
     return log_outcomes("extract", archived + empty)

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.plans.reports import Findings
 from skyledger.schemas import BOOLEAN, DATE, INT, LONG, TEXT, TIMESTAMP, struct
 from skyledger.session import configure
 from skyledger.sinks.serving import ServingTables
@@ -18,7 +19,7 @@ _RECORD = struct(file_path=TEXT, record_index=INT)
 FAILED_REQUEST = struct(
     response_id=LONG, run_id=TEXT, request_key=TEXT, http_status=INT, error=TEXT
 )
-REJECTED_RECORD = struct(batch=TEXT, record_index=INT, reason=TEXT, payload=TEXT)
+REJECTED_RECORD = struct(batch=TEXT, file_name=TEXT, record_index=INT, reason=TEXT, payload=TEXT)
 REFUSED_BATCH = struct(batch=TEXT, reason=TEXT)
 COMPACTED_RECORD = struct(_RECORD, archive_date=DATE, city=TEXT, extracted_at=TEXT, payload=TEXT)
 RUN_OUTCOME = struct(_RUN, passed=BOOLEAN, records=LONG, detail=TEXT)
@@ -48,11 +49,17 @@ class Lake:
 
         reports = folder / "reports"
         self.failed_requests = DerivedTable(reports / "failed_requests", FAILED_REQUEST, "run_id")
-        self.rejected_records = GrowingTable(reports / "rejected_records", REJECTED_RECORD)
-        self.refused_batches = GrowingTable(reports / "refused_batches", REFUSED_BATCH)
+        self.rejected_records = Findings(reports / "rejected_records", REJECTED_RECORD)
+        self.refused_batches = Findings(reports / "refused_batches", REFUSED_BATCH)
         self.unflattenable = GrowingTable(
             reports / "unflattenable", struct(schemas.RAW_OBSERVATION, reason=TEXT)
         )
+        self.faulty_readings = GrowingTable(
+            reports / "faulty_readings", struct(self.tables.readings.schema, reason=TEXT)
+        )
+        self.faulty_summaries = GrowingTable(
+            reports / "faulty_summaries", struct(self.tables.summary.schema, reason=TEXT)
+        )
         # Four rows an hour that every stage reads: rewritten, so as not to pile up small files.
         self.run_log = SnapshotTable(
             reports / "run_log", struct(RUN_OUTCOME, stage=TEXT, finished_at=TIMESTAMP)

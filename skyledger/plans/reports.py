@@ -5,13 +5,19 @@ millions, so each gets a row in a report table and the log gets their counts.
 """
 
 import logging
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.keys import join_null_safe
-from skyledger.storage.tables import GrowingTable, Table
+from skyledger.schemas import DATE, struct
+from skyledger.storage.folders import Location
+from skyledger.storage.scratch import materialize, scratch_folder
+from skyledger.storage.tables import GrowingTable
 
 log = logging.getLogger(__name__)
 
@@ -36,20 +42,52 @@ def log_outcomes(stage: str, outcomes: Iterable[RunOutcome]) -> list[RunOutcome]
     return ordered
 
 
-def log_counts(findings: DataFrame, by: list[str], what: str, table: Table) -> None:
+def log_counts(counts: Mapping[str, int], what: str, folder: Location) -> None:
     """Log how many findings there are of each kind, and which table lists them."""
-    for *kind, count in sorted(findings.groupBy(*by).count().collect()):
-        log.warning("%d %s (%s), listed in %s", count, what, ", ".join(kind), table.folder)
+    for kind, count in sorted(counts.items()):
+        log.warning("%d %s (%s), listed in %s", count, what, kind, folder)
 
 
-def report(findings: DataFrame, what: str, table: GrowingTable) -> None:
-    """Add new findings to the table, and log their counts by ``reason``.
+class Findings:
+    """A report whose rows name their ``batch`` and their place in it, and so are listed once.
 
-    The table's first column names the run or file. One that is listed under a reason is not listed
-    under it again, so of all earlier findings only those two columns are read.
+    It is divided by the date in the batch's name. To tell what is new, only those dates are read.
     """
-    key = [table.schema.names[0], "reason"]
-    listed = table.read().select(*key).distinct()
-    unlisted = join_null_safe(findings.select(*table.schema.names), listed, key, "left_anti")
-    delivery = table.append(table.balanced(unlisted))
-    log_counts(table.read_delivery(delivery), ["reason"], what, table)
+
+    def __init__(self, folder: Location, schema: StructType) -> None:
+        self.folder = folder
+        self._schema = schema
+        self._table = GrowingTable(folder, struct(schema, run_date=DATE), "run_date")
+
+    def read(self) -> DataFrame:
+        """All findings."""
+        return self._table.read().drop("run_date")
+
+    def add(self, findings: DataFrame, what: str) -> None:
+        """Add the findings that are not listed in just this form, and log counts by ``reason``."""
+        day = F.regexp_extract("batch", r"([0-9]{8})_[0-9]{6}", 1)
+        dated = findings.to(self._schema).withColumn("run_date", F.try_to_date(day, "yyyyMMdd"))
+        with scratch_folder(self.folder.spark, "report") as scratch:
+            dated = materialize(dated, scratch)
+            kinds = dated.groupBy(F.col("run_date").cast("string"), "reason").count().collect()
+            if kinds:
+                listed = self._table.read({kind.run_date for kind in kinds})
+                unlisted = join_null_safe(dated, listed, dated.columns, "left_anti")
+                self._table.append(self._table.balanced(unlisted))
+        counts = Counter()
+        for _, reason, count in kinds:
+            counts[reason] += count
+        log_counts(counts, what, self.folder)
+
+
+def set_aside(rows: DataFrame, what: str, table: GrowingTable, delivery: str) -> None:
+    """Quarantine rows that may repeat, with their ``reason``. A repeated delivery adds nothing."""
+    table.append(table.balanced(rows), delivery)
+    counts = table.read_delivery(delivery).groupBy("reason").count().collect()
+    log_counts(dict(counts), what, table.folder)
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name for a delivery that depends on its rows, but not on their order."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    return f"n{count}h{int(total or 0) % 2**64:016x}"

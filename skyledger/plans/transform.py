@@ -4,34 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean_readings
-from skyledger.operators.quality import broken_rules, judge_readings
+from skyledger.operators.quality import broken_rules, quality_gate
 from skyledger.operators.summary import daily_summary
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import RunOutcome, log_outcomes
-from skyledger.storage.scratch import materialize, scratch_folder
 
 
 def transform_runs(lake: Lake, staged: DataFrame) -> list[RunOutcome]:
     """Clean every run of ``staged`` on its own, and write those that pass the quality gate.
 
-    All runs go through the same few Spark jobs, whether there is one or a backlog of thousands.
+    The gate reads only the columns that it judges, and the readings are written once. All runs go
+    through the same few Spark jobs, whether there is one or a backlog of thousands.
     """
-    with scratch_folder(lake.spark, "transform") as scratch:
-        readings = materialize(clean_readings(staged, within=["run_id"]), scratch)
-        verdicts = judge_readings(readings, staged.select("run_id"))
-        outcomes = log_verdicts(verdicts, lake.run_readings.folder.uri)
-        failed = [run.run_id for run in outcomes if not run.passed]
-        write_curated(lake, readings.where(~F.col("run_id").isin(*failed)))
+    readings, summaries = lake.run_readings, lake.run_summaries
+    outcomes = log_verdicts(quality_gate(staged), readings.folder.uri)
+    passing = staged.where(~F.col("run_id").isin(*[r.run_id for r in outcomes if not r.passed]))
+    readings.replace_partitions(readings.balanced(clean_readings(passing, within=["run_id"])))
+    written = readings.read(run.run_id for run in outcomes if run.passed)
+    summaries.replace_partitions(summaries.balanced(daily_summary(written, within=["run_id"])))
     return outcomes
 
 
-def write_curated(lake: Lake, readings: DataFrame) -> None:
-    """Replace the readings and the summary of each run in ``readings``, and of no other run."""
-    summaries = daily_summary(readings, within=["run_id"])
-    lake.run_readings.replace_partitions(lake.run_readings.balanced(readings))
-    lake.run_summaries.replace_partitions(lake.run_summaries.balanced(summaries))
-
-
 def log_verdicts(verdicts: DataFrame, destination: str) -> list[RunOutcome]:
     """Log the quality gate's verdict on each run, naming the rules that a failed one breaks."""
     passed = F.col("passed")

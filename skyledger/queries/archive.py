@@ -7,14 +7,13 @@ from skyledger.functions import weather
 from skyledger.operators import flatten
 from skyledger.plans.compaction import compact_files
 from skyledger.plans.lake import COMPACTED_RECORD, Lake
-from skyledger.plans.reports import report
 from skyledger.plans.store import flatten_or_set_aside, stage_files
 from skyledger.schemas import OBSERVATION
 from skyledger.settings import MirrorSettings
 from skyledger.sinks.mirror import mirror_array_files
 from skyledger.sources.archive import files_without_records, inspect_files, split_records
 from skyledger.sources.datasets import read_dataset
-from skyledger.storage.scratch import session_folder
+from skyledger.storage.scratch import materialize, session_folder
 
 
 def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +23,9 @@ def read_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing else; a file that is not one valid array gives no rows.
     """
     files = read_dataset(spark, data_dir, "raw_files")
-    lake = Lake.temporary(spark)
-    report(files_without_records(files), "files without records", lake.refused_batches)
-    records = flatten.decode_records(split_records(files, OBSERVATION))
-    return records.select("file_path", "record_index", *OBSERVATION.names)
+    records = materialize(flatten.decode_records(split_records(files, OBSERVATION)))
+    Lake.temporary(spark).refused_batches.add(files_without_records(records), "files left out")
+    return records.where("is_object").select("file_path", "record_index", *OBSERVATION.names)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +36,7 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     quarantine = Lake.temporary(spark).rejected_records
     inspected = inspect_files(read_dataset(spark, data_dir, "raw_files"))
-    report(inspected.where(F.col("reason").isNotNull()), "rejected records", quarantine)
+    quarantine.add(inspected.where(F.col("reason").isNotNull()), "rejected records")
     return quarantine.read().select(F.col("batch").alias("file_path"), "record_index", "reason")
 
 

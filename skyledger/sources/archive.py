@@ -14,12 +14,12 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.json_values import element_texts, parse_array, parse_object, shaped
 from skyledger.functions.times import RUN_ID_FORMAT
-from skyledger.operators.flatten import FLATTENED_PART, flatten_records
+from skyledger.operators.flatten import FLATTENED_PART, flatten_each, flatten_records
 from skyledger.schemas import TEXT, struct
+from skyledger.session import built_once
 from skyledger.storage.folders import Location
-from skyledger.storage.tables import no_rows, partition_folders
+from skyledger.storage.tables import WHOLE_FILE, partition_folders
 
-_WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
 _RECORDS_PER_FILE = 100_000
 
 
@@ -30,7 +30,7 @@ def read_array_files(root: Location, streaming: bool = False) -> DataFrame:
     if streaming:
         # By default a stream ignores a file that is a week older than the newest one it has seen.
         options["maxFileAge"] = "36500d"
-    files = reader.format("binaryFile").schema(_WHOLE_FILE).options(**options).load(root.uri)
+    files = reader.format("binaryFile").schema(WHOLE_FILE).options(**options).load(root.uri)
     return files.select(
         _path_below(root).alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
@@ -51,20 +51,13 @@ def split_records(
     arrays = {"record": F.transform(parsed, lambda e: shaped(e, schema)) if schema else parsed}
     if with_payload:
         arrays["payload"] = element_texts(text, parsed)
-    carried = [name for name in files.columns if name != "file_text"]
-    return (
-        files.withColumn("parsed", parse_array(text))
-        .withColumns(arrays | {"records": F.array_size(parsed)})
-        .select(*carried, "records", F.arrays_zip(*arrays).alias("elements"))
-        .select(*carried, "records", F.posexplode_outer("elements").alias("record_index", "item"))
-        .select(*carried, "records", "record_index", "item.*")
-    )
+    return _one_row_each(files.withColumn("parsed", parse_array(text)), arrays)
 
 
-def files_without_records(files: DataFrame) -> DataFrame:
-    """Such files as ``batch``, with the ``reason`` ``unreadable_file`` or ``empty_file``."""
+def files_without_records(records: DataFrame) -> DataFrame:
+    """Of split records, such files as ``batch``, with ``unreadable_file`` or ``empty_file``."""
     reason = F.when(F.col("records") == 0, "empty_file").otherwise("unreadable_file")
-    without = split_records(files).where("record_index IS NULL")
+    without = records.where("record_index IS NULL")
     return without.select(F.col("file_path").alias("batch"), reason.alias("reason"))
 
 
@@ -73,14 +66,16 @@ def inspect_files(files: DataFrame) -> DataFrame:
 
     A row has ``batch``, ``landed_at``, ``record_index``, the flat columns and, if it is rejected, a
     ``reason`` and its JSON as ``payload``. An unreadable or empty file has one row with a null
-    index, the former with the reason ``unreadable_file``.
+    index, the former with the reason ``unreadable_file``. Only a file with a rejected record is
+    read again, for that record's own text.
     """
-    flat = flatten_records(split_records(files, FLATTENED_PART, with_payload=True))
-    reason = F.when(F.col("records").isNull(), "unreadable_file").when(
-        F.col("records") > 0, F.col("reason")
-    )
-    judged = flat.withColumn("reason", reason).drop("records")
-    return _keep_rejected_payloads(judged.withColumnRenamed("file_path", "batch"))
+    parsed, shapes, judged, payloads = _inspection()
+    files = files.withColumn("parsed", parsed).withColumn("shapes", shapes)
+    files = files.withColumn("judged", judged).drop("shapes")
+    records = _one_row_each(files, {"judged": F.col("judged"), "payload": payloads})
+    reason = F.when(F.col("records").isNull(), "unreadable_file").otherwise(F.col("judged.reason"))
+    flat = records.select("*", "judged.flat.*", reason.alias("reason")).drop("records", "judged")
+    return _keep_rejected_payloads(flat.withColumnRenamed("file_path", "batch"))
 
 
 def inspect_payloads(records: DataFrame) -> DataFrame:
@@ -129,29 +124,56 @@ class RunArchive:
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """``run_id`` and ``payload`` of every archived record, or of the given runs."""
-        spark = self.folder.spark
-        paths = [folder.uri for folder in self.runs(run_ids).values()]
-        if not paths:
-            return no_rows(spark, struct(run_id=TEXT, payload=TEXT))
-        reader = spark.read.schema(struct(payload=TEXT, run_id=TEXT))
-        return reader.option("basePath", self.folder.uri).text(paths).select("run_id", "payload")
+        return self._text(run_ids, whole_files=False).select("run_id", "payload")
 
     def files(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """``file_path`` below the archive's root and binary ``content`` of the runs' files."""
         paths = [folder.uri for folder in self.runs(run_ids).values()]
-        files = self.folder.spark.read.format("binaryFile").schema(_WHOLE_FILE).load(paths)
+        files = self.folder.spark.read.format("binaryFile").schema(WHOLE_FILE).load(paths)
         return files.select(_path_below(self.folder).alias("file_path"), "content")
 
     def inspect(self, run_ids: Iterable[str] | None = None) -> DataFrame:
-        """Like :func:`inspect_files`, with each run as a ``batch`` that landed when it started."""
-        records = self.read(run_ids).select(
+        """Like :func:`inspect_files`, with each run as a ``batch`` that landed when it started.
+
+        ``record_index`` counts the lines of the run's file ``file_name``.
+        """
+        files = self._text(run_ids, whole_files=True).select(
             F.col("run_id").alias("batch"),
             F.try_to_timestamp("run_id", F.lit(RUN_ID_FORMAT)).alias("landed_at"),
-            # Every line is a document of one record.
-            F.lit(0).alias("record_index"),
-            "payload",
+            "_metadata.file_name",
+            F.split("payload", "\n").alias("lines"),
         )
-        return inspect_payloads(records)
+        records = files.select("*", F.posexplode("lines").alias("record_index", "payload"))
+        return inspect_payloads(records.drop("lines").where(F.col("payload") != ""))
+
+    def _text(self, run_ids: Iterable[str] | None, whole_files: bool) -> DataFrame:
+        paths = [folder.uri for folder in self.runs(run_ids).values()]
+        reader = self.folder.spark.read.schema(struct(payload=TEXT, run_id=TEXT))
+        if not paths:
+            return reader.parquet().limit(0)
+        return reader.option("basePath", self.folder.uri).text(paths, wholetext=whole_files)
+
+
+@built_once
+def _inspection() -> tuple[Column, Column, Column, Column]:
+    text, parsed = F.col("file_text"), F.col("parsed")
+    has_reject = F.exists("judged", lambda record: record["reason"].isNotNull())
+    return (
+        parse_array(text),
+        F.transform(parsed, lambda element: shaped(element, FLATTENED_PART)),
+        flatten_each(F.col("shapes")),
+        F.when(has_reject, element_texts(text, parsed)).otherwise(F.array()),
+    )
+
+
+def _one_row_each(files: DataFrame, arrays: dict[str, Column]) -> DataFrame:
+    carried = [name for name in files.columns if name not in ("file_text", "parsed", *arrays)]
+    return (
+        files.withColumns(arrays | {"records": F.array_size("parsed")})
+        .select(*carried, "records", F.arrays_zip(*arrays).alias("elements"))
+        .select(*carried, "records", F.posexplode_outer("elements").alias("record_index", "item"))
+        .select(*carried, "records", "record_index", "item.*")
+    )
 
 
 def _keep_rejected_payloads(flat: DataFrame) -> DataFrame:

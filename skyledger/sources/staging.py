@@ -16,6 +16,7 @@ from pyspark.sql.types import FractionalType, IntegralType, StructField, StructT
 from skyledger.schemas import FLAT, TEXT, struct
 from skyledger.session import ship_with_tasks
 from skyledger.storage.folders import Location
+from skyledger.storage.scratch import materialize, scratch_folder
 from skyledger.storage.tables import no_rows
 from skyledger.storage.task_files import TaskFiles
 
@@ -29,15 +30,26 @@ _RUN_FILE = r".*/weather_([0-9]{8}_[0-9]{6})\.parquet"
 def read_drifted_staging(root: Location, schema: StructType = FLAT) -> DataFrame:
     """All Parquet files below ``root`` as one table of ``run_id``, from the path, and ``schema``.
 
-    Executors read the footers. Only file names come back, as they do for any Spark scan.
+    Executors read the footers. A run whose files share a layout comes back as one folder name.
     """
     spark = root.spark
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
     files = spark.read.format("binaryFile").options(**options).load(root.uri).select("path")
-    described = files.mapInArrow(_read_layouts, "path string, layout string").toArrow()
-    paths_by_layout = described.group_by("layout").aggregate([("path", "list")])["path_list"]
-
-    scans = [_declared(spark.read.parquet(*paths), schema) for paths in paths_by_layout.to_pylist()]
+    run_folder = F.nullif(F.regexp_extract("path", "^(.*?/run_id=[^/]*)/", 1), F.lit(""))
+    is_below_root = F.length(run_folder) >= len(root.qualified())
+    with scratch_folder(spark, "layouts") as scratch:
+        described = files.mapInArrow(_read_layouts, "path string, layout string").select(
+            "path",
+            F.xxhash64("layout").alias("layout"),
+            F.when(is_below_root, run_folder).otherwise(F.col("path")).alias("run"),
+        )
+        described = materialize(described, scratch)
+        runs = described.groupBy("run").agg((F.min("layout") == F.max("layout")).alias("is_alike"))
+        scanned = F.when(F.col("is_alike"), F.col("run")).otherwise(F.col("path"))
+        layouts = described.join(runs, "run").groupBy("layout").agg(F.collect_set(scanned)).collect()
+
+    reader = spark.read.options(**options)
+    scans = [_declared(reader.parquet(*paths), schema) for _, paths in layouts]
     return reduce(DataFrame.unionByName, scans, no_rows(spark, struct(struct(run_id=TEXT), schema)))
 
 

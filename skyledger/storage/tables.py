@@ -6,12 +6,15 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.storage.folders import Location
 
+# The columns of Spark's ``binaryFile`` source.
+WHOLE_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 # How Spark names a partition's folder: the name for null, and the characters that it escapes.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
@@ -84,12 +87,33 @@ class Table:
         """Whether nothing has been written. Only names are looked at."""
         return all(name.startswith(("_", ".")) for name in self.folder.names())
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Iterable | None = None, **options: str) -> DataFrame:
         """All rows, or those of some partition values. Other partitions are not even listed."""
         if partitions is None:
-            return self._read_folders([] if self.is_empty() else [self.folder])
+            return self._read_folders([] if self.is_empty() else [self.folder], **options)
         chosen = partition_folders(self.folder, self.partition_column, partitions)
-        return self._read_folders(list(chosen.values()))
+        return self._read_folders(list(chosen.values()), **options)
+
+    def files(self) -> DataFrame:
+        """``path``, ``length`` and partition value of each data file. None of them is opened."""
+        listing = StructType.fromDDL(WHOLE_FILE).add(self.schema[self.partition_column])
+        if self.is_empty():
+            return no_rows(self.folder.spark, listing).drop("content")
+        reader = self.folder.spark.read.format("binaryFile").schema(listing)
+        return reader.load(self.folder.uri).drop("content")
+
+    def replace_partition(self, value: object, rows: DataFrame, **subfolders: str) -> None:
+        """Make ``rows``, which may be none, the whole content of one partition."""
+        self.create()
+        (
+            as_declared(rows, self.schema)
+            .drop(self.partition_column)
+            .withColumns({name: F.lit(label) for name, label in subfolders.items()})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*subfolders)
+            .parquet((self.folder / f"{self.partition_column}={_folder_name(value)}").uri)
+        )
 
     def balanced(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for few, evenly sized files: small partitions merge and large ones split."""
@@ -98,14 +122,14 @@ class Table:
     def _partition_columns(self) -> list[str]:
         return [self.partition_column] if self.partition_column else []
 
-    def _read_folders(self, folders: list[Location]) -> DataFrame:
+    def _read_folders(self, folders: list[Location], **options: str) -> DataFrame:
         spark = self.folder.spark
         if not folders:
             return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.uri)
+        reader = spark.read.schema(self.schema).options(basePath=self.folder.uri, **options)
         return as_declared(reader.parquet(*[folder.uri for folder in folders]), self.schema)
 
-    def _write(self, rows: DataFrame, whole_table: bool, **subfolders: str) -> None:
+    def _write(self, rows: DataFrame, whole_table: bool, **subfolders: str | Column) -> None:
         self.create()
         (
             as_declared(rows, self.schema)
@@ -130,18 +154,21 @@ class DerivedTable(Table):
 
 
 class GrowingTable(Table):
-    """A table that is added to, without its stored files ever being rewritten.
+    """A table that is added to, without an append ever rewriting a stored file.
 
     Every append is a delivery with subfolders of its own. Spark then stages it in a private folder
     and moves each subfolder into place whole. A plain append would share ``_temporary`` with
     earlier jobs and could publish what a killed one had left there.
     """
 
-    def append(self, rows: DataFrame, delivery: str | None = None) -> str:
-        """Add rows and return their delivery's name. Repeating a named delivery adds nothing."""
-        delivery = delivery or _new_delivery()
-        self._write(rows, whole_table=False, delivery=delivery)
-        return delivery
+    def append(self, rows: DataFrame, delivery: str | Column | None = None) -> None:
+        """Add rows. Repeating a named delivery adds nothing; a column names each row's own."""
+        named = _new_delivery() if delivery is None else delivery
+        self._write(rows, whole_table=False, delivery=named)
+
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows`` the one delivery of a partition."""
+        super().replace_partition(value, rows, delivery=_new_delivery())
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows of one delivery to a table without partitions."""

@@ -11,7 +11,8 @@ import pytest
 from skyledger import schemas
 from skyledger.plans.compaction import compact_files
 from skyledger.plans.extract import extract_runs
-from skyledger.plans.store import flatten_or_set_aside, stage_files
+from skyledger.plans.lake import REJECTED_RECORD
+from skyledger.plans.store import flatten_or_set_aside, stage_files, store_runs
 from skyledger.settings import NO_MIRROR, MirrorSettings
 from skyledger.sinks.mirror import mirror_array_files
 from skyledger.sources.archive import read_array_files
@@ -51,6 +52,24 @@ def test_the_stamp_is_all_that_changes_in_an_archived_body(lake):
     ]
 
 
+def test_replacing_a_stale_stamp_respells_nothing_else(lake):
+    members = ['"main":{"humidity":55.0, "_extracted_at":1e400}', r' "note":"},\"[" ']
+    extract(lake, response(0, body=f'{{{members[0]},"_extracted_at":[1,{{}}],{members[1]}}}'))
+    stamp = '"_extracted_at":"2026-01-01T00:00:00"'
+    assert values(lake.archive.read(), "payload") == [("{" + ",".join([*members, stamp]) + "}",)]
+
+
+def test_a_rejected_record_of_a_run_is_found_by_its_file_and_line(lake, tmp_path):
+    bodies = [answer(), answer(wind={}), answer(), answer(humidity=1.5), answer(wind={})]
+    extract(lake, *[response(0, body=body) for body in bodies])
+    (outcome,) = store_runs(lake, [RUN])
+    rejected = lake.rejected_records.read().orderBy("record_index").collect()
+    assert len(rejected) == 3 and outcome.detail == f"bad_record: {rejected[0].reason}"
+    for row in rejected:
+        file = tmp_path / "lake" / "archive" / f"run_id={RUN}" / row.file_name
+        assert file.read_text().splitlines()[row.record_index] == row.payload
+
+
 def test_an_archived_run_is_never_overwritten(lake, tmp_path):
     run_folder = tmp_path / "lake" / "archive" / f"run_id={RUN}"
     extract(lake, response(0))
@@ -126,6 +145,29 @@ def test_observations_that_lack_a_part_are_set_aside_once(spark, lake):
     assert set_aside == [("B", "missing_weather"), ("C", "missing_sys")]
 
 
+def test_two_deliveries_of_one_run_lose_no_row(spark, lake):
+    first = [observation("A"), observation("B", weather=[]), observation("B", weather=[])]
+    second = [observation("B", weather=[]), observation("C", weather=[])]
+    for rows in (first, second, first[::-1]):
+        flatten_or_set_aside(lake, frame(spark, rows, schemas.RAW_OBSERVATION))
+    assert values(lake.unflattenable.read(), "name") == [("B",)] * 3 + [("C",)]
+
+
+def test_a_report_takes_new_rows_of_a_known_batch_and_reads_no_other_date(spark, lake, tmp_path):
+    def report(batch, *indexes):
+        rows = [{"batch": batch, "record_index": index, "reason": "name"} for index in indexes]
+        lake.rejected_records.add(frame(spark, rows, REJECTED_RECORD), "rejected records")
+
+    report("20250101_000000", 0)
+    (old_file,) = (tmp_path / "lake" / "reports").rglob("*.parquet")
+    content = old_file.read_bytes()
+    old_file.write_bytes(b"unreadable on purpose")
+    report(RUN, 1)
+    report(RUN, 1, 2)
+    old_file.write_bytes(content)
+    assert values(lake.rejected_records.read(), "record_index") == [(0,), (1,), (2,)]
+
+
 def test_compaction_packs_a_day_into_one_file_and_can_be_repeated(spark, lake, tmp_path):
     hourly = [archive_file(f"{hour}.json", [record(hour=hour)], landed=hour) for hour in range(48)]
     for _ in range(2):
@@ -139,6 +181,8 @@ def test_staged_files_with_drifted_types_read_as_one_table(spark, tmp_path):
     stored = {
         f"weather_{RUN}.parquet": {"temp_c": [20], "wind_deg": [90]},
         "run_id=by hand%3A 2/part.parquet": {"temp_c": [1.5, 2.5], "wind_deg": [45.0, math.nan]},
+        "run_id=mixed/a.parquet": {"temp_c": [4], "wind_deg": [1]},
+        "run_id=mixed/b.parquet": {"temp_c": [4.5], "wind_deg": [2.0]},
         "elsewhere.parquet": {"temp_c": [3.5], "wind_deg": [None]},
     }
     for name, columns in stored.items():
@@ -151,5 +195,7 @@ def test_staged_files_with_drifted_types_read_as_one_table(spark, tmp_path):
         (1.5, 45, "by hand: 2"),
         (2.5, None, "by hand: 2"),
         (3.5, None, None),
+        (4.0, 1, "mixed"),
+        (4.5, 2, "mixed"),
         (20.0, 90, RUN),
     ]
