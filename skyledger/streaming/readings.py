@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger import schemas
 from skyledger.operators import cleaning
-from skyledger.operators.flatten import flatten_observations, unflattenable
+from skyledger.operators.flatten import flatten_or_keep
 from skyledger.operators.keys import keep_greatest
 from skyledger.operators.summary import daily_summary
 from skyledger.schemas import FLAT, PLACE, TEXT, TIMESTAMP, VALUE_COLUMNS, struct
 from skyledger.sinks.serving import not_yet_stored, touched_dates
 from skyledger.storage.folders import Location
+from skyledger.storage.scratch import materialize, scratch_folder
 from skyledger.storage.tables import DerivedTable, GrowingTable, SnapshotTable
 from skyledger.streaming.job import StreamJob
 
@@ -57,11 +58,15 @@ class DailySummaryStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         delivery = f"batch{batch_id}"
-        self.set_aside.append(self.set_aside.balanced(unflattenable(batch)), delivery)
-        flat = flatten_observations(batch)
-        self.candidates.append(self.candidates.balanced(cleaning.clean_readings(flat)), delivery)
+        with scratch_folder(self.folder.spark, "batch") as scratch:
+            rows = materialize(flatten_or_keep(batch), scratch)
+            unusable = rows.where("reason IS NOT NULL").select("observation.*", "reason")
+            self.set_aside.append(self.set_aside.balanced(unusable), delivery)
+            flat = cleaning.drop_incomplete(rows.where("reason IS NULL").select(*FLAT.names))
+            arrived = cleaning.clean_readings(flat)
+            self.candidates.append(self.candidates.balanced(arrived), delivery)
+            dates = touched_dates(cleaning.enrich(cleaning.normalize(flat)))
 
-        dates = touched_dates(cleaning.enrich(cleaning.normalize(flat)))
         readings = cleaning.dedup_readings(self.candidates.read(dates))
         days = daily_summary(cleaning.enrich(readings))
         self.summary.replace_partitions(self.summary.balanced(days))

@@ -12,7 +12,8 @@ from skyledger.operators.sequences import running_count
 from skyledger.schemas import DATE, DOUBLE, LONG, PLACE, TEXT, TIMESTAMP, struct
 from skyledger.sinks.serving import touched_dates
 from skyledger.storage.folders import Location
-from skyledger.storage.tables import GrowingTable, SnapshotTable
+from skyledger.storage.scratch import materialize, scratch_folder
+from skyledger.storage.tables import DerivedTable, GrowingTable, SnapshotTable
 from skyledger.streaming.job import StreamJob
 
 _PLACE = struct(city=TEXT, country=TEXT)
@@ -29,13 +30,19 @@ class StrongWindEpisodeStream(StreamJob):
 
     An episode lasts while strong readings are at most ``max_gap`` apart. The strong rows are kept
     by date, to tell a new instant from a repeat; a late one may join two stored episodes into one.
+
+    Episodes are stored by the date on which they end, and only dates that change are rewritten.
+    Their new rows are published as ``changes`` first, so that a repeated batch copies those again
+    rather than counting its readings twice.
     """
 
     def __init__(self, folder: Location, max_gap: timedelta = 2 * HOUR) -> None:
         super().__init__(folder)
         self.max_gap = max_gap
         self.sightings = GrowingTable(folder / "sightings", _SIGHTING, "ingested_date")
-        self.episodes = SnapshotTable(folder / "episodes", EPISODE)
+        dated = struct(EPISODE, ingested_date=DATE)
+        self.changes = SnapshotTable(folder / "changes", dated)
+        self.episodes = DerivedTable(folder / "episodes", dated, "ingested_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         speed, time = F.col("wind_speed"), F.col("extracted_at")
@@ -50,14 +57,28 @@ class StrongWindEpisodeStream(StreamJob):
         dates = touched_dates(batch)
         if not dates:
             return
-        stored = self.episodes.read()
-        in_reach = F.col("ended_at") >= F.lit(min(dates)).cast("timestamp") - self.max_gap
-        pieces = self._pieces(self.sightings.read(dates), batch_id)
-        merged = self._merged(pieces.unionByName(stored.where(in_reach)))
-        self.episodes.publish(merged.unionByName(stored.where(~in_reach)), batch_id)
+        if self.changes.version() < batch_id:
+            with scratch_folder(self.folder.spark, "episodes") as scratch:
+                self.changes.publish(self._changed_dates(dates, batch_id, scratch), batch_id)
+        self.episodes.replace_partitions(self.episodes.balanced(self.changes.read()))
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self._stored().drop("ingested_date")
+
+    def _stored(self) -> DataFrame:
+        return self.episodes.read().where(F.col("readings").isNotNull())
+
+    def _changed_dates(self, dates: list[str], batch_id: int, scratch: Location) -> DataFrame:
+        """All episodes of the dates that change. Each gets a blank row too, in case none stays."""
+        earliest = F.lit(min(dates)).cast("timestamp") - self.max_gap
+        stored = self._stored().where(F.col("ingested_date") >= earliest.cast("date"))
+        pieces = self._pieces(self.sightings.read(dates), batch_id)
+        merged = self._merged(pieces.unionByName(stored.drop("ingested_date")))
+        merged = materialize(merged.withColumn("ingested_date", F.to_date("ended_at")), scratch)
+        differing = merged.unionByName(stored).groupBy(*merged.columns).count().where("count = 1")
+        changed = differing.select("ingested_date").distinct()
+        rows = merged.join(changed, "ingested_date", "left_semi")
+        return rows.unionByName(changed, allowMissingColumns=True)
 
     def _pieces(self, sightings: DataFrame, batch_id: int) -> DataFrame:
         """The batch's instants as pieces of episodes, counting only those not seen before.

@@ -20,7 +20,7 @@ from skyledger.streaming.readings import (
     DailySummaryStream,
 )
 from skyledger.streaming.wind_episodes import StrongWindEpisodeStream
-from tests.compare import assert_same_rows, run_sql, values
+from tests.compare import assert_same_rows, files_below, run_sql, values
 from tests.faults import stopping
 from tests.rows import arrow_table, at, staged_row
 
@@ -144,3 +144,20 @@ def test_a_late_row_bridges_two_episodes_across_midnight(spark, folder, tmp_path
         ("A", "XX", at(3), at(3), 1, 16.0),
         ("A", "XX", at(22), at(26), 3, 30.0),
     ]
+
+
+def test_a_late_gust_rewrites_only_the_dates_whose_episodes_change(spark, folder, tmp_path):
+    def other_dates():
+        episodes = tmp_path / "out" / "episodes"
+        return [files_below(episodes / f"ingested_date=2026-01-0{day}") for day in (1, 9)]
+
+    feed, job = Feed(spark, tmp_path, "staged_observations"), StrongWindEpisodeStream(folder)
+    feed.deliver([staged_row(hour=hour, wind_speed=16.0) for hour in (0, 71, 200)])
+    job.catch_up(feed.stream)
+    before = other_dates()
+    feed.deliver([staged_row(hour=72, wind_speed=16.0)])
+    with stopping(DerivedTable, "replace_partitions", after=True):
+        job.catch_up(feed.stream)
+    episodes = values(job.catch_up(feed.stream), "started_at", "readings")
+    assert episodes == [(at(0), 1), (at(71), 2), (at(200), 1)]
+    assert all(before) and other_dates() == before
