@@ -1,43 +1,48 @@
 """Checking each place's temperature against the exact median of the places around it.
 
 Pairing every place with every neighbour is quadratic in a crowded region. So the places of one hour
-in one small cube form a *patch*, whose surroundings are looked up once:
+in one cube form a *patch*, whose surroundings are looked up once:
 
 * the *core* is in reach of the whole patch, and matters only as counts per temperature;
 * the *rim* is in reach of part of it, and is all that is tested place by place.
 
 A snapshot is near a bounded number of patches, and only a few of the core's temperatures can be
-anybody's median. A city full of stations thus costs about as much as the same stations spread out.
+anybody's median. A crowded patch is halved along each axis, again and again. Each part inherits the
+core and sorts out the rim, which thereby halves. For n places in one region that makes about
+n * sqrt(n) distance tests instead of n * n, spread over many small patches.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import geo
 from skyledger.functions.times import hour_start
-from skyledger.storage.scratch import materialize
+from skyledger.storage.scratch import materialize, session_folder
 
-_PATCH_KM = 3
-# A search cube with more patches than this in an hour is shared among several tasks.
-_PATCHES_PER_TASK = 64
+# The sides of the patches, from 16 km down to 16 m.
+_PATCH_KM, *_FINER_PATCHES_KM = (16 / 2**halvings for halvings in range(11))
 
 _PATCH = ["hour", "patch"]
 
 
 def neighbour_temperature_check(
-    snapshots: DataFrame, radius_km: float = 50, min_neighbours: int = 3, tolerance: int = 5
+    snapshots: DataFrame,
+    radius_km: float = 50,
+    min_neighbours: int = 3,
+    tolerance: int = 5,
+    crowd: int = 48,
 ) -> DataFrame:
     """Per snapshot: its neighbours in that hour, their median, and whether it is too far from that.
 
-    The last two are null with fewer than ``min_neighbours``.
+    The last two are null with fewer than ``min_neighbours``. A patch with more than ``crowd``
+    places is divided, which changes the cost but not the result.
     """
-    chord = geo.chord_km(radius_km)
-    located = snapshots.withColumn("position", geo.point(F.col("lat"), F.col("lon")))
-    patch = geo.CubeGrid(_PATCH_KM).cube_of(F.col("position")).alias("patch")
-    snapshots = materialize(located.select("place_id", "hour", "temp_c", "position", patch))
-    middles = _middle_values(snapshots, _condensed(_surroundings(snapshots, chord)), chord)
+    position = geo.point(F.col("lat"), F.col("lon")).alias("position")
+    places = snapshots.select("place_id", "hour", "temp_c", position)
+    middles = _middles_by_patch(places, geo.chord_km(radius_km), crowd)
 
     # The surroundings include the place itself; without it, the values above it move down a rank.
     own, neighbours = F.col("temp_c"), F.col("size") - 1
@@ -60,46 +65,68 @@ def neighbour_temperature_check(
     )
 
 
-def _surroundings(snapshots: DataFrame, chord: float) -> DataFrame:
-    """Per patch, the ``count`` of snapshots in reach at each ``level`` and ``rim`` position."""
-    grid = geo.CubeGrid(2 * chord)
-    patches = (
-        snapshots.groupBy(*_PATCH)
-        .agg(geo.bounding_box(F.col("position")).alias("box"))
-        .withColumn("cube", grid.cube_of(F.col("box.low")))
-    )
-    spot = geo.box_of(F.col("position"))
-    cubes = grid.cubes_near(spot, chord + _PATCH_KM)
-    level = F.col("temp_c").alias("level")
-    sources = snapshots.select("hour", "position", level, F.explode(cubes).alias("cube"))
-
-    search = ["hour", "cube"]
-    shares = F.ceil(F.count(F.lit(1)) / _PATCHES_PER_TASK).alias("shares")
-    crowded = materialize(patches.groupBy(*search).agg(shares).where(F.col("shares") > 1))
-    shares = F.coalesce("shares", F.lit(1))
-    patches = patches.join(crowded, search, "left").withColumn(
-        "share", F.pmod(F.xxhash64("patch"), shares)
-    )
-    sources = sources.join(crowded, search, "left").withColumn(
-        "share", F.explode(F.sequence(F.lit(0), shares - 1))
+def _middles_by_patch(places: DataFrame, chord: float, crowd: int) -> DataFrame:
+    """Settle the patches that are not crowded, and divide the others, until none is left."""
+    scratch, position = session_folder(places.sparkSession, "neighbours"), F.col("position")
+
+    def in_patches(rows: DataFrame, side_km: float) -> DataFrame:
+        patch = geo.CubeGrid(side_km).cube_of(position)
+        return materialize(rows.withColumn("patch", patch), scratch)
+
+    def described(rows: DataFrame, *key: str) -> DataFrame:
+        box = geo.bounding_box(position)
+        is_crowded = (F.count("*") > crowd) & (box["low"] != box["high"])
+        boxes = rows.groupBy(*key).agg(box.alias("box"), is_crowded.alias("is_crowded"))
+        return materialize(boxes, scratch)
+
+    places = in_patches(places, _PATCH_KM)
+    patches = described(places, *_PATCH)
+    surroundings, settled = _surroundings(_nearby(places, patches, chord), chord), []
+    for side_km in _FINER_PATCHES_KM:
+        crowded = patches.where("is_crowded")
+        if crowded.isEmpty():
+            break
+        surroundings = materialize(surroundings, scratch)
+        calm = [rows.join(crowded, _PATCH, "left_anti") for rows in (places, surroundings)]
+        settled.append(_middle_values(*calm, chord))
+
+        places = places.join(crowded, _PATCH, "left_semi").withColumn("parent", F.col("patch"))
+        places = in_patches(places, side_km)
+        patches = described(places, "parent", *_PATCH)
+        inherited = surroundings.withColumnRenamed("patch", "parent")
+        surroundings = _surroundings(inherited.join(patches, ["hour", "parent"]), chord)
+    return reduce(DataFrame.unionByName, settled, _middle_values(places, surroundings, chord))
+
+
+def _nearby(places: DataFrame, patches: DataFrame, chord: float) -> DataFrame:
+    """Each patch with the places of its wider region, all of them as its rim."""
+    grid, position = geo.CubeGrid(2 * chord), F.col("position")
+    cubes = grid.cubes_near(geo.box_of(position), chord + _PATCH_KM)
+    sources = places.select(
+        "hour",
+        F.explode(cubes).alias("cube"),
+        F.col("temp_c").alias("level"),
+        position.alias("rim"),
+        F.lit(1).alias("count"),
     )
+    patches = patches.withColumn("cube", grid.cube_of(F.col("box.low")))
+    return sources.join(patches, ["hour", "cube"])
 
-    rim_position = F.when(~geo.wholly_within(F.col("box"), spot, chord), F.col("position"))
-    return (
-        sources.join(patches.hint("shuffle_hash"), [*search, "share"])
-        .where(geo.partly_within(F.col("box"), spot, chord))
-        .groupBy(*search, "share", "patch", "level", rim_position.alias("rim"))
-        .count()
-    )
+
+def _surroundings(candidates: DataFrame, chord: float) -> DataFrame:
+    """Per patch, the ``count`` of snapshots in reach at each ``level`` and ``rim`` position."""
+    rim, box = F.col("rim"), F.col("box")
+    in_reach = candidates.where(rim.isNull() | geo.partly_within(box, geo.box_of(rim), chord))
+    still_rim = F.when(~geo.wholly_within(box, geo.box_of(rim), chord), rim).alias("rim")
+    counts = in_reach.groupBy(*_PATCH, "level", still_rim).agg(F.sum("count").alias("count"))
+    return _condensed(counts)
 
 
 def _condensed(surroundings: DataFrame) -> DataFrame:
     """Lump together the levels too low, or too high, to be a median whatever the rim adds."""
     count, in_core = F.col("count"), F.col("rim").isNull()
     core_count = F.when(in_core, count).otherwise(0)
-    # These keys begin with those of the join before, so its rows are not shuffled.
-    patch = ["hour", "cube", "share", "patch"]
-    ascending = Window.partitionBy(*patch).orderBy("level")
+    ascending = Window.partitionBy(*_PATCH).orderBy("level")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     core, everything = F.sum(core_count).over(whole), F.sum(count).over(whole)
     core_so_far = F.sum(core_count).over(ascending.rowsBetween(Window.unboundedPreceding, 0))
@@ -108,7 +135,7 @@ def _condensed(surroundings: DataFrame) -> DataFrame:
         .when(core_so_far - core_count >= F.floor(everything / 2) + 2, float("inf"))
         .otherwise(F.col("level"))
     )
-    lumped = surroundings.withColumn("level", level).groupBy(*patch, "level", "rim")
+    lumped = surroundings.withColumn("level", level).groupBy(*_PATCH, "level", "rim")
     return lumped.agg(F.sum(count).alias("count"))
 
 

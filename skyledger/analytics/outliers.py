@@ -94,7 +94,8 @@ def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     over_previous, over_next = rise_over("previous"), rise_over("next")
     is_peak = (over_previous > limit) & (over_next > limit)
     is_dip = (over_previous < -limit) & (over_next < -limit)
-    return where_neighbours(readings, "temp_c", is_peak | is_dip, slice_length)
+    spikes = where_neighbours(readings, "temp_c", is_peak | is_dip, slice_length)
+    return spikes.select(*readings.columns)
 
 
 def _stuck(readings: DataFrame, slice_length: timedelta) -> DataFrame:

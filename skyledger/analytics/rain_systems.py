@@ -2,10 +2,12 @@
 
 Places are never paired up within a crowd. The rainy places of one hour in one small cube are all
 within reach of each other, so they form a single *patch*, and the graph is one of patches. A patch
-has a bounded number of others near it, and one witness suffices to link two.
+has a bounded number of others near it, and one witness suffices to link two. Two crowded patches
+whose link is in doubt are divided until their facing parts are small or out of reach.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +17,16 @@ from skyledger.functions import geo
 from skyledger.functions.times import hour_start
 from skyledger.functions.weather import is_raining, primary_condition
 from skyledger.operators.components import connected_components
+from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, session_folder
 
 
-def rain_systems(observations: DataFrame, reach_km: float = 30) -> DataFrame:
+def rain_systems(observations: DataFrame, reach_km: float = 30, crowd: int = 32) -> DataFrame:
     """One row per system: its first and last hour, its first place, and its size.
 
     A cell is a place and an hour with rain. Cells at most ``reach_km`` apart, in the same or in
-    consecutive hours, belong to the same system.
+    consecutive hours, belong to the same system. No cell is compared with more than ``crowd``
+    others of one patch, which changes the cost but not the result.
     """
     scratch = session_folder(observations.sparkSession, "rain-systems")
     chord = geo.chord_km(reach_km)
@@ -34,7 +38,7 @@ def rain_systems(observations: DataFrame, reach_km: float = 30) -> DataFrame:
     patch = F.col("hour") * grid.count + grid.cube_of(F.col("position"))
     cells = materialize(located.withColumn("patch", patch).drop("lat", "lon"), scratch)
 
-    links = _links(cells, materialize(_patches_in_reach(cells, chord), scratch), chord)
+    links = _links(cells, chord, crowd, scratch)
     systems = connected_components(links, scratch).withColumnRenamed("node", "patch")
     system = F.coalesce("component", "patch")
     return _described(cells.join(systems, "patch", "left").withColumn("system", system))
@@ -54,47 +58,67 @@ def _described(cells: DataFrame) -> DataFrame:
     return systems.drop("system")
 
 
-def _patches_in_reach(cells: DataFrame, chord: float) -> DataFrame:
-    """Pairs ``(a, b)`` of patches that may be linked; ``certain`` if one cell of each proves it."""
+def _links(cells: DataFrame, chord: float, crowd: int, scratch: Location) -> DataFrame:
+    """The linked pairs ``(a, b)`` of patches, found by comparing their parts ``near`` and ``far``."""
+    spots = cells.select("hour", F.col("patch").alias("part"), "position")
+    pairs, links = _neighbouring_patches(_parts(spots, "hour"), chord), []
+    near, far = F.col("near"), F.col("far")
+    while True:
+        pairs = materialize(pairs.where(geo.partly_within(near["box"], far["box"], chord)), scratch)
+        certain = pairs.where(geo.is_within(near["witness"], far["witness"], chord)).select("a", "b")
+        doubtful = pairs.join(certain, ["a", "b"], "left_anti")
+        is_crowded = F.least(near["size"], far["size"]) > crowd
+        links += [certain, _proven(spots, doubtful.where(~is_crowded), chord)]
+        pairs = doubtful.where(is_crowded)
+        if pairs.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+
+        spots = materialize(_divided(spots, pairs), scratch)
+        parts = _parts(spots, "parent")
+        for side in ("near", "far"):
+            pairs = pairs.withColumn("parent", F.col(side)["part"]).drop(side)
+            pairs = pairs.join(parts.withColumnRenamed("whole", side), "parent").drop("parent")
+
+
+def _parts(spots: DataFrame, key: str) -> DataFrame:
     position = F.col("position")
-    patches = cells.groupBy("patch", "hour").agg(
-        geo.bounding_box(position).alias("box"), F.min(position).alias("witness")
-    )
-    whole = F.struct("patch", "box", "witness")
+    box, witness = geo.bounding_box(position).alias("box"), F.min(position).alias("witness")
+    whole = F.struct("part", box, witness, F.count("*").alias("size")).alias("whole")
+    return spots.groupBy(key, "part").agg(whole).drop("part")
+
+
+def _neighbouring_patches(patches: DataFrame, chord: float) -> DataFrame:
     # All of a patch is within one reach of its witness, so a partner is within two.
-    grid = geo.CubeGrid(4 * chord)
-    later = patches.select("hour", grid.cube_of(F.col("witness")).alias("cube"), whole.alias("b"))
-    cubes = grid.cubes_near(F.col("box"), 2 * chord)
+    grid, whole = geo.CubeGrid(4 * chord), F.col("whole")
+    later = patches.select("hour", grid.cube_of(whole["witness"]).alias("cube"), whole.alias("far"))
+    cubes = grid.cubes_near(whole["box"], 2 * chord)
     earlier = patches.withColumn("cube", F.explode(cubes)).select(
-        F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"), "cube", whole.alias("a")
-    )
-    a, b = F.col("a"), F.col("b")
-    return (
-        earlier.join(later.hint("shuffle_hash"), ["hour", "cube"])
-        .where((a["patch"] < b["patch"]) & geo.partly_within(a["box"], b["box"], chord))
-        .select(
-            a["patch"].alias("a"),
-            b["patch"].alias("b"),
-            geo.is_within(a["witness"], b["witness"], chord).alias("certain"),
-            a["box"].alias("box_a"),
-            b["box"].alias("box_b"),
-        )
+        F.explode(F.array("hour", F.col("hour") + 1)).alias("hour"), "cube", whole.alias("near")
     )
+    pairs = earlier.join(later.hint("shuffle_hash"), ["hour", "cube"])
+    return pairs.selectExpr("near.part AS a", "far.part AS b", "near", "far").where("a < b")
 
 
-def _links(cells: DataFrame, pairs: DataFrame, chord: float) -> DataFrame:
-    """The pairs that are linked. Where in doubt, only cells that face the other patch are tried."""
-    doubtful = pairs.where(~F.col("certain"))
+def _divided(spots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct positions in the pairs' parts, each now in one eighth of its part's box."""
+    boxes = pairs.select(F.inline(F.array("near", "far"))).select("part", "box").distinct()
+    at, low, high = F.col("position"), F.col("box.low"), F.col("box.high")
+    corner = [at[axis] - low[axis] > high[axis] - at[axis] for axis in geo.AXES]
+    eighth = F.xxhash64("part", *corner).alias("part")
+    return spots.join(boxes, "part").select(F.col("part").alias("parent"), eighth, at).distinct()
+
+
+def _proven(spots: DataFrame, pairs: DataFrame, chord: float) -> DataFrame:
+    """The pairs that some two positions link. Only those that face the other part are tried."""
+    pairs = pairs.withColumn("pair", F.struct("a", "b", F.array("near.part", "far.part")))
 
     def facing(side: str, other: str) -> DataFrame:
-        members = doubtful.join(cells.withColumnRenamed("patch", side), side)
-        in_reach = geo.partly_within(geo.box_of(F.col("position")), F.col(f"box_{other}"), chord)
-        position = F.col("position").alias(f"at_{side}")
-        return members.where(in_reach).select("a", "b", position).distinct()
-
-    near, far = facing("a", "b").alias("near"), facing("b", "a").alias("far")
-    same_pair = [F.col(f"near.{end}") == F.col(f"far.{end}") for end in "ab"]
-    is_link = geo.is_within(F.col("at_a"), F.col("at_b"), chord)
+        members = pairs.withColumn("part", F.col(side)["part"]).join(spots, "part")
+        in_reach = geo.partly_within(geo.box_of(F.col("position")), F.col(other)["box"], chord)
+        return members.where(in_reach).select("pair", "position").distinct().alias(side)
+
+    is_link = geo.is_within(F.col("near.position"), F.col("far.position"), chord)
+    same_pair = F.col("near.pair") == F.col("far.pair")
     # A semi join stops at a cell's first partner.
-    proven = near.join(far, [*same_pair, is_link], "left_semi")
-    return pairs.where("certain").select("a", "b").unionByName(proven.select("a", "b"))
+    proven = facing("near", "far").join(facing("far", "near"), [same_pair, is_link], "left_semi")
+    return proven.select("pair.a", "pair.b")

@@ -42,7 +42,7 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
     kind, at = F.col("kind"), F.col("at")
     so_far = Window.partitionBy(*PLACE, "slice").rowsBetween(Window.unboundedPreceding, 0)
     forwards, backwards = so_far.orderBy(at, kind), so_far.orderBy(at.desc(), kind.desc())
-    recent = _totals(kind.isin(_CARRIED_IN, _ARRIVES)) | _latest_old_pressure()
+    recent = _totals(kind.isin(_CARRIED_IN, _ARRIVES)) | _latest_old_pressure(kind != _ARRIVES)
     parts = (
         events.withColumns(_running(recent, forwards, prefix="recent"))
         .where(kind.isin(_EXPIRES, _ARRIVES))
@@ -77,8 +77,9 @@ def _totals(counted: Column) -> dict[str, Column]:
     return {name: merge(F.when(counted, F.col(name))) for name, merge in _TOTALS.items()}
 
 
-def _latest_old_pressure() -> dict[str, Column]:
-    return {"old_since": F.max("old_since"), "old_pressure": F.max_by("pressure", "old_since")}
+def _latest_old_pressure(offered: Column) -> dict[str, Column]:
+    since = F.when(offered, F.col("old_since"))
+    return {"old_since": F.max(since), "old_pressure": F.max_by("pressure", since)}
 
 
 def _reading_events(readings: DataFrame) -> DataFrame:
@@ -104,23 +105,32 @@ def _reading_events(readings: DataFrame) -> DataFrame:
 
 
 def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
-    """At each slice's start, one event that stands for the slices less than a day before it."""
+    """At each slice's start, two events that stand for the slices less than a day before it.
 
-    def summed_up(counted: Column) -> dict[str, Column]:
-        old = _latest_old_pressure()
+    One sums up the earlier slices of the same date, and one the later slices of the date before.
+    Both are running aggregates, so the work is linear however short the slices are.
+    """
+
+    def summed_up(counted: Column, offered: Column) -> dict[str, Column]:
+        old = _latest_old_pressure(offered)
         return _totals(counted) | {"old_since": old["old_since"], "pressure": old["old_pressure"]}
 
     kind = F.col("kind")
-    slices = (
-        events.where(kind != _EXPIRES)
-        .groupBy(*PLACE, "slice")
-        .agg(*[total.alias(name) for name, total in summed_up(kind == _ARRIVES).items()])
-    )
-    between = Window.partitionBy(*PLACE).orderBy("slice").rangeBetween(1 - DAY // slice_length, -1)
-    return slices.select(
-        *PLACE,
-        "slice",
-        F.lit(_CARRIED_IN).alias("kind"),
-        (F.col("slice") * micros(slice_length)).alias("at"),
-        *[total.over(between).alias(name) for name, total in summed_up(F.lit(True)).items()],
-    )
+    own = summed_up(kind == _ARRIVES, kind == _OLD_ENOUGH)
+    slices = events.where(kind != _EXPIRES).groupBy(*PLACE, "slice")
+    slices = slices.agg(*[total.alias(name) for name, total in own.items()])
+    shifts = F.explode(F.lit([0, DAY // slice_length]))
+    twice = slices.withColumn("shift", shifts).withColumn("slice", F.col("slice") + F.col("shift"))
+    twice = twice.withColumn("at", F.col("slice") * micros(slice_length))
+    twice = twice.withColumn("day", floor_divide(F.col("at"), DAY))
+    is_today = F.col("shift") == 0
+
+    def part(counted: Column, order: Column) -> Column:
+        by_day = Window.partitionBy(*PLACE, "day").orderBy(order)
+        before = by_day.rangeBetween(Window.unboundedPreceding, -1)
+        totals = summed_up(counted, counted)
+        return F.struct(*[total.over(before).alias(name) for name, total in totals.items()])
+
+    parts = F.array(part(is_today, F.asc("slice")), part(~is_today, F.desc("slice")))
+    carried = twice.withColumn("parts", parts).where(is_today)
+    return carried.select(*PLACE, "slice", F.lit(_CARRIED_IN).alias("kind"), "at", F.inline("parts"))

@@ -5,7 +5,7 @@ within slices of time, and only the first and last of each slice meet in a secon
 is set by the calendar rather than by the data. The results do not depend on the slice length.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,44 +14,41 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import HOUR, micros, micros_between, period_number
 from skyledger.schemas import PLACE
 
-# Shorter slices spread a busy place over more tasks; longer ones leave fewer rows to stitch.
-SLICE = 6 * HOUR
-SLICE_LENGTHS = (SLICE, HOUR, timedelta(minutes=10), timedelta(minutes=1), timedelta(seconds=10))
+# Runs are hourly, so a task gets about one run's share of a place. Shorter slices spread a busy
+# place over more tasks; longer ones leave fewer rows to stitch.
+SLICE = HOUR
 
 # An aggregate that can be applied to its own partial results, such as sum, min or max.
 Mergeable = Callable[[Column], Column]
 
 
-def slice_length_for(staged: DataFrame, rows_per_task: int = 5_000_000) -> timedelta:
-    """The longest slice that fits a task even if hourly runs like the largest were of one place."""
-    (per_hour,) = staged.groupBy("run_id").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()
-    fitting = [length for length in SLICE_LENGTHS if per_hour * (length / HOUR) <= rows_per_task]
-    return max(fitting, default=min(SLICE_LENGTHS))
-
-
 def where_neighbours(
-    readings: DataFrame, value: str, condition: Column, slice_length: timedelta = SLICE
+    readings: DataFrame,
+    value: str,
+    condition: Column,
+    slice_length: timedelta = SLICE,
+    place: Sequence[str] = PLACE,
 ) -> DataFrame:
-    """The readings that meet a condition on ``previous`` and ``next``.
+    """The readings that meet a condition on ``previous`` and ``next``, with those two columns.
 
     These hold the time and ``value`` of the place's adjacent readings, or are null at its ends.
     """
     point = F.struct("extracted_at", value)
-    in_slice = Window.partitionBy(*PLACE, "slice").orderBy("extracted_at")
+    in_slice = Window.partitionBy(*place, "slice").orderBy("extracted_at")
     local = _sliced(readings, slice_length).withColumns(
         {"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
     # Inner readings are settled. Each that stays passes this window as a partition of its own.
     alone = F.when(is_inner, F.col("extracted_at"))
-    across = Window.partitionBy(*PLACE, alone).orderBy("extracted_at")
+    across = Window.partitionBy(*place, alone).orderBy("extracted_at")
     stitched = local.where(~is_inner | condition).withColumns(
         {
             "previous": F.coalesce("previous", F.lag(point).over(across)),
             "next": F.coalesce("next", F.lead(point).over(across)),
         }
     )
-    return stitched.where(condition).select(*readings.columns)
+    return stitched.where(condition).drop("slice")
 
 
 def stretches(
@@ -60,6 +57,7 @@ def stretches(
     max_gap: timedelta | None = None,
     measures: Mapping[str, tuple[Mergeable, Column]] | None = None,
     slice_length: timedelta = SLICE,
+    place: Sequence[str] = PLACE,
 ) -> DataFrame:
     """Each place's maximal sequences of consecutive readings with an equal, non-null ``state``.
 
@@ -84,22 +82,22 @@ def stretches(
         return running_count(~F.coalesce(goes_on, F.lit(False)), window)
 
     singles = _sliced(readings, slice_length).select(
-        *PLACE, "slice", state, *[value.alias(name) for name, (_, value) in measures.items()]
+        *place, "slice", state, *[value.alias(name) for name, (_, value) in measures.items()]
     )
-    in_slice = Window.partitionBy(*PLACE, "slice").orderBy("started_at")
+    in_slice = Window.partitionBy(*place, "slice").orderBy("started_at")
     at_edge = F.lag(state).over(in_slice).isNull() | F.lead(state).over(in_slice).isNull()
     pieces = (
         singles.withColumns({"piece": sequence_number(in_slice, F.lit(True)), "at_edge": at_edge})
-        .groupBy(*PLACE, "slice", "piece")
+        .groupBy(*place, "slice", "piece")
         .agg(*merged, F.bool_or("at_edge").alias("at_edge"))
         .withColumn("inner_piece", F.when(~F.col("at_edge"), F.col("started_at")))
     )
     # Only a slice's last piece and a later slice's first can join: others have pieces between them.
-    across = Window.partitionBy(*PLACE, "inner_piece").orderBy("started_at")
+    across = Window.partitionBy(*place, "inner_piece").orderBy("started_at")
     crosses_slices = F.col("slice") != F.lag("slice").over(across)
     return (
         pieces.withColumn("stretch", sequence_number(across, crosses_slices))
-        .groupBy(*PLACE, "inner_piece", "stretch")
+        .groupBy(*place, "inner_piece", "stretch")
         .agg(*merged)
         .drop("inner_piece", "stretch")
     )

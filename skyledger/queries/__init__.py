@@ -1,6 +1,6 @@
 """Ready-made queries, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds the five input tables described in :mod:`skyledger.sources.datasets`. A query
+``data_dir`` holds the input tables described in :mod:`skyledger.sources.datasets`. A query
 that writes does so in a new folder below ``spark.checkpoint.dir`` that lasts as long as the
 application; use :mod:`skyledger.plans` or the command line to keep the output.
 

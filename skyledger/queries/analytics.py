@@ -6,16 +6,17 @@ from skyledger.analytics import (
     grid,
     neighbours,
     outliers,
+    precipitation,
     rollups,
     series,
     sketches,
     spells,
     trailing,
 )
+from skyledger.analytics import place_history as history
 from skyledger.analytics import rain_systems as rain
 from skyledger.analytics.snapshots import temperature_snapshots
 from skyledger.operators.cleaning import timed_readings
-from skyledger.operators.sequences import slice_length_for
 from skyledger.operators.summary import summarize_flat
 from skyledger.sources.datasets import read_dataset
 
@@ -101,7 +102,7 @@ def rolling_day_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     latest one that is three to five hours old.
     """
     readings = _readings(spark, data_dir, "temp_c", "pressure", "is_raining")
-    return trailing.rolling_day_measures(readings, slice_length_for(_staged(spark, data_dir)))
+    return trailing.rolling_day_measures(readings)
 
 
 def heat_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     condition are passed over.
     """
     readings = _readings(spark, data_dir, "is_raining", "weather_main", "visibility")
-    return spells.rain_spells(readings, slice_length=slice_length_for(_staged(spark, data_dir)))
+    return spells.rain_spells(readings)
 
 
 def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, and so the sensors, that deserve a look.
     """
     readings = _readings(spark, data_dir, "temp_c")
-    return outliers.suspect_temperatures(readings, slice_length_for(_staged(spark, data_dir)))
+    return outliers.suspect_temperatures(readings)
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +170,23 @@ def rain_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     return rain.rain_systems(_observations(spark, data_dir))
 
 
+def daily_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Millimetres of rain and snow per place and day, recovered from the raw archive.
+
+    The summary only counts rainy readings. Here each measured hour adds its amounts once, however
+    often it was polled or archived, and dry days are listed too.
+    """
+    return precipitation.daily_precipitation(read_dataset(spark, data_dir, "raw_files"))
+
+
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each place's name, country, position and zone, with the period in which they held.
+
+    Lets old readings be matched with a place as it was then, and shows renamed or moved stations.
+    """
+    return history.place_history(_observations(spark, data_dir))
+
+
 def approx_temperature_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate low, median and high temperature per country and day.
 

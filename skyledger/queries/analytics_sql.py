@@ -1,5 +1,6 @@
 """DuckDB statements of the results in :mod:`skyledger.queries.analytics`."""
 
+from skyledger.queries.archive_sql import RECORDS, field
 from skyledger.queries.readings_sql import (
     DAILY_SUMMARY,
     MEASURES,
@@ -278,3 +279,48 @@ EXACT_DISTINCT_MEASUREMENTS = f"""
         FROM raw_observations o)
     WHERE id IS NOT NULL AND dt IS NOT NULL AND ingested_date IS NOT NULL
     GROUP BY CUBE (country, ingested_date) HAVING polls > 0"""
+
+
+def _millimetres(kind: str) -> str:
+    amount = field(f"{kind}.1h", "DOUBLE")
+    return f"CASE WHEN isfinite({amount}) AND {amount} > 0 THEN {amount} ELSE 0 END AS {kind}"
+
+
+DAILY_PRECIPITATION = f"""
+    SELECT place_id, DATE '1970-01-01' + CAST(dt // 86400 AS INT) AS measured_date,
+        count(*) AS hours, count(*) FILTER (rain + snow > 0) AS wet_hours,
+        sum(rain ORDER BY rain) AS rain_mm, sum(snow ORDER BY snow) AS snow_mm,
+        max(rain + snow) AS peak_hour_mm
+    FROM (
+        SELECT * FROM (
+            SELECT {field("id", "BIGINT")} AS place_id, {field("dt", "BIGINT")} AS dt,
+                {_millimetres("rain")}, {_millimetres("snow")}
+            FROM ({RECORDS}))
+        WHERE place_id IS NOT NULL AND dt BETWEEN 0 AND 4102444800
+        QUALIFY row_number() OVER (
+            PARTITION BY place_id, dt // 3600 ORDER BY dt DESC, rain DESC, snow DESC) = 1)
+    GROUP BY ALL"""
+
+PLACE_VERSIONS = f"""
+    WITH polls AS (
+        SELECT id AS place_id, {instant("_extracted_at")} AS polled_at, max({{
+            'city': name, 'country': sys.country, 'lat': coord.lat, 'lon': coord.lon,
+            'timezone': timezone}}) AS description
+        FROM raw_observations
+        WHERE id IS NOT NULL AND name IS NOT NULL AND sys.country IS NOT NULL
+            AND timezone IS NOT NULL AND abs(coord.lat) <= 90 AND abs(coord.lon) <= 180
+        GROUP BY ALL),
+    changes AS (
+        SELECT *, description IS DISTINCT FROM lag(description) OVER in_order AS is_new
+        FROM polls WHERE polled_at IS NOT NULL
+        WINDOW in_order AS (PARTITION BY place_id ORDER BY polled_at)),
+    versions AS (
+        SELECT place_id, description, min(polled_at) AS valid_from, count(*) AS polls
+        FROM (
+            SELECT *, count_if(is_new) OVER (PARTITION BY place_id ORDER BY polled_at) AS number
+            FROM changes)
+        GROUP BY place_id, description, number)
+    SELECT place_id, valid_from,
+        lead(valid_from) OVER (PARTITION BY place_id ORDER BY valid_from) AS valid_to,
+        description.*, polls
+    FROM versions"""

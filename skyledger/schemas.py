@@ -122,6 +122,8 @@ SUMMARY = struct(
 
 STORED_READING = _stored(READING)
 STORED_SUMMARY = _stored(SUMMARY)
+COPIED_READING = struct(struct(id=LONG), STORED_READING, run_id=TEXT)
+COPIED_SUMMARY = struct(struct(id=LONG), STORED_SUMMARY)
 
 # Widths of the serving tables' text columns, in Unicode code points.
 TEXT_WIDTHS = {

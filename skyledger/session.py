@@ -25,16 +25,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
 }
 
-# Spark's default sizes suit a cluster's inputs. With those of one machine, which compress to a few
-# megabytes, they would leave most cores idle and a dominant run unsplit.
-ONE_MACHINE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
-}
-
 # These only take effect if they are given before the session starts.
 STARTUP_SETTINGS = {
     # Recording the Python call site of every operator makes plans several times slower to build.
@@ -46,9 +36,9 @@ STARTUP_SETTINGS = {
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings, and the preferred ones that the session has no value for."""
-    on_one_machine = spark.sparkContext.master.startswith("local")
-    preferred = PREFERRED_SETTINGS | (ONE_MACHINE_SETTINGS if on_one_machine else {})
-    unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+    unset = {
+        key: value for key, value in PREFERRED_SETTINGS.items() if spark.conf.get(key, None) is None
+    }
     for key, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(key, value)
     return spark

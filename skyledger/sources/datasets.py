@@ -1,10 +1,12 @@
-"""The five input tables, each ``<name>.parquet`` (a file or a folder) in one data folder.
+"""The input tables, each ``<name>.parquet`` (a file or a folder) in one data folder.
 
 ``poll_locations``       the keys that are sent to the weather service
 ``api_responses``        recorded requests and their answers
 ``raw_files``            archive files, one JSON array of observations per row
 ``raw_observations``     decoded, still nested observations
 ``staged_observations``  flat observations, with the run that staged them
+``stored_readings``      a copy of a readings table, with the run that appended each row
+``stored_summary``       a copy of the summary that was kept beside it
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +21,15 @@ SCHEMAS = {
     "raw_files": schemas.ARCHIVE_FILE,
     "raw_observations": schemas.RAW_OBSERVATION,
     "staged_observations": schemas.STAGED_OBSERVATION,
+    "stored_readings": schemas.COPIED_READING,
+    "stored_summary": schemas.COPIED_SUMMARY,
 }
 
-# Archive text takes far longer to parse than to read. Up to this many compressed bytes it may be a
-# single row group, which one task would have to parse alone.
-_SMALL_ARCHIVE = 128 << 20
-
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema, configuring the session for it."""
     table = Location(configure(spark), data_dir) / f"{name}.parquet"
-    return _spread_if_small(spark.read.schema(SCHEMAS[name]).parquet(table.uri), table)
+    return spark.read.schema(SCHEMAS[name]).parquet(table.uri)
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,13 +39,4 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     reader = configure(spark).readStream.schema(SCHEMAS[name])
     # A stream's source must be a folder or a pattern; the braces let a single file pass as one.
-    rows = reader.parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread_if_small(rows, Location(spark, data_dir) / f"{name}.parquet")
-
-
-def _spread_if_small(rows: DataFrame, table: Location) -> DataFrame:
-    cores = table.spark.sparkContext.defaultParallelism
-    has_few_files = "file_text" in rows.columns and 0 < len(table.names()) < cores
-    if has_few_files and table.size() <= _SMALL_ARCHIVE:
-        return rows.repartition(cores, "file_path")
-    return rows
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -14,6 +14,7 @@ from tests import awkward
 from tests.rows import write_tables
 
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+DATA_DIRS = ["sample_dir"] * ("TEST_DATA_DIR" in os.environ) + ["awkward_dir", "empty_dir"]
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
         # The tests run thousands of tiny jobs, for which compiling is the main cost.
         .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "8")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=STARTUP_SETTINGS)
@@ -40,6 +43,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -53,7 +58,7 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(params=DATA_DIRS)
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -89,7 +89,7 @@ def frame(spark, rows, schema=schemas.STAGED_OBSERVATION):
 
 
 def write_tables(folder, **tables):
-    """Write the five input tables, empty unless given, and return their folder."""
+    """Write the input tables, empty unless given, and return their folder."""
     for name, schema in SCHEMAS.items():
         table = arrow_table(tables.get(name, []), schema)
         pq.write_table(table, Path(folder) / f"{name}.parquet")

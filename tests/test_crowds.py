@@ -1,20 +1,23 @@
 """The algorithms that split a busy place or a crowded region give the brute-force results."""
 
 import random
+from datetime import timedelta
 
 import pytest
 
 from skyledger import clean_readings
+from skyledger.analytics.neighbours import neighbour_temperature_check
 from skyledger.analytics.outliers import suspect_temperatures
+from skyledger.analytics.rain_systems import rain_systems
+from skyledger.analytics.snapshots import temperature_snapshots
 from skyledger.analytics.spells import rain_spells
 from skyledger.analytics.trailing import rolling_day_measures
 from skyledger.operators.components import connected_components
 from skyledger.operators.row_ids import with_positions
-from skyledger.operators.sequences import SLICE_LENGTHS, slice_length_for
 from skyledger.queries import analytics, analytics_sql
 from skyledger.sources.datasets import read_dataset
 from tests.compare import assert_same_rows, run_sql, values
-from tests.rows import frame, observation, staged_row, write_tables
+from tests.rows import observation, write_tables
 
 SLICED = {
     rain_spells: analytics_sql.RAIN_SPELLS,
@@ -27,7 +30,7 @@ SPATIAL = {
 }
 
 
-@pytest.mark.parametrize("length", [SLICE_LENGTHS[1], SLICE_LENGTHS[-1]], ids=str)
+@pytest.mark.parametrize("length", [timedelta(hours=6), timedelta(seconds=10)], ids=str)
 @pytest.mark.parametrize("report", SLICED)
 def test_results_do_not_depend_on_the_slice_length(spark, awkward_dir, report, length):
     staged = read_dataset(spark, awkward_dir, "staged_observations")
@@ -35,10 +38,19 @@ def test_results_do_not_depend_on_the_slice_length(spark, awkward_dir, report, l
     assert_same_rows(report(readings, slice_length=length), run_sql(awkward_dir, SLICED[report]))
 
 
-def test_larger_runs_get_shorter_slices(spark):
-    staged = frame(spark, [staged_row()] * 600)
-    lengths = [slice_length_for(staged, rows_per_task) for rows_per_task in (3600, 600, 100, 10, 1)]
-    assert lengths == list(SLICE_LENGTHS)
+def test_a_reading_every_ten_seconds_in_slices_as_short(spark):
+    readings = spark.range(25_920).selectExpr(
+        "'A' AS city",
+        "'XX' AS country",
+        "timestamp_seconds(10 * id) AS extracted_at",
+        "double(id) AS temp_c",
+        "int(id) AS pressure",
+        "true AS is_raining",
+    )
+    rolling = rolling_day_measures(readings, slice_length=timedelta(seconds=10))
+    assert values(rolling, "max_temp_24h", "min_temp_24h", "rainy_24h", "pressure_change_3h") == [
+        (n, max(n - 8639, 0), min(n + 1, 8640), 1080 if n >= 1080 else None) for n in range(25_920)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +79,14 @@ def test_crowded_regions_give_the_all_pairs_result(spark, crowded_dir, query):
     assert_same_rows(query(spark, crowded_dir), expected, tolerance=1e-9)
 
 
+def test_results_do_not_depend_on_how_finely_crowds_are_divided(spark, crowded_dir):
+    observations = read_dataset(spark, crowded_dir, "raw_observations")
+    checked = neighbour_temperature_check(temperature_snapshots(observations), crowd=3)
+    assert_same_rows(checked, run_sql(crowded_dir, analytics_sql.NEIGHBOUR_CHECK), tolerance=1e-9)
+    systems = rain_systems(observations, crowd=1)
+    assert_same_rows(systems, run_sql(crowded_dir, analytics_sql.RAIN_SYSTEMS))
+
+
 def test_long_chains_and_stars_are_single_components(spark, folder):
     chain = [(node, node + 1) for node in range(300)]
     star = [(node, 1000) for node in range(1001, 1300)]

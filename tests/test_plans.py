@@ -6,7 +6,7 @@ import pytest
 
 from skyledger import clean_readings
 from skyledger.queries import analytics, archive, audits, extraction, readings
-from skyledger.session import ONE_MACHINE_SETTINGS, configure
+from skyledger.session import PREFERRED_SETTINGS, configure
 from tests.rows import frame, staged_row
 
 REPORTS = (
@@ -73,10 +73,10 @@ def test_reading_some_dates_opens_no_file_of_the_others(spark, lake):
 
 
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
-    session, tuned = spark.newSession(), "spark.sql.files.openCostInBytes"
-    assert tuned in ONE_MACHINE_SETTINGS
-    session.conf.set(tuned, "9m")
+    session, tuned = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    assert tuned in PREFERRED_SETTINGS
+    session.conf.set(tuned, "9")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     configure(session)
-    assert session.conf.get(tuned) == "9m"
+    assert session.conf.get(tuned) == "9"
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
