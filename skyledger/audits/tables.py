@@ -28,7 +28,7 @@ def table_integrity(tables: ServingTables) -> DataFrame:
 
 
 def _repeated_keys(readings: DataFrame) -> DataFrame:
-    keys = readings.groupBy(*READING_KEY, "ingested_date").agg(F.count("id").alias("readings"))
+    keys = readings.groupBy(*READING_KEY, "ingested_date").agg(F.count("*").alias("readings"))
     return keys.select("ingested_date", "readings", (F.col("readings") - 1).alias("repeated_keys"))
 
 

@@ -20,6 +20,7 @@ from skyledger.plans.extract import EmptyExtractionError
 from skyledger.plans.hourly import STAGES, HourlyJob, RetryPolicy
 from skyledger.plans.lake import Lake
 from skyledger.plans.load import load_staged
+from skyledger.plans.maintenance import FILE_BYTES, merge_pieces, repair_tables
 from skyledger.plans.replay import backfill, replay
 from skyledger.plans.store import stage_files
 from skyledger.queries.catalog import named_queries
@@ -113,6 +114,9 @@ def _add_table_commands(add: AddCommand) -> None:
     add("export", _export, "deliver both tables to the database", "lake")
     add("preview", _preview, "show the newest rows of both tables", "lake")
     add("verify", _verify, "check the tables' keys, ids and summary", "lake")
+    add("repair", _repair, "mend the faults that verify finds", "lake")
+    merge = add("merge", _merge, "merge the small files of the readings table", "lake")
+    merge.add_argument("--file-megabytes", type=int, default=FILE_BYTES >> 20)
 
 
 def _add_analysis_commands(add: AddCommand) -> None:
@@ -160,7 +164,7 @@ def _service(spark: SparkSession, recorded: str | None) -> ServiceSettings | Dat
         return spark.read.schema(schemas.RESPONSE).parquet(recorded)
     live = ServiceSettings.from_environment()
     if live is None:
-        raise CommandError("set SKYLEDGER_SERVICE_URL and SKYLEDGER_SERVICE_KEY")
+        raise CommandError("set SKYLEDGER_SERVICE_KEY, and SKYLEDGER_SERVICE_URL for another service")
     return live
 
 
@@ -233,6 +237,14 @@ def _verify(spark: SparkSession, arguments: Arguments) -> None:
         raise CommandError("\n".join(["the tables have faults:", *map(str, faults)]))
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    repair_tables(Lake(spark, arguments.lake)).groupBy("action").count().show()
+
+
+def _merge(spark: SparkSession, arguments: Arguments) -> None:
+    merge_pieces(Lake(spark, arguments.lake).tables, arguments.file_megabytes << 20)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     result = named_queries()[arguments.name](spark, arguments.data_dir)
     if arguments.output:

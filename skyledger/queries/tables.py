@@ -10,6 +10,7 @@ from skyledger.operators.summary import summarize_flat
 from skyledger.plans.compaction import compact_files, inspect_compacted
 from skyledger.plans.lake import Lake
 from skyledger.plans.load import load_fitting, load_staged
+from skyledger.plans.maintenance import date_layout, merge_pieces, repair_tables
 from skyledger.plans.replay import backfill, replay, summary_gains
 from skyledger.plans.transform import transform_runs
 from skyledger.schemas import READING, SUMMARY_KEY
@@ -17,6 +18,7 @@ from skyledger.settings import DatabaseSettings
 from skyledger.sinks import database
 from skyledger.sources.archive import inspect_files
 from skyledger.sources.datasets import read_dataset
+from skyledger.storage.scratch import materialize
 
 
 def transform_staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,34 @@ def refresh_summary_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.summary.read().withColumn("refreshed", F.col("id") > last_old_id).drop("id")
 
 
+def compact_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the pieces that hourly loads left in a readings table, and return it as read back.
+
+    No row or id changes. Each row tells how many pieces its date had, and how many files it has.
+    """
+    tables = Lake.temporary(spark).tables
+    tables.adopt(_copied_readings(spark, data_dir))
+    before = date_layout(tables.readings).selectExpr("ingested_date", "pieces AS pieces_before")
+    before = materialize(before)
+    merge_pieces(tables)
+    after = date_layout(tables.readings).selectExpr("ingested_date", "files AS files_after")
+    counts = materialize(join_null_safe(before, after, ["ingested_date"]))
+    return join_null_safe(tables.readings.read().drop("batch"), counts, ["ingested_date"])
+
+
+def repair_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a pair of tables that was kept without enforced keys, and return the summary.
+
+    Repeated readings go, and wrong or missing summary rows are recomputed, without the archive.
+    ``action`` tells whether a row was kept with its id, replaced or inserted.
+    """
+    lake = Lake.temporary(spark)
+    summary = read_dataset(spark, data_dir, "stored_summary")
+    lake.tables.adopt(_copied_readings(spark, data_dir), summary)
+    actions = repair_tables(lake)
+    return join_null_safe(lake.tables.summary.read(), actions, SUMMARY_KEY)
+
+
 def export_database_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the loaded tables twice; return the database's summary and its readings' counts.
 
@@ -154,6 +184,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "staged_observations")
 
 
+def _copied_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "stored_readings").withColumnRenamed("run_id", "batch")
+
+
 def _history_and_batch(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The rows staged before the latest staging date, and those staged on it."""
     staged = _staged(spark, data_dir)

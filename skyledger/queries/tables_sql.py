@@ -10,6 +10,7 @@ from skyledger.queries.readings_sql import (
     readings_of,
     summary_of,
 )
+from skyledger.schemas import SUMMARY
 
 _SAME_KEY = "a.city = b.city AND a.extracted_at IS NOT DISTINCT FROM b.extracted_at"
 
@@ -115,3 +116,34 @@ EXPORTED_SUMMARY = _summary_with(
     LOADED_RUNS,
     "count(*) AS stored_readings, max(extracted_at) AS last_extracted_at",
 )
+
+MERGED_READINGS = f"""
+    SELECT id, {READING}, count(DISTINCT run_id) OVER (PARTITION BY ingested_date) AS pieces_before,
+        CAST(1 AS BIGINT) AS files_after
+    FROM stored_readings"""
+
+# In both statements, an id that has to be given anew is null.
+REPAIRED_READINGS = f"""
+    SELECT CASE WHEN count(*) OVER (PARTITION BY id) = 1 THEN id END AS id, {READING}
+    FROM (
+        SELECT * FROM stored_readings
+        QUALIFY row_number() OVER (PARTITION BY city, extracted_at ORDER BY run_id, id NULLS LAST,
+            {READING.replace(",", " DESC NULLS LAST,")} DESC NULLS LAST) = 1)"""
+
+REPAIRED_SUMMARY = f"""
+    WITH fresh AS ({stored_summary(REPAIRED_READINGS)}),
+    old AS (
+        SELECT *, count(*) OVER (PARTITION BY city, country, ingested_date) AS with_key,
+            count(id) OVER (PARTITION BY id) AS with_id
+        FROM stored_summary),
+    kept AS (
+        SELECT id, fresh.* FROM fresh JOIN old ON with_key = 1 AND with_id = 1 AND
+            {" AND ".join(f"fresh.{name} IS NOT DISTINCT FROM old.{name}" for name in SUMMARY.names)})
+    SELECT *, 'kept' AS action FROM kept
+    UNION ALL
+    SELECT NULL, *, CASE WHEN EXISTS (
+        FROM old WHERE old.city IS NOT DISTINCT FROM rest.city
+            AND old.country IS NOT DISTINCT FROM rest.country
+            AND old.ingested_date IS NOT DISTINCT FROM rest.ingested_date)
+        THEN 'replaced' ELSE 'inserted' END
+    FROM (FROM fresh EXCEPT SELECT * EXCLUDE (id) FROM kept) rest"""

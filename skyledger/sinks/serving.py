@@ -6,7 +6,8 @@ recomputed from all of that date's readings. Either step can therefore be repeat
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,7 @@ from skyledger.operators.summary import daily_summary
 from skyledger.schemas import LONG, READING_KEY, SUMMARY_KEY, TEXT, struct
 from skyledger.storage.folders import Location
 from skyledger.storage.lease import sole_writer
+from skyledger.storage.rewrite import finish_rewrite
 from skyledger.storage.scratch import materialize, scratch_folder
 from skyledger.storage.tables import DerivedTable, GrowingTable, Table
 
@@ -80,6 +82,24 @@ class ServingTables:
         self.readings.read().createOrReplaceTempView(READINGS)
         self.summary.read().createOrReplaceTempView(SUMMARY)
 
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the tables' only writer, after finishing any rewrite that a stopped job began."""
+        with sole_writer(self.folder):
+            finish_rewrite(self.readings)
+            finish_rewrite(self.summary)
+            yield
+
+    def adopt(self, readings: DataFrame, summary: DataFrame | None = None) -> None:
+        """Fill new tables with rows kept elsewhere, unchecked, as one piece per date and batch."""
+        with self.writing():
+            if not (self.readings.is_empty() and self.summary.is_empty()):
+                raise ValueError(f"the tables in {self.folder} are not new")
+            pieces = readings.hint("rebalance", "ingested_date", "batch")
+            self.readings.append(pieces, delivery=F.col("batch"))
+            if summary is not None:
+                self.summary.replace_all(self.summary.balanced(summary))
+
     def load(self, readings: DataFrame, id_order: Sequence[str] = ()) -> Load:
         """Append the readings that are new, then refresh the summary of every date they touch."""
         load = self.append_readings(readings, id_order)
@@ -92,15 +112,15 @@ class ServingTables:
         ``readings`` holds one row per key. Only the stored keys of their dates are read, and these
         dates are marked as due for a refresh before anything is written.
         """
-        with sole_writer(self.folder), scratch_folder(readings.sparkSession, "append") as scratch:
+        with self.writing(), scratch_folder(readings.sparkSession, "append") as scratch:
             self.create()
             dates = None
             if not self.readings.is_empty():
                 readings = materialize(readings, scratch)
                 dates = touched_dates(readings)
             due = self._due_dates()
-            self._mark_due(None if dates is None or due is None else list({*dates, *due}))
-            first_id = _continue_ids(self.readings, dates)
+            self.mark_due(None if dates is None or due is None else list({*dates, *due}))
+            first_id = continue_ids(self.readings, dates)
             new = not_yet_stored(readings, self.readings.read(dates))
             self.readings.append(self._numbered(new, first_id, id_order))
         return Load(first_id, dates)
@@ -110,41 +130,43 @@ class ServingTables:
 
         Dates stay due until this has finished, so it also makes good an earlier job's stop.
         """
-        with sole_writer(self.folder):
+        with self.writing():
             dates = self._due_dates()
             summary = self.summary.balanced(daily_summary(self.readings.read(dates)))
-            first_id = _continue_ids(self.summary, dates)
+            first_id = continue_ids(self.summary, dates)
             self.summary.replace_partitions(assign_row_ids(summary, first_id))
-            self._mark_due([])
+            self.mark_due([])
         log.info("refreshed %s dates in %s", "all" if dates is None else len(dates), self.folder)
 
     def rebuild(self, readings: DataFrame) -> None:
         """Replace the content of both tables by these readings and their summary."""
-        with sole_writer(self.folder):
+        with self.writing():
             self.create()
-            self._mark_due(None)
+            self.mark_due(None)
             self.readings.replace_all(self._numbered(readings, _restart_ids(self.readings), ()))
             self._replace_summary(daily_summary(self.readings.read()))
-            self._mark_due([])
+            self.mark_due([])
         log.info("rebuilt both tables in %s", self.folder)
 
     def replace_summary(self, summary: DataFrame) -> None:
         """Replace every stored summary row. Repeated keys are refused before anything is lost."""
-        with sole_writer(self.folder), scratch_folder(summary.sparkSession, "summary") as scratch:
+        with self.writing(), scratch_folder(summary.sparkSession, "summary") as scratch:
             summary = materialize(summary, scratch)
             require_unique(summary, SUMMARY_KEY)
             self._replace_summary(summary)
 
+    def mark_due(self, dates: Dates) -> None:
+        """Note the dates whose summary the next refresh has to recompute."""
+        (self.summary.notes / "due_dates.json").write_text(json.dumps(dates))
+
     def _replace_summary(self, summary: DataFrame) -> None:
-        numbered = assign_row_ids(self.summary.balanced(summary), _restart_ids(self.summary))
-        self.summary.replace_all(numbered)
+        # A damaged file must not stand in the way of its own replacement.
+        first_id = continue_ids(self.summary, None, ignoreCorruptFiles="true")
+        self.summary.replace_all(assign_row_ids(self.summary.balanced(summary), first_id))
 
     def _due_dates(self) -> Dates:
         return json.loads((self.summary.notes / "due_dates.json").read_text() or "null")
 
-    def _mark_due(self, dates: Dates) -> None:
-        (self.summary.notes / "due_dates.json").write_text(json.dumps(dates))
-
     def _numbered(self, readings: DataFrame, first_id: int, id_order: Sequence[str]) -> DataFrame:
         if "batch" not in readings.columns:
             readings = readings.withColumn("batch", F.lit(None).cast("string"))
@@ -155,15 +177,17 @@ class ServingTables:
         return require_fit(numbered) if self.stored_types else numbered
 
 
-def _continue_ids(table: Table, dates: Dates) -> int:
+def continue_ids(table: Table, dates: Dates, scan_all: bool = False, **options: str) -> int:
     """The first id for a write to ``dates``: one above the greatest that the table has held.
 
     Each write notes beforehand where its ids start and go, so the greatest id is found among the
     previous write's rows, however much of it succeeded, and not by scanning the history.
+    ``scan_all`` also finds ids that something else has written.
     """
     previous = json.loads((table.notes / "last_write.json").read_text() or "{}")
     floor = previous.get("first_id", 1)
-    newest = table.read(previous.get("dates")).where(F.col("id") >= floor)
+    written = table.read(None if scan_all else previous.get("dates"), **options)
+    newest = written.where(F.col("id") >= floor)
     greatest = None if table.is_empty() else newest.agg(F.max("id")).first()[0]
     return _note_write(table, floor if greatest is None else greatest + 1, dates)
 

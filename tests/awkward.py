@@ -8,6 +8,7 @@ import json
 import math
 import random
 from datetime import timedelta, timezone
+from decimal import Decimal
 
 from tests.rows import answer, archive_file, at, observation, record, response, staged_row
 
@@ -30,6 +31,7 @@ def tables(seed):
         "raw_files": _files(rng),
         "raw_observations": _observations(rng),
         "staged_observations": _staged(rng),
+        **_stored_tables(rng),
     }
 
 
@@ -175,3 +177,24 @@ def _responses(rng, keys):
             failure = {"http_status": 404} if refused else _sometimes(rng, {}, failures, 0.3)
             rows.append(row | failure)
     return [*rows, response(len(rows), "unlisted", 50)]
+
+
+def _stored_tables(rng):
+    """One reading and one summary row per city and day, and then damage to both."""
+    readings, summary = [], []
+    for city in (*CITIES, None):
+        for polled_at in (None, *(at(24 * day) for day in range(7))):
+            temp = Decimal(rng.randrange(-500, 500)) / 100
+            place = {"id": len(summary), "city": city, "country": rng.choice(("XX", None))}
+            place["ingested_date"] = polled_at and polled_at.date()
+            readings.append(place | {"extracted_at": polled_at, "temp_c": temp, "run_id": "2"})
+            measures = dict.fromkeys(("avg_temp_c", "max_temp_c", "min_temp_c"), temp)
+            summary.append(place | measures | {"total_readings": 1})
+    ids = [{"id": None}, {"id": 7}]
+    loaded_again = [*ids, {}, {"id": 900}, {"run_id": "1"}, {"run_id": "3/"}, {"country": "XY"}]
+    stale = [*ids, {"total_readings": 2}, {"avg_temp_c": None}, {"ingested_date": at(-24).date()}]
+    readings += [row | rng.choice(loaded_again) for row in rng.sample(readings, 25)]
+    return {
+        "stored_readings": [row | _sometimes(rng, {}, ids, 0.15) for row in readings],
+        "stored_summary": [row | _sometimes(rng, {}, stale, 0.4) for row in summary + summary[:3]],
+    }

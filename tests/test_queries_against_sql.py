@@ -64,6 +64,7 @@ EXACT = {
     tables.backfill_from_archive: tables_sql.BACKFILL_GAINS,
     tables.replace_summary: tables_sql.REPLACED_SUMMARY,
     tables.refresh_summary_days: tables_sql.REFRESHED_SUMMARY,
+    tables.compact_readings_table: tables_sql.MERGED_READINGS,
     tables.export_database_tables: tables_sql.EXPORTED_SUMMARY,
     tables.export_jdbc: tables_sql.REPLAYED_READINGS,
     audits.archive_file_audit: audits_sql.FILE_AUDIT,
@@ -91,6 +92,8 @@ EXACT = {
     analytics.suspect_temperatures: analytics_sql.SUSPECT_TEMPERATURES,
     analytics.temperature_anomalies: analytics_sql.TEMPERATURE_ANOMALIES,
     analytics.rain_systems: analytics_sql.RAIN_SYSTEMS,
+    analytics.daily_precipitation: analytics_sql.DAILY_PRECIPITATION,
+    analytics.place_history: analytics_sql.PLACE_VERSIONS,
     streams.ingest_incremental: tables_sql.REPLAYED_SUMMARY,
     streams.stream_clean_readings: streams_sql.FIRST_STAGED_READINGS,
     streams.stream_daily_summary: streams_sql.OBSERVATION_SUMMARY,
