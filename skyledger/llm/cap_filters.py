@@ -44,7 +44,7 @@ class ProductCodes:
         first, across = np.linalg.qr(planes)[0].transpose(2, 0, 1)
         second = cosine * first + math.sqrt(1 - cosine**2) * across
         passed = [set(zip(*(a.tolist() for a in trial.decode(side)))) for side in (first, second)]
-        caught = {(pair, number // trial.filters_per_code) for pair, number in passed[0] & passed[1]}
+        caught = {(pair, n // trial.filters_per_code) for pair, n in passed[0] & passed[1]}
         chance = max(len(caught), 1) / (_TRIAL_PAIRS * _TRIAL_CODES + 1)
         return replace(trial, n_codes=math.ceil(math.log(1 - recall) / math.log(1 - chance)))
 

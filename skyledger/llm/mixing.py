@@ -26,7 +26,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def repeating_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern repeated over sources by code point, null last."""
     sources = documents.select(F.col("source").isNull().alias("is_unknown"), "source").distinct()
     ranked = with_positions(sources, ["is_unknown", "source"])
     weights = F.lit([float(weight) for weight in pattern])

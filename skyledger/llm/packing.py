@@ -91,7 +91,7 @@ def pack_documents(
 
 
 def shuffled(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``text`` and a repeatable random ``position``, another for each repeat of a row."""
+    """``doc_id``, ``text`` and a repeatable random ``position``, another for each repeat."""
     distinct = documents.groupBy("doc_id", "text").agg(F.count("*").alias("rows"))
     repeats = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
     position = F.xxhash64(F.lit(seed), "doc_id", "repeat", "text").alias("position")

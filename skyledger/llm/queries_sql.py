@@ -3,7 +3,7 @@
 DOCUMENT_DUPLICATES = r"""
     WITH RECURSIVE worded AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+') AS words
         FROM documents),
     placed AS (
@@ -33,7 +33,8 @@ BM25_TOP_TEN = r"""
         SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\pL\pM\pN]+')) AS term
         FROM documents),
     counts AS (SELECT doc_id, term, count(*) AS tf FROM words GROUP BY ALL),
-    corpus AS (SELECT count(*) AS n, (SELECT count(*) FROM words) / count(*) AS mean FROM documents),
+    corpus AS (
+        SELECT count(*) AS n, (SELECT count(*) FROM words) / count(*) AS mean FROM documents),
     postings AS (
         SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
             sum(tf) OVER (PARTITION BY doc_id) AS length

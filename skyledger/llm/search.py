@@ -77,12 +77,14 @@ class SearchIndex:
         """The stored shards."""
         return self.spark.read.schema(SHARDS).parquet(f"{self.path}/shards")
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's best ``k`` documents.
 
         ``queries`` has ``query_id`` and ``text``, and may be of any size: shards meet it in blocks.
-        An eighth of the shards goes first. Their k-th best score cannot exceed the final one, so the
-        others start from it and prune from their first posting on.
+        An eighth of the shards goes first. Their k-th best score cannot exceed the final one, so
+        the others start from it and prune from their first posting on.
 
         A query is its distinct terms; rows with one id are one query, and rows without are none.
         Only documents with a common term are returned, so a null or wordless query, or an empty
@@ -105,7 +107,7 @@ class SearchIndex:
             pilot = _search_shards(shards.where(is_pilot), from_zero, bm25, k, scratch)
             pilot = materialize(_best(pilot, k), scratch)
 
-            thresholds = pilot.where(F.col("rank") == k).selectExpr("query_id", "score AS threshold")
+            thresholds = pilot.where(f"rank = {k}").selectExpr("query_id", "score AS threshold")
             primed = asked.join(thresholds, "query_id", "left").fillna(0.0, "threshold")
             rest = _search_shards(shards.where(~is_pilot), primed, bm25, k, scratch)
             return materialize(_best(rest.unionByName(pilot.drop("rank")), k))

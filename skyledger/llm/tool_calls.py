@@ -40,10 +40,10 @@ def link_tool_calls(
     Nothing faulty is dropped. ``problems`` lists schema violations and ``unknown_tool``,
     ``invalid_arguments`` (they are then kept as text), ``missing_id``, ``reused_id``,
     ``missing_result``, ``conflicting_results``, ``unknown_dependency``, ``later_dependency``,
-    ``cyclic_dependency``, ``orphan_result``, ``missing_role`` and ``missing_turn``. What has no turn
-    ends its conversation. Null text is JSON null, long text stays whole, equal rows count once and
-    other ties go by content. Null is a conversation like any other. Empty tables give no rows, and
-    other columns are ignored.
+    ``cyclic_dependency``, ``orphan_result``, ``missing_role`` and ``missing_turn``. What has no
+    turn ends its conversation. Null text is JSON null, long text stays whole, equal rows count once
+    and other ties go by content. Null is a conversation like any other. Empty tables give no rows,
+    and other columns are ignored.
     """
     spark = configure(turns.sparkSession)
     with scratch_folder(spark, "tool-calls") as scratch:
@@ -74,7 +74,8 @@ def serialize_conversations(messages: DataFrame, part_messages: int = 256) -> Da
 
     A conversation with more than ``part_messages`` messages goes on in further parts.
     """
-    parts = messages.groupBy("conv_id", F.expr(f"position div {part_messages:d}").alias("part")).agg(
+    part = F.expr(f"position div {part_messages:d}").alias("part")
+    parts = messages.groupBy("conv_id", part).agg(
         F.array_sort(F.collect_list(F.struct("position", "message", "problems"))).alias("rows")
     )
     listed = F.concat(F.lit('{"messages":['), F.array_join("rows.message", ","), F.lit("]}"))
@@ -160,9 +161,8 @@ def _call_messages(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         missing_id=F.col("call_id").isNull(),
         missing_turn=F.col("turn").isNull(),
     )
-    problems = F.concat(
-        F.coalesce(*by_tool, F.lit(["unknown_tool"])), own_problems, F.coalesce("problems", F.array())
-    )
+    broken_rules = F.coalesce(*by_tool, F.lit(["unknown_tool"]))
+    problems = F.concat(broken_rules, own_problems, F.coalesce("problems", F.array()))
     arguments = F.coalesce(canonical_json(parsed), _json_text("arguments"))
     call = _json_object(
         function=_json_object(arguments=arguments, name=_json_text("name")),

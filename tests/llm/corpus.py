@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "x",
-    "it's  two blanks,\r\n\r\n a\N{NO-BREAK SPACE} wide\N{EM SPACE} one... 12.5% <|endoftext|> 🙂 ",
+    "it's  blanks,\r\n\r\n a\N{NO-BREAK SPACE} wide\N{EM SPACE} one... 12.5% <|endoftext|> 🙂 ",
 ]
 
 

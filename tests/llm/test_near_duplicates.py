@@ -45,7 +45,9 @@ def test_registers_are_truncated_exponential_minima(size):
     assert 1 / (setsketch.RATE * minima.mean()) == pytest.approx(size, rel=0.06)
 
 
-@pytest.mark.parametrize("start, end", [(0, 1000), (100, 1100), (0, 400), (700, 3000), (1000, 2000)])
+@pytest.mark.parametrize(
+    "start, end", [(0, 1000), (100, 1100), (0, 400), (700, 3000), (1000, 2000)]
+)
 def test_the_estimate_maximizes_the_exact_likelihood(start, end):
     left, right = sketches(ELEMENTS[:1000], ELEMENTS[start:end], n_registers=1024)
     sizes = np.array([1000]), np.array([end - start])
@@ -81,7 +83,8 @@ def test_crowds_around_the_threshold_give_the_all_pairs_groups(spark, block_size
 def test_odd_texts_and_the_exact_limit(spark):
     rng = random.Random(10)
     long, other = prose(rng, 30_000), prose(rng, 30_000)
-    texts = [None, None, "", " \n", "Two Words", "two\fwords ", "É", "é", "a a a a a a", "a a a a"]
+    texts = [None, None, "", " \n", "Two Words", "two\fwords ", "É", "é"]
+    texts += ["a a a a a a", "a a a a"]
     texts += ["1 2 3 4 5 6 7 8", "1 2 3 4 5 6 7 8 9", "a b c d e f g", "a b c d e f g h"]
     texts += [long, edited(rng, long, 100), f"{long} {other}"]
     rows = list(enumerate(texts))

@@ -38,7 +38,8 @@ def test_a_cut_prefers_the_end_of_a_document_then_that_of_a_sentence(spark, voca
 def test_odd_rows_are_packed_whole_and_in_order(spark, vocabulary, ids_of):
     rng = random.Random(6)
     rows = [(None, "no id"), *enumerate(ODD_TEXTS), (8, "twice"), (8, "twice"), (9, "x" * 5000)]
-    rows += [(n, prose(rng, rng.randrange(300))) for n in range(10, 60)] + [(60, prose(rng, 20_000))]
+    rows += [(n, prose(rng, rng.randrange(300))) for n in range(10, 60)]
+    rows += [(60, prose(rng, 20_000))]
     documents = with_clashes(table(spark, rows[::-1]), "position", "ids", "range", "bytes")
 
     def packed(frame):

@@ -59,7 +59,8 @@ def test_results_are_exact_however_shards_and_queries_are_cut(
 
 def test_block_maxima_spare_most_documents_their_full_score(spark, tmp_path):
     rng = random.Random(15)
-    documents = [(n, prose(rng, rng.randint(10, 200), rng.choice(["aa", "bb"]))) for n in range(2000)]
+    langs = rng.choices(["aa", "bb"], k=2000)
+    documents = [(n, prose(rng, rng.randint(10, 200), lang)) for n, lang in enumerate(langs)]
     index = SearchIndex.build(table(spark, documents).coalesce(1), str(tmp_path))
     (shard,) = index.shards().toArrow().to_batches()
     terms, sizes = (shard[name].flatten().to_numpy() for name in ("terms", "sizes"))

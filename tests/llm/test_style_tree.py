@@ -16,7 +16,7 @@ BLOCKS = {
     "<p>a &amp;amp; b&nbsp;&#x1F642;\n c<p>1 < 2 &lt;b&gt;": ["a &amp; b 🙂 c", "1 < 2 <b>"],
     "<P>un<B>clo</i>sed<BR>line</div></p>tail": ["unclosed line", "tail"],
     '<script>x = "</p>"</script ><!-- <p>no</p> --><p title="a > b">yes<style>p{}': ["yes"],
-    "<ul><li>one<li>two<ul><li>deep</ul></ul><svg/>after<hr>rule": "one two deep after rule".split(),
+    "<ul><li>one<li>two<ul><li>deep</ul></ul><svg/>then<hr>end": "one two deep then end".split(),
     "<div>" * 20_000 + "deep": ["deep"],
     "<!DOCTYPE html><title>name</title>cut <a href='off": ["cut"],
 }
@@ -39,7 +39,8 @@ MARKED_UP = {
 
 def texts_of(spark, pages):
     rows = [(number, url, html) for number, (url, html) in enumerate(pages)]
-    return [text for _, text in values(extract_main_text(table(spark, rows, COLUMNS)), "page_id", "text")]
+    extracted = extract_main_text(table(spark, rows, COLUMNS))
+    return [text for _, text in values(extracted, "page_id", "text")]
 
 
 @pytest.mark.parametrize("html", BLOCKS, ids=range(len(BLOCKS)))
@@ -49,7 +50,8 @@ def test_blocks_of_sloppy_markup(html):
 
 def test_importance_is_the_entropy_of_layouts_and_texts(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>else</p>", "<h2>more</h2>"]
-    rows = [(n, "//a.example", f"<div>{body}</div><div>Day {n}</div>") for n, body in enumerate(bodies)]
+    htmls = [f"<div>{body}</div><div>Day {n}</div>" for n, body in enumerate(bodies)]
+    rows = [(n, "//a.example", html) for n, html in enumerate(htmls)]
     (site,) = site_style_trees(table(spark, rows, COLUMNS)).collect()
     nodes = {node.node: (node.layouts, node.presentation, node.content) for node in site.nodes}
     _, varied, fixed = (nodes[node.key] for node in PageTree(rows[0][2]).nodes)
@@ -60,7 +62,7 @@ def test_importance_is_the_entropy_of_layouts_and_texts(spark):
 def test_the_tree_alone_removes_a_template_without_telling_names(spark):
     rng = random.Random(16)
     top, side, inset, bottom = (prose(rng, 30) for _ in range(4))
-    articles = [[prose(rng, 5), prose(rng, 60), "Size", prose(rng, 2), "The end."] for _ in range(12)]
+    articles = [[prose(rng, 5), prose(rng, 60), "Size", prose(rng, 2), "End."] for _ in range(12)]
     articles += articles[:3]
     htmls = [
         f"<div>{top}</div><div><div class=q7>{side}</div><div><h1>{title}</h1><p>{body}</p>"

@@ -38,7 +38,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, folder, vocabulary,
 
     assert ledger.batches() == ["crawl/1", "2", "nothing"]
     assert set(values(ledger.totals("crawl/1"))) == recount(rows)
-    assert set(values(ledger.totals())) == recount(changed + [r for r in rows[20:] if r not in gone])
+    remaining = changed + [row for row in rows[20:] if row not in gone]
+    assert set(values(ledger.totals())) == recount(remaining)
 
 
 def test_each_tokenizer_has_totals_of_its_own(spark, folder, vocabulary, tokenizer_dir):

@@ -67,7 +67,8 @@ def test_any_block_decodes_on_its_own_even_with_the_longest_words():
     ids = np.random.default_rng(1).integers(0, 40, bounds[-1])
     coded, byte_bounds, checkpoints, block_bounds = code.encode(ids, bounds)
     checkpoints += np.repeat(8 * byte_bounds[:-1], np.diff(block_bounds))
-    for checkpoint, block in zip(checkpoints, np.split(ids, code.blocks(bounds)[0][1:]), strict=True):
+    blocks = np.split(ids, code.blocks(bounds)[0][1:])
+    for checkpoint, block in zip(checkpoints, blocks, strict=True):
         assert (code.decode(coded, np.array([checkpoint]), np.array([len(block)])) == block).all()
 
 

@@ -76,9 +76,10 @@ def test_a_conversation_is_canonical_json_in_bounded_parts(spark):
     calls = [(1, 1, "c", "forecast", '{"days": 2.0, "city": "Oslo"}', None)] * 2
     messages = linked(spark, turns, calls, [(1, "c", None)] * 2)
     function = {"name": "forecast", "arguments": {"days": 2, "city": "Oslo"}}
+    call = {"id": "c", "type": "function", "function": function}
     expected = [
         {"role": "user", "content": "Rain?"},
-        {"role": "assistant", "tool_calls": [{"id": "c", "type": "function", "function": function}]},
+        {"role": "assistant", "tool_calls": [call]},
         {"role": "tool", "tool_call_id": "c", "content": None},
         {"role": "assistant", "content": long},
     ]
