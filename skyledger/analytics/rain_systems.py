@@ -59,13 +59,14 @@ def _described(cells: DataFrame) -> DataFrame:
 
 
 def _links(cells: DataFrame, chord: float, crowd: int, scratch: Location) -> DataFrame:
-    """The linked pairs ``(a, b)`` of patches, found by comparing their parts ``near`` and ``far``."""
+    """The linked pairs ``(a, b)`` of patches, found from their parts ``near`` and ``far``."""
     spots = cells.select("hour", F.col("patch").alias("part"), "position")
     pairs, links = _neighbouring_patches(_parts(spots, "hour"), chord), []
     near, far = F.col("near"), F.col("far")
     while True:
         pairs = materialize(pairs.where(geo.partly_within(near["box"], far["box"], chord)), scratch)
-        certain = pairs.where(geo.is_within(near["witness"], far["witness"], chord)).select("a", "b")
+        is_certain = geo.is_within(near["witness"], far["witness"], chord)
+        certain = pairs.where(is_certain).select("a", "b")
         doubtful = pairs.join(certain, ["a", "b"], "left_anti")
         is_crowded = F.least(near["size"], far["size"]) > crowd
         links += [certain, _proven(spots, doubtful.where(~is_crowded), chord)]

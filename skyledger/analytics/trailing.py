@@ -132,5 +132,5 @@ def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
         return F.struct(*[total.over(before).alias(name) for name, total in totals.items()])
 
     parts = F.array(part(is_today, F.asc("slice")), part(~is_today, F.desc("slice")))
-    carried = twice.withColumn("parts", parts).where(is_today)
-    return carried.select(*PLACE, "slice", F.lit(_CARRIED_IN).alias("kind"), "at", F.inline("parts"))
+    carried = twice.withColumns({"parts": parts, "kind": F.lit(_CARRIED_IN)}).where(is_today)
+    return carried.select(*PLACE, "slice", "kind", "at", F.inline("parts"))

@@ -164,7 +164,7 @@ def _service(spark: SparkSession, recorded: str | None) -> ServiceSettings | Dat
         return spark.read.schema(schemas.RESPONSE).parquet(recorded)
     live = ServiceSettings.from_environment()
     if live is None:
-        raise CommandError("set SKYLEDGER_SERVICE_KEY, and SKYLEDGER_SERVICE_URL for another service")
+        raise CommandError("set SKYLEDGER_SERVICE_KEY to the access key of the weather service")
     return live
 
 

@@ -42,7 +42,7 @@ def failure_kind(body: Column | None = None) -> Column:
 
 
 def classified(requests: DataFrame) -> DataFrame:
-    """Each request without its secrets, and with either its ``error`` or its stamped ``payload``."""
+    """Each request without its secrets, with either its ``error`` or its stamped ``payload``."""
     judged = requests.withColumn("error", failure_kind())
     payload = F.when(F.col("error").isNull(), _stamped_body()).alias("payload")
     return judged.select("response_id", "run_id", "request_key", "http_status", "error", payload)

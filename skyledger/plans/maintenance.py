@@ -112,7 +112,8 @@ def _repair_summary(lake: Lake, scratch: Location) -> DataFrame:
         .when(F.col("is_shared"), "shared_id")
     )
     judged = materialize(judged.select(*stored.columns, reason.alias("reason")), scratch)
-    sound, faulty = judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
+    sound = judged.where("reason IS NULL").drop("reason")
+    faulty = judged.where("reason IS NOT NULL")
 
     action = F.when(F.count("reason") == 0, "kept").otherwise("replaced").alias("action")
     planned = join_null_safe(right, judged.groupBy(*SUMMARY_KEY).agg(action), SUMMARY_KEY, "left")

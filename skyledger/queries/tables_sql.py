@@ -138,7 +138,7 @@ REPAIRED_SUMMARY = f"""
         FROM stored_summary),
     kept AS (
         SELECT id, fresh.* FROM fresh JOIN old ON with_key = 1 AND with_id = 1 AND
-            {" AND ".join(f"fresh.{name} IS NOT DISTINCT FROM old.{name}" for name in SUMMARY.names)})
+            {" AND ".join(f"fresh.{c} IS NOT DISTINCT FROM old.{c}" for c in SUMMARY.names)})
     SELECT *, 'kept' AS action FROM kept
     UNION ALL
     SELECT NULL, *, CASE WHEN EXISTS (

@@ -46,7 +46,8 @@ def read_drifted_staging(root: Location, schema: StructType = FLAT) -> DataFrame
         described = materialize(described, scratch)
         runs = described.groupBy("run").agg((F.min("layout") == F.max("layout")).alias("is_alike"))
         scanned = F.when(F.col("is_alike"), F.col("run")).otherwise(F.col("path"))
-        layouts = described.join(runs, "run").groupBy("layout").agg(F.collect_set(scanned)).collect()
+        by_layout = described.join(runs, "run").groupBy("layout")
+        layouts = by_layout.agg(F.collect_set(scanned)).collect()
 
     reader = spark.read.options(**options)
     scans = [_declared(reader.parquet(*paths), schema) for _, paths in layouts]

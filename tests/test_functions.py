@@ -65,8 +65,9 @@ def test_poll_times_are_iso_8601_in_utc(spark):
         "20260102": datetime(2026, 1, 2),
         "2026-01-02T12Z": noon,
         "2026-01-02 04:00-08": noon,
-        **dict.fromkeys(["2026-01-05T10:3", "2026-01-05T1", "2026-01-05T", "2026-01-5", "2026-0105"]),
+        **dict.fromkeys(["2026-01-05T10:3", "2026-01-05T1", "2026-01-05T", "2026-01-5"]),
         **dict.fromkeys(["2026-01-05T10:30:00 PST", "2026-01-05T10:30:00 Asia/Kolkata"]),
+        **dict.fromkeys(["2026-0105", "2026-01-05T10:3000"]),
         **dict.fromkeys(["12:00:00", "2026", "2026-02-30T12:00:00", "now", "", None]),
     }
     assert_maps(spark, times.parse_instant, cases)

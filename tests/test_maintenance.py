@@ -32,7 +32,8 @@ def pieces(spark, lake):
 
 def test_merging_changes_no_row_and_later_loads_go_on(spark, lake, pieces, tmp_path):
     folder = tmp_path / "lake" / "tables" / READINGS
-    stored, untouched = values(pieces.readings.read()), files_below(folder / f"ingested_date={DAY_2}")
+    stored = values(pieces.readings.read())
+    untouched = files_below(folder / f"ingested_date={DAY_2}")
     with sole_writer(pieces.folder), pytest.raises(FolderBusyError):
         merge_pieces(pieces)
 
@@ -68,8 +69,9 @@ def test_the_repaired_summary_equals_its_sql(spark, data_dir):
     assert_same_rows(masked, run_sql(data_dir, tables_sql.REPAIRED_SUMMARY))
 
 
-def test_a_stopped_repair_loses_no_row_and_a_second_changes_none(spark, lake, awkward_dir, tmp_path):
-    stored = read_dataset(spark, awkward_dir, "stored_readings").withColumnRenamed("run_id", "batch")
+def test_a_stopped_repair_loses_no_row_and_can_be_repeated(spark, lake, awkward_dir, tmp_path):
+    stored = read_dataset(spark, awkward_dir, "stored_readings")
+    stored = stored.withColumnRenamed("run_id", "batch")
     lake.tables.adopt(stored, read_dataset(spark, awkward_dir, "stored_summary"))
     with stopping(Table, "replace_partition", after=True):
         repair_tables(lake)
@@ -95,8 +97,8 @@ def test_a_stopped_repair_loses_no_row_and_a_second_changes_none(spark, lake, aw
 
 def test_a_repair_spares_sound_dates_and_no_reload_gives_an_id_twice(lake, pieces, tmp_path):
     def sound_files():
-        folder = tmp_path / "lake" / "tables"
-        return [files_below(folder / name / f"ingested_date={DAY_1}") for name in (READINGS, SUMMARY)]
+        folder, day = tmp_path / "lake" / "tables", f"ingested_date={DAY_1}"
+        return [files_below(folder / name / day) for name in (READINGS, SUMMARY)]
 
     pieces.readings.append(pieces.readings.read([DAY_2]))
     stray = {"id": F.lit(10**15), "ingested_date": F.lit(date(2020, 1, 1))}

@@ -143,8 +143,8 @@ def test_a_model_that_loses_on_the_validation_days_gives_way_to_its_baseline(spa
 def test_a_short_history_is_enough_for_a_fitted_model(spark, logged_errors, days):
     skies = ("Clear", "Clear", "Clouds", "Rain")
     rows = [
-        staged_row(hour=hour, temp_c=hour % 4.0, humidity=40 + hour % 4, weather_main=skies[hour % 4])
-        for hour in range(days * 24)
+        staged_row(hour=n, temp_c=n % 4.0, humidity=40 + n % 4, weather_main=skies[n % 4])
+        for n in range(days * 24)
     ]
     estimates = humidity.impute_humidity(frame(spark, rows))
     assert estimates.where("abs(estimated_humidity - humidity) > 0.01").isEmpty()
