@@ -12,7 +12,10 @@ import pyarrow as pa
 
 from skyledger.llm.arrays import bounds_of, owners, spans
 
-BLOCK_DOCUMENTS = 16
+# Long queries add up many maxima, which stay tight only over small blocks.
+BLOCK_DOCUMENTS = 8
+# A list is long if it holds more than this share of its shard's documents.
+LONG_LIST_SHARE = 1 / 8
 
 # Term scores are multiples of this, so sums are exact and equal documents tie in any shard.
 SCORE_UNIT = 2.0**-30
@@ -37,9 +40,9 @@ class Bm25:
 class ShardSearcher:
     """A shard's posting lists for some terms, with their scores and block maxima.
 
-    Blocks are runs of ``BLOCK_DOCUMENTS`` documents, the same for all lists. A *short* list has at
-    most one posting per block on average, so its postings are their own block maxima. A *long* list
-    is never walked: it lends its block maxima to the bounds, and is looked up at the pivots only.
+    Blocks are runs of ``BLOCK_DOCUMENTS`` documents, the same for all lists. A *short* list rarely
+    has two postings in a block, so its postings serve as their own block maxima. A *long* list is
+    never walked: it lends its block maxima to the bounds, and is looked up at the pivots only.
     """
 
     def __init__(self, shard: pa.RecordBatch, terms: np.ndarray, holders: np.ndarray, bm25: Bm25):
@@ -61,7 +64,7 @@ class ShardSearcher:
         self._list_max = np.zeros(len(terms))
         np.maximum.at(self._list_max, term, self._scores)
 
-        self._is_long = self._sizes > n_blocks
+        self._is_long = self._sizes > LONG_LIST_SHARE * len(self.doc_ids)
         self._slot = np.cumsum(self._is_long) - 1
         n_long, in_long = int(self._is_long.sum()), self._is_long[term]
         self._long_scores = np.zeros((n_blocks * BLOCK_DOCUMENTS, n_long))
@@ -90,7 +93,8 @@ class ShardSearcher:
         while len(pivots):
             now, pivots, step = pivots[:step], pivots[step:], 4 * step
             self.documents_scored += len(now)
-            full = known[now] + self._long_scores[now[:, None], long].sum(axis=1)
+            cells = now[:, None] * self._long_scores.shape[1] + long
+            full = known[now] + self._long_scores.take(cells).sum(axis=1)
             reaches = full >= threshold
             if reaches.any():
                 ids = np.concatenate([ids, self.doc_ids[now[reaches]]])
