@@ -7,7 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.storage.folders import Location
@@ -19,6 +19,11 @@ MAX_BROADCAST_IDS = 1_000_000
 _LOWEST_KEY = -(2**63)
 
 
+def as_text(column: str) -> Column:
+    """A column as text that Python can read: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(F.col(column).cast("string")).alias(column)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Mark saved rows of a few numbers each for broadcasting, unless there are too many.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, count_distinct, owners, rebatch, run_bounds, spans
+from skyledger.llm.frames import as_text
 
 UNDETERMINED = "und"
 
@@ -49,8 +50,8 @@ def learn_profiles(
     rows labelled ``und`` not at all. More than ``max_languages`` labels are an error, which bounds
     the model. Without labelled letters there are no profiles.
     """
-    labelled = documents.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    labelled = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").isNotNull())
+    labelled = documents.dropna(subset="text").select(as_text("lang"), as_text("text"))
+    labelled = labelled.where(F.col("lang") != UNDETERMINED)
     counts = labelled.mapInArrow(_count_by_language, "lang string, gram long, n long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
@@ -101,7 +102,7 @@ def _verdict(documents: DataFrame, profiles: LanguageProfiles, text_grams: int)
         found = [_nearest(batch["text"], *model.value, size, text_grams) for batch in batches]
         return pa.concat_arrays(found)
 
-    return F.array(nearest_language(F.col("text").cast("string")))
+    return F.array(nearest_language(as_text("text")))
 
 
 def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

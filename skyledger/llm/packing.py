@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import ROW_BYTES, pack, rebatch
-from skyledger.llm.frames import KeyRanges
+from skyledger.llm.frames import KeyRanges, as_text
 from skyledger.llm.tokenizing import TEXT_BATCH_BYTES, Vocabulary
 
 PIECES = (
@@ -65,7 +65,7 @@ def pack_documents(
     rows = documents.select(
         F.col(order_by).cast("long").alias("position"),
         F.col("doc_id").cast("long"),
-        F.col("text").cast("string"),
+        as_text("text"),
     )
     weighed = rows.withColumn("bytes", F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)
     ranges = KeyRanges.measure(weighed, "position", "bytes", stretch_bytes)

@@ -27,6 +27,7 @@ from skyledger.llm.arrays import (
     unpack,
     word_hashes,
 )
+from skyledger.llm.frames import as_text
 from skyledger.llm.wand import Bm25, ShardSearcher
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, scratch_folder
@@ -120,7 +121,7 @@ class SearchIndex:
 
 
 def _texts(rows: DataFrame, id_column: str) -> DataFrame:
-    texts = rows.select(F.col(id_column).cast("long").alias("id"), F.col("text").cast("string"))
+    texts = rows.select(F.col(id_column).cast("long").alias("id"), as_text("text"))
     return texts.where(F.col("id").isNotNull())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import rebatch
+from skyledger.llm.frames import as_text
 from skyledger.llm.page_tree import EMBEDDED_TAGS, ROOT_KEY, Node, PageTree, stable_hash
 from skyledger.storage.scratch import materialize
 
@@ -50,7 +51,7 @@ def site_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
     their base. A node that is on one page only, or on less than ``least_share`` of them, is part of
     no template: it is left out and counts as fully important, which bounds a tree's size.
     """
-    hosted = pages.select(_site().alias("site"), F.col("html").cast("string")).dropna()
+    hosted = pages.dropna(subset="html").select(_site(), as_text("html")).dropna(subset="site")
     columns = "site long, node long, feature long, chars long, pages long"
     features = hosted.mapInArrow(_count_features, columns)
     features = features.groupBy("site", "node", "feature", "chars").agg(F.sum("pages").alias("n"))
@@ -97,15 +98,15 @@ def extract_main_text(
             texts.append(_main_text(PageTree(html.as_py()), known[site], least_importance))
         return pa.array(texts, pa.string())
 
-    rows = pages.drop("text", "n_chars").select(_site().alias("site"), F.struct("*").alias("page"))
-    text = main_text(F.col("page.html").cast("string"), "site", "nodes").alias("text")
+    rows = pages.drop("text", "n_chars").select(_site(), F.struct("*").alias("page"))
+    text = main_text(as_text("page.html"), "site", "nodes").alias("text")
     extracted = rows.join(trees, "site", "left").select("page", text)
     return extracted.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def _site() -> Column:
     host = F.regexp_extract(F.lower(F.trim("url")), _HOST, 1)
-    return F.when(host != "", F.xxhash64(host))
+    return F.when(host != "", F.xxhash64(host)).alias("site")
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from skyledger.llm.frames import as_text
 from skyledger.llm.tokenizing import Vocabulary
 from skyledger.storage.folders import Location
 from skyledger.storage.lease import sole_writer
@@ -31,14 +32,13 @@ def inserted(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Whole texts are counted. A null or empty text is a document without tokens, a null source or
     language is a group of its own, and repeated rows count each time. Other columns are ignored.
     """
-    text = F.col("text").cast("string")
     return documents.select(
         "source",
         "lang",
         F.lit(vocabulary.version).alias("tokenizer_version"),
         F.lit(1).alias("n_documents"),
-        vocabulary.count(text).alias("n_tokens"),
-        F.zeroifnull(F.octet_length(text)).alias("n_bytes"),
+        vocabulary.count(as_text("text")).alias("n_tokens"),
+        F.zeroifnull(F.octet_length("text")).alias("n_bytes"),
     )
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import bounds_of, pack, rebatch, unpack
-from skyledger.llm.frames import KeyRanges
+from skyledger.llm.frames import KeyRanges, as_text
 from skyledger.llm.huffman import HuffmanCode, code_lengths
 from skyledger.llm.tokenizing import TEXT_BATCH_BYTES, Vocabulary
 from skyledger.storage.folders import Location
@@ -75,7 +75,7 @@ def write_token_files(
     dtype = "<u2" if n_ids <= 2**16 else "<u4"
 
     with scratch_folder(spark, "tokens") as scratch:
-        texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        texts = documents.select(F.col("doc_id").cast("long"), as_text("text"))
         tokenize = partial(_tokenize, vocabulary, end_id, dtype)
         tokens = texts.mapInArrow(tokenize, "doc_id long, n_tokens long, ids binary")
         tokens = materialize(tokens, scratch, compression="zstd")

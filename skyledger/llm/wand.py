@@ -30,11 +30,12 @@ class Bm25:
     k1: float
     b: float
 
-    def term_scores(self, holders: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The score of a term that ``holders`` documents have, ``counts`` times in one this long."""
+    def scores(self, holders: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For terms that ``holders`` documents have, ``counts`` times in a document this long."""
         rarity = np.log1p((self.n_documents - holders + 0.5) / (holders + 0.5))
         damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
-        return np.ceil(rarity * counts * (self.k1 + 1) / (counts + damping) / SCORE_UNIT) * SCORE_UNIT
+        exact = rarity * counts * (self.k1 + 1) / (counts + damping)
+        return np.ceil(exact / SCORE_UNIT) * SCORE_UNIT
 
 
 class ShardSearcher:
@@ -60,7 +61,7 @@ class ShardSearcher:
         rows, counts = np.frombuffer(shard["postings"][0].as_buffer(), "<i4").reshape(2, -1)
         self._rows = rows[postings].astype(np.intp)
         lengths = stored("lengths")[self._rows]
-        self._scores = bm25.term_scores(holders[term], counts[postings], lengths)
+        self._scores = bm25.scores(holders[term], counts[postings], lengths)
         self._list_max = np.zeros(len(terms))
         np.maximum.at(self._list_max, term, self._scores)
 

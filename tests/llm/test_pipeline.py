@@ -13,7 +13,9 @@ from tests.llm.test_near_duplicates import all_pairs_groups
 def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, ids_of):
     rows = mixed_documents()
     odd_rows = [rows[7], (900, "1 + 2", "aa", "web", 5), (901, "中文", None, None, None)]
-    given = table(spark, rows + odd_rows, DOCUMENTS)
+    # Made-up damage: a byte that is not UTF-8.
+    damaged = spark.sql("SELECT 902L, 'thing ' || string(x'ff') || ' erst', 'aa', 'Code', 12L")
+    given = table(spark, rows + odd_rows, DOCUMENTS).union(damaged)
     docs = given = with_clashes(given, "score", "kept", "key", "position", "row", "ids")
     outputs = []
     for _, stage in corpus_pipeline.STAGES:
