@@ -16,6 +16,9 @@ CONTAINER_TAGS = frozenset(
 )
 _BLOCK_TAGS = PROSE_TAGS | EMBEDDED_TAGS | CONTAINER_TAGS
 _UNSHOWN_TAGS = "script|style|title|noscript|template|svg|iframe|textarea|select|button|video|audio"
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Names that take an element out of the block of text in which it stands.
+_MUTED_NAMES = frozenset("ad ads advert advertisement hidden promo sponsored".split())
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {
@@ -37,6 +40,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_MAY_NAME = re.compile("|".join((*_NAMING_ATTRIBUTES, "hidden", "style")), re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as ``has-sidebar`` or ``tag-social`` tell nothing about the element's own part.
 _MODIFIER = re.compile(r"(?<![a-z])(?:has|with|no|category|tag)[-_]\S*")
@@ -77,13 +81,14 @@ class PageTree:
         self.blocks: list[tuple[Node, str]] = []
         self._open, self._open_tags = [("body", self.nodes[0])], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._muted_tag, self._muted_depth = "", 0
 
         first_text, *parts = _MARKUP.split((html or "").removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(first_text)
         for slash, tag, attributes, text in zip(*(parts[at::5] for at in range(1, 5))):
             if tag:
                 self._add_tag(tag.lower(), bool(slash), attributes)
-            if text:
+            if text and not self._muted_depth:
                 self._add_text(text)
         self._end_block()
 
@@ -100,6 +105,10 @@ class PageTree:
             elif self._open_tags[tag]:
                 while self._close() != tag:
                     pass
+        elif self._muted_depth:
+            self._muted_depth += (tag == self._muted_tag) * (-1 if is_end else 1)
+        elif attributes and tag not in _VOID_TAGS and _MUTED_NAMES.intersection(_names(attributes)):
+            self._muted_tag, self._muted_depth = tag, 1
         elif tag == "a":
             self._in_link = not is_end and "href" in attributes.lower()
         elif tag == "br":
@@ -135,11 +144,13 @@ class PageTree:
             node.chars += len(text)
             node.link_chars += min(self._link_chars, len(text))
             self.blocks.append((node, text))
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._muted_depth = [], 0, 0
 
 
 def _names(attributes: str) -> tuple[str, ...]:
     """The words that name an element, without the digits that differ from page to page."""
+    if not _MAY_NAME.search(attributes):
+        return ()
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = _MODIFIER.sub("", " ".join(values.get(name, "") for name in _NAMING_ATTRIBUTES))
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", ""))

@@ -7,7 +7,7 @@ of any size spreads over all tasks.
 
 Entropy cannot expose what varies without being the article, such as comments and rotating adverts,
 nor anything on a host with a single page. So link text, elements whose markup calls them furniture,
-and text outside a declared article count as having no importance.
+and text outside the element of the article or of its headline count as having no importance.
 """
 
 from collections import Counter
@@ -38,6 +38,8 @@ _ATTENUATION = 0.9
 _BATCH_BYTES = 2 << 20
 _HOST = r"^(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _DIGITS = b"0123456789"
+# How surely an element declares that the article lies within it.
+_DECLARED = {"main": 1, "article": 2}
 
 # Per node key: the weight of its presentation, that importance, and the importance of its text.
 SiteTree = dict[int, tuple[float, float, float]]
@@ -166,15 +168,33 @@ def _main_text(page: PageTree, site: SiteTree, least_importance: float) -> str:
             if node.parent in article and node.tag in EMBEDDED_TAGS:
                 article.add(node)
         kept |= article & eligible.keys()
+        if not eligible[main]:
+            kept &= _around_headline(page, main, kept)
     return "\n\n".join(text for node, text in page.blocks if node in kept)
 
 
+def _around_headline(page: PageTree, main: Node, kept: set[Node]) -> set[Node]:
+    """The smallest branch with the main node and a headline, and its siblings with paragraphs."""
+    headed = set()
+    for node in reversed(page.nodes):
+        if node in headed or node in kept and node.has_headline:
+            headed.update((node, node.parent))
+    top = main
+    while top.parent and top not in headed:
+        top = top.parent
+    inside = {top}
+    for node in page.nodes:
+        if node.parent in inside or node.parent is top.parent and "p" in node.layout:
+            inside.add(node)
+    return inside
+
+
 def _dominates(node: Node, page_chars: int) -> bool:
     return 2 * (node.chars - node.link_chars) > page_chars
 
 
 def _eligible_nodes(page: PageTree) -> dict[Node, int]:
-    """The nodes with text that the markup allows, as in an article (2), in main (1) or neither."""
+    """The nodes with text that the markup allows, with how surely it declares each as article."""
     unlinked, has_headline, has_main = Counter(), set(), set()
     for node in reversed(page.nodes):
         unlinked[node] += node.chars - node.link_chars
@@ -189,7 +209,7 @@ def _eligible_nodes(page: PageTree) -> dict[Node, int]:
     for node in page.nodes:
         if node.parent not in levels:
             continue
-        level = max(levels[node.parent], {"article": 2, "main": 1}.get(node.tag, 0))
+        level = max(levels[node.parent], _DECLARED.get(node.tag, 0))
         words = COMMENT_WORDS if node.tag == "article" else FURNITURE_WORDS
         marks = words.intersection(node.names) | FURNITURE_TAGS.intersection([node.tag])
         heads_article = marks == {"header"} and (level or _ARTICLE_WORDS.intersection(node.names))

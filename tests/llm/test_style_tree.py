@@ -17,6 +17,7 @@ BLOCKS = {
     "<P>un<B>clo</i>sed<BR>line</div></p>tail": ["unclosed line", "tail"],
     '<script>x = "</p>"</script ><!-- <p>no</p> --><p title="a > b">yes<style>p{}': ["yes"],
     "<ul><li>one<li>two<ul><li>deep</ul></ul><svg/>then<hr>end": "one two deep then end".split(),
+    "<p>a <span class=ad>b <span>c</span> d</span>e<img hidden>f <i hidden>g<p>h": ["a ef", "h"],
     "<div>" * 20_000 + "deep": ["deep"],
     "<!DOCTYPE html><title>name</title>cut <a href='off": ["cut"],
 }
@@ -33,6 +34,10 @@ MARKED_UP = {
         "Title\n\nA page inside one form."
     ),
     "<main><div><h1>Title</h1></div><article>Body</article></main>": "Title\n\nBody",
+    "<div class=a>Offer of the day</div><div class=b><h1>Title</h1><p>The longer first part</div>"
+    "<div class=c><p>The rest</div><div class=d><div><p>Nice post</div></div>": (
+        "Title\n\nThe longer first part\n\nThe rest"
+    ),
     "<nav>Only</nav><aside>furniture</aside>": "",
 }
 
@@ -65,7 +70,7 @@ def test_the_tree_alone_removes_a_template_without_telling_names(spark):
     articles = [[prose(rng, 5), prose(rng, 60), "Size", prose(rng, 2), "End."] for _ in range(12)]
     articles += articles[:3]
     htmls = [
-        f"<div>{top}</div><div><div class=q7>{side}</div><div><h1>{title}</h1><p>{body}</p>"
+        f"<div>{top}</div><div><div class=q7><p>{side}</div><div><h1>{title}</h1><p>{body}</p>"
         f"<div class=z>{inset}</div><table><tr><th>{head}<tr><td>{cell}</table><p>{end}</div></div>"
         f"<div>{bottom} {number}</div>"
         for number, (title, body, head, cell, end) in enumerate(articles)
@@ -73,7 +78,7 @@ def test_the_tree_alone_removes_a_template_without_telling_names(spark):
     pages = [(f"https://me@A.example:80/{n}?x=1", html) for n, html in enumerate(htmls)]
     *found, alone = texts_of(spark, [*pages, ("https://b.example/", htmls[0])])
     assert found == ["\n\n".join(article) for article in articles]
-    assert top in alone and inset in alone
+    assert side in alone and inset in alone
 
 
 def test_pages_without_a_tree_go_by_their_markup(spark):
