@@ -102,7 +102,7 @@ def _links(calls: DataFrame, results: DataFrame, scratch: Location) -> DataFrame
     needs = calls.withColumn("needed_id", F.explode("depends_on"))
     needs = needs.select("link", "turn", _link("needed_id").alias("needed"))
     targets = made.selectExpr("link AS needed", "turn AS needed_turn", "true AS is_made")
-    needs = materialize(needs.join(targets, "needed", "left"), scratch)
+    needs = materialize(join_group_facts(needs, targets, "needed", scratch, "left"), scratch)
     unmet = needs.groupBy("link").agg(
         F.bool_or(F.col("is_made").isNull()).alias("is_unknown"),
         F.bool_or(F.col("needed_turn") > F.col("turn")).alias("is_later"),
