@@ -114,7 +114,7 @@ def test_a_busy_lake_fails_the_command(lake, caplog):
     assert "another job is writing" in caplog.text
 
 
-@pytest.mark.parametrize(("command", "variable"), [("run", "SERVICE_URL"), ("export", "DB_URL")])
+@pytest.mark.parametrize(("command", "variable"), [("run", "SERVICE_KEY"), ("export", "DB_URL")])
 def test_a_missing_setting_is_named(lake, caplog, command, variable):
     assert skyledger(command, lake.folder) == 1
     assert f"set SKYLEDGER_{variable}" in caplog.text
