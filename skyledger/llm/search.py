@@ -43,6 +43,8 @@ SHARDS = (
 )
 TERMS = "term long, holders long"
 
+# A reader takes in a whole row group, and a shard is megabytes.
+_ROW_GROUP_PER_SHARD = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
 _BATCH_BYTES = 2 << 20
 _QUERY_TERMS_AT_ONCE = 1_000_000
 _PILOT_SHARE = 0.125
@@ -66,9 +68,7 @@ class SearchIndex:
         """
         index = cls(documents.sparkSession, path)
         shards = _texts(documents, "doc_id").mapInArrow(partial(_index, shard_bytes), SHARDS)
-        # Rows are megabytes each, so the writer has to check its row group after every one.
-        writer = shards.write.option("parquet.page.size.row.check.min", "1")
-        writer.parquet(f"{path}/shards", compression="zstd")
+        shards.write.options(**_ROW_GROUP_PER_SHARD).parquet(f"{path}/shards", compression="zstd")
         lists = index.shards().select(F.inline(F.arrays_zip("terms", "sizes")))
         terms = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("holders"))
         terms.write.parquet(f"{path}/terms")
