@@ -21,7 +21,7 @@ from skyledger.llm.arrays import bounds_of, owners, pack_rows, scramble, spans,
 from skyledger.llm.cap_filters import ProductCodes
 from skyledger.llm.clusters import find_clusters, unite
 from skyledger.llm.frames import join_group_facts
-from skyledger.llm.tiles import PairTest, link_groups, map_tiles, spread_over_tiles
+from skyledger.llm.tiles import PairTest, link_groups, map_tiles, spread_over_tiles, with_groups
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, scratch_folder
 
@@ -74,8 +74,9 @@ def embedding_duplicate_groups(
         screen = partial(_possible_pairs, angle)
         likely = link_groups(passed, decoded.drop("filters"), screen, scratch, block_size)
 
-        clusters = find_clusters(likely, scratch).withColumnRenamed("cluster", "group")
-        candidates = materialize(distinct.drop("fingerprint").join(clusters, "id"), scratch)
+        candidates = find_clusters(likely, scratch).join(distinct.drop("fingerprint"), "id")
+        candidates = candidates.join(decoded.selectExpr("id", "filters AS buckets"), "id")
+        candidates = materialize(candidates, scratch)
         verified = materialize(_verify(candidates, cosine, block_size, scratch), scratch)
         counts = verified.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         linked = counts.join(find_clusters(verified, scratch), "id")
@@ -159,11 +160,15 @@ def _possible_pairs(angle: float, rows: pa.RecordBatch) -> PairTest:
 def _verify(candidates: DataFrame, cosine: float, block_size: int, scratch: Location) -> DataFrame:
     """Rows that each give a vector ``a`` some of its ``links``, and a vector ``b`` in its reach."""
     members = _with_cores(candidates, math.acos(cosine), block_size, scratch)
-    cores = members.where("is_settled").select("group", "id", "copies")
-    totals = cores.groupBy("group").agg(F.min("id").alias("b"), F.sum("copies").alias("total"))
-    unseen = join_group_facts(cores, totals, "group", scratch)
+    cores = members.where("is_settled").select("cluster", "id", "copies")
+    totals = cores.groupBy("cluster").agg(F.min("id").alias("b"), F.sum("copies").alias("total"))
+    unseen = join_group_facts(cores, totals, "cluster", scratch)
     unseen = unseen.selectExpr("id AS a", "b", "total - copies AS links")
-    tiles = spread_over_tiles(members.withColumn("weight", F.lit(1)), block_size, scratch)
+
+    placed = with_groups(members, block_size, scratch)
+    placed = placed.select("*", F.posexplode("groups").alias("turn", "group"))
+    placed = placed.withColumns({"earlier": F.slice("groups", 1, "turn"), "weight": F.lit(1)})
+    tiles = spread_over_tiles(placed.drop("groups"), block_size, scratch)
     seen = map_tiles(tiles, partial(_count_links, cosine), "a long, b long, links long")
     return seen.unionByName(unseen)
 
@@ -175,25 +180,25 @@ def _with_cores(
 
     Any centre gives the right result, so it is the mean of just one block's worth of vectors.
     """
-    crowds = candidates.groupBy("group").count().where(F.col("count") > block_size)
+    crowds = candidates.groupBy("cluster").count().where(F.col("count") > block_size)
     is_drawn = F.pmod(F.xxhash64("id"), F.col("count")) < block_size
-    drawn = join_group_facts(candidates, crowds, "group", scratch).where(is_drawn)
-    drawn = materialize(drawn.select("group", "embedding"), scratch)
+    drawn = join_group_facts(candidates, crowds, "cluster", scratch).where(is_drawn)
+    drawn = materialize(drawn.select("cluster", "embedding"), scratch)
 
     def centre(rows: pa.Table) -> pa.Table:
         mean = _unit_rows(rows["embedding"].combine_chunks()).mean(axis=0)
-        return pa.table({"group": rows["group"][:1], "centre": [mean]}).filter([mean.any()])
+        return pa.table({"cluster": rows["cluster"][:1], "centre": [mean]}).filter([mean.any()])
 
     @F.arrow_udf("double")
     def cosine_of(vectors: pa.Array, others: pa.Array) -> pa.Array:
         (left, bounds, left_norms), (right, _, right_norms) = _scaled(vectors), _scaled(others)
         return pa.array(np.add.reduceat(left * right, bounds[:-1]) / (left_norms * right_norms))
 
-    centres = drawn.groupBy("group").applyInArrow(centre, "group long, centre array<double>")
+    centres = drawn.groupBy("cluster").applyInArrow(centre, "cluster long, centre array<double>")
     target = F.coalesce("centre", F.col("embedding").cast("array<double>"))
     to_centre = F.acos(F.least(cosine_of("embedding", target), F.lit(1.0)))
     is_settled = F.col("centre").isNotNull() & (to_centre <= angle / 2 - _ANGLE_MARGIN)
-    marked = join_group_facts(candidates, centres, "group", scratch, "left")
+    marked = join_group_facts(candidates, centres, "cluster", scratch, "left")
     return materialize(marked.withColumn("is_settled", is_settled).drop("centre"), scratch)
 
 
@@ -201,13 +206,18 @@ def _count_links(cosine: float, rows: pa.RecordBatch, tiles: np.ndarray) -> pa.R
     flat, bounds, norms = _scaled(rows["embedding"])
     ids, copies, blocks = (rows[name].to_numpy() for name in ("id", "copies", "block"))
     lows, highs = rows["low"].to_numpy(), rows["high"].to_numpy()
+    earlier = rows["earlier"].flatten().to_numpy()
+    earlier_bounds = bounds_of(rows["earlier"].value_lengths().to_numpy())
     links, roots = np.zeros(rows.num_rows, np.int64), np.arange(rows.num_rows)
     for start, end in zip(tiles[:-1].tolist(), tiles[1:].tolist()):
         tile = slice(start, end)
         vectors = flat[bounds[start] : bounds[end]].reshape(end - start, -1)
         low, high = (np.flatnonzero(blocks[tile] == side[start]) for side in (lows, highs))
         cosines = vectors[low] @ vectors[high].T / np.outer(norms[tile][low], norms[tile][high])
-        left, right = np.nonzero((cosines >= cosine) & (low[:, None] < high))
+        is_link = (cosines >= cosine) & (low[:, None] < high)
+        if earlier_bounds[start] < earlier_bounds[end]:
+            is_link &= ~_have_met(earlier, earlier_bounds[start : end + 1])[np.ix_(low, high)]
+        left, right = np.nonzero(is_link)
         left, right, tile_roots = low[left], high[right], np.arange(end - start)
         np.add.at(links[tile], left, copies[tile][right])
         np.add.at(links[tile], right, copies[tile][left])
@@ -217,3 +227,11 @@ def _count_links(cosine: float, rows: pa.RecordBatch, tiles: np.ndarray) -> pa.R
     return pa.record_batch(
         {"a": ids[has_links], "b": ids[roots[has_links]], "links": links[has_links]}
     )
+
+
+def _have_met(earlier: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which pairs of rows share an earlier group, where their link has been counted."""
+    groups, column = np.unique(earlier[bounds[0] : bounds[-1]], return_inverse=True)
+    is_member = np.zeros((len(bounds) - 1, len(groups)), np.float32)
+    is_member[owners(bounds), column] = 1
+    return is_member @ is_member.T > 0

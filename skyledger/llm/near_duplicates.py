@@ -32,7 +32,7 @@ from skyledger.llm.arrays import (
 from skyledger.llm.clusters import find_clusters
 from skyledger.llm.frames import broadcast_if_few, join_group_facts
 from skyledger.llm.setsketch import band_width, estimate_jaccard, sketch
-from skyledger.llm.tiles import PairTest, link_groups
+from skyledger.llm.tiles import PairTest, link_groups, with_groups
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, scratch_folder
 
@@ -209,8 +209,11 @@ def _near_links(
     registers = sketches.select("id", "n_shingles", "registers")
     likely = link_groups(banded, registers, rule.likely_pairs, scratch, rule.block_size)
 
-    clusters = find_clusters(likely, scratch).withColumnRenamed("cluster", "group")
+    clusters = find_clusters(likely, scratch)
     weight = F.expr(f"1 + n_shingles div {_SHINGLES_PER_PLACE}").alias("weight")
-    candidates = clusters.join(sketches.select("id", weight), "id")
+    candidates = sketches.join(broadcast_if_few(clusters), "id")
+    candidates = candidates.select("cluster", "id", weight, rule.bands().alias("buckets"))
+    candidates = with_groups(materialize(candidates, scratch), rule.block_size, scratch)
+    members = candidates.select(F.explode("groups").alias("group"), "id", "weight")
     texts = materialize(texts.join(broadcast_if_few(clusters), "id", "left_semi"), scratch)
-    return link_groups(candidates, texts, rule.confirmed_pairs, scratch, rule.block_size)
+    return link_groups(members, texts, rule.confirmed_pairs, scratch, rule.block_size)

@@ -67,6 +67,24 @@ def link_groups(
     return known.unionByName(_link_tiles(across.join(payloads, "id"), matcher))
 
 
+def with_groups(candidates: DataFrame, block_size: int, scratch: Location) -> DataFrame:
+    """Replace the ``buckets`` of saved members of a ``cluster`` by the ``groups`` to compare in.
+
+    A dense cluster is best compared as one group. A large and sparse one, such as a chain, is
+    compared bucket by bucket. Each cluster takes the way that copies fewer rows into tiles.
+    """
+    ways = F.explode(F.array_append("buckets", F.lit(None))).alias("bucket")
+    sizes = candidates.select("cluster", ways).groupBy("cluster", "bucket").count()
+    copies = F.col("count") * F.ceil(F.col("count") / block_size).cast("double")
+    saving = F.sum(F.when(F.col("bucket").isNull(), copies).otherwise(-copies)).alias("saving")
+    sparse = sizes.where("count > 1").groupBy("cluster").agg(saving).where("saving > 0")
+
+    by_bucket = F.array_sort(F.transform("buckets", lambda bucket: F.xxhash64("cluster", bucket)))
+    groups = F.when(F.col("saving").isNull(), F.array("cluster")).otherwise(by_bucket)
+    marked = join_group_facts(candidates, sparse, "cluster", scratch, "left")
+    return marked.withColumn("groups", groups).drop("buckets", "saving")
+
+
 def spread_over_tiles(members: DataFrame, block_size: int, scratch: Location) -> DataFrame:
     """Copy each saved member, with its ``block``, into its tiles ``(group, low, high)``.
 

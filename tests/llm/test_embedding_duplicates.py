@@ -54,7 +54,7 @@ def test_crowds_chains_and_copies_give_the_all_pairs_result(spark, block_size):
     apart = units(rng.standard_normal((300, 64)))
     crowd = turned(rng, apart[[0] * 200], rng.uniform(0.93, 1, (200, 1)))
     chain = [apart[1:2]]
-    for _ in range(30):
+    for _ in range(600):
         chain.append(turned(rng, chain[-1], 0.97))
     near, far = turned(rng, apart[10:50], 0.96), turned(rng, apart[50:90], 0.9499)
     vectors = rng.permutation(np.concatenate([apart, crowd, *chain, near, far, crowd[[3] * 50]]))

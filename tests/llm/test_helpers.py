@@ -12,7 +12,7 @@ from skyledger.llm import frames
 from skyledger.llm.arrays import rebatch
 from skyledger.llm.clusters import find_clusters
 from skyledger.llm.frames import KeyRanges, broadcast_if_few, with_total_before
-from skyledger.llm.tiles import link_groups, spread_over_tiles
+from skyledger.llm.tiles import link_groups, spread_over_tiles, with_groups
 from tests.compare import values
 from tests.llm.corpus import least_reachable, table
 
@@ -73,6 +73,13 @@ def test_every_pair_but_the_settled_ones_faces_in_exactly_one_tile(spark, folder
     assert sorted(facing) == [(a, b) for a, b in combinations(range(40), 2) if a % 3 or b % 3]
 
 
+def test_a_chain_is_compared_by_bucket_and_a_crowd_as_a_whole(spark, folder):
+    rows = [(0, n, [n, n + 1]) for n in range(100)] + [(1, n, [7, 8]) for n in range(100, 200)]
+    candidates = table(spark, rows, "cluster long, id long, buckets array<long>")
+    grouped = with_groups(candidates, block_size=8, scratch=folder)
+    assert set(values(grouped, "cluster", F.size("groups"))) == {(0, 2), (1, 1)}
+
+
 def test_sparse_links_in_a_crowded_group_are_all_found(spark, folder):
     points = dict(enumerate(random.Random(2).sample(range(500), 200)))
 

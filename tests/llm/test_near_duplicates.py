@@ -80,6 +80,14 @@ def test_crowds_around_the_threshold_give_the_all_pairs_groups(spark, block_size
     assert values(found) == expected
 
 
+def test_a_long_chain_of_revisions_breaks_only_where_a_step_is_too_large(spark):
+    words = [f"w{n}" for n in range(8000)]
+    starts = [10 * n + 3 * (n >= 400) for n in range(700)]
+    rows = [(n, " ".join(words[start : start + 104])) for n, start in enumerate(starts)]
+    found = near_duplicate_groups(table(spark, rows), Resemblance(block_size=16))
+    assert values(found, "doc_id", "component_id") == [(n, n // 400 * 400) for n in range(700)]
+
+
 def test_odd_texts_and_the_exact_limit(spark):
     rng = random.Random(10)
     long, other = prose(rng, 30_000), prose(rng, 30_000)
