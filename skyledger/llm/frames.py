@@ -25,7 +25,7 @@ def as_text(column: str) -> Column:
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark saved rows of a few numbers each for broadcasting, unless there are too many.
+    """Mark saved rows of a few short values for broadcasting, unless there are too many.
 
     This spares the texts that they are joined to a shuffle. Beyond the bound the join shuffles.
     """

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import with_total_before
+from skyledger.llm.frames import MAX_RANGES, broadcast_if_few, with_total_before
 from skyledger.operators.row_ids import with_positions
 from skyledger.storage.scratch import materialize, scratch_folder
 
@@ -49,7 +49,8 @@ class Mix:
 
     def report(self) -> DataFrame:
         """Per document: its size, its source's size and target, and how much of it is taken."""
-        rows = _with_targets(self.sized, self.targets).join(self._copies(), "key", "left")
+        taken = self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        rows = _with_targets(self.sized, self.targets).join(taken, "key", "left")
         copies = F.coalesce("copies", F.lit(0))
         return rows.select(
             "doc_id",
@@ -61,14 +62,21 @@ class Mix:
             "source",
         )
 
-    def rows(self) -> DataFrame:
-        """The documents with all their columns, each as many times as the mix takes it."""
+    def rows(self, partition_size: int = 2_000_000) -> DataFrame:
+        """The stream itself: the documents with all their columns, in the order of the schedule.
+
+        Offsets say in which partition a row belongs, so the texts are sorted without a sample.
+        """
         keyed = self.documents.select(_key().alias("key"), F.struct("*").alias("document"))
-        taken = keyed.dropDuplicates(["key"]).join(self._copies(), "key")
-        return taken.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+        if not self.sized.where("repeats > 1").isEmpty():
+            keyed = keyed.dropDuplicates(["key"])
+        order = ("offset", "finish", "key")
+        taken = keyed.join(broadcast_if_few(self.schedule.select(*order)), "key")
 
-    def _copies(self) -> DataFrame:
-        return self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        last_offset = self.schedule.agg(F.max("offset")).first()[0] or 0
+        step = max(partition_size, last_offset // MAX_RANGES + 1)
+        placed = taken.repartitionById(last_offset // step + 1, F.expr(f"int(offset div {step})"))
+        return placed.sortWithinPartitions(*order).select("document.*")
 
 
 def mix_sources(
@@ -94,12 +102,13 @@ def mix_sources(
         raise ValueError("budget_share cannot be negative, and max_epochs must be positive")
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     sized = documents.select(_key().alias("key"), "doc_id", "source", size.alias("size"))
-    sized = materialize(sized.groupBy("key", "doc_id", "source").agg(F.max("size").alias("size")))
+    sized = sized.groupBy("key", "doc_id", "source")
+    sized = materialize(sized.agg(F.max("size").alias("size"), F.count("*").alias("repeats")))
     targets, budget = _targets(sized, weights, budget_share, max_epochs)
 
     with scratch_folder(documents.sparkSession, "mix") as scratch:
         epochs = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(max_epochs) - 1)))
-        queued = sized.withColumn("epoch", epochs)
+        queued = sized.drop("repeats").withColumn("epoch", epochs)
         queued = queued.withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
         queued = with_total_before(queued, ["source", "epoch", "lot", "key"], "size", scratch)
 
@@ -107,7 +116,8 @@ def mix_sources(
         served = F.col("total_before") + F.col("size") - queue_start
         is_due = (F.col("target") > 0) & (served <= max_epochs * F.col("source_size"))
         finish = F.try_divide(served, F.col("target")).alias("finish")
-        timed = _with_targets(queued, targets).where(is_due).select(*sized.columns, "epoch", finish)
+        timed = _with_targets(queued, targets).where(is_due)
+        timed = timed.select("key", "doc_id", "source", "size", "epoch", finish)
 
         stream = with_total_before(timed, ["finish", "key", "epoch"], "size", scratch)
         schedule = stream.where(F.col("total_before") + F.col("size") / 2 <= budget)

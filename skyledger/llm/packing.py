@@ -8,12 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import ROW_BYTES, pack, rebatch
-from skyledger.llm.frames import KeyRanges, as_text
+from skyledger.llm.frames import KeyRanges, as_text, broadcast_if_few
 from skyledger.llm.tokenizing import TEXT_BATCH_BYTES, Vocabulary
+from skyledger.operators.row_ids import with_positions
+from skyledger.storage.scratch import materialize
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -90,12 +93,21 @@ def pack_documents(
     return in_order.mapInArrow(pack_range, PIECES)
 
 
-def shuffled(documents: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``text`` and a repeatable random ``position``, another for each repeat."""
-    distinct = documents.groupBy("doc_id", "text").agg(F.count("*").alias("rows"))
-    repeats = distinct.withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-    position = F.xxhash64(F.lit(seed), "doc_id", "repeat", "text").alias("position")
-    return repeats.select("doc_id", "text", position)
+def in_stored_order(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``position`` that follows the Parquet files and their rows.
+
+    Rows that are not read straight from Parquet are saved first, in their present order.
+    """
+    stored = documents.select("doc_id", "text")
+    try:
+        located = stored.select("*", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return in_stored_order(materialize(stored))
+    # Shorter names go first, so that file 100000 follows file 99999.
+    files = located.select(F.length("file_path").alias("length"), "file_path").distinct()
+    files = broadcast_if_few(with_positions(files, ["length", "file_path"]))
+    position = F.shiftleft("position", 36) + F.col("row_index")
+    return located.join(files, "file_path").select("doc_id", "text", position.alias("position"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -39,6 +39,8 @@ def test_the_stream_is_a_fair_queue_of_capped_targets(spark):
         assert abs(served[row.source] - targets[row.source] * served.total() / 1200) <= 6
     large = [row.doc_id for row in stream if row.source == "large"][:300]
     assert large != sorted(large) and len(set(large)) == 300
+    taken = mix.rows(partition_size=100).collect()
+    assert [row.doc_id for row in taken] == [row.doc_id for row in stream]
 
 
 def test_odd_rows_and_a_budget_beyond_all_ceilings(spark):

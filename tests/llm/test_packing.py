@@ -5,7 +5,13 @@ from collections import Counter
 from itertools import groupby
 
 from skyledger.llm import queries
-from skyledger.llm.packing import CutCosts, assemble_sequences, best_cuts, pack_documents, shuffled
+from skyledger.llm.packing import (
+    CutCosts,
+    assemble_sequences,
+    best_cuts,
+    in_stored_order,
+    pack_documents,
+)
 from tests.compare import values
 from tests.llm.corpus import ODD_TEXTS, mixed_documents, prose, table, unpacked, with_clashes
 
@@ -69,10 +75,10 @@ def test_an_empty_table_gives_no_pieces(spark, vocabulary):
     assert pack_documents(table(spark, []), vocabulary, 1).collect() == []
 
 
-def test_shuffling_keeps_repeats_and_gives_each_a_position_of_its_own(spark):
-    rows = [(None, None), (1, "a"), (1, "a"), (2, "a")]
-    placed = values(shuffled(table(spark, rows)))
-    assert [row[:2] for row in placed] == rows and len({row[2] for row in placed}) == 4
+def test_positions_follow_the_present_order_and_tell_repeats_apart(spark):
+    rows = [(9, "z"), (None, None), (1, "a"), (1, "a"), (0, "b"), (5, "")]
+    placed = values(in_stored_order(table(spark, rows)), "position", "doc_id", "text")
+    assert [row[1:] for row in placed] == rows and len({row[0] for row in placed}) == len(rows)
 
 
 def test_the_query_covers_every_id_with_little_padding(spark, corpus_dir, ids_of):

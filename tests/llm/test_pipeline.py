@@ -21,7 +21,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, ids_of):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given.dtypes
         docs = materialize(stage(spark, docs, corpus_dir))
-        outputs.append(docs.collect())
+        outputs.append(docs.sort("_metadata.file_name", "_metadata.row_index").collect())
     identified, distinct, mixed, pieces = outputs
 
     languages = {row.doc_id: row.lang for row in identified}
@@ -43,6 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, ids_of):
     for piece in pieces:
         tokens[piece.doc_id] -= piece.length
     assert not any(tokens.values())
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    assert [piece.doc_id for piece in pieces if piece.start == 0] == [row.doc_id for row in mixed]
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tokenizer_dir, tmp_path):
