@@ -12,7 +12,7 @@ from skyledger.llm.datasets import configure_for_text, read_table
 from skyledger.llm.language import keep_identified, learn_profiles
 from skyledger.llm.mixing import mix_sources, repeating_weights
 from skyledger.llm.near_duplicates import Resemblance, drop_near_duplicates
-from skyledger.llm.packing import pack_documents, shuffled
+from skyledger.llm.packing import in_stored_order, pack_documents
 from skyledger.llm.tokenizing import Vocabulary
 from skyledger.storage.scratch import materialize
 
@@ -41,7 +41,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once or twice.
+    """Return the mixed stream in its order. It has a document not at all, once or twice.
 
     Null is a source of its own, and rows that were already repeated count as one document.
     """
@@ -51,13 +51,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, in an order that interleaves the sources and parts a document's repeats.
+    """Pack every row in the order in which it is stored, which is that of the mixed stream.
 
     Returns the pieces with their ids; ``position`` tells repeats apart. A null text is empty.
     """
     vocabulary = Vocabulary(configure_for_text(spark))
     pieces = pack_documents(
-        shuffled(docs), vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, order_by="position"
+        in_stored_order(docs), vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, order_by="position"
     )
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
