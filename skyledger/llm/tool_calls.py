@@ -5,6 +5,9 @@ Everything is built-in Spark expressions. The inputs are three tables::
     turns    conv_id, turn, role, text
     calls    conv_id, turn, call_id, name, arguments (JSON text), depends_on (array of call ids)
     results  conv_id, call_id, content
+
+Links, order and parts are worked out on identifiers and hashes. The texts then move twice at most:
+calls and results to their link, and every message to its part of the conversation.
 """
 
 from collections.abc import Mapping
@@ -14,68 +17,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.json_values import parse_object
-from skyledger.llm.frames import join_group_facts
+from skyledger.llm.frames import broadcast_if_few, join_group_facts
 from skyledger.llm.json_schema import canonical_json, violations
+from skyledger.operators.keys import join_null_safe
 from skyledger.operators.row_ids import with_positions
 from skyledger.session import configure
 from skyledger.storage.folders import Location
-from skyledger.storage.scratch import materialize, scratch_folder
+from skyledger.storage.scratch import materialize, session_folder
 
 # Steps within a turn, after those of the calls that have a place in the order of dependencies.
 _CYCLIC_STEP = 2**31 - 2
 _TEXT_STEP = 2**31 - 1
 
-_ORDER = ("conv_id", "lacks_turn", "turn", "step", "call_id", "is_result", "message", "problems")
+_ORDER = ("lacks_turn", "turn", "step", "call_id", "is_result", "digest")
 
 
 def link_tool_calls(
-    turns: DataFrame, calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]
+    turns: DataFrame,
+    calls: DataFrame,
+    results: DataFrame,
+    tools: Mapping[str, Mapping],
+    part_messages: int = 256,
 ) -> DataFrame:
-    """``conv_id``, ``position``, ``turn``, ``call_id``, ``message`` and ``problems`` per message.
+    """``conv_id``, ``part``, ``position``, ``turn``, ``call_id``, ``message`` and ``problems``.
 
     A turn's calls come before its text, each after those that it depends on and followed by its
     result; calls of equal depth go by id. ``message`` is canonical JSON. ``tools`` gives the JSON
-    Schema of each tool's arguments.
+    Schema of each tool's arguments. A conversation goes on in a new ``part`` after each
+    ``part_messages`` messages, and no task holds more than a part of it at a time.
 
     Nothing faulty is dropped. ``problems`` lists schema violations and ``unknown_tool``,
     ``invalid_arguments`` (they are then kept as text), ``missing_id``, ``reused_id``,
     ``missing_result``, ``conflicting_results``, ``unknown_dependency``, ``later_dependency``,
     ``cyclic_dependency``, ``orphan_result``, ``missing_role`` and ``missing_turn``. What has no
     turn ends its conversation. Null text is JSON null, long text stays whole, equal rows count once
-    and other ties go by content. Null is a conversation like any other. Empty tables give no rows,
+    and other ties go by a hash. Null is a conversation like any other. Empty tables give no rows,
     and other columns are ignored.
     """
-    spark = configure(turns.sparkSession)
-    with scratch_folder(spark, "tool-calls") as scratch:
-        calls = calls.select("conv_id", "turn", "call_id", "name", "arguments", "depends_on")
-        calls = materialize(calls.distinct().withColumn("link", _link("call_id")), scratch)
-        results = results.select("conv_id", "call_id", "content").distinct()
-        results = materialize(results.withColumn("link", _link("call_id")), scratch)
-        links = materialize(_links(calls, results, scratch), scratch).hint("shuffle_hash")
-
-        parts = (
-            _text_messages(turns.select("conv_id", "turn", "role", "text").distinct()),
-            _call_messages(calls.join(links.drop("turn"), "link", "left"), tools),
-            _result_messages(results.join(links, "link", "left")),
-        )
-        messages = reduce(DataFrame.unionByName, parts)
-        messages = materialize(messages.withColumn("lacks_turn", F.col("turn").isNull()), scratch)
-        # Numbered across sorted ranges, since one conversation may be too long for one task.
-        numbered = with_positions(messages, _ORDER).withColumn("chat", F.struct("conv_id"))
-
-    starts = numbered.groupBy("chat").agg(F.min("position").alias("start"))
-    position = (F.col("position") - F.col("start")).alias("position")
-    placed = join_group_facts(numbered, starts, "chat", scratch=None)
-    return placed.select("conv_id", position, "turn", "call_id", "message", "problems")
-
+    scratch = session_folder(configure(turns.sparkSession), "tool-calls")
+    turns = turns.select("conv_id", "turn", "role", "text")
+    calls = calls.select("conv_id", "turn", "call_id", "name", "arguments", "depends_on")
+    results = results.select("conv_id", "call_id", "content")
+    calls, results = (rows.withColumn("link", _link("call_id")) for rows in (calls, results))
+    links = materialize(_links(calls, results, scratch), scratch).hint("shuffle_hash")
+
+    tables = (turns, calls, results)
+    sizes = reduce(DataFrame.union, [rows.select("conv_id") for rows in tables]).groupBy("conv_id")
+    long = materialize(sizes.count().where(F.col("count") > part_messages), scratch)
+    long = broadcast_if_few(long)
+    of_long = [join_null_safe(rows, long, ["conv_id"], "left_semi") for rows in tables]
+    later = _later_parts(_messages(*of_long, links, tools), part_messages, scratch)
+    messages = _messages(*tables, links, tools).join(later, ["chat", "digest"], "left")
+
+    content = F.array_sort(F.collect_set(F.struct(*_ORDER, "message", "problems"))).alias("content")
+    parts = messages.groupBy("conv_id", F.zeroifnull("part").alias("part"))
+    placed = parts.agg(content).select("conv_id", "part", F.posexplode("content").alias("at", "it"))
+    position = (F.col("part") * part_messages + F.col("at")).alias("position")
+    return placed.select(
+        "conv_id", "part", position, "it.turn", "it.call_id", "it.message", "it.problems"
+    )
 
-def serialize_conversations(messages: DataFrame, part_messages: int = 256) -> DataFrame:
-    """``conv_id``, ``part``, ``n_messages``, ``problems`` and ``json`` from linked messages.
 
-    A conversation with more than ``part_messages`` messages goes on in further parts.
-    """
-    part = F.expr(f"position div {part_messages:d}").alias("part")
-    parts = messages.groupBy("conv_id", part).agg(
+def serialize_conversations(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``part``, ``n_messages``, ``problems`` and ``json`` from linked messages."""
+    parts = messages.groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("position", "message", "problems"))).alias("rows")
     )
     listed = F.concat(F.lit('{"messages":['), F.array_join("rows.message", ","), F.lit("]}"))
@@ -88,6 +93,21 @@ def serialize_conversations(messages: DataFrame, part_messages: int = 256) -> Da
     )
 
 
+def _later_parts(messages: DataFrame, size: int, scratch: Location) -> DataFrame:
+    """The ``part`` of each message beyond a chat's first, from numbers across sorted ranges."""
+    keys = messages.select("chat", *_ORDER).distinct()
+    numbered = with_positions(keys, keys.columns, scratch)
+    starts = numbered.groupBy("chat").agg(F.min("position").alias("start"))
+    parts = join_group_facts(numbered, starts, "chat", scratch)
+    parts = parts.selectExpr("chat", "digest", f"(position - start) div {size:d} AS part")
+    return broadcast_if_few(materialize(parts.where("part > 0"), scratch))
+
+
+def _digest() -> Column:
+    """A hash of the whole row, in which a null differs from every value."""
+    return F.xxhash64(F.to_json(F.struct("*"))).alias("digest")
+
+
 def _link(call_id: str) -> Column:
     """A call's identifier, which is unique within its conversation only."""
     return F.when(F.col(call_id).isNotNull(), F.struct("conv_id", F.col(call_id).alias("call_id")))
@@ -95,10 +115,12 @@ def _link(call_id: str) -> Column:
 
 def _links(calls: DataFrame, results: DataFrame, scratch: Location) -> DataFrame:
     """One row per identifier, so that no join multiplies rows: its turn, step and problems."""
-    calls = calls.where(F.col("link").isNotNull())
-    made = calls.groupBy("link").agg(F.min("turn").alias("turn"), F.count("*").alias("n_calls"))
-    answered = results.groupBy("link").agg(F.count("*").alias("n_results"))
+    calls = calls.dropna(subset="link").select("link", "turn", "depends_on", _digest())
+    calls, differ = materialize(calls, scratch), F.min("digest") != F.max("digest")
+    made = calls.groupBy("link").agg(F.min("turn").alias("turn"), differ.alias("is_reused"))
+    answered = results.select("link", _digest()).groupBy("link").agg(differ.alias("conflict"))
 
+    calls = calls.withColumn("conv_id", F.col("link.conv_id"))
     needs = calls.withColumn("needed_id", F.explode("depends_on"))
     needs = needs.select("link", "turn", _link("needed_id").alias("needed"))
     targets = made.selectExpr("link AS needed", "turn AS needed_turn", "true AS is_made")
@@ -112,9 +134,9 @@ def _links(calls: DataFrame, results: DataFrame, scratch: Location) -> DataFrame
     for facts in (answered, unmet, _steps(within_turn.select("link", "needed"), scratch)):
         made = made.join(facts.hint("shuffle_hash"), "link", "left")
     problems = _problems(
-        reused_id=F.col("n_calls") > 1,
-        missing_result=F.col("n_results").isNull(),
-        conflicting_results=F.col("n_results") > 1,
+        reused_id=F.col("is_reused"),
+        missing_result=F.col("conflict").isNull(),
+        conflicting_results=F.col("conflict"),
         unknown_dependency=F.col("is_unknown"),
         later_dependency=F.col("is_later"),
         cyclic_dependency=F.col("step") == _CYCLIC_STEP,
@@ -141,6 +163,18 @@ def _steps(waiting: DataFrame, scratch: Location) -> DataFrame:
     return steps.groupBy("link").agg(F.max("step").alias("step"))
 
 
+def _messages(
+    turns: DataFrame, calls: DataFrame, results: DataFrame, links: DataFrame, tools: Mapping
+) -> DataFrame:
+    kinds = (
+        _text_messages(turns),
+        _call_messages(calls.join(links.drop("turn"), "link", "left"), tools),
+        _result_messages(results.join(links, "link", "left")),
+    )
+    chat, lacks_turn = F.struct("conv_id").alias("chat"), F.isnull("turn").alias("lacks_turn")
+    return reduce(DataFrame.unionByName, kinds).select("*", chat, lacks_turn, _digest())
+
+
 def _text_messages(turns: DataFrame) -> DataFrame:
     return turns.select(
         "conv_id",

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def linked(spark, turns=(), calls=(), results=()):
         with_clashes(table(spark, rows, columns), "link", "step", "problems", "position", "id")
         for rows, columns in zip((turns, calls, results), TABLES)
     ]
-    return link_tool_calls(*frames, {"forecast": FORECAST, "any": {}})
+    return link_tool_calls(*frames, {"forecast": FORECAST, "any": {}}, part_messages=3)
 
 
 def test_schema_violations(spark):
@@ -83,7 +84,7 @@ def test_a_conversation_is_canonical_json_in_bounded_parts(spark):
         {"role": "tool", "tool_call_id": "c", "content": None},
         {"role": "assistant", "content": long},
     ]
-    assert values(serialize_conversations(messages, part_messages=3)) == [
+    assert values(serialize_conversations(messages)) == [
         (1, n, len(part), [], json.dumps({"messages": part}, sort_keys=True, separators=",:"))
         for n, part in enumerate([expected[:3], expected[3:]])
     ]
@@ -128,5 +129,13 @@ def test_faulty_rows_stay_and_name_their_problems(spark):
     assert turns == [0] * 15 + [1, None, None]
 
 
+def test_the_plan_has_hash_joins_and_no_python(spark, capsys):
+    rows = {"calls": [(1, 0, "c", "any", "{}", None)], "results": [(1, "c", "ok")]}
+    serialize_conversations(linked(spark, **rows)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and not re.findall("Python|Arrow|Pandas|NestedLoop", plan)
+    assert plan.count("hashpartitioning(conv_id") == 1
+
+
 def test_empty_tables_give_no_conversations(spark):
     assert serialize_conversations(linked(spark)).collect() == []
