@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.frames import MAX_RANGES, broadcast_if_few, with_total_before
+from skyledger.llm.frames import MAX_RANGES, with_total_before
 from skyledger.operators.row_ids import with_positions
 from skyledger.storage.scratch import materialize, scratch_folder
 
@@ -71,7 +71,7 @@ class Mix:
         if not self.sized.where("repeats > 1").isEmpty():
             keyed = keyed.dropDuplicates(["key"])
         order = ("offset", "finish", "key")
-        taken = keyed.join(broadcast_if_few(self.schedule.select(*order)), "key")
+        taken = keyed.join(self.schedule.select(*order), "key")
 
         last_offset = self.schedule.agg(F.max("offset")).first()[0] or 0
         step = max(partition_size, last_offset // MAX_RANGES + 1)
