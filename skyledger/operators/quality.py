@@ -54,14 +54,17 @@ def broken_rules() -> Column:
     )
 
 
-def refused_batches(rows: DataFrame, scratch: Location | None = None) -> DataFrame:
+def refused_batches(
+    rows: DataFrame, scratch: Location | None = None, run_column: str | None = None
+) -> DataFrame:
     """``batch`` and ``reason`` of the batches of normalized rows that may not be loaded.
 
     ``reason`` is ``quality`` if the cleaned batch fails the quality gate, or else ``misfit`` if one
     of its readings does not fit the serving tables.
 
     A reading can only be unsound if one of its copies is. So a first scan notes the keys that have
-    such a copy, and only their rows are shuffled to see which copy survives.
+    such a copy, and only their rows are shuffled to see which copy survives. If the batches are the
+    runs in a source's ``run_column``, that second scan skips the runs without such a key.
     """
     is_unsound = is_complete() & (_has_bad_humidity() | is_misfit())
     suspect = F.when(is_unsound, F.struct(*READING_KEY)).alias("suspect")
@@ -69,6 +72,9 @@ def refused_batches(rows: DataFrame, scratch: Location | None = None) -> DataFra
     noted = materialize(enrich(rows).groupBy("batch", suspect).agg(has_readings), scratch)
 
     suspects = noted.where("suspect IS NOT NULL").select("batch", "suspect.*")
+    if run_column:
+        runs = [row.batch for row in suspects.select("batch").distinct().collect()]
+        rows = rows.where(F.col(run_column).isin(runs) | F.col(run_column).isNull())
     copies = join_null_safe(drop_incomplete(rows), suspects, suspects.columns, "left_semi")
     survivors = enrich(dedup_readings(copies, within=["batch"])).select(
         "batch", _has_bad_humidity().alias("bad_humidity"), is_misfit().alias("misfit")

@@ -1,12 +1,18 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger import clean_readings
+from skyledger.operators.cleaning import normalize
+from skyledger.operators.quality import refused_batches
 from skyledger.queries import analytics, archive, audits, extraction, readings
 from skyledger.session import PREFERRED_SETTINGS, configure
+from skyledger.storage.scratch import materialize
+from tests.compare import values
 from tests.rows import frame, staged_row
 
 REPORTS = (
@@ -72,6 +78,27 @@ def test_reading_some_dates_opens_no_file_of_the_others(spark, lake):
     assert "ingested_date=2026-01-02" in file
 
 
+def test_only_suspect_runs_are_scanned_a_second_time(spark, folder, monkeypatch):
+    rows = [
+        staged_row(run_id="sound"),
+        staged_row(run_id="humid", humidity=101),
+        staged_row(run_id="outranked", humidity=101, temp_c=1.0),
+        staged_row(run_id="outranked", temp_c=2.0),
+    ]
+    frame(spark, rows).write.partitionBy("run_id").parquet(folder.uri)
+    staged = normalize(spark.read.parquet(folder.uri)).withColumn("batch", F.col("run_id"))
+
+    def spoil_the_sound_run_after(result, scratch):
+        saved = materialize(result, scratch)
+        for file in Path(folder.uri, "run_id=sound").glob("*.parquet"):
+            # Made-up damage, which fails any later scan of this run.
+            file.write_text("no longer Parquet")
+        return saved
+
+    monkeypatch.setattr("skyledger.operators.quality.materialize", spoil_the_sound_run_after)
+    assert values(refused_batches(staged, run_column="run_id")) == [("humid", "quality")]
+
+
 def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session, tuned = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
     assert tuned in PREFERRED_SETTINGS
