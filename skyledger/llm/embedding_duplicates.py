@@ -1,11 +1,13 @@
 """Groups of embeddings that point in nearly the same direction.
 
-1. Of equal vectors only one goes on, with their number.
-2. Each is list-decoded to the spherical-cap filters that pass it.
+1. Each vector is list-decoded, where it is read, to the spherical-cap filters that pass it.
+2. Of equal vectors only one goes on, with their number.
 3. Vectors that share a filter are compared in 8-bit form, with an error margin that loses no link.
    Pairs that may be linked join into *candidate clusters*.
 4. Within each cluster, links are verified and counted in double precision. Vectors within half the
    link angle of a cluster's centre are all linked with each other, and are counted unseen.
+
+Only the candidates are saved in full precision.
 """
 
 import math
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 from skyledger.llm.arrays import bounds_of, owners, pack_rows, scramble, spans, unpack
 from skyledger.llm.cap_filters import ProductCodes
 from skyledger.llm.clusters import find_clusters, unite
-from skyledger.llm.frames import join_group_facts
+from skyledger.llm.frames import broadcast_if_few, join_group_facts
 from skyledger.llm.tiles import PairTest, link_groups, map_tiles, spread_over_tiles, with_groups
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize, scratch_folder
 
+_DECODED = "id long, fingerprint string, buckets array<long>, coarse binary, error double"
 _NUMBERS_AT_ONCE = 1 << 18
 # Rounding cannot move an angle by this many radians.
 _ANGLE_MARGIN = 1e-6
@@ -54,36 +57,33 @@ def embedding_duplicate_groups(
         raise ValueError("cosine must be above 0 and at most 1, and recall between 0 and 1")
     angle = math.acos(cosine)
     with scratch_folder(embeddings.sparkSession, "embeddings") as scratch:
-        by_id = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        vectors = by_id.agg(F.max("embedding").alias("embedding"))
-        vectors = materialize(vectors.withColumn("fingerprint", _fingerprint()), scratch)
-        distinct = vectors.dropna(subset="fingerprint").groupBy("fingerprint")
-        distinct = distinct.agg(
-            F.min("vec_id").alias("id"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
-        )
-        distinct = materialize(distinct, scratch)
-
-        codes = ProductCodes.design(distinct.count() / filter_load, cosine, recall, seed)
-        decoded = distinct.select("id", "embedding").mapInArrow(
-            partial(_decode, codes), "id long, filters array<long>, coarse binary, error double"
+        vectors = _one_per_id(embeddings, scratch)
+        codes = ProductCodes.design(vectors.count() / filter_load, cosine, recall, seed)
+        usable = vectors.where(_is_usable()).withColumn("fingerprint", _fingerprint())
+        decoded = materialize(usable.mapInArrow(partial(_decode, codes), _DECODED), scratch)
+        equals = _equal_vectors(decoded, scratch)
+
+        later_copies = equals.where("vec_id != id").selectExpr("vec_id AS id")
+        originals = decoded.join(broadcast_if_few(later_copies), "id", "left_anti")
+        passed = originals.selectExpr("explode(buckets) AS `group`", "id", "1 AS weight")
+        coarse, screen = decoded.select("id", "coarse", "error"), partial(_possible_pairs, angle)
+        likely = link_groups(passed, coarse, screen, scratch, block_size)
+
+        clusters = broadcast_if_few(find_clusters(likely, scratch))
+        candidates = (
+            vectors.join(clusters, "id")
+            .join(decoded.select("id", "buckets").join(clusters, "id", "left_semi"), "id")
+            .join(equals.selectExpr("vec_id AS id", "copies"), "id")
         )
-        decoded = materialize(decoded, scratch)
-        passed = decoded.select(F.explode("filters").alias("group"), "id", F.lit(1).alias("weight"))
-        screen = partial(_possible_pairs, angle)
-        likely = link_groups(passed, decoded.drop("filters"), screen, scratch, block_size)
-
-        candidates = find_clusters(likely, scratch).join(distinct.drop("fingerprint"), "id")
-        candidates = candidates.join(decoded.selectExpr("id", "filters AS buckets"), "id")
         candidates = materialize(candidates, scratch)
         verified = materialize(_verify(candidates, cosine, block_size, scratch), scratch)
         counts = verified.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
         linked = counts.join(find_clusters(verified, scratch), "id")
 
-        results = distinct.drop("embedding").join(linked, "id", "left")
+        results = join_group_facts(equals, linked, "id", scratch, "left")
+        results = vectors.selectExpr("id AS vec_id").join(results, "vec_id", "left")
         component = F.coalesce("cluster", "id", "vec_id")
-        groups = vectors.join(results, "fingerprint", "left").select(
+        groups = results.select(
             "vec_id",
             (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
             component.alias("component_id"),
@@ -92,12 +92,32 @@ def embedding_duplicate_groups(
         return materialize(groups)
 
 
-def _fingerprint() -> Column:
-    """128 bits that equal vectors share; null for those that link with nothing."""
+def _one_per_id(embeddings: DataFrame, scratch: Location) -> DataFrame:
+    """Each ``id`` with its greatest ``embedding``. Vectors are shuffled only if an id repeats."""
+    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), "embedding")
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return rows
+    return materialize(rows.groupBy("id").agg(F.max("embedding").alias("embedding")), scratch)
+
+
+def _equal_vectors(decoded: DataFrame, scratch: Location) -> DataFrame:
+    """For each ``vec_id``, how many ``copies`` of its vector there are, and their least ``id``."""
+    prints = decoded.selectExpr("id AS vec_id", "fingerprint")
+    facts = F.min("vec_id").alias("id"), F.count("*").alias("copies")
+    distinct = prints.groupBy("fingerprint").agg(*facts)
+    alike = join_group_facts(prints, distinct, "fingerprint", scratch)
+    return materialize(alike.drop("fingerprint"), scratch)
+
+
+def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    return F.col("id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+
+
+def _fingerprint() -> Column:
+    """128 bits that equal vectors share."""
     halves = [F.hex(F.xxhash64(F.lit(half), "embedding")) for half in (0, 1)]
-    return F.when(is_usable, F.concat_ws(":", *halves))
+    return F.concat_ws(":", *halves)
 
 
 def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -133,7 +153,8 @@ def _decode_alike(codes: ProductCodes, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "id": rows["id"],
-            "filters": pa.ListArray.from_arrays(bounds, filters.view(np.int64)),
+            "fingerprint": rows["fingerprint"],
+            "buckets": pa.ListArray.from_arrays(bounds, filters.view(np.int64)),
             "coarse": pack_rows(coarse.astype(np.int8)),
             "error": np.arccos(np.minimum(agreement, 1)),
         }

@@ -84,5 +84,17 @@ def test_odd_rows_and_the_exact_limit(spark):
     ]
 
 
+def test_unusable_vectors_and_copies_without_repeated_ids(spark):
+    rows = [(None, [3.0, 4]), (0, None), (1, [0.0, 0]), (2, [3.0, 4]), (3, [3.0, 4]), (4, [6.0, 8])]
+    assert values(embedding_duplicate_groups(table(spark, rows, COLUMNS))) == [
+        (None, 0, None, True),
+        (0, 0, 0, True),
+        (1, 0, 1, True),
+        (2, 2, 2, True),
+        (3, 2, 2, False),
+        (4, 2, 2, False),
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_duplicate_groups(table(spark, [], COLUMNS)).collect() == []
