@@ -2,8 +2,8 @@
 
 The trees of a host's pages are merged, path by path. A node whose layout and text vary from page to
 page has a high entropy, and is important. One that repeats belongs to the template, and branches of
-low importance are removed from each page. The merging is two aggregations over hashes, so a host
-of any size spreads over all tasks.
+low importance are removed from each page. The merging is two aggregations over hashes, and each
+page looks up only its own nodes, so a host of any size spreads over all tasks.
 
 Entropy cannot expose what varies without being the article, such as comments and rotating adverts,
 nor anything on a host with a single page. So link text, elements whose markup calls them furniture,
@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.arrays import rebatch
-from skyledger.llm.frames import as_text
-from skyledger.llm.page_tree import EMBEDDED_TAGS, ROOT_KEY, Node, PageTree, stable_hash
+from skyledger.llm.frames import as_text, join_group_facts
+from skyledger.llm.page_tree import EMBEDDED_TAGS, Node, PageTree, stable_hash
 from skyledger.storage.scratch import materialize
 
 # Tags, and words in class names, ids and roles, that mark the parts around an article.
@@ -45,17 +45,16 @@ _DECLARED = {"main": 1, "article": 2}
 SiteTree = dict[int, tuple[float, float, float]]
 
 
-def site_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
-    """One row per ``site`` (a hash of the host) with the ``nodes`` of its merged tree.
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """One row per ``site`` (a hash of the host) and ``node`` that two or more of its pages have.
 
     A node's ``presentation`` is the entropy of its layouts. Its ``content`` is one less the mean
     entropy with which its texts are spread over pages. Both have the node's number of pages as
-    their base. A node that is on one page only, or on less than ``least_share`` of them, is part of
-    no template: it is left out and counts as fully important, which bounds a tree's size.
+    their base. ``best_content`` is the highest ``content`` of the site. A node that is on one page
+    only is part of no template, and counts as fully important.
     """
-    hosted = pages.dropna(subset="html").select(_site(), as_text("html")).dropna(subset="site")
     columns = "site long, node long, feature long, chars long, pages long"
-    features = hosted.mapInArrow(_count_features, columns)
+    features = _hosted(pages).drop("digest").mapInArrow(_count_features, columns)
     features = features.groupBy("site", "node", "feature", "chars").agg(F.sum("pages").alias("n"))
 
     is_layout, n = F.col("chars") == 0, F.col("n")
@@ -72,10 +71,8 @@ def site_style_trees(pages: DataFrame, least_share: float = 0.01) -> DataFrame:
         variety(n * F.col("chars")).alias("content"),
     )
     nodes = materialize(nodes.where("pages > 1"))
-    sizes = nodes.where(F.col("node") == ROOT_KEY).selectExpr("site", "pages AS site_pages")
-    common = nodes.join(sizes, "site").where(F.col("pages") >= least_share * F.col("site_pages"))
-    node = F.struct("node", "layouts", "presentation", "content")
-    return materialize(common.groupBy("site").agg(F.collect_list(node).alias("nodes")))
+    best = nodes.groupBy("site").agg(F.max("content").alias("best_content"))
+    return materialize(join_group_facts(nodes, best, "site", scratch=None))
 
 
 def extract_main_text(
@@ -92,17 +89,18 @@ def extract_main_text(
     trees = site_style_trees(pages) if trees is None else trees
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, sites: pa.Array, nodes: pa.Array) -> pa.Array:
-        known, texts = {}, []
-        for html, site, site_nodes in zip(htmls, sites.to_pylist(), nodes):
-            if site not in known:
-                known[site] = _site_tree(site_nodes.as_py() or [])
-            texts.append(_main_text(PageTree(html.as_py()), known[site], least_importance))
+    def main_text(htmls: pa.Array, nodes: pa.Array) -> pa.Array:
+        texts = []
+        for html, page_nodes in zip(htmls, nodes):
+            site = _site_tree(page_nodes.as_py() or [])
+            texts.append(_main_text(PageTree(html.as_py()), site, least_importance))
         return pa.array(texts, pa.string())
 
-    rows = pages.drop("text", "n_chars").select(_site(), F.struct("*").alias("page"))
-    text = main_text(as_text("page.html"), "site", "nodes").alias("text")
-    extracted = rows.join(trees, "site", "left").select("page", text)
+    # The lists repeat each other, so their saved size understates what a broadcast would hold.
+    nodes = materialize(_nodes_by_page(pages, trees)).hint("merge")
+    rows = pages.drop("text", "n_chars").select(_site(), _digest(), F.struct("*").alias("page"))
+    text = main_text(as_text("page.html"), "nodes").alias("text")
+    extracted = rows.join(nodes, ["site", "digest"], "left").select("page", text)
     return extracted.select("page.*", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -111,6 +109,38 @@ def _site() -> Column:
     return F.when(host != "", F.xxhash64(host)).alias("site")
 
 
+def _digest() -> Column:
+    return F.xxhash64(as_text("html")).alias("digest")
+
+
+def _hosted(pages: DataFrame) -> DataFrame:
+    keyed = pages.dropna(subset="html").select(_site(), _digest(), as_text("html"))
+    return keyed.dropna(subset="site")
+
+
+def _nodes_by_page(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """Per ``site`` and ``digest`` of the html, the ``nodes`` of the site's tree that the page has.
+
+    Importance of text is relative to the site's best, which copies of pages bring down. Pages whose
+    digests collide share the union of their nodes, in which each still finds exactly its own.
+    """
+    keys = _hosted(pages).mapInArrow(_list_nodes, "site long, digest long, node long")
+    # A site's root is on all its pages. Spark splits such keys, as it shuffles both sides anew.
+    found = keys.join(trees.where("best_content > 0"), ["site", "node"])
+    content = F.try_divide("content", "best_content").alias("content")
+    node = F.struct("node", "layouts", "presentation", content)
+    return found.groupBy("site", "digest").agg(F.collect_set(node).alias("nodes"))
+
+
+def _list_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The node keys of each page, once for all its copies in a batch."""
+    for batch in rebatch(batches, "html", _BATCH_BYTES):
+        pages = dict.fromkeys(zip(*batch.to_pydict().values()))
+        keys = [(*page, node.key) for *page, html in pages for node in PageTree(html).nodes]
+        columns = [pa.array(column, pa.int64()) for column in zip(*keys)]
+        yield pa.record_batch(columns, names=["site", "digest", "node"])
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """On how many pages each node has each layout (of 0 characters) and each text.
 
@@ -130,15 +160,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _site_tree(nodes: list[dict]) -> SiteTree:
-    """Importance of text is relative to the site's best, which copies of pages bring down."""
-    best = max((node["content"] or 0 for node in nodes), default=0)
-    if not best:
-        return {}
     return {
         node["node"]: (
             1 - _ATTENUATION ** node["layouts"],
             node["presentation"],
-            1 if node["content"] is None else node["content"] / best,
+            1 if node["content"] is None else node["content"],
         )
         for node in nodes
     }

@@ -57,8 +57,9 @@ def test_importance_is_the_entropy_of_layouts_and_texts(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>else</p>", "<h2>more</h2>"]
     htmls = [f"<div>{body}</div><div>Day {n}</div>" for n, body in enumerate(bodies)]
     rows = [(n, "//a.example", html) for n, html in enumerate(htmls)]
-    (site,) = site_style_trees(table(spark, rows, COLUMNS)).collect()
-    nodes = {node.node: (node.layouts, node.presentation, node.content) for node in site.nodes}
+    tree = site_style_trees(table(spark, rows, COLUMNS)).collect()
+    assert len({node.site for node in tree}) == 1
+    nodes = {node.node: (node.layouts, node.presentation, node.content) for node in tree}
     _, varied, fixed = (nodes[node.key] for node in PageTree(rows[0][2]).nodes)
     assert varied == pytest.approx((2, -0.75 * math.log(0.75, 4) - 0.25 * math.log(0.25, 4), 0.75))
     assert fixed == (1, 0, 0)
@@ -81,6 +82,27 @@ def test_the_tree_alone_removes_a_template_without_telling_names(spark):
     assert side in alone and inset in alone
 
 
+def test_small_templates_are_removed_within_a_large_host(spark):
+    rng = random.Random(17)
+    sections = ["news"] * 3000 + ["recipes"] * 12 + ["letters"] * 2
+    blurbs = {section: prose(rng, 30) for section in dict.fromkeys(sections)}
+    articles = [(prose(rng, 5), prose(rng, 60)) for _ in sections]
+    htmls = [
+        f"<div class={section}><h1>{title}</h1><p>{body}</p><div>{blurbs[section]}</div></div>"
+        for section, (title, body) in zip(sections, articles)
+    ]
+    found = texts_of(spark, [("https://a.example/", html) for html in htmls])
+    assert found == ["\n\n".join(article) for article in articles]
+
+
+def test_a_page_is_judged_by_the_best_text_of_its_own_whole_host(spark):
+    copy = "<div class=a><h1>Title</h1><p>The text of the article</p><div>Blurb</div></div>"
+    pages = [("//a.example", copy)] * 2 + [("//b.example", copy)] * 2
+    pages += [("//a.example", f"<div class=b>{text}</div>") for text in ("One", "Two")]
+    article = "Title\n\nThe text of the article"
+    assert texts_of(spark, pages) == [article] * 2 + [f"{article}\n\nBlurb"] * 2 + ["One", "Two"]
+
+
 def test_pages_without_a_tree_go_by_their_markup(spark):
     assert texts_of(spark, [(None, html) for html in MARKED_UP]) == list(MARKED_UP.values())
 
