@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -60,11 +61,16 @@ def fetch_observations(
     answer. A failure is a row too and stops nothing. The rows are saved before they are returned,
     because a lazy frame would poll the service again for every action.
 
-    The list is polled in waves of small tasks, whose threads together stay within the service's
-    limit. Each wave is saved, so a lost task repeats only ``requests_per_thread`` for each thread.
+    The list is polled in waves of small tasks. The service's limit is spent on a task per core
+    first, and on threads only beyond that. Each wave is saved, so a lost task repeats only
+    ``requests_per_thread`` for each thread.
     """
-    tasks = math.ceil(service.parallel_requests / _MOST_THREADS_PER_TASK)
-    threads = service.parallel_requests // tasks
+    spark, limit = locations.sparkSession, service.parallel_requests
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(min(limit, cores), math.ceil(limit / _MOST_THREADS_PER_TASK))
+    # Keys are dealt to the threads in turn, and the threads to the tasks.
+    task_of_key = (F.col("position") % limit % tasks).cast("int")
+    threads = [len(range(task, limit, tasks)) for task in range(tasks)]
     base_url, timeout = service.url, service.timeout_seconds
     shared_parameters = {"appid": service.access_key, "units": service.units}
     arrow_schema = to_arrow_schema(_ANSWER)
@@ -82,18 +88,18 @@ def fetch_observations(
         return row | {"responded_at": clock(), "elapsed_ms": elapsed_ms}
 
     def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(threads) as pool:
+        with ThreadPoolExecutor(threads[TaskContext.get().partitionId()]) as pool:
             for batch in batches:
                 rows = pool.map(request, *batch.to_pydict().values())
                 yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
-    spark, started_at = locations.sparkSession, clock()
+    started_at = clock()
     folder = session_folder(spark, "poll")
     keys = with_positions(locations.select("request_key").dropna().distinct(), scratch=folder)
-    wave_size = tasks * threads * requests_per_thread
+    wave_size = limit * requests_per_thread
     for first in range(0, max(keys.count(), 1), wave_size):
         wave = keys.where(F.col("position").between(first, first + wave_size - 1))
-        answers = wave.repartition(tasks).mapInArrow(poll, _ANSWER)
+        answers = wave.repartitionById(tasks, task_of_key).mapInArrow(poll, _ANSWER)
         answers.write.parquet((folder / f"answers/wave={first}").uri)
     answers = spark.read.schema(_ANSWER).parquet((folder / "answers").uri)
     return answers.withColumn("run_started_at", F.lit(started_at)).select(*RESPONSE.names)
