@@ -10,6 +10,7 @@ from skyledger.functions.times import HOUR, micros, micros_between, period_numbe
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C
 from skyledger.operators.keys import join_null_safe
 from skyledger.operators.sequences import SLICE, stretches, where_neighbours
+from skyledger.operators.spread import materialize_in_pieces
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ _REPORTED = ("city", "extracted_at", "country", "temp_c")
 
 def suspect_temperatures(readings: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
     """Readings whose temperature is ``out_of_range``, an isolated ``spike`` or ``stuck``."""
-    readings = materialize(readings.select(*_REPORTED))
+    readings = materialize_in_pieces(readings.select(*_REPORTED))
     is_plausible = F.col("temp_c").between(*PLAUSIBLE_TEMP_C)
     plausible = readings.where(is_plausible)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import parse_instant
 from skyledger.operators.keys import keep_greatest
 from skyledger.operators.sequences import stretches, where_neighbours
+from skyledger.operators.spread import materialize_in_pieces
 
 _PLACE = ["place_id"]
 
@@ -31,10 +32,10 @@ def place_history(observations: DataFrame) -> DataFrame:
         *[value.alias(name) for name, value in description.items()],
     )
     polls = keep_greatest(polls.dropna(), ["extracted_at", *_PLACE], list(description))
-    polls = polls.withColumn("description", F.struct(*description))
+    polls = materialize_in_pieces(polls).withColumn("description", F.struct(*description))
 
     versions = stretches(polls, "description", place=_PLACE)
-    versions = versions.withColumnRenamed("started_at", "extracted_at")
+    versions = materialize_in_pieces(versions.withColumnRenamed("started_at", "extracted_at"))
     return where_neighbours(versions, "readings", F.lit(True), place=_PLACE).select(
         "place_id",
         F.col("extracted_at").alias("valid_from"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR
 from skyledger.operators.sequences import SLICE, stretches
+from skyledger.operators.spread import materialize_in_pieces
 from skyledger.schemas import PLACE
 
 
@@ -44,7 +45,7 @@ def rain_spells(
         "thunder_readings": (F.sum, is_thunder.cast("int")),
         "min_visibility": (F.min, F.col("visibility")),
     }
-    known = readings.where(F.col("is_raining").isNotNull())
+    known = materialize_in_pieces(readings.where(F.col("is_raining").isNotNull()))
     wet_and_dry = stretches(known, "is_raining", max_gap, measures, slice_length)
     # Dry stretches must stay until here, because they are what separates the wet ones.
     return wet_and_dry.where("is_raining").drop("is_raining")

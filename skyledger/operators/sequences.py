@@ -3,6 +3,9 @@
 A capital can hold a third of all readings, so no window here spans a place's rows. Rows are ordered
 within slices of time, and only the first and last of each slice meet in a second window, whose size
 is set by the calendar rather than by the data. The results do not depend on the slice length.
+
+Both shuffles get more tasks as the readings grow. These are counted for that, so save them first
+if they are costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, micros, micros_between, period_number
+from skyledger.operators.spread import task_count
 from skyledger.schemas import PLACE
 
 # Runs are hourly, so a task gets about one run's share of a place. Shorter slices spread a busy
@@ -33,22 +37,24 @@ def where_neighbours(
 
     These hold the time and ``value`` of the place's adjacent readings, or are null at its ends.
     """
+    tasks = task_count(readings.sparkSession, readings.count())
     point = F.struct("extracted_at", value)
     in_slice = Window.partitionBy(*place, "slice").orderBy("extracted_at")
-    local = _sliced(readings, slice_length).withColumns(
+    local = _sliced(readings, slice_length, place, tasks).withColumns(
         {"previous": F.lag(point).over(in_slice), "next": F.lead(point).over(in_slice)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
     # Inner readings are settled. Each that stays passes this window as a partition of its own.
     alone = F.when(is_inner, F.col("extracted_at"))
-    across = Window.partitionBy(*place, alone).orderBy("extracted_at")
-    stitched = local.where(~is_inner | condition).withColumns(
+    staying = local.where(~is_inner | condition).withColumn("alone", alone)
+    across = Window.partitionBy(*place, "alone").orderBy("extracted_at")
+    stitched = staying.repartition(tasks, *place, "alone").withColumns(
         {
             "previous": F.coalesce("previous", F.lag(point).over(across)),
             "next": F.coalesce("next", F.lead(point).over(across)),
         }
     )
-    return stitched.where(condition).drop("slice")
+    return stitched.where(condition).drop("slice", "alone")
 
 
 def stretches(
@@ -81,7 +87,8 @@ def stretches(
             goes_on &= gap <= micros(max_gap)
         return running_count(~F.coalesce(goes_on, F.lit(False)), window)
 
-    singles = _sliced(readings, slice_length).select(
+    tasks = task_count(readings.sparkSession, readings.count())
+    singles = _sliced(readings, slice_length, place, tasks).select(
         *place, "slice", state, *[value.alias(name) for name, (_, value) in measures.items()]
     )
     in_slice = Window.partitionBy(*place, "slice").orderBy("started_at")
@@ -96,7 +103,8 @@ def stretches(
     across = Window.partitionBy(*place, "inner_piece").orderBy("started_at")
     crosses_slices = F.col("slice") != F.lag("slice").over(across)
     return (
-        pieces.withColumn("stretch", sequence_number(across, crosses_slices))
+        pieces.repartition(tasks, *place, "inner_piece")
+        .withColumn("stretch", sequence_number(across, crosses_slices))
         .groupBy(*place, "inner_piece", "stretch")
         .agg(*merged)
         .drop("inner_piece", "stretch")
@@ -109,5 +117,8 @@ def running_count(condition: Column, window: WindowSpec) -> Column:
     return F.count_if(condition).over(so_far)
 
 
-def _sliced(readings: DataFrame, slice_length: timedelta) -> DataFrame:
-    return readings.withColumn("slice", period_number(F.col("extracted_at"), slice_length))
+def _sliced(
+    readings: DataFrame, slice_length: timedelta, place: Sequence[str], tasks: int
+) -> DataFrame:
+    time_slice = period_number(F.col("extracted_at"), slice_length)
+    return readings.withColumn("slice", time_slice).repartition(tasks, *place, "slice")
