@@ -10,6 +10,9 @@ reading consist of three parts:
 
 Each part is sent to the reading's slice as events. There one running aggregate forwards and one
 backwards give every reading its figures.
+
+Only busy places need short slices. The others, whose totals per slice would outnumber their
+readings, are cut into whole days, which leaves no slices in between.
 """
 
 from datetime import timedelta
@@ -18,26 +21,43 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import exact_mean, hundredths
-from skyledger.functions.times import DAY, HOUR, floor_divide, micros
+from skyledger.functions.times import DAY, HOUR, floor_divide, micros, period_number
+from skyledger.operators.keys import join_null_safe
 from skyledger.operators.sequences import SLICE
+from skyledger.operators.spread import materialize_in_pieces, task_count
 from skyledger.schemas import PLACE
+from skyledger.storage.scratch import materialize
 
 # The pressure tendency compares with the latest reading whose age lies between these two.
 TENDENCY_AGES = (3 * HOUR, 5 * HOUR)
 
+# A place is busy if it has more readings than this on some day.
+BUSY_DAY = 2000
+
 # Kinds of event, in the order in which they take effect at one instant.
 _CARRIED_IN, _EXPIRES, _OLD_ENOUGH, _ARRIVES = range(4)
 
+# A reading arrives, becomes old enough for a pressure tendency, and expires after a day.
+_DELAYS = {_ARRIVES: timedelta(), _OLD_ENOUGH: TENDENCY_AGES[0], _EXPIRES: DAY}
+_PRESSURE_COUNTS_FOR = TENDENCY_AGES[1] - TENDENCY_AGES[0]
+
+_MEASURED = ("temp_c", "is_raining", "pressure")
 _TOTALS = {"count": F.sum, "rainy": F.sum, "temp_total": F.sum, "low": F.min, "high": F.max}
 
 
-def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
-    """Per timed reading: its place's last 24 hours, and the pressure change over three hours."""
+def rolling_day_measures(
+    readings: DataFrame, slice_length: timedelta = SLICE, busy_day: int = BUSY_DAY
+) -> DataFrame:
+    """Per timed reading: its place's last 24 hours, and the pressure change over three hours.
+
+    Places with more than ``busy_day`` readings on some day are cut into slices of ``slice_length``.
+    The results depend on neither.
+    """
     if DAY % slice_length or slice_length == DAY:
         raise ValueError("the slice length must divide a day into two or more parts")
-    time_slice = floor_divide(F.col("at"), slice_length)
-    own_events = _reading_events(readings).withColumn("slice", time_slice)
-    events = own_events.unionByName(_carried_in(own_events, slice_length), allowMissingColumns=True)
+    readings = materialize_in_pieces(readings.select(*PLACE, "extracted_at", *_MEASURED))
+    tasks = task_count(readings.sparkSession, len(_DELAYS) * readings.count())
+    events = _events_by_slice(_with_busy_flag(readings, busy_day), slice_length, tasks)
 
     kind, at = F.col("kind"), F.col("at")
     so_far = Window.partitionBy(*PLACE, "slice").rowsBetween(Window.unboundedPreceding, 0)
@@ -53,8 +73,7 @@ def rolling_day_measures(readings: DataFrame, slice_length: timedelta = SLICE) -
     def added(name: str) -> Column:
         return F.col(f"recent_{name}") + F.coalesce(F.col(f"old_{name}"), F.lit(0))
 
-    least_age, greatest_age = TENDENCY_AGES
-    still_counts = at - F.col("recent_old_since") <= micros(greatest_age - least_age)
+    still_counts = at - F.col("recent_old_since") <= micros(_PRESSURE_COUNTS_FOR)
     pressure_change = F.col("pressure") - F.col("recent_old_pressure")
     return parts.select(
         "city",
@@ -82,26 +101,58 @@ def _latest_old_pressure(offered: Column) -> dict[str, Column]:
     return {"old_since": F.max(since), "old_pressure": F.max_by("pressure", since)}
 
 
-def _reading_events(readings: DataFrame) -> DataFrame:
-    """A reading arrives, becomes old enough for a pressure tendency, and expires after a day."""
-    delays = {_ARRIVES: timedelta(), _OLD_ENOUGH: TENDENCY_AGES[0], _EXPIRES: DAY}
+def _with_busy_flag(readings: DataFrame, busy_day: int) -> DataFrame:
+    days = readings.groupBy(*PLACE, period_number(F.col("extracted_at"), DAY)).count()
+    busy = days.where(F.col("count") > busy_day).select(*PLACE, F.lit(True).alias("is_busy"))
+    return join_null_safe(readings, materialize(busy.distinct()), PLACE, "left")
+
+
+def _events_by_slice(readings: DataFrame, slice_length: timedelta, tasks: int) -> DataFrame:
+    """All events with their totals. Those of a single reading are spelled out after the shuffle."""
+    own = _reading_events(readings, slice_length)
+    singles = {
+        "count": F.lit(1).cast("long"),
+        "rainy": F.coalesce(F.col("is_raining").cast("long"), F.lit(0)),
+        "temp_total": hundredths(F.col("temp_c")),
+        "low": F.col("temp_c"),
+        "high": F.col("temp_c"),
+        "old_since": F.when(F.col("kind") == _OLD_ENOUGH, F.col("at")),
+        "pressure": F.col("pressure").cast("long"),
+    }
+    carried = _carried_in(own.where("is_busy").withColumns(singles), slice_length)
+    events = own.drop("is_busy").unionByName(carried, allowMissingColumns=True)
+    is_single = F.col("kind") != _CARRIED_IN
+    totals = {
+        name: F.when(is_single, single).otherwise(F.col("carried")[name])
+        for name, single in singles.items()
+    }
+    return events.repartition(tasks, *PLACE, "slice").withColumns(totals)
+
+
+def _reading_events(readings: DataFrame, slice_length: timedelta) -> DataFrame:
+    """Each reading's events in their slices, with only the values that their kind needs."""
     polled_at = F.unix_micros("extracted_at")
     life = [
         F.struct(F.lit(kind).alias("kind"), (polled_at + micros(delay)).alias("at"))
-        for kind, delay in delays.items()
+        for kind, delay in _DELAYS.items()
     ]
-    events = readings.select(
+    events = readings.select("*", F.inline(F.array(*life)))
+    kind, at, pressure = F.col("kind"), F.col("at"), F.col("pressure")
+    is_offer = kind == _OLD_ENOUGH
+    # Nothing is carried into a whole day, so a pressure that outlasts midnight goes to both days.
+    until = F.when(is_offer, at + micros(_PRESSURE_COUNTS_FOR)).otherwise(at)
+    days = F.sequence(floor_divide(at, DAY), floor_divide(until, DAY))
+    slices = F.when(F.col("is_busy"), F.array(floor_divide(at, slice_length))).otherwise(days)
+    return events.where(~is_offer | pressure.isNotNull()).select(
         *PLACE,
-        F.inline(F.array(*life)),
-        F.lit(1).cast("long").alias("count"),
-        F.coalesce(F.col("is_raining").cast("long"), F.lit(0)).alias("rainy"),
-        hundredths(F.col("temp_c")).alias("temp_total"),
-        F.col("temp_c").alias("low"),
-        F.col("temp_c").alias("high"),
-        F.col("pressure").cast("long"),
+        "is_busy",
+        F.explode(slices).alias("slice"),
+        kind,
+        at,
+        F.when(~is_offer, F.col("temp_c")).alias("temp_c"),
+        F.when(~is_offer, F.col("is_raining")).alias("is_raining"),
+        F.when(kind != _EXPIRES, pressure).alias("pressure"),
     )
-    offers_pressure = (F.col("kind") == _OLD_ENOUGH) & F.col("pressure").isNotNull()
-    return events.withColumn("old_since", F.when(offers_pressure, F.col("at")))
 
 
 def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
@@ -133,4 +184,4 @@ def _carried_in(events: DataFrame, slice_length: timedelta) -> DataFrame:
 
     parts = F.array(part(is_today, F.asc("slice")), part(~is_today, F.desc("slice")))
     carried = twice.withColumns({"parts": parts, "kind": F.lit(_CARRIED_IN)}).where(is_today)
-    return carried.select(*PLACE, "slice", "kind", "at", F.inline("parts"))
+    return carried.select(*PLACE, "slice", "kind", "at", F.explode("parts").alias("carried"))
