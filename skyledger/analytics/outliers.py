@@ -10,7 +10,7 @@ from skyledger.functions.times import HOUR, micros, micros_between, period_numbe
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C
 from skyledger.operators.keys import join_null_safe
 from skyledger.operators.sequences import SLICE, stretches, where_neighbours
-from skyledger.operators.spread import materialize_in_pieces
+from skyledger.operators.spread import materialize_in_pieces, task_count
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -45,13 +45,17 @@ def temperature_anomalies(readings: DataFrame, degrees: float = 8, min_days: int
     """Readings at least ``degrees`` from the median of their place at that hour of the day.
 
     Medians are exact and come from counts per temperature and date, so that a group's size depends
-    on how many different values it has and not on how often the place is polled.
+    on how many different values it has and not on how often the place is polled. An hourly place
+    has as many counts as readings, so the tasks that hold them grow in number with the readings.
     """
     group = [*PLACE, "hour_of_day"]
+    readings = materialize_in_pieces(readings.select(*_REPORTED, "ingested_date"))
+    tasks = task_count(readings.sparkSession, readings.count())
     readings = readings.withColumns(
         {"hour_of_day": F.hour("extracted_at"), "level": hundredths(F.col("temp_c"))}
     )
-    counts = readings.groupBy(*group, "level", "ingested_date").count()
+    cell = [*group, "level", "ingested_date"]
+    counts = readings.repartition(tasks, *cell).groupBy(*cell).count().repartition(tasks, *group)
 
     ascending = Window.partitionBy(*group).orderBy("level")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

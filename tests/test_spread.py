@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.analytics.outliers import temperature_anomalies
 from skyledger.operators.sequences import stretches, where_neighbours
 from skyledger.operators.spread import materialize_in_pieces
+from tests.compare import values
 
 
 @pytest.fixture
@@ -37,3 +39,11 @@ def test_series_are_ordered_in_as_many_tasks_as_their_rows_need(readings):
 def test_saved_rows_are_cut_into_files_that_many_tasks_can_share(spark):
     saved = materialize_in_pieces(spark.range(120_000, numPartitions=1))
     assert (saved.count(), len(saved.inputFiles())) == (120_000, 3)
+
+
+def test_medians_are_found_in_as_many_tasks_as_their_rows_need(spark, readings, capsys):
+    anomalies = temperature_anomalies(readings)
+    anomalies.explain()
+    tasks = max(40, spark.sparkContext.defaultParallelism)
+    assert capsys.readouterr().out.count(f", {tasks}), REPARTITION_BY_NUM") == 2
+    assert values(anomalies, "normal_temp_c", "anomaly", "baseline_days") == [(3.5, 16.5, 8)] * 500
