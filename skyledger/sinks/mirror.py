@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skyledger.schemas import LONG, TEXT, struct
-from skyledger.session import ship_with_tasks
+from skyledger.session import preferring, ship_with_tasks
 from skyledger.settings import MirrorSettings
 from skyledger.storage.folders import Location
 from skyledger.storage.scratch import materialize
@@ -30,6 +30,9 @@ MANIFEST = struct(file_path=TEXT, target_key=TEXT, byte_count=LONG, sha256=TEXT)
 _HIERARCHICAL = ("local", "hdfs")
 # A small file's copy to a remote store is mostly waiting, so each task has several under way.
 _REMOTE_COPIES_PER_TASK = 16
+# Rows are whole files, so a batch of them ends at this many bytes, however few rows that is.
+_BATCH_BYTES = 4 << 20
+_READ_BACK_BYTES = 1 << 20
 
 
 def mirror_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
@@ -57,11 +60,13 @@ def mirror_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
         threads = 1 if store.type_name == "local" else _REMOTE_COPIES_PER_TASK
         with ThreadPoolExecutor(threads) as pool:
             for batch in batches:
-                paths, contents = batch["file_path"].to_pylist(), batch["content"].to_pylist()
-                entries = list(pool.map(copy_file, paths, contents))
+                contents = (content.as_buffer() for content in batch["content"])
+                entries = list(pool.map(copy_file, batch["file_path"].to_pylist(), contents))
                 yield pa.RecordBatch.from_pylist(entries, arrow_schema)
 
-    manifest = materialize(files.select("file_path", "content").mapInArrow(copy, MANIFEST))
+    batch_limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with preferring(files.sparkSession, batch_limit, str(_BATCH_BYTES)):
+        manifest = materialize(files.select("file_path", "content").mapInArrow(copy, MANIFEST))
     log.info("mirrored the archive files to %s/%s", root, prefix)
     return manifest
 
@@ -72,7 +77,7 @@ def mirror_array_files(files: DataFrame, mirror: MirrorSettings) -> DataFrame:
 
 
 def _copy_file(
-    store: fs.FileSystem, base: str, prefix: str, file_path: str, content: bytes
+    store: fs.FileSystem, base: str, prefix: str, file_path: str, content: pa.Buffer
 ) -> dict:
     key = prefix + file_path
     if ".." in key.split("/"):
@@ -80,15 +85,27 @@ def _copy_file(
     target = f"{base.rstrip('/')}/{key}"
     if not store.get_file_info(target).is_file:
         _write_whole(store, target, content)
-    with store.open_input_file(target) as stored:
-        copy = stored.read()
-    if copy != content:
-        raise FileExistsError(f"{target} differs from the archived file and is not overwritten")
-    digest = hashlib.sha256(copy).hexdigest()
-    return {"file_path": file_path, "target_key": key, "byte_count": len(copy), "sha256": digest}
+    return {"file_path": file_path, "target_key": key} | _read_back(store, target, content)
 
 
-def _write_whole(store: fs.FileSystem, target: str, content: bytes) -> None:
+def _read_back(store: fs.FileSystem, target: str, content: pa.Buffer) -> dict:
+    """Length and digest of a copy, which is compared with ``content`` piece by piece."""
+    mismatch = f"{target} differs from the archived file and is not overwritten"
+    digest = hashlib.sha256()
+    with store.open_input_file(target) as stored:
+        size = stored.size()
+        if size != content.size:
+            raise FileExistsError(mismatch)
+        for start in range(0, size, _READ_BACK_BYTES):
+            expected = content[start : start + _READ_BACK_BYTES]
+            piece = stored.read(expected.size)
+            if not expected.equals(pa.py_buffer(piece)):
+                raise FileExistsError(mismatch)
+            digest.update(piece)
+    return {"byte_count": size, "sha256": digest.hexdigest()}
+
+
+def _write_whole(store: fs.FileSystem, target: str, content: pa.Buffer) -> None:
     """Write so that a task that dies halfway leaves nothing under the target's name."""
     draft = target
     if store.type_name in _HIERARCHICAL:

@@ -115,6 +115,35 @@ def test_the_mirror_overwrites_nothing_and_stays_below_its_root(spark, mirror):
         mirror_array_files(files(spark, archive_file("../../../a.json", "[]")), mirror)
 
 
+def test_a_mirroring_task_holds_only_a_few_megabytes_of_files(spark, mirror, monkeypatch):
+    large = spark.range(40, numPartitions=1).selectExpr(
+        "string(id) AS file_path", "rpad(string(id), 1000000, ' ') AS file_text"
+    )
+    map_in_arrow = type(large).mapInArrow
+
+    def only_small(batch):
+        if batch.nbytes > 8_000_000:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_small_batches(rows, copy, schema):
+        return map_in_arrow(rows, lambda batches: copy(map(only_small, batches)), schema)
+
+    monkeypatch.setattr(type(large), "mapInArrow", map_small_batches)
+    assert values(mirror_array_files(large, mirror), "byte_count") == [(1_000_000,)] * 40
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_a_long_copy_is_checked_to_its_last_byte(spark, mirror):
+    texts = {"empty.json": "", "long.json": " " * 2_500_000 + "[1]"}
+    manifest = mirror_array_files(files(spark, *map(archive_file, texts, texts.values())), mirror)
+    assert values(manifest, "byte_count", "sha256") == [
+        (len(text), hashlib.sha256(text.encode()).hexdigest()) for text in texts.values()
+    ]
+    with pytest.raises(Exception, match="is not overwritten"):
+        mirror_array_files(files(spark, archive_file("long.json", " " * 2_500_000 + "[2]")), mirror)
+
+
 def test_staging_again_adds_only_new_files_and_repeats_no_report(spark, lake):
     rejected = record("C", humidity=50.0)
     landed = [
