@@ -5,8 +5,11 @@ holds them in several sorts and hash tables, so steps of that kind are sized by
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.storage.scratch import materialize
 
@@ -24,3 +27,27 @@ def task_count(spark: SparkSession, rows: int) -> int:
 def materialize_in_pieces(rows: DataFrame) -> DataFrame:
     """Save narrow rows so that no task reads back more of them than it can shuffle in memory."""
     return materialize(rows, maxRecordsPerFile=str(_ROWS_PER_FILE))
+
+
+class RunParts:
+    """Divides each run of ``rows`` into as few parts as fit into a task each.
+
+    One shuffle then serves both to bring the rows of a key together and to write few files per run.
+    """
+
+    COLUMNS = ("run_id", "part")
+
+    def __init__(self, rows: DataFrame) -> None:
+        sizes = dict(rows.groupBy("run_id").count().collect())
+        self._tasks = task_count(rows.sparkSession, sum(sizes.values()))
+        large_runs = defaultdict(list)
+        for run_id, size in sizes.items():
+            if size > ROWS_PER_TASK:
+                large_runs[math.ceil(size / ROWS_PER_TASK)].append(run_id)
+        counts = [F.when(F.col("run_id").isin(runs), parts) for parts, runs in large_runs.items()]
+        self._parts = F.coalesce(*counts, F.lit(1))
+
+    def arrange(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Shuffle rows to their ``part``. Grouping by ``COLUMNS`` and ``key`` then moves none."""
+        part = F.pmod(F.xxhash64(*key), self._parts)
+        return rows.withColumn("part", part).repartition(self._tasks, *self.COLUMNS)

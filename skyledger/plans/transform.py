@@ -1,25 +1,31 @@
 """The transform stage: each staged run becomes its own readings and summary."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.cleaning import clean_readings
 from skyledger.operators.quality import broken_rules, quality_gate
+from skyledger.operators.spread import RunParts
 from skyledger.operators.summary import daily_summary
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import RunOutcome, log_outcomes
+from skyledger.schemas import READING_KEY
 
 
 def transform_runs(lake: Lake, staged: DataFrame) -> list[RunOutcome]:
     """Clean every run of ``staged`` on its own, and write those that pass the quality gate.
 
-    The gate reads only the columns that it judges, and the readings are written once. All runs go
-    through the same few Spark jobs, whether there is one or a backlog of thousands.
+    The gate reads only the columns that it judges, and the readings are shuffled and written once.
+    All runs go through the same few Spark jobs, whether there is one or a backlog of thousands.
     """
     readings, summaries = lake.run_readings, lake.run_summaries
     outcomes = log_verdicts(quality_gate(staged), readings.folder.uri)
     passing = staged.where(~F.col("run_id").isin(*[r.run_id for r in outcomes if not r.passed]))
-    readings.replace_partitions(readings.balanced(clean_readings(passing, within=["run_id"])))
+    parts = RunParts(passing)
+    by_reading = partial(parts.arrange, key=READING_KEY)
+    readings.replace_partitions(clean_readings(passing, within=parts.COLUMNS, arrange=by_reading))
     written = readings.read(run.run_id for run in outcomes if run.passed)
     summaries.replace_partitions(summaries.balanced(daily_summary(written, within=["run_id"])))
     return outcomes
