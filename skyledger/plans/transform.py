@@ -11,7 +11,7 @@ from skyledger.operators.spread import RunParts
 from skyledger.operators.summary import daily_summary
 from skyledger.plans.lake import Lake
 from skyledger.plans.reports import RunOutcome, log_outcomes
-from skyledger.schemas import READING_KEY
+from skyledger.schemas import READING_KEY, SUMMARY_KEY
 
 
 def transform_runs(lake: Lake, staged: DataFrame) -> list[RunOutcome]:
@@ -27,7 +27,8 @@ def transform_runs(lake: Lake, staged: DataFrame) -> list[RunOutcome]:
     by_reading = partial(parts.arrange, key=READING_KEY)
     readings.replace_partitions(clean_readings(passing, within=parts.COLUMNS, arrange=by_reading))
     written = readings.read(run.run_id for run in outcomes if run.passed)
-    summaries.replace_partitions(summaries.balanced(daily_summary(written, within=["run_id"])))
+    by_day = parts.arrange(written, SUMMARY_KEY)
+    summaries.replace_partitions(daily_summary(by_day, within=parts.COLUMNS))
     return outcomes
 
 

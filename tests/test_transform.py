@@ -35,3 +35,14 @@ def test_readings_are_merged_and_arranged_in_one_shuffle(lake, shuffles):
     large, small = readings.read(["large"]), readings.read(["small"])
     assert values(large, "extracted_at", "temp_c") == [(at(hour), 21.0) for hour in range(48)]
     assert len(large.inputFiles()) > len(small.inputFiles()) == 1
+
+
+def test_summaries_are_computed_and_arranged_in_one_shuffle(lake, shuffles):
+    summaries = lake.run_summaries
+    assert shuffles[summaries.folder.uri] == 1
+    assert values(summaries.read(), "run_id", "city", "avg_temp_c", "total_readings") == [
+        ("large", "A", 21.0, 24),
+        ("large", "A", 21.0, 24),
+        ("small", "A", 20.0, 1),
+        ("small", "B", 20.0, 1),
+    ]
