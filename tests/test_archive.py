@@ -116,6 +116,8 @@ def test_the_mirror_overwrites_nothing_and_stays_below_its_root(spark, mirror):
 
 
 def test_a_mirroring_task_holds_only_a_few_megabytes_of_files(spark, mirror, monkeypatch):
+    # Reading a corpus leaves its own batch limit in the shared session.
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
     large = spark.range(40, numPartitions=1).selectExpr(
         "string(id) AS file_path", "rpad(string(id), 1000000, ' ') AS file_text"
     )
