suspect_temperatures: order each place's series once

Symptom: The cleaned readings were scanned six times, and the spike and stuck tests each counted, shuffled and sorted all of them.
Evidence: On 4,157,179 staged rows the query read 24,494,970 rows in 13 stages and shuffled 493 MB; the same 115 MB shuffle ran twice.
Fix: One pass keeps the spikes and the readings that equal a neighbour, and stuck sensors are sought among those alone, with tasks sized from counts taken while saving.
Effect: at 1 GB of input CPU 1016 -> 933 s, shuffle 5.20 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.59 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4489 -> 3383 s, shuffle 34.27 -> 23.61 GB, spill 0.00 -> 0.00 GB, read 18.71 -> 9.74 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 971 -> 818 s, shuffle 5.03 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 1.54 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,7 +10,7 @@ from skyledger.functions.times import HOUR, micros, micros_between, period_numbe
 from skyledger.functions.weather import PLAUSIBLE_TEMP_C
 from skyledger.operators.keys import join_null_safe
 from skyledger.operators.sequences import SLICE, stretches, where_neighbours
-from skyledger.operators.spread import materialize_in_pieces, task_count
+from skyledger.operators.spread import materialize_and_count, materialize_in_pieces, task_count
 from skyledger.schemas import PLACE
 from skyledger.storage.scratch import materialize
 
@@ -22,22 +22,30 @@ SPIKE_REACH = 2 * HOUR
 STUCK_READINGS = 6
 STUCK_DURATION = 6 * HOUR
 
+# The search for stuck sensors holds each of its rows in a sort and in two hash tables.
+_STUCK_COPIES = 3
+
 _REPORTED = ("city", "extracted_at", "country", "temp_c")
 
 
 def suspect_temperatures(readings: DataFrame, slice_length: timedelta = SLICE) -> DataFrame:
-    """Readings whose temperature is ``out_of_range``, an isolated ``spike`` or ``stuck``."""
-    readings = materialize_in_pieces(readings.select(*_REPORTED))
+    """Readings whose temperature is ``out_of_range``, an isolated ``spike`` or ``stuck``.
+
+    Each place's whole series is ordered once. That finds the spikes, and the readings that equal a
+    neighbour, which are the only ones that can be stuck.
+    """
+    readings, reading_count = materialize_and_count(readings.select(*_REPORTED))
     is_plausible = F.col("temp_c").between(*PLAUSIBLE_TEMP_C)
-    plausible = readings.where(is_plausible)
+    candidates = _spikes_and_repeats(readings.where(is_plausible), reading_count, slice_length)
+    candidates, candidate_count = materialize_and_count(candidates)
 
     def labelled(suspects: DataFrame, reason: str) -> DataFrame:
         return suspects.select(*_REPORTED, F.lit(reason).alias("reason"))
 
     return (
         labelled(readings.where(~is_plausible), "out_of_range")
-        .unionByName(labelled(_spikes(plausible, slice_length), "spike"))
-        .unionByName(labelled(_stuck(plausible, slice_length), "stuck"))
+        .unionByName(labelled(_spikes(candidates), "spike"))
+        .unionByName(labelled(_stuck(candidates, candidate_count, slice_length), "stuck"))
     )
 
 
@@ -89,7 +97,7 @@ def temperature_anomalies(readings: DataFrame, degrees: float = 8, min_days: int
     )
 
 
-def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
+def _spikes_and_repeats(readings: DataFrame, count: int, slice_length: timedelta) -> DataFrame:
     def rise_over(neighbour: str) -> Column:
         distance = F.abs(micros_between(F.col("extracted_at"), F.col(f"{neighbour}.extracted_at")))
         rise = hundredths(F.col("temp_c")) - hundredths(F.col(f"{neighbour}.temp_c"))
@@ -99,18 +107,32 @@ def _spikes(readings: DataFrame, slice_length: timedelta) -> DataFrame:
     over_previous, over_next = rise_over("previous"), rise_over("next")
     is_peak = (over_previous > limit) & (over_next > limit)
     is_dip = (over_previous < -limit) & (over_next < -limit)
-    spikes = where_neighbours(readings, "temp_c", is_peak | is_dip, slice_length)
-    return spikes.select(*readings.columns)
+    as_previous = F.col("temp_c").eqNullSafe(F.col("previous.temp_c"))
+    is_repeat = as_previous | F.col("temp_c").eqNullSafe(F.col("next.temp_c"))
+    is_candidate = is_repeat | is_peak | is_dip
+    tasks = task_count(readings.sparkSession, count)
+    return where_neighbours(readings, "temp_c", is_candidate, slice_length, tasks=tasks).select(
+        *readings.columns, is_repeat.alias("is_repeat"), (~as_previous).alias("has_changed")
+    )
 
 
-def _stuck(readings: DataFrame, slice_length: timedelta) -> DataFrame:
+def _spikes(candidates: DataFrame) -> DataFrame:
+    return candidates.where(~F.col("is_repeat"))
+
+
+def _stuck(candidates: DataFrame, count: int, slice_length: timedelta) -> DataFrame:
     start, end, time = F.col("started_at"), F.col("ended_at"), F.col("extracted_at")
-    long_runs = stretches(readings, "temp_c", slice_length=slice_length).where(
+    repeats = candidates.where("is_repeat")
+    tasks = task_count(candidates.sparkSession, _STUCK_COPIES * count)
+    runs = stretches(
+        repeats, "temp_c", slice_length=slice_length, tasks=tasks, starts_anew=F.col("has_changed")
+    )
+    long_runs = runs.where(
         (F.col("readings") >= STUCK_READINGS)
         & (micros_between(start, end) >= micros(STUCK_DURATION))
     )
     # No run is shorter than a period, so a reading meets at most two runs in this join.
     periods = F.sequence(period_number(start, STUCK_DURATION), period_number(end, STUCK_DURATION))
     covered = materialize(long_runs.select(*PLACE, start, end, F.explode(periods).alias("period")))
-    candidates = readings.withColumn("period", period_number(time, STUCK_DURATION))
-    return join_null_safe(candidates, covered, [*PLACE, "period"]).where(time.between(start, end))
+    repeats = repeats.withColumn("period", period_number(time, STUCK_DURATION))
+    return join_null_safe(repeats, covered, [*PLACE, "period"]).where(time.between(start, end))

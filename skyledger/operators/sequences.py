@@ -4,8 +4,8 @@ A capital can hold a third of all readings, so no window here spans a place's ro
 within slices of time, and only the first and last of each slice meet in a second window, whose size
 is set by the calendar rather than by the data. The results do not depend on the slice length.
 
-Both shuffles get more tasks as the readings grow. These are counted for that, so save them first
-if they are costly to compute.
+Both shuffles get more tasks as the readings grow. Unless ``tasks`` is given, the readings are
+counted for that, so save them first if they are costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -32,12 +32,13 @@ def where_neighbours(
     condition: Column,
     slice_length: timedelta = SLICE,
     place: Sequence[str] = PLACE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The readings that meet a condition on ``previous`` and ``next``, with those two columns.
 
     These hold the time and ``value`` of the place's adjacent readings, or are null at its ends.
     """
-    tasks = task_count(readings.sparkSession, readings.count())
+    tasks = tasks or task_count(readings.sparkSession, readings.count())
     point = F.struct("extracted_at", value)
     in_slice = Window.partitionBy(*place, "slice").orderBy("extracted_at")
     local = _sliced(readings, slice_length, place, tasks).withColumns(
@@ -64,11 +65,16 @@ def stretches(
     measures: Mapping[str, tuple[Mergeable, Column]] | None = None,
     slice_length: timedelta = SLICE,
     place: Sequence[str] = PLACE,
+    tasks: int | None = None,
+    starts_anew: Column | None = None,
 ) -> DataFrame:
     """Each place's maximal sequences of consecutive readings with an equal, non-null ``state``.
 
     More than ``max_gap`` between two readings ends a sequence too. A row has the place, the state,
     ``started_at``, ``ended_at``, ``readings`` and each of ``measures``.
+
+    A reading for which ``starts_anew`` holds never continues a sequence. This keeps two sequences
+    apart when the readings between them were filtered out.
     """
     time = F.col("extracted_at")
     measures = {
@@ -77,6 +83,8 @@ def stretches(
         "readings": (F.sum, F.lit(1)),
         **(measures or {}),
     }
+    if starts_anew is not None:
+        measures["starts_anew"] = (F.bool_or, starts_anew)
     merged = [F.min(state).alias(state)]
     merged += [merge(F.col(name)).alias(name) for name, (merge, _) in measures.items()]
 
@@ -85,9 +93,11 @@ def stretches(
         if max_gap is not None:
             gap = micros_between(F.lag("ended_at").over(window), F.col("started_at"))
             goes_on &= gap <= micros(max_gap)
+        if starts_anew is not None:
+            goes_on &= ~F.col("starts_anew")
         return running_count(~F.coalesce(goes_on, F.lit(False)), window)
 
-    tasks = task_count(readings.sparkSession, readings.count())
+    tasks = tasks or task_count(readings.sparkSession, readings.count())
     singles = _sliced(readings, slice_length, place, tasks).select(
         *place, "slice", state, *[value.alias(name) for name, (_, value) in measures.items()]
     )
@@ -107,7 +117,7 @@ def stretches(
         .withColumn("stretch", sequence_number(across, crosses_slices))
         .groupBy(*place, "inner_piece", "stretch")
         .agg(*merged)
-        .drop("inner_piece", "stretch")
+        .drop("inner_piece", "stretch", "starts_anew")
     )
 
 

@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.storage.scratch import materialize
@@ -29,6 +29,13 @@ def materialize_in_pieces(rows: DataFrame) -> DataFrame:
     return materialize(rows, maxRecordsPerFile=str(_ROWS_PER_FILE))
 
 
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Save narrow rows in pieces, and count them on the way rather than in another scan."""
+    written = Observation()
+    saved = materialize_in_pieces(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    return saved, written.get["rows"]
+
+
 class RunParts:
     """Divides each run of ``rows`` into as few parts as fit into a task each.
 
